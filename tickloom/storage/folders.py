@@ -1,0 +1,106 @@
+"""Folders and small JSON files on any file system that Spark can reach. Nothing here deletes."""
+
+from __future__ import annotations
+
+import json
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+@dataclass(frozen=True)
+class Folder:
+    """A location, reached through the Hadoop file system and credentials of the session."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    def _resolve(self):
+        context = self.spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(self.path)
+        return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+
+    def is_file(self) -> bool:
+        """Whether a single file lies at this path."""
+        system, path = self._resolve()
+        return system.isFile(path)
+
+    def entries(self) -> list[str]:
+        """The names inside the folder, sorted; none if it does not exist."""
+        system, path = self._resolve()
+        return sorted(entry.getPath().getName() for entry in system.listStatus(path)) if system.exists(path) else []
+
+    def size(self) -> int:
+        """The bytes held in the folder."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
+    def write_json(self, name: str, content: dict) -> None:
+        """Create a JSON file; fail if it exists."""
+        system, path = (self / name)._resolve()
+        stream = system.create(path, False)
+        try:
+            stream.write(bytearray(json.dumps(content), "utf-8"))
+        finally:
+            stream.close()
+
+    def read_json(self, name: str) -> dict | None:
+        """The content of a JSON file; None if it is absent or was not written to its end."""
+        system, path = (self / name)._resolve()
+        if not system.exists(path):
+            return None
+        stream = system.open(path)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        except ValueError:
+            return None
+        finally:
+            stream.close()
+
+
+def shared_folder(spark: SparkSession) -> Folder:
+    """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
+
+    Only a local session may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not path:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tickloom-"))
+        path = context.getCheckpointDir()
+    return Folder(spark, path)
+
+
+def output_folder(spark: SparkSession, path: str | None = None) -> Folder:
+    """The folder at `path`, or a new one inside the shared folder if the caller named none."""
+    return Folder(spark, str(path)) if path else shared_folder(spark) / f"tickloom-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once, into the shared folder, for plans that read it repeatedly.
+
+    Unlike a cache, the copy survives the loss of executors and holds no memory after the job.
+    """
+    path = output_folder(df.sparkSession).path
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def while_cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Cache `df` for the actions inside the block. Its lineage is kept, so lost partitions are computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
