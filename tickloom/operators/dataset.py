@@ -11,6 +11,7 @@ from tickloom.functions.metrics import flag
 from tickloom.functions.series import BARS, Series
 from tickloom.operators.deliveries import complete_rows
 from tickloom.operators.indicators import CLOSE, FEATURES, add_simple_return, add_standard_indicators
+from tickloom.operators.layout import by_series
 from tickloom.operators.long_series import SO_FAR, SUM, WHOLE, Total, with_totals
 from tickloom.validation import require_columns, require_train_ratio
 
@@ -84,7 +85,7 @@ def training_rows_from_bars(
     bars: DataFrame, features: Sequence[str] = FEATURES, ratio: float = TRAIN_RATIO, *, price: str = CLOSE
 ) -> DataFrame:
     """`to_training_rows` on the standard indicators. Of the bars' own columns, the price and any features stay."""
-    rows = add_standard_indicators(bars, price=price)
+    rows = add_standard_indicators(by_series(bars), price=price)
     require_columns(rows, features, "feature")
     kept = dict.fromkeys(name.lower() for name in (*BARS.columns, price, *FEATURES, *features))
     return to_training_rows(rows.select(*kept), features, ratio, price=price)

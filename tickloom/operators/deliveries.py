@@ -52,11 +52,6 @@ def add_bar_number(bars: DataFrame) -> DataFrame:
     return bars.withColumn("bar_no", F.row_number().over(BARS.ordered()).cast("bigint"))
 
 
-def in_series_order(df: DataFrame, series: Series = BARS) -> DataFrame:
-    """Arrange rows for writing: every series lies in one file, in order, and no global sort is needed."""
-    return df.repartition(*series.keys).sortWithinPartitions(*series.columns)
-
-
 def distinct_trades(ticks: DataFrame) -> DataFrame:
     """Every complete trade once. Rows that share a `trade_id` are copies, so any of them will do."""
     values = [F.any_value(name).alias(name) for name in ticks.columns if name not in TRADES.columns]

@@ -11,6 +11,7 @@ from tickloom.operators import deliveries, quality, resample
 from tickloom.operators.adjustment import adjust_for_actions
 from tickloom.operators.deliveries import BAR_COLUMNS
 from tickloom.operators.indicators import WINDOW_LOOKBACK
+from tickloom.operators.layout import in_series_order
 from tickloom.sources import bar_files, inputs
 from tickloom.sources.feeds import read_feed
 from tickloom.storage.folders import output_folder, while_cached
@@ -47,14 +48,14 @@ def dedupe_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export all daily bars to the table `bars`, each symbol in one file and in time order, with its `bar_no`."""
-    numbered = deliveries.add_bar_number(deliveries.in_series_order(inputs.bars(spark, data_dir)))
+    numbered = deliveries.add_bar_number(in_series_order(inputs.bars(spark, data_dir)))
     return write_table(output_folder(spark, out_dir) / "bars", numbered.sortWithinPartitions(*BARS.columns))
 
 
 def ingest_bar_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the downloaded intraday chunks into the table `bars`, and set bad lines aside in `quarantine`."""
     with while_cached(bar_files.parse_lines(read_feed(spark, data_dir, "bar_files"))) as lines:
-        bars = deliveries.in_series_order(bar_files.winning_bars(lines), bar_files.INTRADAY_BARS)
+        bars = in_series_order(bar_files.winning_bars(lines), bar_files.INTRADAY_BARS)
         tables = {"bars": bars, "quarantine": bar_files.bad_lines(lines)}
         return write_tables(output_folder(spark, out_dir), tables)["bars"]
 

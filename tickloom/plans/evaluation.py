@@ -121,7 +121,7 @@ def equal_weight_equity(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each model buys and sells, with that day's close if there is one."""
     changes = positions.position_changes(inputs.positions(spark, data_dir), F.col("exposure") > 0)
-    priced = changes.join(inputs.closes(spark, data_dir), list(BARS.columns), "left")
+    priced = changes.join(inputs.bars(spark, data_dir), list(BARS.columns), "left")
     return priced.select(*RUNS.columns, "side", F.col(CLOSE).alias("price"))
 
 

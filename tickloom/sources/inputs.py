@@ -9,6 +9,7 @@ from tickloom.operators import alignment
 from tickloom.operators.dataset import TRAIN_RATIO, training_rows_from_bars
 from tickloom.operators.deliveries import BAR_COLUMNS, distinct_trades, latest_bars
 from tickloom.operators.indicators import CLOSE, add_standard_indicators
+from tickloom.operators.layout import by_series
 from tickloom.sources.feeds import read_feed
 
 
@@ -18,8 +19,8 @@ def bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every symbol's unadjusted daily closes."""
-    return bars(spark, data_dir).select(*BARS.columns, CLOSE)
+    """Every symbol's unadjusted daily closes, laid out for windows per symbol."""
+    return by_series(bars(spark, data_dir).select(*BARS.columns, CLOSE))
 
 
 def indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +30,7 @@ def indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_rows(spark: SparkSession, data_dir: str, train_ratio: float = TRAIN_RATIO) -> DataFrame:
     """The daily closes that have all indicators and a next bar, labelled and split."""
-    return training_rows_from_bars(closes(spark, data_dir), ratio=train_ratio)
+    return training_rows_from_bars(bars(spark, data_dir), ratio=train_ratio)
 
 
 def trades(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,20 +44,27 @@ class Folder:
         system, path = self._resolve()
         return system.getContentSummary(path).getLength()
 
-    def write_json(self, name: str, content: dict) -> None:
-        """Create a JSON file; fail if it exists."""
-        system, path = (self / name)._resolve()
+    def next_version(self) -> str:
+        """A numbered name that no earlier write to this folder has used, finished or not."""
+        taken = (int(number) for name in self.entries() if (number := name.removesuffix(".json")).isdigit())
+        return f"{max(taken, default=0) + 1:08d}"
+
+    def publish(self, version: str, description: dict) -> None:
+        """Declare a version finished by writing its description beside it; fail if another writer already has."""
+        system, path = (self / f"{version}.json")._resolve()
         stream = system.create(path, False)
         try:
-            stream.write(bytearray(json.dumps(content), "utf-8"))
+            stream.write(bytearray(json.dumps(description), "utf-8"))
         finally:
             stream.close()
 
-    def read_json(self, name: str) -> dict | None:
-        """The content of a JSON file; None if it is absent or was not written to its end."""
+    def last_published(self) -> dict | None:
+        """The description of the latest finished version, if any. One that breaks off does not count."""
+        names = (name for name in reversed(self.entries()) if name.endswith(".json"))
+        return next(filter(None, map(self._read_json, names)), None)
+
+    def _read_json(self, name: str) -> dict | None:
         system, path = (self / name)._resolve()
-        if not system.exists(path):
-            return None
         stream = system.open(path)
         try:
             return json.loads(bytes(stream.readAllBytes()))

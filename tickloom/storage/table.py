@@ -50,7 +50,8 @@ class Table:
     def __init__(self, folder: Folder, key: Sequence[str] = (), schema: str | None = None) -> None:
         self.folder = folder
         self._declared_schema = schema
-        self._commit = self._last_commit()
+        published = folder.last_published()
+        self._commit = _Commit(**published) if published else None
         self.key = list(key or (self._commit.key if self._commit else ()))
 
     @property
@@ -104,10 +105,6 @@ class Table:
         used = {*self._commit.parts, *self._commit.labels.values()} if self._commit else set()
         return [(self.folder / name).path for name in self.folder.entries() if name.isdigit() and name not in used]
 
-    def _last_commit(self) -> _Commit | None:
-        files = (name for name in reversed(self.folder.entries()) if name.endswith(".json"))
-        return next((_Commit(**content) for content in map(self.folder.read_json, files) if content), None)
-
     def _read_part(self, name: str, schema: StructType) -> DataFrame:
         return self.folder.spark.read.schema(schema).parquet((self.folder / name).path)
 
@@ -131,8 +128,7 @@ class Table:
         self._write(by_time, dict(zip(names[:first], sizes)), label=None)
 
     def _write(self, rows: DataFrame, kept_parts: Mapping[str, int], label: str | None) -> DataFrame:
-        taken = (int(number) for name in self.folder.entries() if (number := name.removesuffix(".json")).isdigit())
-        name = f"{max(taken, default=0) + 1:08d}"
+        name = self.folder.next_version()
         rows.write.parquet((self.folder / name).path)
 
         labels = [*(self._commit.labels.items() if self._commit else ()), *([(label, name)] if label else ())]
@@ -142,7 +138,7 @@ class Table:
             parts={**kept_parts, name: (self.folder / name).size()},
             labels=dict(labels[-MAX_LABELS:]),
         )
-        self.folder.write_json(f"{name}.json", asdict(commit))
+        self.folder.publish(name, asdict(commit))
         self._commit = commit
         return self._read_part(name, rows.schema)
 
