@@ -15,6 +15,7 @@ from tickloom.models.base import describe_training_rows, with_scores
 from tickloom.models.shards import shard_count, well_mixed
 from tickloom.operators.dataset import TARGET
 from tickloom.operators.indicators import FEATURES
+from tickloom.storage.folders import while_cached
 from tickloom.validation import require_columns
 
 _COLUMNS = {
@@ -57,5 +58,6 @@ class SparkMl:
         assembler = VectorAssembler(inputCols=list(features), outputCol=_COLUMNS["featuresCol"], handleInvalid="keep")
         wanted = {**_COLUMNS, "labelCol": label}
         columns = {param: wanted[param.name] for param in self.estimator.params if param.name in wanted}
-        fitted = self.estimator.fit(assembler.transform(well_mixed(rows, [*features, label], n_shards)), columns)
+        with while_cached(well_mixed(rows, [*features, label], n_shards)) as mixed:
+            fitted = self.estimator.fit(assembler.transform(mixed), columns)
         return SparkMlModel(list(features), PipelineModel([assembler, fitted]))

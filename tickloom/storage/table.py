@@ -59,6 +59,10 @@ class Table:
         """Whether any write has been completed."""
         return self._commit is not None
 
+    def has_label(self, label: str | None) -> bool:
+        """Whether one of the recent writes was made under this label."""
+        return self.exists and label in self._commit.labels
+
     def read(self) -> DataFrame:
         """The rows as of the last completed write. Later writes do not affect the result."""
         if self._commit:
@@ -69,10 +73,7 @@ class Table:
 
     def read_during(self, rows: DataFrame) -> DataFrame:
         """The stored rows between the earliest and the latest `ts` of `rows`; Parquet statistics skip the rest."""
-        if not self.exists:
-            return self.read()
-        first, last = rows.agg(F.min("ts"), F.max("ts")).first()
-        return self.read().where(F.col("ts").between(time_literal(first), time_literal(last)) if first else "false")
+        return self.read().where(during(rows)) if self.exists else self.read()
 
     def with_stored(self, rows: DataFrame) -> DataFrame:
         """Add `stored`: the table's present row for each row's key as a struct, or null."""
@@ -87,9 +88,10 @@ class Table:
         """Insert or overwrite `rows` by key, and return them as read back.
 
         A write under one of the last `MAX_LABELS` labels is not repeated: the rows it wrote at the time are
-        returned. A step that is run again after a stop therefore takes effect exactly once.
+        returned. A step that is run again after a stop therefore takes effect exactly once. Columns whose
+        names start with an underscore are returned too, but do not become columns of the table.
         """
-        if self._commit and label in self._commit.labels:
+        if self.has_label(label):
             return self._read_part(self._commit.labels[label], rows.schema)
         if self._commit and len(self._commit.parts) >= MAX_PARTS:
             self._merge_small_parts()
@@ -134,7 +136,7 @@ class Table:
         labels = [*(self._commit.labels.items() if self._commit else ()), *([(label, name)] if label else ())]
         commit = _Commit(
             key=self.key,
-            schema=rows.drop(REMOVED).schema.jsonValue(),
+            schema=StructType([field for field in rows.schema if not field.name.startswith("_")]).jsonValue(),
             parts={**kept_parts, name: (self.folder / name).size()},
             labels=dict(labels[-MAX_LABELS:]),
         )
@@ -143,9 +145,20 @@ class Table:
         return self._read_part(name, rows.schema)
 
 
+def during(rows: DataFrame) -> Column:
+    """The condition that `ts` lies between the earliest and the latest `ts` of `rows`, as constants for a scan."""
+    first, last = rows.agg(F.min("ts"), F.max("ts")).first()
+    return F.col("ts").between(time_literal(first), time_literal(last)) if first else F.lit(False)
+
+
 def outranks_stored(arrival: str) -> Column:
-    """After `Table.with_stored`: whether a row is new, or has a higher `arrival` than the stored one."""
-    return F.isnull("stored") | (F.col(arrival) > F.col("stored")[arrival])
+    """After `Table.with_stored`: whether a row has a higher `arrival` than the stored one, if that has any."""
+    return F.coalesce(F.col(arrival) > F.col(f"stored.{arrival}"), F.lit(True))
+
+
+def plus_stored(*counts: str) -> dict[str, Column]:
+    """After `Table.with_stored`: each of the columns with its stored value added."""
+    return {name: F.col(name) + F.coalesce(f"stored.{name}", F.lit(0)) for name in counts}
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
