@@ -2,9 +2,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from tests.odd_market import odd_feeds, write_feeds
 from tickloom.operators.long_series import PIECE_ROWS_SETTING
 from tickloom.session import build_session
+from tickloom.storage.folders import Folder
 
 
 @pytest.fixture(scope="session")
@@ -37,9 +40,57 @@ def medium_data(data_root):
     return str(data_root / "sf0.01")
 
 
-@pytest.fixture
-def tiny_pieces(spark):
-    """Treat every series of more than a few dozen rows as too long for one task."""
-    spark.conf.set(PIECE_ROWS_SETTING, "20")
-    yield
-    spark.conf.unset(PIECE_ROWS_SETTING)
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory):
+    return write_feeds(tmp_path_factory.mktemp("odd"), odd_feeds(), n_files=3)
+
+
+@pytest.fixture(scope="session")
+def as_if_huge(spark):
+    """A session that cuts every series of more than a few dozen rows, and finds no table small enough to broadcast."""
+    session = spark.newSession()
+    session.conf.set(PIECE_ROWS_SETTING, "20")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+class Stops:
+    """Stops a job at each of its writes once: after the data is written, but before that is made known."""
+
+    MESSAGE = "stopped by the test"
+
+    def __init__(self):
+        self._watched, self._failed_last_time = [], set()
+
+    def before_publishing(self, path):
+        if path in self._failed_last_time:
+            self._failed_last_time.remove(path)
+        elif path.startswith(tuple(self._watched)):
+            self._failed_last_time.add(path)
+            raise InterruptedError(self.MESSAGE)
+
+    def run_until_done(self, out_dir, job):
+        """Restart the job until it finishes. Returns its result and the number of stops."""
+        self._watched.append(f"{out_dir}/")
+        for n_stops in range(50):
+            try:
+                result = job()
+            except (InterruptedError, StreamingQueryException) as error:
+                assert self.MESSAGE in str(error)
+            else:
+                self._watched.remove(f"{out_dir}/")
+                return result, n_stops
+        raise AssertionError("the job makes no progress between stops")
+
+
+@pytest.fixture(scope="module")
+def stops():
+    stops, publish = Stops(), Folder.publish
+
+    def publish_unless_stopped(folder, version, description):
+        stops.before_publishing(folder.path)
+        publish(folder, version, description)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "publish", publish_unless_stopped)
+        yield stops

@@ -1,28 +1,81 @@
 """Ways to build small tables and to compare results."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 
 from tickloom.sources.feeds import SCHEMAS
 
 NAN = float("nan")
 
+ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "boolean": pa.bool_(),
+    "date": pa.date32(),
+    "double": pa.float64(),
+    "int": pa.int32(),
+    "string": pa.string(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+
 
 def day(number):
     """Midnight of a day, counted from Monday 2024-01-01."""
     return datetime(2024, 1, 1) + timedelta(days=number)
 
 
+def arrow_table(schema, rows):
+    fields = [field.split() for field in schema.split(", ")]
+    return pa.table({name: pa.array([row[i] for row in rows], ARROW_TYPES[kind]) for i, (name, kind) in enumerate(fields)})
+
+
+def feed_table(name, rows):
+    return arrow_table(SCHEMAS[name], rows)
+
+
+def feed(spark, name, rows):
+    return spark.createDataFrame(feed_table(name, rows), SCHEMAS[name])
+
+
+def deliveries_of(spark, days_and_closes):
+    """Deliveries of symbol A, in order of arrival."""
+    rows = [(i, 0, day(0), "A", day(n), 1.0, 1.0, 1.0, close, 1) for i, (n, close) in enumerate(days_and_closes)]
+    return feed(spark, "daily_bars", rows)
+
+
 def closes(spark, **prices_by_symbol):
-    rows = [
-        (symbol, day(i), float(price)) for symbol, prices in prices_by_symbol.items() for i, price in enumerate(prices)
-    ]
-    return spark.createDataFrame(rows, "symbol string, ts timestamp_ntz, close_price double")
+    schema = "symbol string, ts timestamp_ntz, close_price double"
+    rows = [(symbol, day(i), price) for symbol, prices in prices_by_symbol.items() for i, price in enumerate(prices)]
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
+def close_to(expected):
+    return pytest.approx(expected, abs=1e-6)
+
+
+def started_together(request, check):
+    """For a fixture: start `check(name)` for every selected test that uses it, a few at a time.
+
+    Jobs on small tables leave most cores idle, so this is several times faster than one test after another.
+    """
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(check, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+def sql_of(job):
+    """The DuckDB statement that stands beside a job, if it has one."""
+    module = f"{job.__module__}_sql"
+    return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
 
 
 def columns(df, order_by="ts"):

@@ -60,7 +60,7 @@ def _grow(
             slots = np.arange(tried.size).reshape(tried.shape)[node]
             cells = (labels[row, None] * N_BINS + bins[row[:, None], tried[node]]) * tried.size + slots
             counts = np.bincount(cells.ravel(), copies.repeat(tried.shape[1]), 2 * N_BINS * tried.size)
-            splits, choice, last_bin = _best_splits(counts.reshape(2, N_BINS, *tried.shape))
+            splits, choice, last_bin = best_splits(counts.reshape(2, N_BINS, *tried.shape))
             feature = tried[np.arange(n_nodes), choice]
 
         left_child = 2 * (np.cumsum(splits) - 1)
@@ -73,7 +73,7 @@ def _grow(
     return Trees(n_trees, *map(np.concatenate, zip(*levels)))
 
 
-def _best_splits(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def best_splits(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """From counts by class, bin, node and tried feature: whether a node splits, on which one, and after which bin."""
     downs, ups = counts.astype(np.float32).cumsum(axis=1)
     sizes = downs + ups

@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -70,6 +71,11 @@ class Folder:
             return json.loads(bytes(stream.readAllBytes()))
         except ValueError:
             return None
+        except Py4JJavaError as error:
+            # Any other failure may pass, and must not make an older version look like the latest.
+            if error.java_exception.getClass().getSimpleName() == "ChecksumException":
+                return None
+            raise
         finally:
             stream.close()
 

@@ -34,6 +34,8 @@ class SignalStore:
         """Store the signals of the runs that outrank what is stored. Order and repetition make no difference."""
         offered = self._runs.with_stored(latest_runs(model_runs))
         winners = materialize(offered.where(outranks_stored("run_id")).select(*RUNS.keys, "run_id"))
+        if self._runs.exists and winners.isEmpty():
+            return
         changes = salted_lookup(latest_signals(model_signals), winners, ["run_id"], "ts", "inner").select(
             *RUNS.columns, "run_id", F.coalesce("exposure", F.lit(0.0)).alias("exposure")
         )
