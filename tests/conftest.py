@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.odd_market import odd_feeds, write_feeds
-from tickloom.operators.long_series import PIECE_ROWS_SETTING
+from tickloom.operators.long_series import LONG_SERIES_SETTING
 from tickloom.session import build_session
 from tickloom.storage.folders import Folder
 
@@ -49,7 +49,7 @@ def odd_data(tmp_path_factory):
 def as_if_huge(spark):
     """A session that cuts every series of more than a few dozen rows, and finds no table small enough to broadcast."""
     session = spark.newSession()
-    session.conf.set(PIECE_ROWS_SETTING, "20")
+    session.conf.set(LONG_SERIES_SETTING, "20")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 
@@ -85,6 +85,7 @@ class Stops:
 
 @pytest.fixture(scope="module")
 def stops():
+    """Also makes every table count as large, so that lookups take the way that they would at scale."""
     stops, publish = Stops(), Folder.publish
 
     def publish_unless_stopped(folder, version, description):
@@ -93,4 +94,5 @@ def stops():
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Folder, "publish", publish_unless_stopped)
+        patch.setattr("tickloom.storage.table.LARGE_TABLE_BYTES", 0)
         yield stops

@@ -34,7 +34,8 @@ def day(number):
 
 def arrow_table(schema, rows):
     fields = [field.split() for field in schema.split(", ")]
-    return pa.table({name: pa.array([row[i] for row in rows], ARROW_TYPES[kind]) for i, (name, kind) in enumerate(fields)})
+    arrays = {name: pa.array([row[i] for row in rows], ARROW_TYPES[kind]) for i, (name, kind) in enumerate(fields)}
+    return pa.table(arrays)
 
 
 def feed_table(name, rows):

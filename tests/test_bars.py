@@ -104,7 +104,8 @@ def test_bad_lines_are_quarantined_with_their_reason_and_displace_nothing(spark)
         "2025-03-04T09:30:00-05:00,1,1",
     ]
     bodies = ["\r\n".join(lines), None, "\n".join(lines[1:])]
-    parsed = bar_files.parse_lines(feed(spark, "bar_files", [(i, "A", "1h", *[day(0)] * 3, b) for i, b in enumerate(bodies)]))
+    files = feed(spark, "bar_files", [(i, "A", "1h", *[day(0)] * 3, body) for i, body in enumerate(bodies)])
+    parsed = bar_files.parse_lines(files)
     assert bar_files.winning_bars(parsed).select("ts", "close_price").collect() == [(datetime(2025, 3, 4, 14, 30), 2.5)]
     reasons = columns(bar_files.bad_lines(parsed), ["file_id", "line_no"])["reason"]
     assert reasons == ["bad_close_price", "bad_ts", "bad_field_count", "no_body", "bad_header"]

@@ -79,7 +79,8 @@ def test_a_damaged_snapshot_is_rebuilt(load, tmp_path, damage):
 
 def test_cutting_the_start_before_adjusting_changes_no_price(spark, odd_data):
     statement = f"SELECT * EXCLUDE (adjustment) FROM ({ADJUST_PRICES}) WHERE ts >= '{day(61)}' AND ts < '{day(140)}'"
-    assert_same_rows(load_bars(spark, odd_data, start=day(61), end=day(140), chunk_days=7), run_sql(statement, odd_data))
+    bars = load_bars(spark, odd_data, start=day(61), end=day(140), chunk_days=7)
+    assert_same_rows(bars, run_sql(statement, odd_data))
 
 
 def test_intraday_extracts_hold_whole_bars_built_from_trades(spark, odd_data):

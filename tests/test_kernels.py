@@ -42,7 +42,8 @@ def test_backpropagation_agrees_with_finite_differences(activation):
         return -np.log(np.where(block[:, -1], chance, 1 - chance)).mean()
 
     weights = layers.weights_of(state)
-    expected = [(mean_loss(weights + nudge) - mean_loss(weights - nudge)) / 2e-6 for nudge in np.eye(len(weights)) / 1e6]
+    nudges = 1e-6 * np.eye(len(weights))
+    expected = [(mean_loss(weights + nudge) - mean_loss(weights - nudge)) / 2e-6 for nudge in nudges]
     n_rows, loss, _, *moved = layers.train_pass(state, len(block), 0, [block])
     first_running_mean = np.reshape(moved, (3, -1))[1] / n_rows
     assert loss / n_rows == pytest.approx(mean_loss(weights), abs=1e-5)
@@ -50,15 +51,14 @@ def test_backpropagation_agrees_with_finite_differences(activation):
 
 
 def test_the_chosen_split_has_the_least_gini_impurity():
-    counts = np.random.default_rng(3).poisson(0.7, (2, trees.N_BINS, 20, 3)).astype(float)
-    counts[0, :, 0] = 0
+    first = np.random.default_rng(3).poisson(0.7, (trees.N_BINS, 2, 20)).astype(float)
+    first[:, 0, 0] = 0
+    counts = np.array([np.random.default_rng(feature).permuted(first, axis=0) for feature in range(3)])
 
     def impurity(node, feature, last_bin):
-        sides = [side.sum(axis=1) for side in np.split(counts[:, :, node, feature], [last_bin + 1], axis=1)]
+        sides = [side.sum(axis=0) for side in np.split(counts[feature, :, :, node], [last_bin + 1])]
         return sum(side.prod() / side.sum() for side in sides if side.sum())
 
-    for feature in (1, 2):
-        counts[..., feature] = np.random.default_rng(feature).permuted(counts[..., 0], axis=1)
     splits, features, last_bins = trees.best_splits(counts)
     assert list(splits) == [False] + [True] * 19
     for node in range(1, 20):

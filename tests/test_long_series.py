@@ -1,10 +1,22 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows
-from tickloom.functions.series import Series
-from tickloom.operators.joins import salted_lookup
-from tickloom.operators.long_series import AFTER, MAX, MIN, SO_FAR, SUM, WHOLE, Total, find_cuts, with_lookback, with_totals
+from tests.helpers import assert_same_rows, closes
+from tickloom.functions.series import BARS, Series
+from tickloom.operators.joins import salted_lookup, sieve_for
+from tickloom.operators.long_series import (
+    AFTER,
+    MAX,
+    MIN,
+    SO_FAR,
+    SUM,
+    WHOLE,
+    Total,
+    find_cuts,
+    max_cuts,
+    with_lookback,
+    with_totals,
+)
 
 SERIES = Series(("key",), ("moment", "id"))
 N_ROWS = 30_000
@@ -23,15 +35,15 @@ def skewed_rows(session):
 def test_no_piece_keeps_much_of_a_hot_key(as_if_huge):
     rows = skewed_rows(as_if_huge)
     cuts = find_cuts(rows, SERIES)
-    (largest,) = rows.groupBy("key", cuts.piece).count().agg(F.max("count")).first()
+    (largest,) = cuts.add_piece(rows, "piece").groupBy("key", "piece").count().agg(F.max("count")).first()
     n_partitions = int(as_if_huge.conf.get("spark.sql.shuffle.partitions"))
-    assert 0 < cuts.count <= 5 * n_partitions
+    assert 0 < len(cuts.positions) <= 1.2 * max_cuts(as_if_huge)
     assert largest < N_ROWS / n_partitions
 
 
 def test_series_of_ordinary_length_are_left_whole(spark):
-    assert find_cuts(skewed_rows(spark), SERIES).count == 0
-    assert find_cuts(skewed_rows(spark).limit(0), SERIES).count == 0
+    assert not find_cuts(skewed_rows(spark), SERIES).positions
+    assert not find_cuts(skewed_rows(spark).limit(0), SERIES).positions
 
 
 @pytest.mark.parametrize("lookback", [1, 49, 4000])
@@ -46,7 +58,8 @@ def test_lookback_across_pieces_equals_a_plain_window(as_if_huge, lookback):
 def test_totals_across_pieces_equal_plain_windows(spark, as_if_huge):
     cases = [(fold, reach) for fold in (SUM, MIN, MAX) for reach in (SO_FAR, AFTER, WHOLE)]
     totals = {f"total_{i}": Total(fold, F.col("value"), reach) for i, (fold, reach) in enumerate(cases)}
-    assert_same_rows(with_totals(skewed_rows(as_if_huge), SERIES, totals), with_totals(skewed_rows(spark), SERIES, totals))
+    in_pieces, uncut = (with_totals(skewed_rows(session), SERIES, totals) for session in (as_if_huge, spark))
+    assert_same_rows(in_pieces, uncut)
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -54,3 +67,11 @@ def test_a_salted_lookup_equals_a_plain_join(as_if_huge, how):
     rows = skewed_rows(as_if_huge)
     table = as_if_huge.createDataFrame([("hot", 1), ("2", 2), ("unused", 3)], "key string, found int")
     assert_same_rows(salted_lookup(rows, table, ["key"], "id", how), rows.join(table, "key", how))
+
+
+@pytest.mark.parametrize(("max_broadcast_keys", "n_kept"), [(2, 2), (1, 6)])
+def test_a_sieve_compares_keys_only_if_they_are_few_enough_to_broadcast(spark, monkeypatch, max_broadcast_keys, n_kept):
+    monkeypatch.setattr("tickloom.operators.joins.MAX_BROADCAST_KEYS", max_broadcast_keys)
+    table = closes(spark, A=range(9), B=range(9))
+    sieve = sieve_for(table.where("symbol = 'A' AND close_price IN (3, 5)"), BARS.columns)
+    assert sieve(table).count() == n_kept

@@ -75,7 +75,8 @@ def test_fits_over_many_shards_add_up_in_stages(rows, monkeypatch):
 def test_networks_that_are_averaged_over_shards_still_learn(rows, monkeypatch):
     monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 6000)
     repeated = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(8))))
-    predictions = columns(Network(max_passes=5).fit(repeated.where("split = 'train'")).score(rows.where("split = 'test'")))
+    model = Network(max_passes=5).fit(repeated.where("split = 'train'"))
+    predictions = columns(model.score(rows.where("split = 'test'")))
     assert np.mean(np.equal(predictions["prediction"], predictions[TARGET])) > 0.8
 
 
@@ -119,7 +120,8 @@ def test_symbols_that_cannot_be_fitted_are_reported_and_stop_no_other(rows):
     assert columns(per_symbol.unfittable_symbols(odd), "symbol")["reason"] == ["single_label", "no_training_rows"]
     coefficients = per_symbol.fit_coefficients(odd, Logistic())
     listed = columns(coefficients, "symbol")
-    assert (listed["fitted"], listed["weights"][1:], listed["n_train"][::2]) == ([True, False, False], [None] * 2, [700, 0])
+    assert listed["fitted"] == [True, False, False]
+    assert (listed["weights"][1:], listed["n_train"][::2]) == ([None, None], [700, 0])
 
     in_task = per_symbol.fit_and_score(odd, Logistic()).where("prediction IS NOT NULL")
     assert_same_rows(per_symbol.score_with_coefficients(odd, coefficients).select(*in_task.columns), in_task)
@@ -136,7 +138,8 @@ def test_walking_forward_never_fits_on_the_test_year_or_later(rows):
 def test_settings_are_chosen_on_validation_rows_and_ties_go_to_the_lower(rows):
     held_back = hold_back_validation(rows.where("ts >= '2021-01-03'"))
     assert columns(held_back.where("symbol = '0'"))["split"] == ["train"] * 559 + ["validation"] * 139 + ["test"] * 300
-    candidates = {("same", 2): Logistic(), ("same", 1): Logistic(), ("other", 0): Logistic(1e-12), ("other", 1): Logistic()}
+    good, useless = Logistic(), Logistic(loss_weight=1e-12)
+    candidates = {("same", 2): good, ("same", 1): good, ("other", 0): useless, ("other", 1): good}
     chosen = columns(choose_settings(held_back, candidates), ["model", "setting"])
     assert chosen["is_best"] == [False, True, True, False]
     assert [accuracy is not None for accuracy in chosen["test_accuracy"]] == chosen["is_best"]

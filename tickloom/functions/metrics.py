@@ -36,10 +36,15 @@ def hit_rate(label: Column, prediction: Column) -> Column:
     return F.avg((label == prediction).cast("double"))
 
 
-def log_loss(label: Column, probability: Column) -> Column:
-    """Aggregate: the mean negative natural logarithm of the chance given to the true class, kept finite."""
-    chance = F.when(label == 1, probability).otherwise(1 - probability)
-    return F.avg(-F.log(F.greatest(chance, F.lit(2.0**-52))))
+def to_log_odds(probability: Column) -> Column:
+    """A chance as log odds, kept finite at 0 and 1."""
+    return F.log(F.greatest(probability, F.lit(2.0**-52)) / F.greatest(1 - probability, F.lit(2.0**-52)))
+
+
+def log_loss(label: Column, log_odds: Column) -> Column:
+    """Aggregate: the mean negative natural logarithm of the chance given to the true class."""
+    against = (1 - 2 * label) * log_odds
+    return F.avg(F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against))))
 
 
 def cell_counts(label: Column, prediction: Column) -> list[Column]:
@@ -62,12 +67,11 @@ class ClassScores:
     def of(cls, target: int | Column) -> ClassScores:
         """The scores of class `target`, which may differ from row to row."""
         is_up = F.lit(target) == 1
-        tp, fp, fn, tn = map(F.col, CELLS)
-        return cls(
-            hits=F.when(is_up, tp).otherwise(tn),
-            predictions=F.when(is_up, tp + fp).otherwise(tn + fn),
-            support=F.when(is_up, tp + fn).otherwise(tn + fp),
-        )
+
+        def either(if_up: str, if_down: str) -> Column:
+            return F.when(is_up, F.expr(if_up)).otherwise(F.expr(if_down))
+
+        return cls(either("tp", "tn"), either("tp + fp", "tn + fn"), either("tp + fn", "tn + fp"))
 
     def ratios(self) -> dict[str, Column]:
         """Precision, recall and F1, each 0 on a zero denominator."""
@@ -80,9 +84,9 @@ class ClassScores:
 
 def n_labeled() -> Column:
     """The number of rows behind the columns made by `cell_counts`."""
-    return F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")
+    return F.expr("tp + fp + fn + tn")
 
 
 def accuracy() -> Column:
     """The share of hits in the columns made by `cell_counts`; null without labelled rows."""
-    return F.try_divide(F.col("tp") + F.col("tn"), n_labeled())
+    return F.try_divide(F.expr("tp + tn"), n_labeled())

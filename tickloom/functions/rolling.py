@@ -1,4 +1,4 @@
-"""Trailing-window statistics. Windows count rows, not days, and end at the current row.
+"""Trailing-window statistics of named columns. Windows count rows, not days, and end at the current row.
 
 Each is null until its window is full of values; Spark by itself would aggregate a partial window.
 """
@@ -6,76 +6,78 @@ Each is null until its window is full of values; Spark by itself would aggregate
 from __future__ import annotations
 
 import math
-import operator
-from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickloom.functions.series import Series
+from tickloom.functions.series import Series, quoted
 from tickloom.validation import require_positive
 
 # Spark aggregates a sliding frame from scratch on every row, which is cheap only up to about this length.
 _SHORT_WINDOW = 16
 
 
-def _over_full_frame(aggregate: Callable[[Column], Column], value: Column, n_rows: int, series: Series) -> Column:
+def _over_frame(aggregate: str, value: str, n_rows: int, series: Series) -> str:
+    """NaN if a value in the frame is missing, which costs half as much as counting the values."""
     require_positive(window=n_rows)
-    frame = series.trailing(n_rows)
-    return F.when(F.count(value).over(frame) == n_rows, aggregate(value).over(frame))
+    return f"{aggregate}(coalesce({value}, double('NaN'))) {series.over(f'ROWS {n_rows - 1} PRECEDING')}"
 
 
-def trailing_sum(value: Column, n_rows: int, series: Series) -> Column:
-    """The sum of the last `n_rows` values.
+def _sum(value: str, n_rows: int, series: Series) -> str:
+    """A long frame is put together from the sums of short blocks, in about `2 * sqrt(n_rows)` steps per row.
 
-    A long window is put together from the sums of short blocks, in about `2 * sqrt(n_rows)` steps per row.
     Unlike a difference of running totals, this never subtracts, so an outlier leaves no trace once it has passed.
     """
     if n_rows <= _SHORT_WINDOW:
-        return _over_full_frame(F.sum, value, n_rows, series)
+        return _over_frame("sum", value, n_rows, series)
     block_rows = 10 * max(1, math.isqrt(n_rows) // 10)
-    n_blocks, rest = divmod(n_rows, block_rows)
-    block, ordered = _over_full_frame(F.sum, value, block_rows, series), series.ordered()
-    parts = [F.lag(block, rest + i * block_rows).over(ordered) for i in range(n_blocks)]
+    block, rest = _over_frame("sum", value, block_rows, series), n_rows % block_rows
+    parts = [f"lag({block}, {back}) {series.over()}" for back in range(rest, n_rows, block_rows)]
     if rest:
-        parts.append(_over_full_frame(F.sum, value, rest, series))
-    return reduce(operator.add, parts)
+        parts.append(_over_frame("sum", value, rest, series))
+    return f"({' + '.join(parts)})"
 
 
-def trailing_mean(value: Column, n_rows: int, series: Series) -> Column:
+def _if_full(result: str, n_rows: int, series: Series) -> Column:
+    """Null for a result that is NaN, and for one whose window reaches back beyond the first row."""
+    return F.expr(f"CASE WHEN lag(true, {n_rows - 1}) {series.over()} THEN nanvl({result}, NULL) END")
+
+
+def trailing_mean(value: str, n_rows: int, series: Series) -> Column:
     """The mean of the last `n_rows` values."""
-    return trailing_sum(value, n_rows, series) / n_rows
+    return _if_full(f"{_sum(quoted(value), n_rows, series)} / {n_rows}", n_rows, series)
 
 
-def trailing_deviation(ret: Column, n_rows: int, series: Series) -> Column:
+def trailing_deviation(returns: str, n_rows: int, series: Series) -> Column:
     """The sample standard deviation of the last `n_rows` returns.
 
     Long windows use sums of squares, which is accurate because returns lie around 0.
     """
+    ret = quoted(returns)
     if n_rows <= _SHORT_WINDOW:
-        return _over_full_frame(F.stddev_samp, ret, n_rows, series)
-    spread = trailing_sum(ret * ret, n_rows, series) - F.pow(trailing_sum(ret, n_rows, series), 2) / n_rows
-    return F.sqrt(F.abs(spread) / (n_rows - 1))
+        return _if_full(_over_frame("stddev_samp", ret, n_rows, series), n_rows, series)
+    squares, total = _sum(f"{ret} * {ret}", n_rows, series), _sum(ret, n_rows, series)
+    return _if_full(f"sqrt(abs({squares} - pow({total}, 2) / {n_rows}) / {n_rows - 1})", n_rows, series)
 
 
-def difference(price: Column, series: Series) -> Column:
+def difference(price: str, series: Series) -> Column:
     """The price minus the previous price."""
-    return price - F.lag(price).over(series.ordered())
+    return F.expr(f"{quoted(price)} - lag({quoted(price)}) {series.over()}")
 
 
-def relative_change(price: Column, n_rows: int, series: Series) -> Column:
+def relative_change(price: str, n_rows: int, series: Series) -> Column:
     """The price over the price `n_rows` earlier, minus 1. Null if that price is absent or 0."""
-    return F.try_divide(price, F.lag(price, n_rows).over(series.ordered())) - 1
+    return F.expr(f"try_divide({quoted(price)}, lag({quoted(price)}, {n_rows:d}) {series.over()}) - 1")
 
 
-def relative_distance(price: Column, average: Column) -> Column:
+def relative_distance(price: str, average: str) -> Column:
     """How far the price lies above an average, as a fraction of it. Null if the average is absent or 0."""
-    return F.try_divide(price - average, average)
+    return F.expr(f"try_divide({quoted(price)} - {quoted(average)}, {quoted(average)})")
 
 
-def relative_strength(change: Column, n_rows: int, series: Series) -> Column:
+def relative_strength(changes: str, n_rows: int, series: Series) -> Column:
     """The rises' percentage of all movement among the last `n_rows` changes. Null, not 100, without a fall."""
-    size = F.abs(change)
-    rises, falls = (trailing_sum(twice_the_move, n_rows, series) for twice_the_move in (size + change, size - change))
-    return 100 - 100 / (1 + F.try_divide(rises, falls))
+    change = quoted(changes)
+    rises = _sum(f"if({change} < 0, 0, {change})", n_rows, series)
+    falls = _sum(f"if({change} > 0, 0, -{change})", n_rows, series)
+    return _if_full(f"100 - 100 / (1 + try_divide({rises}, {falls}))", n_rows, series)

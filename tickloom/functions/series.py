@@ -8,6 +8,11 @@ from pyspark.sql import Window, WindowSpec
 from pyspark.sql import functions as F
 
 
+def quoted(column: str) -> str:
+    """A column's name as it is written in SQL text."""
+    return f"`{column.replace('`', '``')}`"
+
+
 @dataclass(frozen=True)
 class Series:
     """Rows with equal `keys` form one series; `order` sorts it and is unique within it."""
@@ -48,9 +53,10 @@ class Series:
         """Every row after the current one, read backwards: a frame open at its end costs quadratic time."""
         return self.newest_first().rowsBetween(Window.unboundedPreceding, -1)
 
-    def trailing(self, n_rows: int) -> WindowSpec:
-        """The `n_rows` rows that end at the current one."""
-        return self.ordered().rowsBetween(1 - n_rows, Window.currentRow)
+    def over(self, frame: str = "") -> str:
+        """The series in order as an `OVER` clause, for SQL text."""
+        partition = f"PARTITION BY {', '.join(map(quoted, self.keys))}" if self.keys else ""
+        return f"OVER ({partition} ORDER BY {', '.join(map(quoted, self.order))} {frame})"
 
 
 BARS = Series(("symbol",), ("ts",))

@@ -35,17 +35,18 @@ def memory_rows(span: int, weight: float = NEGLIGIBLE_WEIGHT) -> int:
     return math.ceil(math.log(weight, _decay(span))) if span != 1 else 0
 
 
-def exponential_mean(value: Column, span: int, row_no: Column, series: Series) -> Column:
-    """The exponential average of a value that is never missing. `row_no` counts the series' rows from 1."""
+def exponential_mean(value: str, span: int, row_no: str, series: Series) -> Column:
+    """The exponential average of a SQL expression that is never missing. Column `row_no` counts rows from 1."""
     if span == 1:
-        return value.cast("double")
-    decay, turn, frame = _decay(span), memory_rows(span) + 2, series.so_far()
-    weighted = F.when(row_no == 1, value).otherwise((1 - decay) * value)
-
-    def running_sum(takes_over_at: int) -> Column:
-        on_duty_for = F.pmod(row_no + (turn - takes_over_at), 2 * turn) - turn
-        fade = F.pow(decay, on_duty_for)
-        term = F.when(on_duty_for == -turn, _FLUSH).when(on_duty_for == 1 - turn, -_FLUSH).otherwise(weighted / fade)
-        return F.when(on_duty_for >= 0, fade * F.sum(term).over(frame))
-
-    return F.coalesce(running_sum(takes_over_at=1), running_sum(takes_over_at=1 + turn))
+        return F.expr(f"double({value})")
+    decay, turn_rows, row = _decay(span), memory_rows(span) + 2, f"({row_no} - 1)"
+    row_in_turn = f"({row} % {turn_rows})"
+    is_first_sums_turn = f"{row} % {2 * turn_rows} < {turn_rows}"
+    fade = f"exp({row_in_turn} * {math.log(decay)}D)"
+
+    term = f"if({row} = 0, 1, {1 - decay}D) * ({value}) / {fade}"
+    refill = f"CASE {row_in_turn} WHEN 0 THEN {_FLUSH}D WHEN 1 THEN -{_FLUSH}D ELSE {term} * {decay**turn_rows}D END"
+    so_far = series.over("ROWS UNBOUNDED PRECEDING")
+    first_sum = f"sum(if({is_first_sums_turn}, {term}, {refill})) {so_far}"
+    second_sum = f"sum(if({is_first_sums_turn}, {refill}, {term})) {so_far}"
+    return F.expr(f"{fade} * if({is_first_sums_turn}, {first_sum}, {second_sum})")

@@ -48,7 +48,7 @@ def describe_training_rows(rows: DataFrame, features: Sequence[str], label: str,
     if unusable := summary.n_rows - summary.n_down - summary.n_up:
         raise ValueError(f"{unusable} training rows lack a feature, or have a {label} other than 0 and 1")
     if not (summary.n_down and summary.n_up):
-        raise ValueError(f"both labels must occur in the training rows: {label} is 1 in {summary.n_up} of {summary.n_rows}")
+        raise ValueError(f"training needs both labels, but {label} is 1 in {summary.n_up} of {summary.n_rows} rows")
     return summary
 
 

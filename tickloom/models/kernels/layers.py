@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 
@@ -37,8 +38,9 @@ class Layers:
 
     def _views(self, flat: np.ndarray) -> list[np.ndarray]:
         """One matrix per layer, sharing memory with `flat`. The last row of each holds the biases."""
-        ends = np.cumsum([(n_in + 1) * n_out for n_in, n_out in self._shapes()])
-        return [part.reshape(-1, n_out) for part, (_, n_out) in zip(np.split(flat, ends[:-1]), self._shapes())]
+        shapes = self._shapes()
+        bounds = pairwise(accumulate(((n_in + 1) * n_out for n_in, n_out in shapes), initial=0))
+        return [flat[start:end].reshape(-1, n_out) for (start, end), (_, n_out) in zip(bounds, shapes)]
 
     def _outputs(self, matrices: list[np.ndarray], scaled: np.ndarray) -> list[np.ndarray]:
         """The inputs, the output of each hidden layer, and last the log odds."""
@@ -74,8 +76,9 @@ class Layers:
         matrices, slopes = self._views(weights), self._views(gradient)
         for block in blocks:
             n_rows += len(block)
-            scaled = (block[rng.permutation(len(block))] - [*self.means, 0]) / [*self.deviations, 1]
-            for batch in np.array_split(scaled.astype(np.float32), -(-len(block) // batch_rows)):
+            scaled = ((rng.permutation(block) - [*self.means, 0]) / [*self.deviations, 1]).astype(np.float32)
+            n_batches = math.ceil(len(block) / batch_rows)
+            for batch in (scaled[first::n_batches] for first in range(n_batches)):
                 loss += self._backpropagate(matrices, slopes, batch[:, :-1], batch[:, -1:])
                 steps += 1
                 mean += (1 - MEAN_DECAY) * (gradient - mean)

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 import numpy as np
 
 N_BINS = 32
 
-# Trees are grown and walked in groups, so that no array has many more than this many tree-row pairs.
-MAX_PAIRS = 2_000_000
+# Trees are grown and walked in groups of about this many tree-row pairs, whose arrays fit the processor's cache.
+MAX_PAIRS = 20_000
 
 
 class Trees(NamedTuple):
@@ -26,59 +27,60 @@ class Trees(NamedTuple):
 
     def votes(self, inputs: np.ndarray) -> np.ndarray:
         """For each row, the sum over the trees of its leaf's share of class 1."""
-        node, row = np.arange(self.count)[:, None].repeat(len(inputs), axis=1), np.arange(len(inputs))
+        node = np.arange(self.count).repeat(len(inputs))
+        row_start = np.tile(np.arange(0, inputs.size, inputs.shape[1]), self.count)
         while np.isfinite(threshold := self.threshold[node]).any():
-            node = self.child[node] + (inputs[row, self.feature[node]] > threshold)
-        return self.up_share[node].sum(axis=0)
+            node = self.child[node] + (inputs.take(row_start + self.feature[node]) > threshold)
+        return self.up_share[node].reshape(self.count, -1).sum(axis=0)
 
 
 def forest_probability(train: np.ndarray, inputs: np.ndarray, n_trees: int, max_depth: int, seed: int) -> np.ndarray:
     """The chance of class 1 for `inputs`, by a forest grown on `train`, whose last column is the label."""
     edges = np.quantile(train[:, :-1], np.arange(1, N_BINS) / N_BINS, axis=0).T
     bins = np.column_stack([np.searchsorted(of_feature, values) for of_feature, values in zip(edges, train.T)])
+    codes = 2 * bins + train[:, -1:].astype(int)
     rng, group = np.random.default_rng(seed), max(1, MAX_PAIRS // len(train))
-    votes = np.zeros(len(inputs))
-    for grown in range(0, n_trees, group):
-        trees = _grow(bins, edges, train[:, -1].astype(int), min(group, n_trees - grown), max_depth, rng)
-        chunks = np.array_split(inputs, 1 + trees.count * len(inputs) // MAX_PAIRS)
-        votes += np.concatenate([trees.votes(chunk) for chunk in chunks])
-    return votes / n_trees
-
-
-def _grow(
-    bins: np.ndarray, edges: np.ndarray, labels: np.ndarray, n_trees: int, max_depth: int, rng: np.random.Generator
-) -> Trees:
-    n_rows, n_features = bins.shape
-    draws = rng.multinomial(n_rows, np.full(n_rows, 1 / n_rows), n_trees)
+    sizes = (min(group, n_trees - grown) for grown in range(0, n_trees, group))
+    return sum(_grow(codes, edges, size, max_depth, rng).votes(inputs) for size in sizes) / n_trees
+
+
+def _grow(codes: np.ndarray, edges: np.ndarray, n_trees: int, max_depth: int, rng: np.random.Generator) -> Trees:
+    """Grow trees on bootstrap samples. A row's code for a feature is twice its bin plus its label."""
+    n_rows, n_features = codes.shape
+    drawn = rng.integers(n_rows, size=(n_trees, n_rows)) + n_rows * np.arange(n_trees)[:, None]
+    draws = np.bincount(drawn.ravel(), minlength=drawn.size).reshape(drawn.shape)
     node, row = np.nonzero(draws)
-    copies, n_nodes, first_id, levels = draws[node, row].astype(float), n_trees, 0, []
+    row_start, copies = row * n_features, draws[node, row].astype(float)
+
+    n_nodes, first_id, levels = n_trees, 0, []
     while n_nodes:
-        up_share = np.bincount(node, copies * labels[row]) / np.bincount(node, copies)
-        splits, feature, last_bin = np.zeros(n_nodes, bool), np.zeros(n_nodes, int), np.zeros(n_nodes, int)
-        if len(levels) < max_depth:
-            tried = rng.random((n_nodes, n_features)).argsort(axis=1)[:, : max(1, int(n_features**0.5))]
-            slots = np.arange(tried.size).reshape(tried.shape)[node]
-            cells = (labels[row, None] * N_BINS + bins[row[:, None], tried[node]]) * tried.size + slots
-            counts = np.bincount(cells.ravel(), copies.repeat(tried.shape[1]), 2 * N_BINS * tried.size)
-            splits, choice, last_bin = best_splits(counts.reshape(2, N_BINS, *tried.shape))
-            feature = tried[np.arange(n_nodes), choice]
-
-        left_child = 2 * (np.cumsum(splits) - 1)
-        child = first_id + np.where(splits, n_nodes + left_child, np.arange(n_nodes))
+        own = np.arange(n_nodes)
+        up_share = np.bincount(node, copies * (codes.take(row_start) & 1)) / np.bincount(node, copies)
+        if len(levels) == max_depth:
+            levels.append((np.zeros(n_nodes, int), np.full(n_nodes, np.inf), first_id + own, up_share))
+            break
+
+        tried = rng.random((n_features, n_nodes)).argsort(axis=0)[: math.isqrt(n_features)]
+        cells = (codes.take(row_start + candidate[node]) * n_nodes + node for candidate in tried)
+        counts = np.array([np.bincount(cell, copies, 2 * N_BINS * n_nodes) for cell in cells], np.float32)
+        splits, choice, last_bin = best_splits(counts.reshape(len(tried), N_BINS, 2, n_nodes))
+        feature, left_child = tried[choice, own], 2 * (np.cumsum(splits) - 1)
+        child = first_id + np.where(splits, n_nodes + left_child, own)
         levels.append((feature, np.where(splits, edges[feature, last_bin], np.inf), child, up_share))
 
-        node, row, copies = (values[splits[node]] for values in (node, row, copies))
-        node = left_child[node] + (bins[row, feature[node]] > last_bin[node])
+        moving = np.flatnonzero(splits[node])
+        node, row_start, copies = node[moving], row_start[moving], copies[moving]
+        node = left_child[node] + (codes.take(row_start + feature[node]) >> 1 > last_bin[node])
         first_id, n_nodes = first_id + n_nodes, 2 * int(splits.sum())
     return Trees(n_trees, *map(np.concatenate, zip(*levels)))
 
 
 def best_splits(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """From counts by class, bin, node and tried feature: whether a node splits, on which one, and after which bin."""
-    downs, ups = counts.astype(np.float32).cumsum(axis=1)
-    sizes = downs + ups
+    """From counts by tried feature, bin, class and node: whether a node splits, on which one, and after which bin."""
+    up_to_bin = (np.tri(N_BINS, dtype=counts.dtype) @ counts.reshape(len(counts), N_BINS, -1)).reshape(counts.shape)
+    (downs, ups), (all_downs, all_ups) = (np.moveaxis(part, 2, 0) for part in (up_to_bin[:, :-1], up_to_bin[:, -1:]))
+    n_left = downs + ups
     # For two classes, this is the fall in Gini impurity up to a factor that is the same throughout a node.
-    gain = (ups[:-1] * downs[-1] - downs[:-1] * ups[-1]) ** 2 / np.maximum(sizes[:-1] * (sizes[-1] - sizes[:-1]), 1)
-    per_feature = gain.max(axis=0)
-    choice = per_feature.argmax(axis=1)
-    return per_feature.max(axis=1) > 0, choice, gain[:, np.arange(len(choice)), choice].argmax(axis=0)
+    gain = (ups * all_downs - downs * all_ups) ** 2 / np.maximum(n_left * (all_downs + all_ups - n_left), 1)
+    per_node = gain.reshape(-1, counts.shape[-1])
+    return per_node.max(axis=0) > 0, *np.divmod(per_node.argmax(axis=0), N_BINS - 1)

@@ -23,9 +23,13 @@ from tickloom.operators.indicators import FEATURES
 from tickloom.validation import require_positive
 
 
-def logistic_probability(features: Sequence[str], weights: Sequence[float] | Column, intercept: float | Column) -> Column:
-    """The chance of class 1, for weights that are constants or that come from an array column."""
-    log_odds = sum((F.col(name) * weights[i] for i, name in enumerate(features)), F.lit(intercept))
+def linear_score(features: Sequence[str], weights: Sequence[float] | Column, intercept: float | Column) -> Column:
+    """The log odds of class 1, for weights that are constants or that come from an array column."""
+    return sum((F.col(name) * weights[i] for i, name in enumerate(features)), F.lit(intercept))
+
+
+def to_probability(log_odds: Column) -> Column:
+    """Log odds as a chance between 0 and 1."""
     return 1 / (1 + F.exp(-log_odds))
 
 
@@ -39,9 +43,13 @@ class LogisticModel:
     n_train: int
     objective: float
 
+    def log_odds(self) -> Column:
+        """The log odds of class 1."""
+        return linear_score(self.features, self.weights, self.intercept)
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `probability` and `prediction`, as plain column arithmetic."""
-        return with_scores(rows, self.features, logistic_probability(self.features, self.weights, self.intercept))
+        return with_scores(rows, self.features, to_probability(self.log_odds()))
 
 
 @dataclass(frozen=True)

@@ -61,7 +61,8 @@ class Network:
     patience: int = 5
 
     def __post_init__(self) -> None:
-        require_positive(max_passes=self.max_passes, patience=self.patience, layer_size=min(self.hidden_layers, default=1))
+        require_positive(max_passes=self.max_passes, patience=self.patience)
+        require_positive(layer_size=min(self.hidden_layers, default=1))
         if self.activation not in ACTIVATIONS:
             raise ValueError(f"the activation must be one of {', '.join(ACTIVATIONS)}, not {self.activation!r}")
 

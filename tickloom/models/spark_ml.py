@@ -39,7 +39,8 @@ class SparkMlModel:
         scored = self.stages.transform(rows)
         has_chances = _COLUMNS["probabilityCol"] in scored.columns
         probability = vector_to_array(_COLUMNS["probabilityCol"])[1] if has_chances else F.lit(None).cast("double")
-        return with_scores(scored, self.features, probability, F.col(_COLUMNS["predictionCol"])).drop(*_COLUMNS.values())
+        prediction = F.col(_COLUMNS["predictionCol"])
+        return with_scores(scored, self.features, probability, prediction).drop(*_COLUMNS.values())
 
     def importances(self) -> dict[str, float]:
         """For a tree model, each feature's share of the fall in impurity."""

@@ -13,9 +13,12 @@ from tickloom.functions.metrics import predicted_class
 from tickloom.functions.missing import nan_to_null
 from tickloom.functions.series import BARS, RUNS
 from tickloom.operators.deliveries import keep_last
+from tickloom.operators.layout import spread_by
 
 SIGNAL_KEY = ["run_id", "ts"]
 
+_LANE, _N_LANES = ["symbol", "_lane"], 16
+
 
 def latest_runs(model_runs: DataFrame) -> DataFrame:
     """The last registration of each model and symbol. Names match exactly; `positive_label` defaults to 1."""
@@ -34,8 +37,14 @@ def latest_signals(model_signals: DataFrame) -> DataFrame:
 
 
 def timelines(runs: DataFrame, returns: DataFrame) -> DataFrame:
-    """One row per run and return of its symbol."""
-    return returns.join(runs, "symbol")
+    """One row per run and return of its symbol.
+
+    This join multiplies rows, which adaptive execution cannot foresee. So each symbol's returns are dealt into
+    lanes, and a symbol with very many models is still the work of many tasks.
+    """
+    dealt = returns.withColumn("_lane", F.pmod(F.hash("ts"), _N_LANES))
+    in_every_lane = runs.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(_N_LANES - 1))))
+    return spread_by(dealt, *_LANE).join(in_every_lane.hint("shuffle_hash"), _LANE).drop("_lane")
 
 
 def labelled_timelines(runs: DataFrame, returns: DataFrame, model_labels: DataFrame) -> DataFrame:

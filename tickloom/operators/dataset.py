@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.metrics import flag
-from tickloom.functions.series import BARS, Series
-from tickloom.operators.deliveries import complete_rows
+from tickloom.functions.series import BARS, Series, quoted
 from tickloom.operators.indicators import CLOSE, FEATURES, add_simple_return, add_standard_indicators
-from tickloom.operators.layout import by_series
+from tickloom.operators.layout import spread_by
 from tickloom.operators.long_series import SO_FAR, SUM, WHOLE, Total, with_totals
 from tickloom.validation import require_columns, require_train_ratio
 
@@ -76,7 +75,7 @@ def to_training_rows(
     return (
         df.transform(add_direction_label, target, price=price, series=series)
         .transform(add_simple_return, price=price, series=series)
-        .transform(complete_rows)
+        .dropna()
         .transform(add_split, ratio, series=series)
     )
 
@@ -84,11 +83,11 @@ def to_training_rows(
 def training_rows_from_bars(
     bars: DataFrame, features: Sequence[str] = FEATURES, ratio: float = TRAIN_RATIO, *, price: str = CLOSE
 ) -> DataFrame:
-    """`to_training_rows` on the standard indicators. Of the bars' own columns, the price and any features stay."""
-    rows = add_standard_indicators(by_series(bars), price=price)
+    """Training rows with the standard indicators. Of the bars' own columns, the price and any features stay."""
+    rows = add_standard_indicators(add_direction_label(spread_by(bars, "symbol"), price=price), price=price)
     require_columns(rows, features, "feature")
-    kept = dict.fromkeys(name.lower() for name in (*BARS.columns, price, *FEATURES, *features))
-    return to_training_rows(rows.select(*kept), features, ratio, price=price)
+    inputs = dict.fromkeys(name.lower() for name in (price, *FEATURES, *features))
+    return add_split(rows.select(*BARS.columns, *inputs, "tomorrow_close", TARGET).dropna(), ratio)
 
 
 def split_points(df: DataFrame, series: Series, ratio: float = TRAIN_RATIO) -> DataFrame:
@@ -133,10 +132,11 @@ def add_feature_array(df: DataFrame, features: Sequence[str] = FEATURES) -> Data
 def standardize_features(rows: DataFrame, features: Sequence[str] = FEATURES, *, series: Series = BARS) -> DataFrame:
     """Scale the features by the mean and population deviation of their own series' training rows."""
     require_columns(rows, features, "feature")
+    whole = series.over("ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
 
-    def scaled(name: str) -> Column:
-        seen = F.when(in_split(TRAIN), F.col(name))
-        mean, deviation = F.avg(seen).over(series.whole()), F.stddev_pop(seen).over(series.whole())
-        return (F.col(name) - mean) / F.when(deviation < MIN_DEVIATION, 1.0).otherwise(deviation)
+    def scaled(column: str) -> Column:
+        seen = f"if(split = '{TRAIN}', {column}, NULL)"
+        mean, deviation = f"avg({seen}) {whole}", f"stddev_pop({seen}) {whole}"
+        return F.expr(f"({column} - {mean}) / if({deviation} < {MIN_DEVIATION}, 1, {deviation})")
 
-    return rows.withColumns({name: scaled(name) for name in features})
+    return rows.withColumns({name: scaled(quoted(name)) for name in features})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.metrics import flag
 from tickloom.functions.missing import is_complete
-from tickloom.functions.series import BARS, TRADES, Series
+from tickloom.functions.series import BARS, TRADES, Series, quoted
 from tickloom.operators.joins import salted_lookup
 from tickloom.operators.long_series import MAX, SO_FAR, SUM, WHOLE, Total, find_cuts, with_lookback, with_totals
 
@@ -34,7 +34,8 @@ def keep_last(df: DataFrame, keys: Sequence[str], arrival: str, *extras: Column)
 
     This is a hash aggregation rather than a window, so however often a key repeats, each task sends on one row.
     """
-    values = [F.max_by(name, arrival).alias(name) for name in df.columns if name not in (*keys, arrival)]
+    names = [quoted(name) for name in df.columns if name not in (*keys, arrival)]
+    values = [F.expr(f"max_by({name}, {quoted(arrival)}) AS {name}") for name in names]
     return df.groupBy(*keys).agg(*values, F.max(arrival).alias(arrival), *extras)
 
 
@@ -54,7 +55,7 @@ def add_bar_number(bars: DataFrame) -> DataFrame:
 
 def distinct_trades(ticks: DataFrame) -> DataFrame:
     """Every complete trade once. Rows that share a `trade_id` are copies, so any of them will do."""
-    values = [F.any_value(name).alias(name) for name in ticks.columns if name not in TRADES.columns]
+    values = [F.max(name).alias(name) for name in ticks.columns if name not in TRADES.columns]
     return complete_rows(ticks).groupBy(*TRADES.columns).agg(*values).select(*ticks.columns)
 
 
@@ -79,7 +80,7 @@ def number_arrivals(deliveries: DataFrame) -> DataFrame:
     """
     batches = Series(("symbol", "batch_id"), ("ingest_seq",))
     segments = batches.split_by("_segment")
-    rows = deliveries.withColumn("_segment", find_cuts(deliveries, batches).piece)
+    rows = find_cuts(deliveries, batches).add_piece(deliveries, "_segment")
 
     sizes = (
         rows.groupBy(*segments.keys)

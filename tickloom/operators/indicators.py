@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.missing import is_complete, nan_to_null
+from tickloom.functions.missing import is_complete
 from tickloom.functions.rolling import (
     difference,
     relative_change,
@@ -21,7 +21,7 @@ from tickloom.functions.rolling import (
     trailing_deviation,
     trailing_mean,
 )
-from tickloom.functions.series import BARS, Series
+from tickloom.functions.series import BARS, Series, quoted
 from tickloom.functions.smoothing import NEGLIGIBLE_WEIGHT, exponential_mean, memory_rows
 from tickloom.validation import absent_columns, require_columns
 
@@ -47,6 +47,8 @@ FEATURES = (
 # How many earlier rows the longest standard window, that of ma50, reads.
 WINDOW_LOOKBACK = 49
 
+_ROW_NO, _CHANGE = "_row_no", "_change"
+
 
 class MacdSpans(NamedTuple):
     """The spans of the three exponential averages behind MACD."""
@@ -63,20 +65,23 @@ class MacdSpans(NamedTuple):
 STANDARD_MACD = MacdSpans()
 
 
-def _price(df: DataFrame, price: str) -> Column:
+def _checked(df: DataFrame, price: str) -> str:
     require_columns(df, [price], "price")
-    return F.col(price)
+    return price
 
 
-def _numbered(df: DataFrame, series: Series) -> DataFrame:
-    return df.withColumn("_row_no", F.row_number().over(series.ordered()))
+def _add_in_layers(df: DataFrame, *stacks: list[dict[str, Column]]) -> DataFrame:
+    """Add the first layer of all stacks, then the second, and so on. Each layer costs one pass over the rows."""
+    for layers in zip(*stacks, strict=True):
+        df = df.withColumns({name: column for layer in layers for name, column in layer.items()})
+    return df.drop(_ROW_NO, _CHANGE)
 
 
 def add_simple_return(
     df: DataFrame, periods: int = 1, name: str | None = None, *, price: str = CLOSE, series: Series = BARS
 ) -> DataFrame:
     """`return_<periods>d`: the price change over that many rows, as a fraction. Null after a zero price."""
-    return df.withColumn(name or f"return_{periods}d", relative_change(_price(df, price), periods, series))
+    return df.withColumn(name or f"return_{periods}d", relative_change(_checked(df, price), periods, series))
 
 
 def add_rolling_mean(
@@ -84,20 +89,20 @@ def add_rolling_mean(
 ) -> DataFrame:
     """`return_<window>d_mean`: the trailing mean of `source`. One hole blanks `window` results."""
     require_columns(df, [source], "source")
-    return df.withColumn(name or f"return_{window}d_mean", trailing_mean(nan_to_null(source), window, series))
+    return df.withColumn(name or f"return_{window}d_mean", trailing_mean(source, window, series))
 
 
 def add_moving_average(
     df: DataFrame, window: int, name: str | None = None, *, price: str = CLOSE, series: Series = BARS
 ) -> DataFrame:
     """`ma<window>`: the trailing mean of the price."""
-    return df.withColumn(name or f"ma{window}", trailing_mean(_price(df, price), window, series))
+    return df.withColumn(name or f"ma{window}", trailing_mean(_checked(df, price), window, series))
 
 
 def add_distance_from_average(df: DataFrame, average: str, name: str | None = None, *, price: str = CLOSE) -> DataFrame:
     """`dist_<average>`: how far the price lies above the named average, as a fraction of that average."""
     require_columns(df, [average], "moving-average")
-    return df.withColumn(name or f"dist_{average}", relative_distance(_price(df, price), F.col(average)))
+    return df.withColumn(name or f"dist_{average}", relative_distance(_checked(df, price), average))
 
 
 def add_volatility(
@@ -119,51 +124,39 @@ def add_volatility(
     if returns == RETURN and absent_columns(df, [RETURN]):
         df = add_simple_return(df, price=price, series=series)
     require_columns(df, [returns], "return")
-    return df.withColumn(name or f"volatility_{window}d", trailing_deviation(nan_to_null(returns), window, series))
+    return df.withColumn(name or f"volatility_{window}d", trailing_deviation(returns, window, series))
 
 
 def add_rsi(
     df: DataFrame, period: int = 14, name: str = "rsi", *, price: str = CLOSE, series: Series = BARS
 ) -> DataFrame:
     """The relative strength index from plain sums of rises and falls. Null if none of the changes is a fall."""
-    changed = df.withColumn("_change", difference(_price(df, price), series))
-    return changed.withColumn(name, relative_strength(F.col("_change"), period, series)).drop("_change")
+    strength = relative_strength(_CHANGE, period, series)
+    return _add_in_layers(df, [{_CHANGE: difference(_checked(df, price), series)}, {name: strength}])
 
 
 def add_ema(df: DataFrame, spans: Sequence[int], *, price: str = CLOSE, series: Series = BARS) -> DataFrame:
     """`ema<span>` for each span: the exponential average that starts at the first price."""
-    averages = {f"ema{span}": exponential_mean(_price(df, price), span, F.col("_row_no"), series) for span in spans}
-    return _numbered(df, series).withColumns(averages).drop("_row_no")
+    averages = {f"ema{span}": exponential_mean(quoted(_checked(df, price)), span, _ROW_NO, series) for span in spans}
+    return _add_in_layers(df, [{_ROW_NO: F.row_number().over(series.ordered())}, averages])
 
 
-def add_macd_with_averages(
-    df: DataFrame,
-    spans: MacdSpans = STANDARD_MACD,
-    names: Sequence[str] = MACD_COLUMNS,
-    *,
-    price: str = CLOSE,
-    series: Series = BARS,
-    resume_from: Column | None = None,
-) -> DataFrame:
-    """As `add_macd`, keeping the three `MACD_AVERAGES` from which a later run can go on.
-
-    To go on, pass as `resume_from` a struct of those averages that is set on the leading rows of each series
-    and null on the rest. The averages then rest at these values until the leading rows are over.
-    """
+def _macd_layers(
+    price: str, spans: MacdSpans, names: Sequence[str], series: Series, resume_from: str | None = None
+) -> list[dict[str, Column]]:
     fast, slow, signal = MACD_AVERAGES
-    line = F.col(fast) - F.col(slow)
+    line = f"{fast} - {slow}"
 
-    def average(name: str, value: Column, span: int) -> dict[str, Column]:
-        resumed = value if resume_from is None else F.coalesce(resume_from[name], value)
-        return {name: exponential_mean(resumed, span, F.col("_row_no"), series)}
+    def average(name: str, value: str, span: int) -> dict[str, Column]:
+        resumed = value if resume_from is None else f"coalesce({quoted(resume_from)}.{name}, {value})"
+        return {name: exponential_mean(resumed, span, _ROW_NO, series)}
 
-    return (
-        _numbered(df, series)
-        .withColumns(average(fast, _price(df, price), spans.fast) | average(slow, F.col(price), spans.slow))
-        .withColumns(average(signal, line, spans.signal))
-        .withColumns(dict(zip(names, (line, F.col(signal), line - F.col(signal)), strict=True)))
-        .drop("_row_no")
-    )
+    return [
+        {_ROW_NO: F.row_number().over(series.ordered())},
+        average(fast, quoted(price), spans.fast) | average(slow, quoted(price), spans.slow),
+        average(signal, line, spans.signal),
+        dict(zip(names, map(F.expr, (line, signal, f"{line} - {signal}")), strict=True)),
+    ]
 
 
 def add_macd(
@@ -175,32 +168,46 @@ def add_macd(
     series: Series = BARS,
 ) -> DataFrame:
     """The fast minus the slow average, the signal line that averages it, and their difference. All start at 0."""
-    return add_macd_with_averages(df, spans, names, price=price, series=series).drop(*MACD_AVERAGES)
+    return _add_in_layers(df, _macd_layers(_checked(df, price), spans, names, series)).drop(*MACD_AVERAGES)
+
+
+def _window_layers(price: str, series: Series) -> list[dict[str, Column]]:
+    """The second layer is empty because the long windows use that pass for their block sums."""
+    return [
+        {RETURN: relative_change(price, 1, series), _CHANGE: difference(price, series)},
+        {},
+        {
+            **{f"return_{n}d_mean": trailing_mean(RETURN, n, series) for n in (5, 20)},
+            **{f"ma{n}": trailing_mean(price, n, series) for n in (20, 50)},
+            "volatility_10d": trailing_deviation(RETURN, 10, series),
+            "rsi": relative_strength(_CHANGE, 14, series),
+        },
+        {f"dist_ma{n}": relative_distance(price, f"ma{n}") for n in (20, 50)},
+    ]
 
 
 def add_window_indicators(df: DataFrame, *, price: str = CLOSE, series: Series = BARS) -> DataFrame:
-    """The nine standard indicators that read no more than `WINDOW_LOOKBACK` earlier rows.
+    """The nine standard indicators that read no more than `WINDOW_LOOKBACK` earlier rows."""
+    return _add_in_layers(df, _window_layers(_checked(df, price), series))
+
+
+def add_resumable_indicators(
+    df: DataFrame, resume_from: str | None = None, *, price: str = CLOSE, series: Series = BARS
+) -> DataFrame:
+    """The twelve `FEATURES`, and the three `MACD_AVERAGES` from which a later run can go on.
 
-    They are added in layers rather than one by one, since every layer costs a pass over the rows.
+    To go on, name as `resume_from` a struct column of those averages that is set on the leading rows of each
+    series and null on the rest. The averages then rest at these values until the leading rows are over.
     """
-    close, ret = _price(df, price), F.col(RETURN)
-    moves = {RETURN: relative_change(close, 1, series), "_change": difference(close, series)}
-    windows = {
-        **{f"return_{n}d_mean": trailing_mean(ret, n, series) for n in (5, 20)},
-        **{f"ma{n}": trailing_mean(close, n, series) for n in (20, 50)},
-        "volatility_10d": trailing_deviation(ret, 10, series),
-        "rsi": relative_strength(F.col("_change"), 14, series),
-    }
-    distances = {f"dist_ma{n}": relative_distance(close, F.col(f"ma{n}")) for n in (20, 50)}
-    return df.withColumns(moves).withColumns(windows).withColumns(distances).drop("_change")
+    close = _checked(df, price)
+    macd = _macd_layers(close, STANDARD_MACD, MACD_COLUMNS, series, resume_from)
+    return _add_in_layers(df, macd, _window_layers(close, series))
 
 
 def add_standard_indicators(df: DataFrame, *, price: str = CLOSE, series: Series = BARS) -> DataFrame:
     """The twelve `FEATURES`, in that order, behind the table's own columns."""
     own = [name for name in df.columns if name.lower() not in FEATURES]
-    # MACD takes the most passes, so it goes first, while the rows are still narrow.
-    smoothed = add_macd(df, price=price, series=series)
-    return add_window_indicators(smoothed, price=price, series=series).select(*own, *FEATURES)
+    return add_resumable_indicators(df, price=price, series=series).select(*own, *FEATURES)
 
 
 def pick_indicators(

@@ -1,12 +1,19 @@
-"""A lookup join that stays balanced when one key holds much of the table."""
+"""Help for lopsided joins: one key that holds much of a table, or a small batch against a large table."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.periods import time_literal
+
+# Keys are broadcast as hashes of eight bytes, so this bounds a broadcast however long the keys are.
+MAX_BROADCAST_KEYS = 2_000_000
+
+Sieve = Callable[[DataFrame], DataFrame]
+
 _SALT = "_salt"
 
 
@@ -20,3 +27,23 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread
     salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), n_salts))
     copies = salted.select(*keys, _SALT).distinct().join(table, list(keys))
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+
+
+def sieve_for(rows: DataFrame, keys: Sequence[str]) -> Sieve:
+    """A filter that needs no shuffle, and that keeps at least the rows that share `keys` with any of `rows`.
+
+    If `ts` is a key, it keeps the time span of `rows`, and Parquet statistics skip the files outside it.
+    If `rows` are few enough to broadcast, it also compares the hashes of the keys.
+    """
+    span = [F.min("ts"), F.max("ts")] if "ts" in keys else []
+    n_rows, *bounds = rows.agg(F.count("*"), *span).first()
+
+    def sieve(table: DataFrame) -> DataFrame:
+        if n_rows and bounds:
+            table = table.where(F.col("ts").between(*map(time_literal, bounds)))
+        if n_rows > MAX_BROADCAST_KEYS:
+            return table
+        wanted = F.broadcast(rows.select(F.xxhash64(*keys).alias("_wanted")))
+        return table.join(wanted, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+
+    return sieve

@@ -2,21 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tickloom.functions.series import BARS, Series
 
 
-def by_series(df: DataFrame, series: Series = BARS) -> DataFrame:
-    """Make the shuffle that windows or models per series need, before there is heavy work on few bytes.
+def spread_by(df: DataFrame, *keys: str) -> DataFrame:
+    """Prepare for work per key that is heavy for its bytes, such as windows, parsing or model fits.
 
-    Adaptive execution sizes tasks by their bytes, which is right for a large input but would leave most cores
-    idle on one of a few files. That gets one task per core.
+    Spark sizes tasks by their bytes. That is right for a large input, which is left as it is, but would leave
+    most cores idle on one of a few files. Such an input is shuffled into one task per core.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *series.keys) if 0 < len(df.inputFiles()) <= cores else df
+    return df.repartition(cores, *keys) if 0 < len(df.inputFiles()) <= cores else df
 
 
 def in_series_order(df: DataFrame, series: Series = BARS) -> DataFrame:
     """Arrange rows for writing: every series lies in one file, in order, and no global sort is needed."""
     return df.repartition(*series.keys).sortWithinPartitions(*series.columns)
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few result rows, such as a model's weights, as a DataFrame. Going through Arrow starts no Python worker."""
+    fields = StructType.fromDDL(schema)
+    columns = {name: [row[i] for row in rows] for i, name in enumerate(fields.names)}
+    return spark.createDataFrame(pa.table(columns), fields)

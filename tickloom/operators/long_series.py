@@ -5,39 +5,61 @@ requests have no such bound: one key may hold a third of the table. The operator
 into consecutive pieces, work on the pieces side by side, and hand each piece the little it needs from the
 others. Results do not depend on where the cuts fall, and series of ordinary length are left whole.
 
-A piece holds about `spark.tickloom.pieceRows` rows, or a quarter of an average shuffle partition if that is
-more. The number of cuts is therefore bounded by `spark.sql.shuffle.partitions`, not by the data.
+A series counts as long from about `spark.tickloom.longSeriesRows` rows on, and its pieces are a quarter of that.
+Both grow with the table where need be, so that there are never many more cuts than 256 or two per shuffle
+partition: their number is bounded by settings, not by the data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tickloom.functions.metrics import flag
 from tickloom.functions.reshape import named
 from tickloom.functions.series import Series
 
-PIECE_ROWS_SETTING = "spark.tickloom.pieceRows"
-DEFAULT_PIECE_ROWS = 100_000
+LONG_SERIES_SETTING = "spark.tickloom.longSeriesRows"
+DEFAULT_LONG_SERIES_ROWS = 100_000
 
 _PIECE = "_piece"
-_PIECES_PER_PARTITION = 4
-_MARKS_PER_PIECE = 16
+_MARKS_PER_LONG_SERIES, _MARKS_PER_PIECE = 16, 4
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
 class Cuts:
-    """Where long series are cut: how often, each row's piece number, and whether its series is cut at all."""
+    """Where long series are cut: the ascending `positions` as JSON, and the hashes of those series' keys."""
 
-    count: int
-    piece: Column
-    is_cut: Column
+    series: Series
+    positions: Sequence[str] = ()
+    key_hashes: Sequence[int] = ()
+
+    def is_cut(self) -> Column:
+        """The condition that a row's series has any cut."""
+        return F.xxhash64(*self.series.keys).isin(*self.key_hashes)
+
+    def add_piece(self, df: DataFrame, name: str = _PIECE) -> DataFrame:
+        """Add each row's piece number: how many cuts lie at or before it, found by binary search."""
+        cut_list = ArrayType(df.select(*self.series.columns).schema)
+        position, found = F.struct(*self.series.columns), F.col(name)
+        searched = df.withColumn(name, F.lit(0))
+        for bit in reversed(range(len(self.positions).bit_length())):
+            middles = ",".join(self.positions[2**bit - 1 :: 2 ** (bit + 1)])
+            middle = F.get(F.from_json(F.lit(f"[{middles}]"), cut_list, _EXACT_TIMES), found)
+            searched = searched.withColumn(name, 2 * found + flag(middle <= position))
+        # A generator keeps the optimizer from pasting the steps into each other, which doubles them at every level.
+        return searched.select(*df.columns, F.explode(F.array(found)).alias(name))
+
+
+def max_cuts(spark: SparkSession) -> int:
+    """About the most cuts that one table gets."""
+    return max(256, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def find_cuts(df: DataFrame, series: Series) -> Cuts:
@@ -46,34 +68,26 @@ def find_cuts(df: DataFrame, series: Series) -> Cuts:
     Rows are drawn by a hash of their position, so the draw is pushed below a de-duplication to the scan.
     The cuts enter later plans as constants: a retried task puts every row in the same piece again.
     """
-    conf = df.sparkSession.conf
-    max_cuts = _PIECES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
-    rate = min(1.0, _MARKS_PER_PIECE / int(conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS))))
+    long_rows = int(df.sparkSession.conf.get(LONG_SERIES_SETTING, str(DEFAULT_LONG_SERIES_ROWS)))
+    rate = min(1.0, _MARKS_PER_LONG_SERIES / long_rows)
     draw = F.pmod(F.xxhash64(*series.columns), 2**52) / 2**52
     marks = df.select(*series.columns).where(draw < rate)
 
     n_marks, longest = marks.groupBy(*series.keys).count().agg(F.sum("count"), F.max("count")).first()
-    if not n_marks or longest < _MARKS_PER_PIECE:
-        return Cuts(count=0, piece=F.lit(0), is_cut=F.lit(False))
-
-    position, key_hash = F.struct(*series.columns), F.xxhash64(*series.keys)
-    n_cuts, positions, key_hashes = (
-        marks.where(draw < rate * max_cuts * _MARKS_PER_PIECE / n_marks)
-        .withColumn("_mark_no", F.row_number().over(series.ordered()))
-        .where(F.col("_mark_no") % _MARKS_PER_PIECE == 0)
-        .agg(F.count("*"), F.to_json(F.collect_list(position), _EXACT_TIMES), F.collect_set(key_hash))
+    if not n_marks or longest < _MARKS_PER_LONG_SERIES:
+        return Cuts(series)
+
+    is_long = F.count("*").over(series.whole()) >= _MARKS_PER_LONG_SERIES
+    starts_piece = F.row_number().over(series.ordered()) % _MARKS_PER_PIECE == 0
+    ascending = F.sort_array(F.collect_list(F.struct(*series.columns)))
+    positions, key_hashes = (
+        marks.where(draw < rate * max_cuts(df.sparkSession) * _MARKS_PER_PIECE / n_marks)
+        .withColumn("_chosen", is_long & starts_piece)
+        .where("_chosen")
+        .agg(F.transform(ascending, lambda cut: F.to_json(cut, _EXACT_TIMES)), F.collect_set(F.xxhash64(*series.keys)))
         .first()
     )
-    cuts = F.sort_array(F.from_json(F.lit(positions), ArrayType(marks.schema), _EXACT_TIMES))
-    return Cuts(count=n_cuts, piece=_count_up_to(position, cuts, n_cuts), is_cut=key_hash.isin(key_hashes))
-
-
-def _count_up_to(value: Column, ascending: Column, length: int) -> Column:
-    """How many elements of a sorted array are at most `value`, by binary search."""
-    steps = F.array(*(F.lit(2**bit) for bit in range(length.bit_length(), -1, -1)))
-    return F.aggregate(
-        steps, F.lit(0), lambda n, step: F.when(F.get(ascending, n + step - 1) <= value, n + step).otherwise(n)
-    )
+    return Cuts(series, positions, key_hashes)
 
 
 def last_rows(df: DataFrame, series: Series, n_rows: int) -> DataFrame:
@@ -94,14 +108,14 @@ def with_lookback(
     Each piece is led in by copies of the rows before it, which are dropped again afterwards.
     """
     cuts = cuts or find_cuts(df, series)
-    if not cuts.count:
+    if not cuts.positions:
         return compute(df, series)
 
     pieces, piece = series.split_by(_PIECE), F.col(_PIECE)
-    rows = df.withColumn(_PIECE, cuts.piece)
+    rows = cuts.add_piece(df)
     last_reader = F.coalesce(F.lead(piece, lookback).over(series.ordered()), F.max(piece).over(series.whole()))
     lead_in = (
-        last_rows(rows.where(cuts.is_cut), pieces, lookback)
+        last_rows(rows.where(cuts.is_cut()), pieces, lookback)
         .withColumn("_last_reader", last_reader)
         .where(F.col("_last_reader") > piece)
         .select(*df.columns, F.explode(F.sequence(piece + 1, "_last_reader")).alias(_PIECE))
@@ -147,13 +161,13 @@ class Total:
 def with_totals(df: DataFrame, series: Series, totals: Mapping[str, Total], cuts: Cuts | None = None) -> DataFrame:
     """Add one column per total. Each piece works out its own part, and is told the rest."""
     cuts = cuts or find_cuts(df, series)
-    pieces = series.split_by(_PIECE) if cuts.count else series
+    pieces = series.split_by(_PIECE) if cuts.positions else series
     own = {name: t.fold.aggregate(t.value).over(t.reach.own_piece(pieces)) for name, t in totals.items()}
-    if not cuts.count:
+    if not cuts.positions:
         return df.withColumns(own)
 
-    rows = df.withColumn(_PIECE, cuts.piece)
-    rest = _totals_of_other_pieces(rows.where(cuts.is_cut), series, totals)
+    rows = cuts.add_piece(df)
+    rest = _totals_of_other_pieces(rows.where(cuts.is_cut()), series, totals)
     return (
         rows.withColumns(own)
         # `rest` has at most two rows per cut.

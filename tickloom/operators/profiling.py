@@ -5,13 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.missing import nan_to_null
 from tickloom.functions.reshape import fan_out, named
 from tickloom.operators.dataset import TARGET
 from tickloom.operators.indicators import RETURN
+from tickloom.operators.layout import small_table
 from tickloom.operators.rules import comparable_rsi
+from tickloom.storage.folders import while_cached
 from tickloom.validation import require_columns
 
 # The rank error of a quantile is at most 1 / QUANTILE_ACCURACY.
@@ -21,19 +26,19 @@ RSI_BAND_WIDTH = 10
 
 
 def correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Pearson's correlation for each pair of columns, from one pass over the rows. Null if either is constant."""
+    """Pearson's correlation for each pair of complete columns. Null if either is constant."""
     require_columns(rows, names, "feature")
-    pairs = list(combinations(sorted(names), 2))
-    moments = rows.agg(
-        F.count("*").alias("n_rows"),
-        F.map_from_arrays(F.lit(list(names)), F.array(*map(F.stddev_pop, names))).alias("deviation"),
-        F.lit([a for a, _ in pairs]).alias("name_a"),
-        F.lit([b for _, b in pairs]).alias("name_b"),
-        F.array(*(F.covar_pop(a, b) for a, b in pairs)).alias("covariance"),
-    )
-    spread = F.col("deviation")[F.col("name_a")] * F.col("deviation")[F.col("name_b")]
-    per_pair = moments.select("n_rows", "deviation", F.inline(F.arrays_zip("name_a", "name_b", "covariance")))
-    return per_pair.select("name_a", "name_b", "n_rows", F.try_divide("covariance", spread).alias("correlation"))
+    names = sorted(names)
+    vectors = VectorAssembler(inputCols=names, outputCol="vector").transform(rows).select("vector")
+    with while_cached(vectors):
+        n_rows = vectors.count()
+        matrix = Correlation.corr(vectors, "vector").first()[0] if n_rows > 1 else None
+    pairs = [
+        (a, b, n_rows, None if matrix is None else float(matrix[i, j]))
+        for (i, a), (j, b) in combinations(enumerate(names), 2)
+    ]
+    table = small_table(rows.sparkSession, pairs, "name_a string, name_b string, n_rows bigint, correlation double")
+    return table.withColumn("correlation", nan_to_null("correlation"))
 
 
 def quantiles_by_split(rows: DataFrame, features: Sequence[str], percentiles: Sequence[int]) -> DataFrame:

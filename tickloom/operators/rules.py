@@ -12,7 +12,7 @@ from tickloom.functions.compounding import growth
 from tickloom.functions.metrics import flag, hit_rate, predicted_class
 from tickloom.functions.reshape import row_array
 from tickloom.functions.rolling import relative_change, trailing_mean
-from tickloom.functions.series import BARS
+from tickloom.functions.series import BARS, quoted
 from tickloom.operators.dataset import TARGET
 from tickloom.operators.indicators import CLOSE, RETURN
 
@@ -26,7 +26,7 @@ UNKNOWN_SECTOR = "unknown"
 
 def is_uptrend(fast: str = "ma20", slow: str = "ma50") -> Column:
     """Whether the fast average lies clearly above the slow one; false while either is warming up."""
-    return F.coalesce(F.col(fast) - F.col(slow) > CROSSOVER_MARGIN, F.lit(False))
+    return F.expr(f"coalesce({quoted(fast)} - {quoted(slow)} > {CROSSOVER_MARGIN}, false)")
 
 
 def comparable_rsi() -> Column:
@@ -66,30 +66,32 @@ def sweep_crossovers(bars: DataFrame, fast_windows: Sequence[int], slow_windows:
 
     Every pair of lengths is judged on the same bars: those that follow the warm-up of the longest average.
     """
-    windows, pairs = sorted({*fast_windows, *slow_windows}), list(product(fast_windows, slow_windows))
+    windows = sorted({*fast_windows, *slow_windows})
     averaged = bars.withColumns(
         {
-            **{f"ma{n}": trailing_mean(F.col(CLOSE), n, BARS) for n in windows},
-            RETURN: relative_change(F.col(CLOSE), 1, BARS),
+            **{f"ma{n}": trailing_mean(CLOSE, n, BARS) for n in windows},
+            RETURN: relative_change(CLOSE, 1, BARS),
             "bar_no": F.row_number().over(BARS.ordered()),
         }
     )
-    signals = F.array(*(is_uptrend(f"ma{fast}", f"ma{slow}") for fast, slow in pairs))
-    judged = averaged.withColumn("held", F.lag(signals).over(BARS.ordered())).where(
-        (F.col("bar_no") > windows[-1]) & F.isnotnull(RETURN)
+    earned = F.col("next_return")
+    signalling = averaged.withColumn("next_return", F.lead(RETURN).over(BARS.ordered())).where(
+        (F.col("bar_no") >= windows[-1]) & earned.isNotNull()
     )
+    signals = {(fast, slow): is_uptrend(f"ma{fast}", f"ma{slow}") for fast, slow in product(fast_windows, slow_windows)}
+    n_rows, buy_hold = F.count("*"), growth(earned)
     results = row_array(
         {
             "fast_bars": fast,
             "slow_bars": slow,
-            "n_rows": F.count("*"),
-            "n_held": F.count_if(F.col("held")[i]),
-            "final_equity_strategy": growth(F.when(F.col("held")[i], F.col(RETURN))),
-            "final_equity_buy_hold": growth(F.col(RETURN)),
+            "n_rows": n_rows,
+            "n_held": F.count_if(is_long),
+            "final_equity_strategy": growth(F.when(is_long, earned)),
+            "final_equity_buy_hold": buy_hold,
         }
-        for i, (fast, slow) in enumerate(pairs)
+        for (fast, slow), is_long in signals.items()
     )
-    return judged.groupBy("symbol").agg(results.alias("results")).select("symbol", F.inline("results"))
+    return signalling.groupBy("symbol").agg(results.alias("results")).select("symbol", F.inline("results"))
 
 
 def most_oversold(candidates: DataFrame, instruments: DataFrame, per_sector: int) -> DataFrame:

@@ -50,7 +50,8 @@ FROM labelled WHERE true_label IS NOT NULL"""
 
 CONFUSION_MATRIX = f"""
 WITH {LABELLED}
-SELECT model, symbol, actual, predicted, sum((true_label = actual)::INT * (prediction = predicted)::INT)::BIGINT AS n_rows
+SELECT model, symbol, actual, predicted,
+       sum((true_label = actual)::INT * (prediction = predicted)::INT)::BIGINT AS n_rows
 FROM (SELECT *, unnest([0, 0, 1, 1]) AS actual, unnest([0, 1, 0, 1]) AS predicted FROM labelled) GROUP BY ALL"""
 
 CLASSIFICATION_REPORT = f"""
@@ -98,7 +99,9 @@ SELECT symbol, ts, max(s.equity) FILTER (model = 'LogReg') AS logreg,
 FROM ({STRATEGY_EQUITY}) s JOIN ({BUY_HOLD_EQUITY}) b USING (symbol, ts)
 WHERE model IN ('LogReg', 'RandomForest', 'MLP') GROUP BY symbol, ts"""
 
-FINAL_EQUITY = f"WITH {POSITIONS} SELECT model, symbol, max(ts) AS last_ts, {_FINAL_EQUITIES} FROM positions GROUP BY ALL"
+FINAL_EQUITY = f"""
+WITH {POSITIONS}
+SELECT model, symbol, max(ts) AS last_ts, {_FINAL_EQUITIES} FROM positions GROUP BY ALL"""
 
 LOOKAHEAD_GAP = f"""
 WITH {POSITIONS}

@@ -9,7 +9,7 @@ from tickloom.operators import alignment
 from tickloom.operators.dataset import TRAIN_RATIO, training_rows_from_bars
 from tickloom.operators.deliveries import BAR_COLUMNS, distinct_trades, latest_bars
 from tickloom.operators.indicators import CLOSE, add_standard_indicators
-from tickloom.operators.layout import by_series
+from tickloom.operators.layout import spread_by
 from tickloom.sources.feeds import read_feed
 
 
@@ -20,7 +20,7 @@ def bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's unadjusted daily closes, laid out for windows per symbol."""
-    return by_series(bars(spark, data_dir).select(*BARS.columns, CLOSE))
+    return spread_by(bars(spark, data_dir).select(*BARS.columns, CLOSE), "symbol")
 
 
 def indicators(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.concurrency import run_together
-from tickloom.functions.periods import time_literal
+from tickloom.operators.joins import Sieve, sieve_for
+from tickloom.operators.layout import small_table
 from tickloom.storage.folders import Folder
 
 # An upserted row in which this column is true removes its key from the table.
@@ -27,6 +28,9 @@ REMOVED = "_removed"
 MAX_PARTS = 8
 MAX_LABELS = 64
 
+# Below this size, joining the whole table is cheaper than finding out which rows a batch can touch.
+LARGE_TABLE_BYTES = 32 * 2**20
+
 _PART = "_part"
 
 
@@ -66,19 +70,28 @@ class Table:
     def read(self) -> DataFrame:
         """The rows as of the last completed write. Later writes do not affect the result."""
         if self._commit:
-            return self._newest_rows(list(self._commit.parts)).where(~F.col(REMOVED).eqNullSafe(True)).drop(REMOVED)
+            return _without_removed(self._newest_rows(list(self._commit.parts)))
         if self._declared_schema:
-            return self.folder.spark.createDataFrame([], self._declared_schema).limit(0)
+            return small_table(self.folder.spark, [], self._declared_schema)
         raise FileNotFoundError(f"no table has been written to {self.folder.path}")
 
-    def read_during(self, rows: DataFrame) -> DataFrame:
-        """The stored rows between the earliest and the latest `ts` of `rows`; Parquet statistics skip the rest."""
-        return self.read().where(during(rows)) if self.exists else self.read()
+    def read_for(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows that share `keys` with any of `rows`, and perhaps others.
+
+        A join to these, rather than to the whole table, keeps a small batch from shuffling a large table.
+        """
+        if not self._commit or sum(self._commit.parts.values()) < LARGE_TABLE_BYTES:
+            return self.read()
+        return _without_removed(self._newest_rows(list(self._commit.parts), sieve_for(rows, keys)))
 
     def with_stored(self, rows: DataFrame) -> DataFrame:
         """Add `stored`: the table's present row for each row's key as a struct, or null."""
-        stored = self.read_during(rows) if "ts" in self.key else self.read()
-        return rows.join(stored.select(*self.key, F.struct("*").alias("stored")), self.key, "left")
+        stored = self.read_for(rows, self.key).select(*self.key, F.struct("*").alias("stored"))
+        return rows.join(stored, self.key, "left")
+
+    def without_stored(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose `keys` the table does not hold yet."""
+        return rows.join(self.read_for(rows, keys), list(keys), "left_anti").select(*rows.columns)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as read back."""
@@ -110,10 +123,10 @@ class Table:
     def _read_part(self, name: str, schema: StructType) -> DataFrame:
         return self.folder.spark.read.schema(schema).parquet((self.folder / name).path)
 
-    def _newest_rows(self, names: Sequence[str]) -> DataFrame:
+    def _newest_rows(self, names: Sequence[str], sieve: Sieve = lambda rows: rows) -> DataFrame:
         """Each key's row from the last of the parts that has it. The oldest, largest part is only probed."""
         schema = StructType.fromJson(self._commit.schema).add(REMOVED, "boolean")
-        parts = [self._read_part(name, schema).withColumn(_PART, F.lit(age)) for age, name in enumerate(names)]
+        parts = [sieve(self._read_part(name, schema)).withColumn(_PART, F.lit(i)) for i, name in enumerate(names)]
         rows = reduce(DataFrame.unionByName, parts)
         if self.key and len(parts) > 1:
             newer = reduce(DataFrame.unionByName, parts[1:]).select(F.struct(*self.key, _PART).alias("newer"))
@@ -145,10 +158,8 @@ class Table:
         return self._read_part(name, rows.schema)
 
 
-def during(rows: DataFrame) -> Column:
-    """The condition that `ts` lies between the earliest and the latest `ts` of `rows`, as constants for a scan."""
-    first, last = rows.agg(F.min("ts"), F.max("ts")).first()
-    return F.col("ts").between(time_literal(first), time_literal(last)) if first else F.lit(False)
+def _without_removed(rows: DataFrame) -> DataFrame:
+    return rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED)
 
 
 def outranks_stored(arrival: str) -> Column:

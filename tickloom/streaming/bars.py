@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.concurrency import run_together
 from tickloom.functions.reshape import fan_out
-from tickloom.functions.series import BARS
+from tickloom.functions.series import BARS, TRADES
 from tickloom.operators.deliveries import BAR_SCHEMA, BAR_VALUES, distinct_trades, latest_bars
 from tickloom.operators.layout import in_series_order
 from tickloom.operators.resample import bars_from_trades
@@ -62,9 +62,10 @@ def stream_tick_bars(
     is_late = F.col("received_at") > F.col("ts") + F.lit(max_delay_minutes).cast("interval minute")
 
     def take_in(ticks: DataFrame, label: str) -> None:
-        fresh = trades.upsert(distinct_trades(ticks).join(trades.read_during(ticks), "trade_id", "left_anti"), label)
+        fresh = trades.upsert(trades.without_stored(distinct_trades(ticks), TRADES.order), label)
         extended = _extend_bars(bars.with_stored(bars_from_trades(fresh.where(~is_late), bar_size)))
-        run_together(spark, [partial(bars.upsert, extended, label), partial(late_trades.upsert, fresh.where(is_late), label)])
+        late = fresh.where(is_late)
+        run_together(spark, [partial(bars.upsert, extended, label), partial(late_trades.upsert, late, label)])
 
     run_stream(data_dir, "ticks", out, take_in, **options)
     return bars.read().drop("first_trade", "last_trade")

@@ -10,10 +10,11 @@ from tickloom.functions.metrics import CELLS, accuracy, flag, predicted_class
 from tickloom.functions.series import BARS, RUNS
 from tickloom.operators import alignment
 from tickloom.operators.classification import LABEL, confusion_counts
+from tickloom.operators.joins import sieve_for
 from tickloom.sources import inputs
-from tickloom.sources.feeds import SCHEMAS
+from tickloom.sources.feeds import SCHEMAS, read_feed
 from tickloom.storage.folders import output_folder
-from tickloom.storage.table import Table, during, outranks_stored, plus_stored
+from tickloom.storage.table import Table, outranks_stored, plus_stored
 from tickloom.streaming.runner import run_stream
 
 _EQUITY_SCHEMA = (
@@ -44,7 +45,8 @@ def stream_model_scoreboard(spark: SparkSession, data_dir: str, out_dir: str | N
             predicted_class(F.col("exposure")).alias("prediction"),
             F.col("stored.prediction").alias("_previous"),
         )
-        counts = scoreboard.with_stored(_cell_changes(predictions.upsert(winners, label))).withColumns(plus_stored(*CELLS))
+        changes = _cell_changes(predictions.upsert(winners, label))
+        counts = scoreboard.with_stored(changes).withColumns(plus_stored(*CELLS))
         scoreboard.upsert(counts.drop("stored").withColumn("accuracy", accuracy()), label)
 
     run_stream(data_dir, "model_signals", out, take_in, **options)
@@ -69,12 +71,13 @@ def stream_equity(spark: SparkSession, data_dir: str, out_dir: str | None = None
     out = output_folder(spark, out_dir)
     seen = Table(out / "returns", schema=SCHEMAS["realized_returns"])
     equity = Table(out / "equity", RUNS.keys, _EQUITY_SCHEMA)
-    runs, signals = inputs.runs(spark, data_dir), inputs.signals(spark, data_dir)
+    runs, signals = inputs.runs(spark, data_dir), read_feed(spark, data_dir, "model_signals")
 
     def take_in(returns: DataFrame, label: str) -> None:
         present = alignment.distinct_returns(returns).where(F.isnotnull("ret"))
-        fresh = seen.upsert(present.join(seen.read_during(returns), list(BARS.columns), "left_anti"), label)
-        positions = alignment.add_exposure(alignment.timelines(runs, fresh), signals.where(during(fresh)))
+        fresh = seen.upsert(seen.without_stored(present, BARS.columns), label)
+        timeline = alignment.timelines(runs, fresh)
+        positions = alignment.add_exposure(timeline, alignment.latest_signals(sieve_for(fresh, ["ts"])(signals)))
         gains = positions.groupBy(*RUNS.keys).agg(
             F.count("*").alias("n_returns"),
             F.max("ts").alias("last_ts"),

@@ -15,7 +15,9 @@ from tickloom.storage.indicator_store import IndicatorStore
 from tickloom.storage.table import REMOVED, Table
 from tickloom.streaming.runner import run_stream
 
-_LATEST_SCHEMA = "symbol string, n_bars bigint, ts timestamp_ntz, " + ", ".join(f"{c} double" for c in (CLOSE, *FEATURES))
+_LATEST_SCHEMA = ", ".join(
+    ["symbol string, n_bars bigint, ts timestamp_ntz", *(f"{name} double" for name in (CLOSE, *FEATURES))]
+)
 _MARKER_SCHEMA = "symbol string, ts timestamp_ntz, side string, price double"
 
 
@@ -38,18 +40,19 @@ def stream_trend_markers(spark: SparkSession, data_dir: str, out_dir: str | None
     store, markers = IndicatorStore(out / "indicators"), Table(out / "markers", BARS.columns, _MARKER_SCHEMA)
 
     def take_in(deliveries: DataFrame, label: str) -> None:
-        markers.upsert(_marker_changes(store.refresh(deliveries, label), markers.read()), label)
+        markers.upsert(_marker_changes(store.refresh(deliveries, label), markers), label)
 
     run_stream(data_dir, "daily_bars", out, take_in, **options)
     return markers.read()
 
 
-def _marker_changes(renewed: DataFrame, markers: DataFrame) -> DataFrame:
+def _marker_changes(renewed: DataFrame, markers: Table) -> DataFrame:
     """The markers on renewed bars, and the removal of those that stood there before and no longer do."""
     since = renewed.groupBy("symbol").agg(F.min("ts").alias("since"))
-    earlier, stands = markers.join(since, "symbol"), F.col("ts") < F.col("since")
+    earlier, stands = markers.read_for(since, BARS.keys).join(since, "symbol"), F.col("ts") < F.col("since")
     held = earlier.where(stands).groupBy("symbol").agg(F.max_by(F.col("side") == "buy", "ts").alias("was_long"))
-    changes = position_changes(renewed.join(held, "symbol", "left"), is_uptrend(), series=BARS, long_before=F.col("was_long"))
+    resumed = renewed.join(held, "symbol", "left")
+    changes = position_changes(resumed, is_uptrend(), series=BARS, long_before=F.col("was_long"))
     raised = changes.select(*BARS.columns, "side", F.col(CLOSE).alias("price"))
     in_doubt = earlier.where(~stands).select(*BARS.columns)
     return raised.join(in_doubt, list(BARS.columns), "full").withColumn(REMOVED, F.isnull("side"))

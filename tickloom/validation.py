@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from numbers import Integral
 
 from pyspark.sql import DataFrame
 
@@ -22,7 +23,7 @@ def require_columns(df: DataFrame, names: Iterable[str], role: str) -> None:
 def require_positive(**counts: int) -> None:
     """Raise `ValueError` unless every keyword argument is a whole number of at least 1."""
     for name, count in counts.items():
-        if count < 1 or count != int(count):
+        if not isinstance(count, Integral) or count < 1:
             raise ValueError(f"{name} must be a whole number of at least 1, not {count!r}")
 
 
