@@ -5,9 +5,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.odd_market import odd_feeds, write_feeds
+from tickloom.folders import Folder
 from tickloom.operators.long_series import LONG_SERIES_SETTING
 from tickloom.session import build_session
-from tickloom.storage.folders import Folder
 
 
 @pytest.fixture(scope="session")

@@ -65,6 +65,20 @@ def test_a_run_may_count_class_0_as_positive(spark):
     assert (summary.precision, summary.recall) == (0.5, 1)
 
 
+def test_models_can_be_judged_by_name_without_being_registered(example):
+    submissions = {
+        "gappy": alignment.Submission(example.where("NOT was_filled")),
+        "long": alignment.Submission(example.withColumn("exposure", F.lit(1)), labels=example.where("true_label = 0")),
+    }
+    market = example.select("symbol", "ts", "ret", "true_label")
+    with_truth, without = (
+        columns(comparison.summarize_runs(equity.add_strategy_return(aligned)), "model")
+        for aligned in (alignment.align_submissions(rows, submissions) for rows in (market, market.drop("true_label")))
+    )
+    assert with_truth["final_equity_strategy"] == close_to([1.39755, 0.95832])
+    assert (with_truth["n_labeled"], with_truth["accuracy"], without["accuracy"]) == ([6, 2], [0.5, 0], [None, 0])
+
+
 @pytest.mark.parametrize("names", [["BuyHold"], ["MLP", "mlp"], ["ts"]])
 def test_curves_side_by_side_need_distinct_column_names(example, names):
     with pytest.raises(ValueError):

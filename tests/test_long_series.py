@@ -66,7 +66,7 @@ def test_totals_across_pieces_equal_plain_windows(spark, as_if_huge):
 def test_a_salted_lookup_equals_a_plain_join(as_if_huge, how):
     rows = skewed_rows(as_if_huge)
     table = as_if_huge.createDataFrame([("hot", 1), ("2", 2), ("unused", 3)], "key string, found int")
-    assert_same_rows(salted_lookup(rows, table, ["key"], "id", how), rows.join(table, "key", how))
+    assert_same_rows(salted_lookup(rows, SERIES, table, how), rows.join(table, "key", how))
 
 
 @pytest.mark.parametrize(("max_broadcast_keys", "n_kept"), [(2, 2), (1, 6)])

@@ -5,6 +5,7 @@ from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, columns
+from tickloom.folders import Folder
 from tickloom.models import per_symbol, shards
 from tickloom.models.forest import Forest
 from tickloom.models.logistic import Logistic
@@ -15,7 +16,6 @@ from tickloom.models.spark_ml import SparkMl
 from tickloom.models.strategy import run_strategy
 from tickloom.operators.dataset import TARGET
 from tickloom.operators.indicators import FEATURES
-from tickloom.storage.folders import Folder
 
 N_ROWS = 3000
 CLASSIFIERS = {"logistic": Logistic(), "forest": Forest(n_trees=15), "network": Network(max_passes=12)}

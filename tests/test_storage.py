@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, columns, day, deliveries_of, feed, run_sql, sql_of, started_together
+from tickloom.folders import Folder, shared_folder
 from tickloom.plans import cleaning, upkeep
 from tickloom.plans.indicators_sql import INDICATOR_SET
 from tickloom.sources.feeds import read_feed
 from tickloom.storage import table as table_module
 from tickloom.storage.bar_store import BarStore
-from tickloom.storage.folders import Folder, shared_folder
 from tickloom.storage.indicator_store import IndicatorStore
 from tickloom.storage.signal_store import SignalStore
 from tickloom.storage.table import REMOVED, Table, read_table

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, columns, day, feed_table, run_sql, sql_of, started_together
 from tests.odd_market import odd_feeds, write_feeds
 from tickloom.cli import find_jobs
+from tickloom.folders import Folder
 from tickloom.models.logistic import LogisticModel
 from tickloom.models.saving import load_model, save_model
 from tickloom.plans.cleaning_sql import INGEST_BAR_FILES
 from tickloom.sources import inputs
 from tickloom.sources.inputs_sql import TRADES
-from tickloom.storage.folders import Folder
 from tickloom.storage.table import read_table
 from tickloom.streaming.indicators import stream_trend_markers
 from tickloom.streaming.scoring import stream_predictions, stream_retraining

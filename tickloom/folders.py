@@ -1,8 +1,10 @@
-"""Folders and small JSON files on any file system that Spark can reach. Nothing here deletes."""
+"""Folders on any file system that Spark can reach, and the keeping of intermediate results. Nothing here deletes."""
 
 from __future__ import annotations
 
+import itertools
 import json
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,6 +13,7 @@ from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -30,6 +33,11 @@ class Folder:
         path = context._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
+    def exists(self) -> bool:
+        """Whether anything lies at this path."""
+        system, path = self._resolve()
+        return system.exists(path)
+
     def is_file(self) -> bool:
         """Whether a single file lies at this path."""
         system, path = self._resolve()
@@ -45,10 +53,25 @@ class Folder:
         system, path = self._resolve()
         return system.getContentSummary(path).getLength()
 
-    def next_version(self) -> str:
-        """A numbered name that no earlier write to this folder has used, finished or not."""
-        taken = (int(number) for name in self.entries() if (number := name.removesuffix(".json")).isdigit())
-        return f"{max(taken, default=0) + 1:08d}"
+    def write_parquet(self, df: DataFrame) -> DataFrame:
+        """Write `df` to this folder, which must not exist yet, and return it as read back."""
+        # Doubles rarely repeat, and looking for repeats takes as long as all the rest of the write.
+        plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in df.dtypes if kind == "double"}
+        df.write.options(**plain).parquet(self.path)
+        return self.read_parquet(df.schema)
+
+    def read_parquet(self, schema: StructType | str) -> DataFrame:
+        """The Parquet files at this path, with a known schema."""
+        return self.spark.read.schema(schema).parquet(self.path)
+
+    def next_version(self, latest: str | None = None) -> str:
+        """A numbered name after all finished versions that no unfinished write has used.
+
+        A writer that knows the `latest` finished version spares the listing of an ever longer folder.
+        """
+        number = int(latest or max(self._described_versions(), default=0))
+        names = (f"{candidate:08d}" for candidate in itertools.count(number + 1))
+        return next(name for name in names if not ((self / name).exists() or (self / f"{name}.json").exists()))
 
     def publish(self, version: str, description: dict) -> None:
         """Declare a version finished by writing its description beside it; fail if another writer already has."""
@@ -61,11 +84,13 @@ class Folder:
 
     def last_published(self) -> dict | None:
         """The description of the latest finished version, if any. One that breaks off does not count."""
-        names = (name for name in reversed(self.entries()) if name.endswith(".json"))
-        return next(filter(None, map(self._read_json, names)), None)
+        return next(filter(None, map(self._description, reversed(self._described_versions()))), None)
+
+    def _described_versions(self) -> list[str]:
+        return [match[1] for name in self.entries() if (match := re.fullmatch(r"([0-9]+)\.json", name))]
 
-    def _read_json(self, name: str) -> dict | None:
-        system, path = (self / name)._resolve()
+    def _description(self, version: str) -> dict | None:
+        system, path = (self / f"{version}.json")._resolve()
         stream = system.open(path)
         try:
             return json.loads(bytes(stream.readAllBytes()))
@@ -105,9 +130,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Unlike a cache, the copy survives the loss of executors and holds no memory after the job.
     """
-    path = output_folder(df.sparkSession).path
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return output_folder(df.sparkSession).write_parquet(df)
 
 
 @contextmanager

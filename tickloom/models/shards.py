@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.storage.folders import while_cached
+from tickloom.folders import while_cached
 
 # Below the first size a task is mostly overhead; above the second, a lost one takes too long to repeat.
 MIN_SHARD_ROWS, MAX_SHARD_ROWS = 10_000, 2_000_000

@@ -11,11 +11,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.folders import while_cached
 from tickloom.models.base import describe_training_rows, with_scores
 from tickloom.models.shards import shard_count, well_mixed
 from tickloom.operators.dataset import TARGET
 from tickloom.operators.indicators import FEATURES
-from tickloom.storage.folders import while_cached
 from tickloom.validation import require_columns
 
 _COLUMNS = {

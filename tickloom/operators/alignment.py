@@ -6,6 +6,10 @@ Every input is reduced to one row per key before it is joined, so repeated uploa
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +18,9 @@ from tickloom.functions.missing import nan_to_null
 from tickloom.functions.series import BARS, RUNS
 from tickloom.operators.deliveries import keep_last
 from tickloom.operators.layout import spread_by
+from tickloom.validation import require_columns
 
-SIGNAL_KEY = ["run_id", "ts"]
+SIGNAL_KEY = ("run_id", "ts")
 
 _LANE, _N_LANES = ["symbol", "_lane"], 16
 
@@ -58,16 +63,16 @@ def labelled_timelines(runs: DataFrame, returns: DataFrame, model_labels: DataFr
     sourced = runs.join(suppliers, "run_id", "left").fillna({"label_source": "shared"})
     shared = returns.withColumn("_shared", (F.lead("ret").over(BARS.ordered()) > 0).cast("int"))
     label = F.when(F.col("label_source") == "own", F.col("_own")).otherwise(F.col("_shared"))
-    joined = timelines(sourced, shared).join(own, SIGNAL_KEY, "left")
+    joined = timelines(sourced, shared).join(own, list(SIGNAL_KEY), "left")
     return joined.withColumn("true_label", label).drop("_own", "_shared")
 
 
-def add_exposure(timeline: DataFrame, signals: DataFrame) -> DataFrame:
+def add_exposure(timeline: DataFrame, signals: DataFrame, keys: Sequence[str] = SIGNAL_KEY) -> DataFrame:
     """Add `exposure`, the `prediction` it implies, and `was_filled` where a missing signal was taken as flat.
 
     Times must match exactly: nothing is carried forward, and signals off the timeline vanish.
     """
-    joined = timeline.join(signals.select(*SIGNAL_KEY, "exposure"), SIGNAL_KEY, "left")
+    joined = timeline.join(signals.select(*keys, "exposure"), list(keys), "left")
     return joined.withColumns(
         {
             "was_filled": F.isnull("exposure"),
@@ -77,6 +82,41 @@ def add_exposure(timeline: DataFrame, signals: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class Submission:
+    """A model's `signals` (`symbol`, `ts`, `exposure`), and any `labels` of its own (`symbol`, `ts`, `true_label`)."""
+
+    signals: DataFrame
+    labels: DataFrame | None = None
+    positive_label: int = 1
+
+    def __post_init__(self) -> None:
+        require_columns(self.signals, [*BARS.columns, "exposure"], "signal")
+        if self.positive_label not in (0, 1):
+            raise ValueError(f"positive_label must be 0 or 1, not {self.positive_label!r}")
+
+
+def align_submissions(market: DataFrame, submissions: Mapping[str, Submission]) -> DataFrame:
+    """Aligned timelines for models that are given by name instead of being registered.
+
+    `market` has `ret` and may have a shared `true_label`. Every model is judged on all of it. All tables must
+    have at most one row per symbol and time.
+    """
+    keys = list(BARS.columns)
+    shared = F.col("true_label") if "true_label" in market.columns else F.lit(None)
+    timeline = market.withColumns({"ret": nan_to_null("ret"), "true_label": shared.cast("int")})
+
+    def align(name: str, submission: Submission) -> DataFrame:
+        rows = timeline
+        if submission.labels is not None:
+            rows = rows.drop("true_label").join(submission.labels.select(*keys, "true_label"), keys, "left")
+        run = {"model": F.lit(name), "positive_label": F.lit(submission.positive_label)}
+        signals = submission.signals.withColumn("exposure", nan_to_null("exposure"))
+        return add_exposure(rows.withColumns(run), signals, keys)
+
+    return reduce(DataFrame.unionByName, (align(name, submission) for name, submission in submissions.items()))
+
+
 def mismatched_times(returns: DataFrame, prices: DataFrame) -> DataFrame:
     """The times, from a symbol's first return to its last, that have `no_price` or `no_return`.
 

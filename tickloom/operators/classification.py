@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.folders import materialize
 from tickloom.functions.metrics import CELLS, ClassScores, accuracy, cell_counts, n_labeled, signed_class
 from tickloom.functions.reshape import fan_out
 from tickloom.functions.series import RUNS, Series
 from tickloom.operators.long_series import SO_FAR, SUM, Total, with_totals
-from tickloom.storage.folders import materialize
 
 CLASSES = (0, 1)
 LABEL = "true_label"

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.folders import materialize
 from tickloom.functions.compounding import equity_curve, final_equity, growth
 from tickloom.functions.metrics import flag, hit_rate
 from tickloom.functions.periods import month_start
 from tickloom.functions.series import BARS, RUNS, Series
 from tickloom.operators.classification import LABEL, add_binary_scores, confusion_counts
 from tickloom.operators.long_series import SO_FAR, SUM, WHOLE, Total, with_totals
-from tickloom.storage.folders import materialize
 
 SCORES = ("accuracy", "precision", "recall", "f1")
 FINAL_EQUITY = ("final_equity_strategy", "final_equity_buy_hold")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.folders import materialize
 from tickloom.functions.metrics import flag
 from tickloom.functions.missing import is_complete
 from tickloom.functions.series import BARS, TRADES, Series, quoted
@@ -68,7 +69,7 @@ def incomplete_rows(deliveries: DataFrame) -> DataFrame:
 def mark_recovered(incomplete: DataFrame, complete: DataFrame) -> DataFrame:
     """Add `recovered`: whether a complete delivery, earlier or later, has the same symbol and time."""
     covered = complete.select(*BARS.columns).distinct().withColumn("recovered", F.lit(True))
-    return salted_lookup(incomplete, covered, BARS.columns, "ingest_seq", "left").fillna({"recovered": False})
+    return salted_lookup(incomplete, _DELIVERIES_OF_A_BAR, covered, "left").fillna({"recovered": False})
 
 
 def number_arrivals(deliveries: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def number_arrivals(deliveries: DataFrame) -> DataFrame:
     segments = batches.split_by("_segment")
     rows = find_cuts(deliveries, batches).add_piece(deliveries, "_segment")
 
-    sizes = (
+    sizes = materialize(
         rows.groupBy(*segments.keys)
         .agg(F.min("ingest_seq").alias("_start"), F.count("*").alias("_size"))
         .withColumn("_batch_start", F.min("_start").over(Window.partitionBy(*batches.keys)))

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.periods import time_literal
+from tickloom.functions.series import Series
+from tickloom.operators.long_series import find_cuts
 
 # Keys are broadcast as hashes of eight bytes, so this bounds a broadcast however long the keys are.
 MAX_BROADCAST_KEYS = 2_000_000
@@ -17,15 +19,17 @@ Sieve = Callable[[DataFrame], DataFrame]
 _SALT = "_salt"
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str) -> DataFrame:
-    """An inner or left join of `rows` to a `table` that has at most one row per key.
+def salted_lookup(rows: DataFrame, series: Series, table: DataFrame, how: str) -> DataFrame:
+    """An inner or left join of `rows` to a `table` that has at most one row for each of their series.
 
-    Rows are spread over as many salts as there are shuffle partitions, by a hash of column `spread_by`.
-    A table row is copied only for the salts at which its key occurs, so rare keys cost next to nothing.
+    The rows of a long series are spread over all shuffle partitions, and only its table row is copied to each.
     """
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), n_salts))
-    copies = salted.select(*keys, _SALT).distinct().join(table, list(keys))
+    keys, cuts = list(series.keys), find_cuts(rows, series)
+    if not cuts.positions:
+        return rows.join(table, keys, how)
+    n_salts = F.when(cuts.is_cut(), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(*series.order), n_salts))
+    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 

@@ -10,13 +10,13 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.folders import while_cached
 from tickloom.functions.missing import nan_to_null
 from tickloom.functions.reshape import fan_out, named
 from tickloom.operators.dataset import TARGET
 from tickloom.operators.indicators import RETURN
 from tickloom.operators.layout import small_table
 from tickloom.operators.rules import comparable_rsi
-from tickloom.storage.folders import while_cached
 from tickloom.validation import require_columns
 
 # The rank error of a quantile is at most 1 / QUANTILE_ACCURACY.

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.folders import output_folder, while_cached
 from tickloom.functions.series import BARS
 from tickloom.operators import deliveries, quality, resample
 from tickloom.operators.adjustment import adjust_for_actions
@@ -14,7 +15,6 @@ from tickloom.operators.indicators import WINDOW_LOOKBACK
 from tickloom.operators.layout import in_series_order
 from tickloom.sources import bar_files, inputs
 from tickloom.sources.feeds import read_feed
-from tickloom.storage.folders import output_folder, while_cached
 from tickloom.storage.table import write_table, write_tables
 
 # A training row needs the warm-up of the longest window before it and a next bar after it.

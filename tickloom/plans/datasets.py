@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.folders import materialize, output_folder
 from tickloom.functions.series import BARS, TRADES
 from tickloom.operators import dataset, profiling
 from tickloom.operators.dataset import STRONG_MOVE, TARGET, TEST, TRAIN, TRAIN_RATIO, in_split
 from tickloom.operators.indicators import CLOSE, FEATURES, RETURN
 from tickloom.sources import inputs
-from tickloom.storage.folders import materialize, output_folder
 from tickloom.storage.table import write_table
 
 

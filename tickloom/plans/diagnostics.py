@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.folders import materialize
 from tickloom.models import selection
 from tickloom.models.base import Classifier
 from tickloom.models.forest import Forest
@@ -15,7 +16,6 @@ from tickloom.models.strategy import LARGE_FOREST
 from tickloom.operators.dataset import TARGET, TRAIN, in_split
 from tickloom.operators.indicators import FEATURES
 from tickloom.sources import inputs
-from tickloom.storage.folders import materialize
 
 
 def _train_part(spark: SparkSession, data_dir: str) -> DataFrame:

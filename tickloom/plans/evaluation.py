@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.folders import Folder, output_folder
 from tickloom.functions import compounding
 from tickloom.functions.metrics import signed_class
 from tickloom.functions.series import BARS, RUNS
@@ -17,7 +18,6 @@ from tickloom.operators.deliveries import add_bar_number, complete_rows
 from tickloom.operators.indicators import CLOSE
 from tickloom.sources import inputs
 from tickloom.sources.feeds import read_feed
-from tickloom.storage.folders import Folder, output_folder
 from tickloom.storage.table import Table, write_table, write_tables
 
 STANDARD_MODELS = ("LogReg", "RandomForest", "MLP")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.folders import output_folder
 from tickloom.functions.reshape import fan_out
 from tickloom.functions.series import BARS
 from tickloom.operators import indicators, trade_indicators
@@ -17,7 +18,6 @@ from tickloom.operators.panels import DEFAULT_LAYOUT, to_panel_series
 from tickloom.operators.rules import most_oversold
 from tickloom.sources import inputs
 from tickloom.sources.feeds import read_feed
-from tickloom.storage.folders import output_folder
 from tickloom.storage.table import write_table
 
 _TRADE = ("trade_id", "symbol", "ts")

@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.folders import output_folder
 from tickloom.functions.periods import Moment, month_start, time_literal
 from tickloom.functions.series import BARS
 from tickloom.operators.indicators import CLOSE, FEATURES
 from tickloom.sources.feeds import read_feed
 from tickloom.storage.bar_store import BarStore
-from tickloom.storage.folders import output_folder
 from tickloom.storage.indicator_store import IndicatorStore
 from tickloom.storage.signal_store import SignalStore
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.storage.folders import Folder
+from tickloom.folders import Folder
 
 SCHEMAS = {
     "daily_bars": (
@@ -46,7 +46,7 @@ def _location(spark: SparkSession, data_dir: str, name: str) -> Folder:
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """All rows of a feed, as delivered."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_location(spark, data_dir, name).path)
+    return _location(spark, data_dir, name).read_parquet(SCHEMAS[name])
 
 
 def stream_feed(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:

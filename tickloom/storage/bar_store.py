@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.folders import Folder
 from tickloom.functions.series import BARS
 from tickloom.operators.deliveries import BAR_COLUMNS, BAR_SCHEMA, latest_bars
-from tickloom.storage.folders import Folder
 from tickloom.storage.table import Table, outranks_stored
 
 

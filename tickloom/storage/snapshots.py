@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from tickloom.storage.folders import Folder
+from tickloom.folders import Folder
 from tickloom.storage.table import Table
 
 logger = logging.getLogger(__name__)

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.concurrency import run_together
+from tickloom.folders import Folder
 from tickloom.operators.joins import Sieve, sieve_for
 from tickloom.operators.layout import small_table
-from tickloom.storage.folders import Folder
 
 # An upserted row in which this column is true removes its key from the table.
 REMOVED = "_removed"
@@ -105,7 +105,7 @@ class Table:
         names start with an underscore are returned too, but do not become columns of the table.
         """
         if self.has_label(label):
-            return self._read_part(self._commit.labels[label], rows.schema)
+            return (self.folder / self._commit.labels[label]).read_parquet(rows.schema)
         if self._commit and len(self._commit.parts) >= MAX_PARTS:
             self._merge_small_parts()
         return self._write(rows, self._commit.parts if self._commit else {}, label)
@@ -120,13 +120,11 @@ class Table:
         used = {*self._commit.parts, *self._commit.labels.values()} if self._commit else set()
         return [(self.folder / name).path for name in self.folder.entries() if name.isdigit() and name not in used]
 
-    def _read_part(self, name: str, schema: StructType) -> DataFrame:
-        return self.folder.spark.read.schema(schema).parquet((self.folder / name).path)
-
     def _newest_rows(self, names: Sequence[str], sieve: Sieve = lambda rows: rows) -> DataFrame:
         """Each key's row from the last of the parts that has it. The oldest, largest part is only probed."""
         schema = StructType.fromJson(self._commit.schema).add(REMOVED, "boolean")
-        parts = [sieve(self._read_part(name, schema)).withColumn(_PART, F.lit(i)) for i, name in enumerate(names)]
+        stored = (sieve((self.folder / name).read_parquet(schema)) for name in names)
+        parts = [rows.withColumn(_PART, F.lit(number)) for number, rows in enumerate(stored)]
         rows = reduce(DataFrame.unionByName, parts)
         if self.key and len(parts) > 1:
             newer = reduce(DataFrame.unionByName, parts[1:]).select(F.struct(*self.key, _PART).alias("newer"))
@@ -143,8 +141,8 @@ class Table:
         self._write(by_time, dict(zip(names[:first], sizes)), label=None)
 
     def _write(self, rows: DataFrame, kept_parts: Mapping[str, int], label: str | None) -> DataFrame:
-        name = self.folder.next_version()
-        rows.write.parquet((self.folder / name).path)
+        name = self.folder.next_version(max(self._commit.parts) if self._commit else None)
+        written = (self.folder / name).write_parquet(rows)
 
         labels = [*(self._commit.labels.items() if self._commit else ()), *([(label, name)] if label else ())]
         commit = _Commit(
@@ -155,7 +153,7 @@ class Table:
         )
         self.folder.publish(name, asdict(commit))
         self._commit = commit
-        return self._read_part(name, rows.schema)
+        return written
 
 
 def _without_removed(rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.concurrency import run_together
+from tickloom.folders import output_folder, while_cached
 from tickloom.functions.reshape import fan_out
 from tickloom.functions.series import BARS, TRADES
 from tickloom.operators.deliveries import BAR_SCHEMA, BAR_VALUES, distinct_trades, latest_bars
@@ -16,7 +17,6 @@ from tickloom.operators.resample import bars_from_trades
 from tickloom.sources import bar_files
 from tickloom.sources.bar_files import INTRADAY_BARS
 from tickloom.sources.feeds import SCHEMAS
-from tickloom.storage.folders import output_folder, while_cached
 from tickloom.storage.table import Table, outranks_stored, plus_stored
 from tickloom.streaming.runner import run_stream
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.folders import output_folder
 from tickloom.functions.compounding import growth
 from tickloom.functions.metrics import CELLS, accuracy, flag, predicted_class
 from tickloom.functions.series import BARS, RUNS
@@ -13,7 +14,6 @@ from tickloom.operators.classification import LABEL, confusion_counts
 from tickloom.operators.joins import sieve_for
 from tickloom.sources import inputs
 from tickloom.sources.feeds import SCHEMAS, read_feed
-from tickloom.storage.folders import output_folder
 from tickloom.storage.table import Table, outranks_stored, plus_stored
 from tickloom.streaming.runner import run_stream
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.folders import output_folder
 from tickloom.functions.series import BARS
 from tickloom.operators.deliveries import keep_last
 from tickloom.operators.indicators import CLOSE, FEATURES
 from tickloom.operators.positions import position_changes
 from tickloom.operators.rules import is_uptrend
-from tickloom.storage.folders import output_folder
 from tickloom.storage.indicator_store import IndicatorStore
 from tickloom.storage.table import REMOVED, Table
 from tickloom.streaming.runner import run_stream
