@@ -72,6 +72,20 @@ def test_fits_over_many_shards_add_up_in_stages(rows, monkeypatch):
     assert Logistic().fit(rows.repartition(5)).weights == pytest.approx(on_one_shard.weights, abs=1e-9)
 
 
+def test_a_fit_is_the_same_if_all_cached_shards_are_lost_after_the_first_pass(rows, monkeypatch):
+    network, add_up = Network(max_passes=3), shards.Shards.sum
+
+    def add_up_and_lose(self, work):
+        total = add_up(self, work)
+        self.packed.unpersist(blocking=True)
+        return total
+
+    monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 1000)
+    undisturbed = network.fit(rows)
+    monkeypatch.setattr(shards.Shards, "sum", add_up_and_lose)
+    assert network.fit(rows) == undisturbed
+
+
 def test_networks_that_are_averaged_over_shards_still_learn(rows, monkeypatch):
     monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 6000)
     repeated = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(8))))

@@ -1,5 +1,7 @@
 """Streams must end with the batch result, however their input is cut up and wherever they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pyarrow.compute as pc
@@ -17,6 +19,7 @@ from tickloom.plans.cleaning_sql import INGEST_BAR_FILES
 from tickloom.sources import inputs
 from tickloom.sources.inputs_sql import TRADES
 from tickloom.storage.table import read_table
+from tickloom.streaming.bars import stream_bar_upsert
 from tickloom.streaming.indicators import stream_trend_markers
 from tickloom.streaming.scoring import stream_predictions, stream_retraining
 
@@ -55,7 +58,8 @@ def test_a_stream_that_is_stopped_at_every_write_ends_with_the_batch_result(inte
 def deliver(folder, first_seq, closes_by_day):
     rows = [(first_seq + i, 0, day(0), "A", day(i), c, c, c, c, 1) for i, c in closes_by_day.items()]
     (folder / "daily_bars.parquet").mkdir(exist_ok=True)
-    pq.write_table(feed_table("daily_bars", rows), folder / "daily_bars.parquet" / f"{first_seq}.parquet")
+    pq.write_table(feed_table("daily_bars", rows), folder / "arriving")
+    (folder / "arriving").rename(folder / "daily_bars.parquet" / f"{first_seq}.parquet")
 
 
 def test_a_correction_withdraws_the_markers_that_it_undoes(spark, tmp_path):
@@ -71,6 +75,27 @@ def test_a_correction_withdraws_the_markers_that_it_undoes(spark, tmp_path):
     assert markers() == []
 
 
+def test_with_an_interval_a_stream_takes_in_new_files_until_it_is_stopped(spark, tmp_path):
+    def wait_for(version):
+        deadline = time.monotonic() + 120
+        while not (tmp_path / "out" / "bars" / f"{version:08d}.json").exists():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    deliver(tmp_path, 0, {0: 1.0})
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_bar_upsert, spark, tmp_path, tmp_path / "out", every="100 milliseconds")
+        try:
+            wait_for(version=1)
+            deliver(tmp_path, 1000, {0: 2.0, 1: 3.0})
+            wait_for(version=2)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert columns(running.result())["close_price"] == [2, 3]
+
+
 def test_streamed_predictions_equal_batch_scoring_with_the_saved_model(spark, odd_data, tmp_path):
     streamed = stream_predictions(spark, odd_data, tmp_path, files_per_batch=1)
     scored = load_model(Folder(spark, str(tmp_path / "model"))).score(inputs.indicators(spark, odd_data))

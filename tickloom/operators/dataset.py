@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.metrics import flag
 from tickloom.functions.series import BARS, Series, quoted
-from tickloom.operators.indicators import CLOSE, FEATURES, add_simple_return, add_standard_indicators
+from tickloom.operators.indicators import CLOSE, FEATURES, LAST_TO_APPEAR, add_simple_return, add_standard_indicators
 from tickloom.operators.layout import spread_by
 from tickloom.operators.long_series import SO_FAR, SUM, WHOLE, Total, with_totals
 from tickloom.validation import require_columns, require_train_ratio
@@ -86,8 +86,9 @@ def training_rows_from_bars(
     """Training rows with the standard indicators. Of the bars' own columns, the price and any features stay."""
     rows = add_standard_indicators(add_direction_label(spread_by(bars, "symbol"), price=price), price=price)
     require_columns(rows, features, "feature")
-    inputs = dict.fromkeys(name.lower() for name in (price, *FEATURES, *features))
-    return add_split(rows.select(*BARS.columns, *inputs, "tomorrow_close", TARGET).dropna(), ratio)
+    others = [name for name in features if name.lower() not in (price.lower(), *FEATURES)]
+    complete = rows.dropna(subset=[*LAST_TO_APPEAR, *others, "tomorrow_close"])
+    return add_split(complete.select(*BARS.columns, price, *FEATURES, *others, "tomorrow_close", TARGET), ratio)
 
 
 def split_points(df: DataFrame, series: Series, ratio: float = TRAIN_RATIO) -> DataFrame:

@@ -44,6 +44,9 @@ FEATURES = (
     *MACD_COLUMNS,
 )
 
+# A row that has these has all twelve. Checking no more lets Spark leave out indicators that a job does not use.
+LAST_TO_APPEAR = ("return_20d_mean", "dist_ma20", "dist_ma50", "rsi")
+
 # How many earlier rows the longest standard window, that of ma50, reads.
 WINDOW_LOOKBACK = 49
 

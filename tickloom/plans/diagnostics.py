@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.folders import materialize
+from tickloom.folders import materialize, while_cached
 from tickloom.models import selection
-from tickloom.models.base import Classifier
+from tickloom.models.base import Classifier, Model
 from tickloom.models.forest import Forest
 from tickloom.models.logistic import Logistic
 from tickloom.models.network import Network
@@ -18,18 +18,19 @@ from tickloom.operators.indicators import FEATURES
 from tickloom.sources import inputs
 
 
-def _train_part(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(inputs.training_rows(spark, data_dir).where(in_split(TRAIN)))
+def _fit_on_training_rows(spark: SparkSession, data_dir: str, classifier: Classifier) -> Model:
+    with while_cached(inputs.training_rows(spark, data_dir).where(in_split(TRAIN))) as train:
+        return classifier.fit(train, FEATURES, TARGET)
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str, loss_weight: float = 1.0) -> DataFrame:
     """The weight that the converged logistic model gives each feature."""
-    return selection.coefficient_table(spark, Logistic(loss_weight).fit(_train_part(spark, data_dir)))
+    return selection.coefficient_table(spark, _fit_on_training_rows(spark, data_dir, Logistic(loss_weight)))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve features, ranked by how much a forest of 300 trees relies on them."""
-    return selection.importance_table(spark, LARGE_FOREST.fit(_train_part(spark, data_dir)))
+    return selection.importance_table(spark, _fit_on_training_rows(spark, data_dir, LARGE_FOREST))
 
 
 def _fit_by_split(spark: SparkSession, data_dir: str, classifier: Classifier) -> DataFrame:

@@ -95,7 +95,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as read back."""
-        return self._write(rows, kept_parts={}, label=None)
+        return self._write(rows, kept_parts={}, kept_labels={})
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Insert or overwrite `rows` by key, and return them as read back.
@@ -104,11 +104,13 @@ class Table:
         returned. A step that is run again after a stop therefore takes effect exactly once. Columns whose
         names start with an underscore are returned too, but do not become columns of the table.
         """
+        if not self._commit:
+            return self._write(rows, kept_parts={}, kept_labels={}, label=label)
         if self.has_label(label):
             return (self.folder / self._commit.labels[label]).read_parquet(rows.schema)
-        if self._commit and len(self._commit.parts) >= MAX_PARTS:
+        if len(self._commit.parts) >= MAX_PARTS:
             self._merge_small_parts()
-        return self._write(rows, self._commit.parts if self._commit else {}, label)
+        return self._write(rows, self._commit.parts, self._commit.labels, label)
 
     def has_all_files(self) -> bool:
         """Whether every live part still has the size with which it was written."""
@@ -138,18 +140,20 @@ class Table:
         first = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), len(sizes) - 2)
         rows = self._newest_rows(names[first:]) if first else self.read()
         by_time = rows.orderBy("ts", *self.key) if "ts" in rows.columns else rows
-        self._write(by_time, dict(zip(names[:first], sizes)), label=None)
+        self._write(by_time, dict(zip(names[:first], sizes)), self._commit.labels)
 
-    def _write(self, rows: DataFrame, kept_parts: Mapping[str, int], label: str | None) -> DataFrame:
+    def _write(
+        self, rows: DataFrame, kept_parts: Mapping[str, int], kept_labels: Mapping[str, str], label: str | None = None
+    ) -> DataFrame:
         name = self.folder.next_version(max(self._commit.parts) if self._commit else None)
         written = (self.folder / name).write_parquet(rows)
 
-        labels = [*(self._commit.labels.items() if self._commit else ()), *([(label, name)] if label else ())]
+        labels = {**kept_labels, label: name} if label else kept_labels
         commit = _Commit(
             key=self.key,
             schema=StructType([field for field in rows.schema if not field.name.startswith("_")]).jsonValue(),
             parts={**kept_parts, name: (self.folder / name).size()},
-            labels=dict(labels[-MAX_LABELS:]),
+            labels=dict(list(labels.items())[-MAX_LABELS:]),
         )
         self.folder.publish(name, asdict(commit))
         self._commit = commit

@@ -4,5 +4,6 @@ A correction counts however old its bar is, so no watermark could ever release s
 in tables rather than on the executors: each micro-batch looks up the rows it touches and upserts what changes,
 under a label that makes a replay after a stop harmless. Results do not depend on the order of the files.
 
-Every job takes `out_dir`, where it also keeps its progress, and the options of `runner.run_stream`.
+Every job takes `out_dir` and the options of `runner.run_stream`. The folder `progress` in there belongs with
+the tables beside it: to start over, take a new `out_dir`.
 """

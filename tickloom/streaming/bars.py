@@ -99,7 +99,7 @@ def stream_file_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
             winners = bars.with_stored(bar_files.winning_bars(lines)).where(outranks_stored("file_id"))
             changes = winners.withColumn("_displaced_file", F.col("stored.file_id")).drop("stored")
             written = bars.upsert(in_series_order(changes, INTRADAY_BARS), label)
-            entries = _log_entries(bar_files.file_log(files, lines), log.read(), written)
+            entries = _log_entries(bar_files.file_log(files, lines), log, written)
             bad = bar_files.bad_lines(lines)
             run_together(spark, [partial(log.upsert, entries, label), partial(quarantine.upsert, bad, label)])
 
@@ -107,10 +107,11 @@ def stream_file_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     return log.read()
 
 
-def _log_entries(new_files: DataFrame, log: DataFrame, written: DataFrame) -> DataFrame:
+def _log_entries(new_files: DataFrame, log: Table, written: DataFrame) -> DataFrame:
     """The entries of the new files with the bars they won, and of the earlier files that lost bars to them."""
     moves = fan_out([{"file_id": F.col("file_id"), "gain": 1}, {"file_id": F.col("_displaced_file"), "gain": -1}])
     gains = written.select(moves).groupBy("file_id").agg(F.sum("gain").alias("gain"))
-    entries = new_files.withColumn("n_current", F.lit(0)).unionByName(log.join(gains, "file_id", "left_semi"))
+    losers = log.read_for(gains, ["file_id"]).join(gains, "file_id", "left_semi")
+    entries = new_files.withColumn("n_current", F.lit(0)).unionByName(losers)
     n_current = F.col("n_current") + F.coalesce("gain", F.lit(0))
     return entries.join(gains, "file_id", "left").withColumn("n_current", n_current).drop("gain")
