@@ -68,7 +68,7 @@ def started_together(request, check):
     Jobs on small tables leave most cores idle, so this is several times faster than one test after another.
     """
     names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {name: pool.submit(check, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
