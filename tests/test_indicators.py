@@ -54,6 +54,17 @@ def test_exponential_means_follow_the_recurrence_on_a_long_series(spark):
         np.testing.assert_allclose(result[f"ema{span}"], prices.ewm(span=span, adjust=False).mean(), rtol=1e-12)
 
 
+@pytest.mark.parametrize("missing", ["NULL", "double('NaN')"])
+def test_a_missing_price_gives_null_and_is_skipped_by_the_exponential_means(spark, missing):
+    holed = closes(spark, A=random_walk(2500)).selectExpr(
+        "symbol", "ts", f"if(day(ts) % 3 = 1, {missing}, close_price) AS close_price"
+    )
+    result, is_present = indicators.add_standard_indicators(holed), F.expr("day(ts) % 3 != 1")
+    assert result.where(~is_present).select(*FEATURES).distinct().collect() == [(None,) * len(FEATURES)]
+    without_holes = indicators.add_macd(holed.where(is_present))
+    assert_same_rows(result.where(is_present).select(*without_holes.columns), without_holes, atol=0)
+
+
 def test_windows_of_any_length_are_exact_and_forget_an_outlier(spark):
     prices, lengths = random_walk(1200), [1, 2, 16, 17, 20, 99, 437]
     prices[30] = 1e18

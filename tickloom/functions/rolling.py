@@ -67,7 +67,7 @@ def difference(price: str, series: Series) -> Column:
 
 def relative_change(price: str, n_rows: int, series: Series) -> Column:
     """The price over the price `n_rows` earlier, minus 1. Null if that price is absent or 0."""
-    return F.expr(f"try_divide({quoted(price)}, lag({quoted(price)}, {n_rows:d}) {series.over()}) - 1")
+    return F.expr(f"nanvl(try_divide({quoted(price)}, lag({quoted(price)}, {n_rows:d}) {series.over()}) - 1, NULL)")
 
 
 def relative_distance(price: str, average: str) -> Column:

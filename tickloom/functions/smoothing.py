@@ -36,7 +36,10 @@ def memory_rows(span: int, weight: float = NEGLIGIBLE_WEIGHT) -> int:
 
 
 def exponential_mean(value: str, span: int, row_no: str, series: Series) -> Column:
-    """The exponential average of a SQL expression that is never missing. Column `row_no` counts rows from 1."""
+    """The exponential average of a SQL expression. Rows where it is null are skipped and give null.
+
+    Column `row_no` is the running count of the rows that have a value.
+    """
     if span == 1:
         return F.expr(f"double({value})")
     decay, turn_rows, row = _decay(span), memory_rows(span) + 2, f"({row_no} - 1)"
@@ -46,7 +49,7 @@ def exponential_mean(value: str, span: int, row_no: str, series: Series) -> Colu
 
     term = f"if({row} = 0, 1, {1 - decay}D) * ({value}) / {fade}"
     refill = f"CASE {row_in_turn} WHEN 0 THEN {_FLUSH}D WHEN 1 THEN -{_FLUSH}D ELSE {term} * {decay**turn_rows}D END"
-    so_far = series.over("ROWS UNBOUNDED PRECEDING")
-    first_sum = f"sum(if({is_first_sums_turn}, {term}, {refill})) {so_far}"
-    second_sum = f"sum(if({is_first_sums_turn}, {refill}, {term})) {so_far}"
-    return F.expr(f"{fade} * if({is_first_sums_turn}, {first_sum}, {second_sum})")
+    present, so_far = f"({value}) IS NOT NULL", series.over("ROWS UNBOUNDED PRECEDING")
+    first_sum = f"sum(if({present}, if({is_first_sums_turn}, {term}, {refill}), 0)) {so_far}"
+    second_sum = f"sum(if({present}, if({is_first_sums_turn}, {refill}, {term}), 0)) {so_far}"
+    return F.expr(f"if({present}, {fade} * if({is_first_sums_turn}, {first_sum}, {second_sum}), NULL)")

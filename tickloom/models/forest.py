@@ -20,9 +20,6 @@ from tickloom.validation import require_positive
 # The deepest tree that Spark ML can grow.
 DEEPEST = 30
 
-# Nodes are split in groups whose histograms fit the processor's cache. That takes more passes but half the time.
-HISTOGRAM_MEGABYTES = 2
-
 
 @dataclass(frozen=True)
 class Forest:
@@ -46,7 +43,8 @@ class Forest:
             maxDepth=self._depth,
             maxBins=N_BINS,
             featureSubsetStrategy=str(math.isqrt(len(features))),
-            maxMemoryInMB=HISTOGRAM_MEGABYTES,
+            # Remembering each row's node, rather than walking every tree anew at each level, is faster.
+            cacheNodeIds=True,
             seed=self.seed,
         )
         return SparkMl(forest).fit(rows, features, label)

@@ -1,7 +1,7 @@
 """Technical indicators. Each `add_*` operator keeps all rows and columns and adds its own.
 
-Prices must be complete (see `deliveries.complete_rows`). Windows count rows, although column names say `d`.
-All operators over one `series` share a single shuffle.
+Windows count rows, although column names say `d`. A missing price blanks the windows that hold it, and is
+skipped by exponential averages. All operators over one `series` share a single shuffle.
 """
 
 from __future__ import annotations
@@ -73,6 +73,14 @@ def _checked(df: DataFrame, price: str) -> str:
     return price
 
 
+def _if_present(price: str) -> str:
+    return f"nanvl({quoted(price)}, NULL)"
+
+
+def _count_so_far(value: str, series: Series) -> dict[str, Column]:
+    return {_ROW_NO: F.expr(f"count({value}) {series.over('ROWS UNBOUNDED PRECEDING')}")}
+
+
 def _add_in_layers(df: DataFrame, *stacks: list[dict[str, Column]]) -> DataFrame:
     """Add the first layer of all stacks, then the second, and so on. Each layer costs one pass over the rows."""
     for layers in zip(*stacks, strict=True):
@@ -140,8 +148,9 @@ def add_rsi(
 
 def add_ema(df: DataFrame, spans: Sequence[int], *, price: str = CLOSE, series: Series = BARS) -> DataFrame:
     """`ema<span>` for each span: the exponential average that starts at the first price."""
-    averages = {f"ema{span}": exponential_mean(quoted(_checked(df, price)), span, _ROW_NO, series) for span in spans}
-    return _add_in_layers(df, [{_ROW_NO: F.row_number().over(series.ordered())}, averages])
+    value = _if_present(_checked(df, price))
+    averages = {f"ema{span}": exponential_mean(value, span, _ROW_NO, series) for span in spans}
+    return _add_in_layers(df, [_count_so_far(value, series), averages])
 
 
 def _macd_layers(
@@ -155,8 +164,8 @@ def _macd_layers(
         return {name: exponential_mean(resumed, span, _ROW_NO, series)}
 
     return [
-        {_ROW_NO: F.row_number().over(series.ordered())},
-        average(fast, quoted(price), spans.fast) | average(slow, quoted(price), spans.slow),
+        _count_so_far(_if_present(price), series),
+        average(fast, _if_present(price), spans.fast) | average(slow, _if_present(price), spans.slow),
         average(signal, line, spans.signal),
         dict(zip(names, map(F.expr, (line, signal, f"{line} - {signal}")), strict=True)),
     ]

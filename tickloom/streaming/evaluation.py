@@ -76,8 +76,9 @@ def stream_equity(spark: SparkSession, data_dir: str, out_dir: str | None = None
     def take_in(returns: DataFrame, label: str) -> None:
         present = alignment.distinct_returns(returns).where(F.isnotnull("ret"))
         fresh = seen.upsert(seen.without_stored(present, BARS.columns), label)
+        at_fresh_times = sieve_for(fresh.select("ts").distinct(), ["ts"])
         timeline = alignment.timelines(runs, fresh)
-        positions = alignment.add_exposure(timeline, alignment.latest_signals(sieve_for(fresh, ["ts"])(signals)))
+        positions = alignment.add_exposure(timeline, alignment.latest_signals(at_fresh_times(signals)))
         gains = positions.groupBy(*RUNS.keys).agg(
             F.count("*").alias("n_returns"),
             F.max("ts").alias("last_ts"),
