@@ -4,11 +4,20 @@ from functools import partial
 
 import pytest
 
-from tests.helpers import assert_same_rows, run_sql, sql_of, started_together
+from tests.helpers import assert_same_rows, feed_table, run_sql, sql_of, started_together
+from tests.odd_market import write_feeds
 from tickloom.cli import find_jobs
+from tickloom.sources.feeds import SCHEMAS
 
 JOBS = {name: job for name, job in find_jobs().items() if sql_of(job)}
 
+# The jobs whose later steps depend on what their earlier ones find.
+STEPWISE = [
+    *(name for name in JOBS if name.startswith("stream_") or name.endswith("_store")),
+    *("register_model_signals", "union_batches", "snapshot_reuse", "tick_macd", "shared_cutoff_split"),
+    *("feature_correlation", "approx_signal_auc", "model_performance", "model_leaderboard"),
+]
+
 # Dividing by a small deviation magnifies rounding differences.
 TOLERANCE = {"standardize": 1e-7}
 
@@ -28,6 +37,13 @@ def on_odd_tables(request, as_if_huge, odd_data):
     yield from started_together(request, partial(compare, as_if_huge, odd_data))
 
 
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, tmp_path_factory):
+    feeds = {name: feed_table(name, []) for name in SCHEMAS}
+    data_dir = write_feeds(tmp_path_factory.mktemp("empty"), feeds, n_files=1)
+    yield from started_together(request, partial(compare, spark, data_dir))
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_on_the_given_tables(on_given_tables, name):
     on_given_tables[name].result()
@@ -36,3 +52,8 @@ def test_on_the_given_tables(on_given_tables, name):
 @pytest.mark.parametrize("name", JOBS)
 def test_on_odd_tables_with_long_series_cut_and_nothing_broadcast(on_odd_tables, name):
     on_odd_tables[name].result()
+
+
+@pytest.mark.parametrize("name", STEPWISE)
+def test_on_tables_without_rows(on_empty_tables, name):
+    on_empty_tables[name].result()

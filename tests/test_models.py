@@ -50,7 +50,8 @@ def test_a_model_learns_from_training_rows_only_and_survives_saving(spark, rows,
     assert np.mean(np.equal(predictions["prediction"], predictions[TARGET])) > 0.8
     assert predictions["prediction"] == [int(chance > 0.5) for chance in predictions["probability"]]
 
-    refitted = run_strategy(spoil(rows, "split = 'test'").repartition(5), CLASSIFIERS[name]).model
+    altered = spoil(rows, "split = 'test'").withColumn("tomorrow_close", F.lit(1.0)).repartition(5)
+    refitted = run_strategy(altered, CLASSIFIERS[name]).model
     save_model(refitted, Folder(spark, str(tmp_path)))
     holed = rows.withColumn("ma20", F.when(F.col("symbol") != "0", F.col("ma20")))
     scored = load_model(Folder(spark, str(tmp_path))).score(holed)

@@ -90,11 +90,9 @@ def is_lookback(lookback: Column) -> Column:
 
 def lookback_start(as_of: Column, lookback: Column) -> Column:
     """`as_of` minus the lookback in calendar units, clamped to month end. Null for `max` and malformed texts."""
-    pattern = rf"\A{_LOOKBACK}\z"
-    count = F.regexp_extract(lookback, pattern, 1).try_cast("int")
-    unit = F.regexp_extract(lookback, pattern, 2)
+    count = F.nullif(F.regexp_extract(lookback, rf"\A{_LOOKBACK}\z", 1), F.lit("")).cast("int")
     return (
-        F.when(unit == "d", as_of - count.cast("interval day"))
-        .when(unit == "mo", as_of - count.cast("interval month"))
-        .when(unit == "y", as_of - count.cast("interval year"))
+        F.when(lookback.endswith("d"), as_of - count.cast("interval day"))
+        .when(lookback.endswith("mo"), as_of - count.cast("interval month"))
+        .when(lookback.endswith("y"), as_of - count.cast("interval year"))
     )

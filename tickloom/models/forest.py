@@ -20,6 +20,9 @@ from tickloom.validation import require_positive
 # The deepest tree that Spark ML can grow.
 DEEPEST = 30
 
+# Remembering each row's node in each tree beats walking the trees anew at every level, as long as it fits in memory.
+_NODE_IDS_PER_CORE = 50_000_000
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -38,13 +41,13 @@ class Forest:
 
     def fit(self, rows: DataFrame, features: Sequence[str] = FEATURES, label: str = TARGET) -> SparkMlModel:
         """Fit one forest on all rows with Spark ML."""
+        cores = rows.sparkSession.sparkContext.defaultParallelism
         forest = RandomForestClassifier(
             numTrees=self.n_trees,
             maxDepth=self._depth,
             maxBins=N_BINS,
             featureSubsetStrategy=str(math.isqrt(len(features))),
-            # Remembering each row's node, rather than walking every tree anew at each level, is faster.
-            cacheNodeIds=True,
+            cacheNodeIds=rows.count() * self.n_trees <= cores * _NODE_IDS_PER_CORE,
             seed=self.seed,
         )
         return SparkMl(forest).fit(rows, features, label)

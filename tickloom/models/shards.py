@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.folders import while_cached
+from tickloom.functions.series import BARS
 
 # Below the first size a task is mostly overhead; above the second, a lost one takes too long to repeat.
 MIN_SHARD_ROWS, MAX_SHARD_ROWS = 10_000, 2_000_000
@@ -40,15 +41,16 @@ def as_matrix(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns]).astype(float, copy=False)
 
 
-def shard_count(rows: DataFrame, n_rows: int) -> int:
+def shard_count(rows: DataFrame, n_rows: int, min_rows: int = MIN_SHARD_ROWS) -> int:
     """Enough shards to use every core, within the bounds on a shard's size."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(math.ceil(n_rows / MAX_SHARD_ROWS), min(cores, math.ceil(n_rows / MIN_SHARD_ROWS)))
+    return max(math.ceil(n_rows / MAX_SHARD_ROWS), min(cores, math.ceil(n_rows / min_rows)))
 
 
 def well_mixed(rows: DataFrame, columns: Sequence[str], n_shards: int) -> DataFrame:
-    """The columns in even shards and in an order that looks random, but depends only on the rows' content."""
-    drawn = rows.select(*columns, F.xxhash64(*rows.columns).alias("_draw"))
+    """The columns in even shards and in an order that looks random, but depends only on them and the bar's key."""
+    key = [name for name in BARS.columns if name in rows.columns]
+    drawn = rows.select(*columns, F.xxhash64(*key, *columns).alias("_draw"))
     return drawn.repartition(n_shards, "_draw").sortWithinPartitions("_draw").drop("_draw")
 
 

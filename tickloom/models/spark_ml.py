@@ -18,6 +18,9 @@ from tickloom.operators.dataset import TARGET
 from tickloom.operators.indicators import FEATURES
 from tickloom.validation import require_columns
 
+# Ensembles spend so long on each row that even small shards are worth a task.
+_MIN_SHARD_ROWS = 2_500
+
 _COLUMNS = {
     "featuresCol": "_vector",
     "rawPredictionCol": "_raw_prediction",
@@ -55,7 +58,7 @@ class SparkMl:
 
     def fit(self, rows: DataFrame, features: Sequence[str] = FEATURES, label: str = TARGET) -> SparkMlModel:
         """Fit on all rows. They are laid out by content first, so that a seed gives the same model every time."""
-        n_shards = shard_count(rows, describe_training_rows(rows, features, label).n_rows)
+        n_shards = shard_count(rows, describe_training_rows(rows, features, label).n_rows, _MIN_SHARD_ROWS)
         assembler = VectorAssembler(inputCols=list(features), outputCol=_COLUMNS["featuresCol"], handleInvalid="keep")
         wanted = {**_COLUMNS, "labelCol": label}
         columns = {param: wanted[param.name] for param in self.estimator.params if param.name in wanted}

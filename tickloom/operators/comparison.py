@@ -68,6 +68,7 @@ def rank_models(summary: DataFrame) -> DataFrame:
         F.avg(F.when(is_middle, equity)).alias("median_equity"),
         F.count_if(equity - buy_hold > EQUITY_TOLERANCE).alias("n_beating"),
     )
+    # This window has no partition, but sees only one row per model name.
     n_better = F.expr(
         "count(accuracy) OVER "
         f"(ORDER BY accuracy DESC RANGE BETWEEN UNBOUNDED PRECEDING AND {ACCURACY_TOLERANCE} PRECEDING)"

@@ -45,10 +45,10 @@ class Cuts:
         return F.xxhash64(*self.series.keys).isin(*self.key_hashes)
 
     def add_piece(self, df: DataFrame, name: str = _PIECE) -> DataFrame:
-        """Add each row's piece number: how many cuts lie at or before it, found by binary search."""
+        """Add each row's piece number: in a cut series, how many cuts lie at or before it, by binary search."""
         cut_list = ArrayType(df.select(*self.series.columns).schema)
-        position, found = F.struct(*self.series.columns), F.col(name)
-        searched = df.withColumn(name, F.lit(0))
+        position, found = F.col("_position"), F.col(name)
+        searched = df.withColumns({"_position": F.when(self.is_cut(), F.struct(*self.series.columns)), name: F.lit(0)})
         for bit in reversed(range(len(self.positions).bit_length())):
             middles = ",".join(self.positions[2**bit - 1 :: 2 ** (bit + 1)])
             middle = F.get(F.from_json(F.lit(f"[{middles}]"), cut_list, _EXACT_TIMES), found)

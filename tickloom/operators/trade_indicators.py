@@ -36,9 +36,8 @@ def add_trade_macd(trades: DataFrame, spans: MacdSpans = STANDARD_MACD) -> DataF
 def latest_macd(trades: DataFrame, tolerance: float, spans: MacdSpans = STANDARD_MACD) -> DataFrame:
     """Each symbol's last trade with its MACD, off by at most `tolerance` times the largest absolute price.
 
-    Only trades that still carry weight are sorted and averaged. With M the largest absolute price, a late
-    start puts a price average off by at most 2M, the line and the signal by 4M; each error then fades to the
-    weight left out, and the histogram collects three of the latter.
+    Only trades that still carry weight are averaged. With M the largest absolute price and w the weight left
+    out, each price average ends up off by at most 2Mw, the line by 4Mw, the signal by 8Mw, the histogram by 12Mw.
     """
     recent = last_rows(trades, TRADES, spans.lookback(tolerance / 12) + 1)
     marked = recent.withColumn("_is_last", F.lead("trade_id").over(TRADES.ordered()).isNull())
