@@ -75,3 +75,9 @@ def test_a_sieve_compares_keys_only_if_they_are_few_enough_to_broadcast(spark, m
     table = closes(spark, A=range(9), B=range(9))
     sieve = sieve_for(table.where("symbol = 'A' AND close_price IN (3, 5)"), BARS.columns)
     assert sieve(table).count() == n_kept
+
+
+def test_one_old_row_does_not_make_a_sieve_keep_the_years_since(spark, monkeypatch):
+    monkeypatch.setattr("tickloom.operators.joins.MAX_BROADCAST_KEYS", 0)
+    table = closes(spark, A=range(1000))
+    assert sieve_for(table.where("close_price IN (3, 997, 999)"), BARS.columns)(table).count() == 4

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,15 +38,19 @@ def salted_lookup(rows: DataFrame, series: Series, table: DataFrame, how: str) -
 def sieve_for(rows: DataFrame, keys: Sequence[str]) -> Sieve:
     """A filter that needs no shuffle, and that keeps at least the rows that share `keys` with any of `rows`.
 
-    If `ts` is a key, it keeps the time span of `rows`, and Parquet statistics skip the files outside it.
-    If `rows` are few enough to broadcast, it also compares the hashes of the keys.
+    If `ts` is a key, it keeps the span of `rows` within each year, so that one old correction does not bring in
+    all the time since; Parquet statistics skip the rest. If `rows` are few enough to broadcast, it also compares
+    the hashes of the keys.
     """
-    span = [F.min("ts"), F.max("ts")] if "ts" in keys else []
-    n_rows, *bounds = rows.agg(F.count("*"), *span).first()
+    if "ts" in keys:
+        years = rows.groupBy(F.year("ts")).agg(F.count("*"), F.min("ts"), F.max("ts")).collect()
+        spans = (F.col("ts").between(time_literal(first), time_literal(last)) for _, _, first, last in years)
+        n_rows, in_time = sum(count for _, count, _, _ in years), reduce(operator.or_, spans, F.lit(False))
+    else:
+        n_rows, in_time = rows.count(), F.lit(True)
 
     def sieve(table: DataFrame) -> DataFrame:
-        if n_rows and bounds:
-            table = table.where(F.col("ts").between(*map(time_literal, bounds)))
+        table = table.where(in_time)
         if n_rows > MAX_BROADCAST_KEYS:
             return table
         wanted = F.broadcast(rows.select(F.xxhash64(*keys).alias("_wanted")))

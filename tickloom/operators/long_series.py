@@ -27,8 +27,11 @@ from tickloom.functions.series import Series
 LONG_SERIES_SETTING = "spark.tickloom.longSeriesRows"
 DEFAULT_LONG_SERIES_ROWS = 100_000
 
+# A mark is a sampled row. Asking for several evens out the luck of the draw.
+_MARKS_PER_LONG_SERIES = 16
+_MARKS_PER_PIECE = 4
+
 _PIECE = "_piece"
-_MARKS_PER_LONG_SERIES, _MARKS_PER_PIECE = 16, 4
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
