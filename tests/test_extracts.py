@@ -5,7 +5,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, columns, day, feed_table, run_sql
 from tests.odd_market import write_feeds
-from tickloom.plans.cleaning_sql import ADJUST_PRICES, RESAMPLE_BARS
+from tickloom.plans.cleaning_sql import ADJUST_PRICES, INGEST_BAR_FILES, RESAMPLE_BARS
 from tickloom.sources.extracts import EmptyExtractError, load_bars
 
 
@@ -89,3 +89,10 @@ def test_intraday_extracts_hold_whole_bars_built_from_trades(spark, odd_data):
     statement = f"""SELECT * EXCLUDE (bar_size, n_trades) FROM ({RESAMPLE_BARS})
                     WHERE bar_size = '1h' AND ts >= '{start}' AND ts < '{end}'"""
     assert_same_rows(bars, run_sql(statement, odd_data))
+
+
+def test_intraday_extracts_can_come_from_the_downloaded_chunks(spark, medium_data):
+    bars = load_bars(spark, medium_data, lookback="3mo", bar_size="30m", intraday_feed="bar_files", adjust=False)
+    statement = f"""SELECT * EXCLUDE (bar_size, file_id) FROM ({INGEST_BAR_FILES})
+                    WHERE bar_size = '30m' QUALIFY ts >= max(ts) OVER () - INTERVAL 3 MONTH"""
+    assert_same_rows(bars, run_sql(statement, medium_data))
