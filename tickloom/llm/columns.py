@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import string
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,24 +33,6 @@ def constant(value: object, schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), schema)
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)` with `value` computed once per row, even where `use` reads it for every element of an array."""
-    return F.transform(F.array(value), lambda computed: use(computed))[0]
-
-
-def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Each element combined with all before it, such as running sums. Doubling the reach takes n log n steps."""
-
-    def reach_further(totals: Column, reach: Column) -> Column:
-        return F.transform(totals, lambda x, i: F.when(i >= reach, combine(F.get(totals, i - reach), x)).otherwise(x))
-
-    def scan(start: Column) -> Column:
-        doublings = F.sequence(F.lit(0), F.log2(F.greatest(F.size(start), F.lit(1))).cast("int"))
-        return F.aggregate(F.transform(doublings, lambda n: F.pow(2, n).cast("int")), start, reach_further)
-
-    return bind(values, scan)
-
-
 def scratch_name() -> str:
     """A column name that no input has."""
     return f"_{uuid.uuid4().hex}"

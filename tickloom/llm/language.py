@@ -98,7 +98,13 @@ def _words(text: str) -> Column:
 
 def _grams(word: Column, longest: int) -> Column:
     padded = F.concat(F.lit(" "), word, F.lit(" "))
-    return F.concat(*(F.regexp_extract_all(padded, F.lit(f"(?=(.{{{n}}}))"), 1) for n in range(1, longest + 1)))
+    size = F.length(padded)
+
+    def starting_at(start: Column) -> Column:
+        orders = F.sequence(F.lit(1), F.least(F.lit(longest), size - start + 1))
+        return F.transform(orders, lambda order: F.substring(padded, start, order))
+
+    return F.flatten(F.transform(F.sequence(F.lit(1), size), starting_at))
 
 
 def _thresholds(counts: DataFrame, share: int) -> DataFrame:

@@ -10,7 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.columns import ascii_lower, bind, constant, or_empty, scratch_name
+from tickloom.functions.arrays import bind
+from tickloom.llm.columns import ascii_lower, constant, or_empty, scratch_name
 from tickloom.llm.license_templates import BASE_PHRASES, NOTICES, LicenseTemplate
 from tickloom.validation import require_columns
 

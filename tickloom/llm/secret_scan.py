@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.folders import materialize
-from tickloom.llm.columns import bind, look_up, or_empty, running
+from tickloom.functions.arrays import bind, running
+from tickloom.llm.columns import look_up, or_empty
 from tickloom.validation import require_columns, require_positive
 
 EXAMPLE, PLACEHOLDER, LIVE, SHARED = "example", "placeholder", "live", "shared"

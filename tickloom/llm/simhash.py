@@ -87,8 +87,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
         return kept
     whole_row = F.struct(*(f"`{name.replace('`', '``')}`" for name in docs.columns))
     numbering = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(whole_row.cast("string"))))
-    repeats = docs.join(repeated, is_keeper, "left_semi").withColumn(place, numbering)
-    return kept.union(repeats.where(F.col(place) == 1).drop(place))
+    repeats = docs.join(repeated, is_keeper).withColumn(place, numbering)
+    return kept.union(repeats.where(F.col(place) == 1).drop(key, place))
 
 
 def _text_hash() -> Column:

@@ -10,7 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.columns import bind, or_empty, scratch_name, spaced_words
+from tickloom.functions.arrays import bind
+from tickloom.llm.columns import or_empty, scratch_name, spaced_words
 from tickloom.validation import require_positive
 
 SKETCH_SIZE = 128
