@@ -21,6 +21,11 @@ def test_a_logistic_fit_worked_out_by_hand():
     assert weights == pytest.approx([0.7671, -2.6847], abs=1e-4)
 
 
+def test_a_logistic_fit_that_runs_out_of_iterations_says_so():
+    with pytest.warns(RuntimeWarning, match="not converged"):
+        Logistic(max_iter=1).fit_in_task(np.column_stack([np.arange(1.0, 7), [0, 0, 1, 0, 1, 1]]))
+
+
 @pytest.mark.parametrize("loss_weight", [0.01, 1, 100])
 def test_the_gradient_vanishes_even_on_separable_repeated_and_huge_features(loss_weight):
     values = np.random.default_rng(0).normal(size=(40, 2))

@@ -1,6 +1,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.sql import functions as F
 
@@ -8,12 +9,13 @@ from tests.helpers import assert_same_rows, columns
 from tickloom.folders import Folder
 from tickloom.models import per_symbol, shards
 from tickloom.models.forest import Forest
+from tickloom.models.kernels.layers import Layers
 from tickloom.models.logistic import Logistic
 from tickloom.models.network import Network
 from tickloom.models.saving import load_model, save_model
 from tickloom.models.selection import choose_settings, hold_back_validation, walk_forward
 from tickloom.models.spark_ml import SparkMl
-from tickloom.models.strategy import run_strategy
+from tickloom.models.strategy import fit_all, run_strategy, score_all, stack_models
 from tickloom.operators.dataset import TARGET
 from tickloom.operators.indicators import FEATURES
 
@@ -59,6 +61,35 @@ def test_a_model_learns_from_training_rows_only_and_survives_saving(spark, rows,
     assert scored.where("probability IS NULL AND prediction IS NULL").count() == N_ROWS / 3
 
 
+@pytest.mark.parametrize("classifier", [Forest(n_trees=15), Network(max_passes=3, batch_rows=50, steps_apart=20)])
+def test_a_seeded_model_does_not_depend_on_the_number_of_cores(rows, monkeypatch, classifier):
+    def scores_with(n_cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        return classifier.fit(rows.repartition(n_cores)).score(rows).toArrow()
+
+    assert_same_rows(scores_with(1), scores_with(7), atol=0)
+
+
+def test_a_network_uses_every_row_in_batches_of_one_size_however_many_there_are(monkeypatch):
+    copies, train_pass = [], Layers.train_pass
+
+    def watched(layers, state, batch_rows, seed, blocks):
+        copies.append((batch_rows, sum(map(len, blocks))))
+        return train_pass(layers, state, batch_rows, seed, blocks)
+
+    monkeypatch.setattr(Layers, "train_pass", watched)
+    block = np.column_stack([np.arange(10_000) % 3, np.arange(10_000) % 2])
+    Network(hidden_layers=[2], max_passes=1)._train_on(Layers([2], "relu", [0.0], [1.0]), [block] * 13)
+    assert copies == [(200, 40_000)] * 3 + [(200, 10_000)]
+
+
+def test_several_models_score_in_one_pass_over_the_rows(rows):
+    models = fit_all(rows, CLASSIFIERS)
+    scored = score_all(rows, models)
+    assert "Union" not in scored._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(scored, stack_models({name: model.score(rows) for name, model in models.items()}))
+
+
 def test_the_logistic_fit_equals_that_of_spark_ml(rows):
     estimator = LogisticRegression(regParam=1 / (0.05 * N_ROWS), standardization=False, tol=1e-10)
     expected = SparkMl(estimator).fit(rows).stages.stages[-1]

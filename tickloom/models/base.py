@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.missing import is_complete
@@ -15,6 +15,14 @@ from tickloom.validation import require_columns
 SEED = 42
 
 
+class TrainingSummary(NamedTuple):
+    """The number of checked training rows, and each feature's mean and population deviation."""
+
+    n_rows: int
+    means: list[float]
+    deviations: list[float]
+
+
 class Model(Protocol):
     """A fitted model."""
 
@@ -27,8 +35,10 @@ class Model(Protocol):
 class Classifier(Protocol):
     """Settings from which one model is fitted across the cluster."""
 
-    def fit(self, rows: DataFrame, features: Sequence[str], label: str) -> Model:
-        """Fit on all of `rows`, which must be complete and hold both labels."""
+    def fit(
+        self, rows: DataFrame, features: Sequence[str], label: str, summary: TrainingSummary | None = None
+    ) -> Model:
+        """Fit on all of `rows`, which must be complete and hold both labels. Their `summary` saves a pass."""
 
 
 class LocalClassifier(Protocol):
@@ -38,18 +48,20 @@ class LocalClassifier(Protocol):
         """Fit on `train`, whose last column is the label, and return the chance of class 1 for `inputs`."""
 
 
-def describe_training_rows(rows: DataFrame, features: Sequence[str], label: str, *extras: Column) -> Row:
-    """`n_rows` and any `extras`. Raises `ValueError` unless a two-class model can be fitted on the rows."""
+def describe_training_rows(rows: DataFrame, features: Sequence[str], label: str) -> TrainingSummary:
+    """Summarise the rows in one pass. Raises `ValueError` unless a two-class model can be fitted on them."""
     require_columns(rows, features, "feature")
     require_columns(rows, [label], "label")
     usable = is_complete(rows, features)
-    n_down, n_up = (F.count_if(usable & (F.col(label) == value)) for value in (0, 1))
-    summary = rows.agg(F.count("*").alias("n_rows"), n_down.alias("n_down"), n_up.alias("n_up"), *extras).first()
-    if unusable := summary.n_rows - summary.n_down - summary.n_up:
+    by_label = (F.count_if(usable & (F.col(label) == value)) for value in (0, 1))
+    # Single precision drops the digits that depend on the order in which tasks were added up.
+    moments = (F.array(*map(moment, features)).cast("array<float>") for moment in (F.avg, F.stddev_pop))
+    n_rows, n_down, n_up, means, deviations = rows.agg(F.count("*"), *by_label, *moments).first()
+    if unusable := n_rows - n_down - n_up:
         raise ValueError(f"{unusable} training rows lack a feature, or have a {label} other than 0 and 1")
-    if not (summary.n_down and summary.n_up):
-        raise ValueError(f"training needs both labels, but {label} is 1 in {summary.n_up} of {summary.n_rows} rows")
-    return summary
+    if not (n_down and n_up):
+        raise ValueError(f"training needs both labels, but {label} is 1 in {n_up} of {n_rows} rows")
+    return TrainingSummary(n_rows, means, deviations)
 
 
 def with_scores(

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame
 
-from tickloom.models.base import SEED
+from tickloom.models.base import SEED, TrainingSummary, describe_training_rows
 from tickloom.models.kernels.trees import N_BINS, forest_probability
 from tickloom.models.spark_ml import SparkMl, SparkMlModel
 from tickloom.operators.dataset import TARGET
@@ -26,7 +26,7 @@ _NODE_IDS_PER_CORE = 50_000_000
 
 @dataclass(frozen=True)
 class Forest:
-    """`max_depth=None` lets trees grow to the `DEEPEST` possible."""
+    """`max_depth=None` lets a symbol's own trees grow without limit, and shared ones to the `DEEPEST` possible."""
 
     n_trees: int = 200
     max_depth: int | None = 6
@@ -39,19 +39,26 @@ class Forest:
     def _depth(self) -> int:
         return DEEPEST if self.max_depth is None else self.max_depth
 
-    def fit(self, rows: DataFrame, features: Sequence[str] = FEATURES, label: str = TARGET) -> SparkMlModel:
+    def fit(
+        self,
+        rows: DataFrame,
+        features: Sequence[str] = FEATURES,
+        label: str = TARGET,
+        summary: TrainingSummary | None = None,
+    ) -> SparkMlModel:
         """Fit one forest on all rows with Spark ML."""
+        summary = summary or describe_training_rows(rows, features, label)
         cores = rows.sparkSession.sparkContext.defaultParallelism
         forest = RandomForestClassifier(
             numTrees=self.n_trees,
             maxDepth=self._depth,
             maxBins=N_BINS,
             featureSubsetStrategy=str(math.isqrt(len(features))),
-            cacheNodeIds=rows.count() * self.n_trees <= cores * _NODE_IDS_PER_CORE,
+            cacheNodeIds=summary.n_rows * self.n_trees <= cores * _NODE_IDS_PER_CORE,
             seed=self.seed,
         )
-        return SparkMl(forest).fit(rows, features, label)
+        return SparkMl(forest).fit(rows, features, label, summary)
 
     def fit_and_score(self, train: np.ndarray, inputs: np.ndarray) -> np.ndarray:
         """Fit on one symbol's rows inside a task, where Spark ML is out of reach, and score `inputs`."""
-        return forest_probability(train, inputs, self.n_trees, self._depth, self.seed)
+        return forest_probability(train, inputs, self.n_trees, self.max_depth, self.seed)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -37,7 +38,7 @@ def minimise(
 ) -> tuple[np.ndarray, float]:
     """The weights that minimise `loss_weight * log loss + |weights|^2 / 2`, and that minimum.
 
-    `terms_at` gives `loss_terms` over all rows. A step that overshoots is halved.
+    `terms_at` gives `loss_terms` over all rows. A step that overshoots is halved. Warns if `max_iter` runs out.
     """
     size = n_features + 1
     penalised = np.append(np.ones(n_features), 0.0)
@@ -55,4 +56,6 @@ def minimise(
         step = scale * np.linalg.lstsq(hessian * np.outer(scale, scale), scale * gradient, rcond=None)[0]
         if gradient @ step < TOLERANCE * best:
             break
+    else:
+        warnings.warn(f"the logistic fit has not converged after {max_iter} iterations", RuntimeWarning, stacklevel=2)
     return weights, float(best)

@@ -34,7 +34,9 @@ class Trees(NamedTuple):
         return self.up_share[node].reshape(self.count, -1).sum(axis=0)
 
 
-def forest_probability(train: np.ndarray, inputs: np.ndarray, n_trees: int, max_depth: int, seed: int) -> np.ndarray:
+def forest_probability(
+    train: np.ndarray, inputs: np.ndarray, n_trees: int, max_depth: int | None, seed: int
+) -> np.ndarray:
     """The chance of class 1 for `inputs`, by a forest grown on `train`, whose last column is the label."""
     edges = np.quantile(train[:, :-1], np.arange(1, N_BINS) / N_BINS, axis=0).T
     bins = np.column_stack([np.searchsorted(of_feature, values) for of_feature, values in zip(edges, train.T)])
@@ -44,7 +46,7 @@ def forest_probability(train: np.ndarray, inputs: np.ndarray, n_trees: int, max_
     return sum(_grow(codes, edges, size, max_depth, rng).votes(inputs) for size in sizes) / n_trees
 
 
-def _grow(codes: np.ndarray, edges: np.ndarray, n_trees: int, max_depth: int, rng: np.random.Generator) -> Trees:
+def _grow(codes: np.ndarray, edges: np.ndarray, n_trees: int, max_depth: int | None, rng: np.random.Generator) -> Trees:
     """Grow trees on bootstrap samples. A row's code for a feature is twice its bin plus its label."""
     n_rows, n_features = codes.shape
     drawn = rng.integers(n_rows, size=(n_trees, n_rows)) + n_rows * np.arange(n_trees)[:, None]

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.models.base import describe_training_rows, with_scores
+from tickloom.models.base import TrainingSummary, describe_training_rows, with_scores
 from tickloom.models.kernels.newton import loss_terms, minimise, sigmoid
 from tickloom.models.shards import shard_count, sharded
 from tickloom.operators.dataset import TARGET
@@ -64,10 +64,16 @@ class Logistic:
         if not self.loss_weight > 0:
             raise ValueError(f"loss_weight must be above 0, not {self.loss_weight!r}")
 
-    def fit(self, rows: DataFrame, features: Sequence[str] = FEATURES, label: str = TARGET) -> LogisticModel:
+    def fit(
+        self,
+        rows: DataFrame,
+        features: Sequence[str] = FEATURES,
+        label: str = TARGET,
+        summary: TrainingSummary | None = None,
+    ) -> LogisticModel:
         """Fit one model on all rows, with one Spark job per iteration and no shuffle."""
-        n_rows = describe_training_rows(rows, features, label).n_rows
-        with sharded(rows.select(*features, label), shard_count(rows, n_rows)) as shards:
+        n_rows = (summary or describe_training_rows(rows, features, label)).n_rows
+        with sharded(rows.select(*features, label), shard_count(n_rows)) as shards:
             weights, objective = minimise(
                 lambda at: shards.sum(partial(loss_terms, at)), len(features), self.loss_weight, self.max_iter
             )

@@ -1,13 +1,14 @@
 """A feed-forward network. Spark ML's own has only sigmoid layers, so this one is trained by model averaging.
 
-In every pass, each task takes Adam steps on its own shard from the common weights, and the results are averaged.
+In every pass, copies of the common weights take Adam steps on rows of their own, and the results are averaged. More
+rows mean more copies, never larger batches or longer runs, so the optimiser is the same at every size.
 Features are standardised by the mean and population deviation of the training rows; the model keeps that scale.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,18 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.models.base import SEED, describe_training_rows, with_scores
+from tickloom.models.base import SEED, TrainingSummary, describe_training_rows, with_scores
 from tickloom.models.kernels.layers import ACTIVATIONS, Layers
 from tickloom.models.shards import as_matrix, shard_count, sharded, well_mixed
 from tickloom.operators.dataset import MIN_DEVIATION, TARGET
 from tickloom.operators.indicators import FEATURES
 from tickloom.validation import require_positive
 
-BATCH_ROWS = 200
-
-# Batches grow on large shards, so that tasks do not drift further apart than their average can mend.
-MAX_STEPS_PER_PASS = 200
-
 
 @dataclass(frozen=True)
 class NetworkModel:
@@ -51,48 +47,82 @@ class NetworkModel:
 
 @dataclass(frozen=True)
 class Network:
-    """Trains for at most `max_passes`, or until `patience` passes in a row gain less than `tolerance` in mean loss."""
+    """Trains for at most `max_passes`, or until `patience` passes in a row gain less than `tolerance` in mean loss.
+
+    A copy of the weights is averaged with the others after about `steps_apart` batches of `batch_rows`.
+    """
 
     hidden_layers: Sequence[int] = (32, 16)
     activation: str = "relu"
     max_passes: int = 500
     seed: int = SEED
-    tolerance: float = 1e-3
-    patience: int = 5
+    tolerance: float = 1e-4
+    patience: int = 10
+    batch_rows: int = 200
+    steps_apart: int = 200
 
     def __post_init__(self) -> None:
         require_positive(max_passes=self.max_passes, patience=self.patience)
+        require_positive(batch_rows=self.batch_rows, steps_apart=self.steps_apart)
         require_positive(layer_size=min(self.hidden_layers, default=1))
         if self.activation not in ACTIVATIONS:
             raise ValueError(f"the activation must be one of {', '.join(ACTIVATIONS)}, not {self.activation!r}")
 
-    def fit(self, rows: DataFrame, features: Sequence[str] = FEATURES, label: str = TARGET) -> NetworkModel:
-        """Fit one network on all rows, with one Spark job per pass."""
-        means, deviations = F.array(*map(F.avg, features)), F.array(*map(F.stddev_pop, features))
-        summary = describe_training_rows(rows, features, label, means.alias("means"), deviations.alias("deviations"))
+    @property
+    def _rows_per_copy(self) -> int:
+        return self.batch_rows * self.steps_apart
+
+    def fit(
+        self,
+        rows: DataFrame,
+        features: Sequence[str] = FEATURES,
+        label: str = TARGET,
+        summary: TrainingSummary | None = None,
+    ) -> NetworkModel:
+        """Fit one network on all rows, with one Spark job per pass. A lone shard takes all its passes in one job."""
+        summary = summary or describe_training_rows(rows, features, label)
         layers = self._layers(summary.means, summary.deviations)
-        n_shards = shard_count(rows, summary.n_rows)
-        batch_rows = max(BATCH_ROWS, summary.n_rows // (n_shards * MAX_STEPS_PER_PASS))
+        n_shards = shard_count(summary.n_rows, self._rows_per_copy)
         with sharded(well_mixed(rows, [*features, label], n_shards), n_shards) as shards:
-            weights, n_passes = self._train(layers, batch_rows, shards.sum)
-        return NetworkModel(list(features), layers, weights.tolist(), n_passes)
+            trained = self._train(layers, shards.sum) if n_shards > 1 else shards.sum(partial(self._train_on, layers))
+        return NetworkModel(list(features), layers, trained[:-1].tolist(), int(trained[-1]))
 
     def fit_and_score(self, train: np.ndarray, inputs: np.ndarray) -> np.ndarray:
         """Fit on one symbol's rows inside a task, and score `inputs`."""
         layers = self._layers(train[:, :-1].mean(axis=0), train[:, :-1].std(axis=0))
-        weights, _ = self._train(layers, BATCH_ROWS, lambda work: work([train]))
-        return layers.probability(weights, inputs)
+        return layers.probability(self._train_on(layers, [train])[:-1], inputs)
 
     def _layers(self, means: Sequence[float], deviations: Sequence[float]) -> Layers:
         scales = [deviation if deviation >= MIN_DEVIATION else 1.0 for deviation in deviations]
         return Layers(list(self.hidden_layers), self.activation, list(means), scales)
 
-    def _train(self, layers: Layers, batch_rows: int, over_all_rows: Callable) -> tuple[np.ndarray, int]:
+    def _train_on(self, layers: Layers, blocks: Iterable[np.ndarray]) -> np.ndarray:
+        held = list(blocks)
+        return self._train(layers, lambda work: work(held))
+
+    def _train(self, layers: Layers, over_all_rows: Callable) -> np.ndarray:
+        """The trained weights, followed by the number of passes."""
         state, best_loss, n_passes, last_gain = layers.first_state(self.seed), math.inf, 0, 0
         while n_passes < min(self.max_passes, last_gain + self.patience):
-            totals = over_all_rows(partial(layers.train_pass, state, batch_rows, self.seed))
+            train_copy = partial(layers.train_pass, state, self.batch_rows, self.seed)
+            totals = over_all_rows(partial(_sum_over_copies, train_copy, self._rows_per_copy))
             loss, state, n_passes = totals[1] / totals[0], totals[2:] / totals[0], n_passes + 1
             if loss < best_loss - self.tolerance:
                 last_gain = n_passes
             best_loss = min(best_loss, loss)
-        return layers.weights_of(state), n_passes
+        return np.append(layers.weights_of(state), n_passes)
+
+
+def _sum_over_copies(train_copy: Callable, rows_per_copy: int, blocks: Iterable[np.ndarray]) -> np.ndarray:
+    return sum(map(train_copy, _shares(blocks, rows_per_copy)))
+
+
+def _shares(blocks: Iterable[np.ndarray], n_rows: int) -> Iterator[list[np.ndarray]]:
+    """All blocks, in runs that end once they hold `n_rows`. The last run may be shorter, or empty."""
+    share = []
+    for block in blocks:
+        if sum(map(len, share)) >= n_rows:
+            yield share
+            share = []
+        share.append(block)
+    yield share

@@ -20,7 +20,8 @@ from tickloom.folders import while_cached
 from tickloom.functions.series import BARS
 
 # Below the first size a task is mostly overhead; above the second, a lost one takes too long to repeat.
-MIN_SHARD_ROWS, MAX_SHARD_ROWS = 10_000, 2_000_000
+MIN_SHARD_ROWS, MAX_SHARD_ROWS = 10_000, 250_000
+USUAL_SHARDS = 8
 
 # Beyond this many shards, their vectors are added up on the executors first.
 MAX_COLLECTED_VECTORS = 64
@@ -41,10 +42,9 @@ def as_matrix(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns]).astype(float, copy=False)
 
 
-def shard_count(rows: DataFrame, n_rows: int, min_rows: int = MIN_SHARD_ROWS) -> int:
-    """Enough shards to use every core, within the bounds on a shard's size."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(math.ceil(n_rows / MAX_SHARD_ROWS), min(cores, math.ceil(n_rows / min_rows)))
+def shard_count(n_rows: int, min_rows: int = MIN_SHARD_ROWS) -> int:
+    """`USUAL_SHARDS`, within the bounds on a shard's size. Shards shape a seeded model, so the cluster has no say."""
+    return max(math.ceil(n_rows / MAX_SHARD_ROWS), min(USUAL_SHARDS, math.ceil(n_rows / min_rows)))
 
 
 def well_mixed(rows: DataFrame, columns: Sequence[str], n_shards: int) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.folders import while_cached
-from tickloom.models.base import describe_training_rows, with_scores
+from tickloom.models.base import TrainingSummary, describe_training_rows, with_scores
 from tickloom.models.shards import shard_count, well_mixed
 from tickloom.operators.dataset import TARGET
 from tickloom.operators.indicators import FEATURES
@@ -56,9 +56,15 @@ class SparkMl:
 
     estimator: Estimator
 
-    def fit(self, rows: DataFrame, features: Sequence[str] = FEATURES, label: str = TARGET) -> SparkMlModel:
-        """Fit on all rows. They are laid out by content first, so that a seed gives the same model every time."""
-        n_shards = shard_count(rows, describe_training_rows(rows, features, label).n_rows, _MIN_SHARD_ROWS)
+    def fit(
+        self,
+        rows: DataFrame,
+        features: Sequence[str] = FEATURES,
+        label: str = TARGET,
+        summary: TrainingSummary | None = None,
+    ) -> SparkMlModel:
+        """Fit on all rows. They are laid out by content first, so that a seed gives one model on any cluster."""
+        n_shards = shard_count((summary or describe_training_rows(rows, features, label)).n_rows, _MIN_SHARD_ROWS)
         assembler = VectorAssembler(inputCols=list(features), outputCol=_COLUMNS["featuresCol"], handleInvalid="keep")
         wanted = {**_COLUMNS, "labelCol": label}
         columns = {param: wanted[param.name] for param in self.estimator.params if param.name in wanted}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickloom.concurrency import run_together
 from tickloom.functions.series import BARS, RUNS, Series
-from tickloom.models.base import Classifier, Model
+from tickloom.models.base import Classifier, Model, describe_training_rows
 from tickloom.models.forest import Forest
 from tickloom.models.logistic import Logistic
 from tickloom.models.network import Network
@@ -67,7 +67,8 @@ def run_strategy(
 
 def fit_all(rows: DataFrame, classifiers: Mapping[str, Classifier]) -> dict[str, Model]:
     """Fit several classifiers to the next bar's direction on the same rows, at the same time."""
-    fits = (partial(classifier.fit, rows, FEATURES, TARGET) for classifier in classifiers.values())
+    summary = describe_training_rows(rows, FEATURES, TARGET)
+    fits = (partial(classifier.fit, rows, FEATURES, TARGET, summary) for classifier in classifiers.values())
     return dict(zip(classifiers, run_together(rows.sparkSession, fits), strict=True))
 
 
@@ -77,8 +78,12 @@ def stack_models(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def score_all(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
-    """Every row once per model, with that model's scores and its name as `model`."""
-    return stack_models({name: model.score(rows) for name, model in models.items()})
+    """Every row once per model, with that model's scores and its name as `model`. The rows are read once."""
+    slots = [f"_scores_{number}" for number in range(len(models))]
+    for slot, (name, model) in zip(slots, models.items(), strict=True):
+        scores = F.struct("probability", "prediction", F.lit(name).alias("model"))
+        rows = model.score(rows).withColumn(slot, scores).drop("probability", "prediction", "model")
+    return rows.select("*", F.inline(F.array(*slots))).drop(*slots)
 
 
 def comparison_table(traded: DataFrame) -> DataFrame:
