@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The subfolder for intermediate results. They can be expired once the session that made them has ended.
+SCRATCH = "tickloom-scratch"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -53,11 +56,11 @@ class Folder:
         system, path = self._resolve()
         return system.getContentSummary(path).getLength()
 
-    def write_parquet(self, df: DataFrame) -> DataFrame:
+    def write_parquet(self, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write `df` to this folder, which must not exist yet, and return it as read back."""
         # Doubles rarely repeat, and looking for repeats takes as long as all the rest of the write.
         plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in df.dtypes if kind == "double"}
-        df.write.options(**plain).parquet(self.path)
+        df.write.options(**plain).parquet(self.path, partitionBy=partition_by)
         return self.read_parquet(df.schema)
 
     def read_parquet(self, schema: StructType | str) -> DataFrame:
@@ -126,11 +129,11 @@ def output_folder(spark: SparkSession, path: str | None = None) -> Folder:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once, into the shared folder, for plans that read it repeatedly.
+    """Compute `df` once, into `SCRATCH` inside the shared folder, for plans that read it repeatedly.
 
     Unlike a cache, the copy survives the loss of executors and holds no memory after the job.
     """
-    return output_folder(df.sparkSession).write_parquet(df)
+    return (shared_folder(df.sparkSession) / SCRATCH / uuid.uuid4().hex).write_parquet(df)
 
 
 @contextmanager
