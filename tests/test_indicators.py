@@ -10,6 +10,7 @@ from tickloom.functions.periods import time_literal
 from tickloom.operators import indicators
 from tickloom.operators.indicators import FEATURES, MacdSpans
 from tickloom.operators.panels import to_panel_series
+from tickloom.operators.trade_indicators import add_trade_macd
 
 
 def random_walk(n_rows, seed=1):
@@ -78,6 +79,29 @@ def test_windows_of_any_length_are_exact_and_forget_an_outlier(spark):
         np.testing.assert_allclose(result[f"ma{length}"][length - 1 :], expected, rtol=1e-13)
 
 
+@pytest.mark.parametrize("window", [16, 20, 60])
+def test_volatility_is_exact_for_returns_far_from_zero(spark, window):
+    values = 100_000 + np.random.default_rng(0).normal(0, 5e-5, 150)
+    result = columns(indicators.add_volatility(closes(spark, A=values), window, "close_price", "volatility"))
+    expected = np.lib.stride_tricks.sliding_window_view(values, window).std(axis=1, ddof=1)
+    assert result["volatility"][window - 1 :] == pytest.approx(expected, abs=1e-10)
+
+
+def test_an_exponential_mean_remembers_all_history_and_waits_for_a_first_price(spark):
+    result = columns(indicators.add_ema(closes(spark, A=[None, 1.0, *[0.0] * 900]), [3]))
+    assert result["ema3"] == [None, *(pytest.approx(0.5**age, rel=1e-9, abs=0) for age in range(901))]
+
+
+@pytest.mark.parametrize("spans", [MacdSpans(), MacdSpans(9, 5000, 9), MacdSpans(1, 3, 1)])
+def test_the_pieces_of_a_long_series_hand_on_exact_averages(as_if_huge, spans):
+    prices = pd.Series(random_walk(1500))
+    trades = closes(as_if_huge, A=prices).selectExpr("symbol", "ts", "0L AS trade_id", "close_price AS price")
+    result = columns(add_trade_macd(trades, spans))
+    line = prices.ewm(span=spans.fast, adjust=False).mean() - prices.ewm(span=spans.slow, adjust=False).mean()
+    np.testing.assert_allclose(result["macd"], line, atol=1e-10)
+    np.testing.assert_allclose(result["macd_signal"], line.ewm(span=spans.signal, adjust=False).mean(), atol=1e-10)
+
+
 def test_one_hole_blanks_as_many_means_as_the_window_is_long(spark):
     values = closes(spark, A=[NAN if i == 30 else 1 for i in range(70)])
     means = columns(indicators.add_rolling_mean(values, 23, "close_price", "mean"))["mean"]

@@ -4,9 +4,11 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
+import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, columns, day, feed_table, run_sql, sql_of, started_together
@@ -18,7 +20,7 @@ from tickloom.models.saving import load_model, save_model
 from tickloom.plans.cleaning_sql import INGEST_BAR_FILES
 from tickloom.sources import inputs
 from tickloom.sources.inputs_sql import TRADES
-from tickloom.storage.table import read_table
+from tickloom.storage.table import Table, read_table
 from tickloom.streaming.bars import stream_bar_upsert
 from tickloom.streaming.indicators import stream_trend_markers
 from tickloom.streaming.scoring import stream_predictions, stream_retraining
@@ -134,3 +136,39 @@ def test_retraining_scores_each_bar_once_with_models_that_have_not_seen_it(spark
     expected = load_model(models / models.last_published()["version"] / "LogReg").score(ready.where("year(ts) = 2025"))
     compared = ["symbol", "ts", "probability"]
     assert_same_rows(result.where("generation = 2").select(*compared), expected.select(*compared))
+
+
+def fetched_daily(folder, n_days):
+    """A feed of one symbol whose price wanders, with each bar fetched on its own day."""
+    prices = 100 + np.random.default_rng(0).normal(size=n_days).cumsum()
+    rows = [(n, 0, day(n), "A", day(n), *[price] * 4, 1) for n, price in enumerate(prices)]
+    return write_feeds(folder, {"daily_bars": feed_table("daily_bars", rows)}, 1)
+
+
+def test_retraining_refits_all_three_models_by_default(spark, tmp_path):
+    data = fetched_daily(tmp_path / "data", 260)
+    result = stream_retraining(spark, data, tmp_path / "out").where("generation = 1")
+    models = Folder(spark, str(tmp_path / "out" / "models"))
+    later, compared = inputs.indicators(spark, data).where("month(ts) > 6"), ["symbol", "ts", "probability"]
+    for name in ("LogReg", "RandomForest", "MLP"):
+        expected = load_model(models / models.last_published()["version"] / name).score(later)
+        assert_same_rows(result.where(F.col("model") == name).select(*compared), expected.select(*compared))
+
+
+@pytest.mark.parametrize("step", ["3wk", pytest.param("1d", marks=pytest.mark.slow)])
+def test_retraining_that_is_stopped_late_in_a_batch_of_many_periods_loses_no_bar(spark, tmp_path, monkeypatch, step):
+    data, out = fetched_daily(tmp_path / "data", 67), tmp_path / "out"
+    job, upsert = partial(stream_retraining, spark, data, out, ["LogReg"], 4, step), Table.upsert
+
+    def upsert_unless_late(table, rows, label=None):
+        if table.folder.path.endswith("predictions") and label.endswith(day(65 if step == "1d" else 63).isoformat()):
+            raise InterruptedError
+        return upsert(table, rows, label)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+        patch.setattr(Table, "upsert", upsert_unless_late)
+        job()
+    scored = columns(job())
+    assert scored["ts"] == [day(n) for n in range(49, 67)]
+    assert scored["generation"] == sorted(scored["generation"]) and scored["generation"][-1] > 0
+    assert all(n_train < max(n_before, 1) for n_before, n_train in enumerate(scored["n_train"]))

@@ -49,15 +49,8 @@ def trailing_mean(value: str, n_rows: int, series: Series) -> Column:
 
 
 def trailing_deviation(returns: str, n_rows: int, series: Series) -> Column:
-    """The sample standard deviation of the last `n_rows` returns.
-
-    Long windows use sums of squares, which is accurate because returns lie around 0.
-    """
-    ret = quoted(returns)
-    if n_rows <= _SHORT_WINDOW:
-        return _if_full(_over_frame("stddev_samp", ret, n_rows, series), n_rows, series)
-    squares, total = _sum(f"{ret} * {ret}", n_rows, series), _sum(ret, n_rows, series)
-    return _if_full(f"sqrt(abs({squares} - pow({total}, 2) / {n_rows}) / {n_rows - 1})", n_rows, series)
+    """The sample standard deviation of the last `n_rows` returns, from centred squares, which never cancel."""
+    return _if_full(_over_frame("stddev_samp", quoted(returns), n_rows, series), n_rows, series)
 
 
 def difference(price: str, series: Series) -> Column:

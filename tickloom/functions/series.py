@@ -62,3 +62,4 @@ class Series:
 BARS = Series(("symbol",), ("ts",))
 TRADES = Series(("symbol",), ("ts", "trade_id"))
 RUNS = Series(("model", "symbol"), ("ts",))
+TIMELINES = Series(("run_id",), ("ts",))

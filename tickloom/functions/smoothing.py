@@ -1,12 +1,8 @@
-"""Exponential moving averages as running sums, so that they share a sort and a window with the other indicators.
+"""Exponential moving averages as window functions, so that they share a sort with the other indicators.
 
-The average starts at a series' first value and then follows `e = (1 - a) * e + a * x`, with
-`a = 2 / (span + 1)`. Written out, it is a sum in which a value that is `k` rows old has the weight
-`a * (1 - a) ** k`. Dividing each value by `(1 - a) ** row` turns that into a plain running sum.
-
-That divisor would underflow on a long series, so two sums take turns. While one supplies the result, the other
-is emptied and fills up again for `memory_rows` rows. What it has forgotten by the time it takes over has a
-combined weight below 2 ** -80, a hundred million times less than a double can resolve.
+The average follows `e = q * e + (1 - q) * x`, with `q = 1 - 2 / (span + 1)`. After `n` values, its start still has
+the weight `q ** n`, and all the rest lies on the mean of the values weighted by `q ** age`. That mean is a running
+aggregate which Spark has built in for its pandas API. It carries its state over the whole history.
 """
 
 from __future__ import annotations
@@ -15,41 +11,30 @@ import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 from tickloom.functions.series import Series
 from tickloom.validation import require_positive
 
-NEGLIGIBLE_WEIGHT = 2.0**-80
-
-# Adding this to a running sum and taking it away again leaves exactly 0: the sum is lost in the rounding.
-_FLUSH = 2.0**900
-
 
-def _decay(span: int) -> float:
+def decay(span: int) -> float:
+    """The share of its weight that a value keeps from one row to the next."""
     require_positive(span=span)
     return 1 - 2 / (span + 1)
 
 
-def memory_rows(span: int, weight: float = NEGLIGIBLE_WEIGHT) -> int:
+def memory_rows(span: int, weight: float) -> int:
     """The number of rows after which everything older has a combined weight of at most `weight`."""
-    return math.ceil(math.log(weight, _decay(span))) if span != 1 else 0
+    return math.ceil(math.log(weight, decay(span))) if span != 1 else 0
 
 
-def exponential_mean(value: str, span: int, row_no: str, series: Series) -> Column:
-    """The exponential average of a SQL expression. Rows where it is null are skipped and give null.
+def exponential_mean(value: Column, span: int, series: Series, start: Column | None = None) -> Column:
+    """The exponential average, going on from `start` or, if that is absent or null, from the first value.
 
-    Column `row_no` is the running count of the rows that have a value.
+    Rows without a value are skipped and give null.
     """
-    if span == 1:
-        return F.expr(f"double({value})")
-    decay, turn_rows, row = _decay(span), memory_rows(span) + 2, f"({row_no} - 1)"
-    row_in_turn = f"({row} % {turn_rows})"
-    is_first_sums_turn = f"{row} % {2 * turn_rows} < {turn_rows}"
-    fade = f"exp({row_in_turn} * {math.log(decay)}D)"
-
-    term = f"if({row} = 0, 1, {1 - decay}D) * ({value}) / {fade}"
-    refill = f"CASE {row_in_turn} WHEN 0 THEN {_FLUSH}D WHEN 1 THEN -{_FLUSH}D ELSE {term} * {decay**turn_rows}D END"
-    present, so_far = f"({value}) IS NOT NULL", series.over("ROWS UNBOUNDED PRECEDING")
-    first_sum = f"sum(if({present}, if({is_first_sums_turn}, {term}, {refill}), 0)) {so_far}"
-    second_sum = f"sum(if({present}, if({is_first_sums_turn}, {refill}, {term}), 0)) {so_far}"
-    return F.expr(f"if({present}, {fade} * if({is_first_sums_turn}, {first_sum}, {second_sum}), NULL)")
+    kept, so_far = decay(span), series.so_far()
+    first = F.first(value, ignorenulls=True).over(so_far)
+    weighted_mean = InternalFunction.ewm(value, 1 - kept, True).over(so_far)
+    pull = (first if start is None else F.coalesce(start, first)) - weighted_mean
+    return F.when(value.isNotNull(), weighted_mean + F.pow(kept, F.count(value).over(so_far)) * pull)

@@ -7,12 +7,13 @@ skipped by exponential averages. All operators over one `series` share a single
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.missing import is_complete
+from tickloom.functions.missing import is_complete, nan_to_null
 from tickloom.functions.rolling import (
     difference,
     relative_change,
@@ -21,8 +22,8 @@ from tickloom.functions.rolling import (
     trailing_deviation,
     trailing_mean,
 )
-from tickloom.functions.series import BARS, Series, quoted
-from tickloom.functions.smoothing import NEGLIGIBLE_WEIGHT, exponential_mean, memory_rows
+from tickloom.functions.series import BARS, Series
+from tickloom.functions.smoothing import exponential_mean, memory_rows
 from tickloom.validation import absent_columns, require_columns
 
 CLOSE = "close_price"
@@ -50,7 +51,7 @@ LAST_TO_APPEAR = ("return_20d_mean", "dist_ma20", "dist_ma50", "rsi")
 # How many earlier rows the longest standard window, that of ma50, reads.
 WINDOW_LOOKBACK = 49
 
-_ROW_NO, _CHANGE = "_row_no", "_change"
+_CHANGE = "_change"
 
 
 class MacdSpans(NamedTuple):
@@ -60,7 +61,7 @@ class MacdSpans(NamedTuple):
     slow: int = 26
     signal: int = 9
 
-    def lookback(self, weight: float = NEGLIGIBLE_WEIGHT) -> int:
+    def lookback(self, weight: float) -> int:
         """How many earlier rows carry all but `weight` of each average."""
         return max(memory_rows(self.fast, weight), memory_rows(self.slow, weight)) + memory_rows(self.signal, weight)
 
@@ -73,19 +74,11 @@ def _checked(df: DataFrame, price: str) -> str:
     return price
 
 
-def _if_present(price: str) -> str:
-    return f"nanvl({quoted(price)}, NULL)"
-
-
-def _count_so_far(value: str, series: Series) -> dict[str, Column]:
-    return {_ROW_NO: F.expr(f"count({value}) {series.over('ROWS UNBOUNDED PRECEDING')}")}
-
-
 def _add_in_layers(df: DataFrame, *stacks: list[dict[str, Column]]) -> DataFrame:
     """Add the first layer of all stacks, then the second, and so on. Each layer costs one pass over the rows."""
-    for layers in zip(*stacks, strict=True):
+    for layers in zip_longest(*stacks, fillvalue={}):
         df = df.withColumns({name: column for layer in layers for name, column in layer.items()})
-    return df.drop(_ROW_NO, _CHANGE)
+    return df.drop(_CHANGE)
 
 
 def add_simple_return(
@@ -148,26 +141,23 @@ def add_rsi(
 
 def add_ema(df: DataFrame, spans: Sequence[int], *, price: str = CLOSE, series: Series = BARS) -> DataFrame:
     """`ema<span>` for each span: the exponential average that starts at the first price."""
-    value = _if_present(_checked(df, price))
-    averages = {f"ema{span}": exponential_mean(value, span, _ROW_NO, series) for span in spans}
-    return _add_in_layers(df, [_count_so_far(value, series), averages])
+    value = nan_to_null(_checked(df, price))
+    return df.withColumns({f"ema{span}": exponential_mean(value, span, series) for span in spans})
 
 
 def _macd_layers(
-    price: str, spans: MacdSpans, names: Sequence[str], series: Series, resume_from: str | None = None
+    price: str, spans: MacdSpans, names: Sequence[str], series: Series, start: Column | None = None
 ) -> list[dict[str, Column]]:
     fast, slow, signal = MACD_AVERAGES
-    line = f"{fast} - {slow}"
+    line = F.col(fast) - F.col(slow)
 
-    def average(name: str, value: str, span: int) -> dict[str, Column]:
-        resumed = value if resume_from is None else f"coalesce({quoted(resume_from)}.{name}, {value})"
-        return {name: exponential_mean(resumed, span, _ROW_NO, series)}
+    def average(name: str, value: Column, span: int) -> dict[str, Column]:
+        return {name: exponential_mean(value, span, series, None if start is None else start[name])}
 
     return [
-        _count_so_far(_if_present(price), series),
-        average(fast, _if_present(price), spans.fast) | average(slow, _if_present(price), spans.slow),
+        average(fast, nan_to_null(price), spans.fast) | average(slow, nan_to_null(price), spans.slow),
         average(signal, line, spans.signal),
-        dict(zip(names, map(F.expr, (line, signal, f"{line} - {signal}")), strict=True)),
+        dict(zip(names, (line, F.col(signal), line - F.col(signal)), strict=True)),
     ]
 
 
@@ -183,6 +173,13 @@ def add_macd(
     return _add_in_layers(df, _macd_layers(_checked(df, price), spans, names, series)).drop(*MACD_AVERAGES)
 
 
+def resume_macd(
+    df: DataFrame, start: Column, spans: MacdSpans = STANDARD_MACD, *, price: str = CLOSE, series: Series = BARS
+) -> DataFrame:
+    """The `MACD_COLUMNS` and `MACD_AVERAGES`, going on from `start`: a struct of those averages before the series."""
+    return _add_in_layers(df, _macd_layers(_checked(df, price), spans, MACD_COLUMNS, series, start))
+
+
 def _window_layers(price: str, series: Series) -> list[dict[str, Column]]:
     """The second layer is empty because the long windows use that pass for their block sums."""
     return [
@@ -204,15 +201,20 @@ def add_window_indicators(df: DataFrame, *, price: str = CLOSE, series: Series =
 
 
 def add_resumable_indicators(
-    df: DataFrame, resume_from: str | None = None, *, price: str = CLOSE, series: Series = BARS
+    df: DataFrame,
+    start: Column | None = None,
+    new_price: str | None = None,
+    *,
+    price: str = CLOSE,
+    series: Series = BARS,
 ) -> DataFrame:
     """The twelve `FEATURES`, and the three `MACD_AVERAGES` from which a later run can go on.
 
-    To go on, name as `resume_from` a struct column of those averages that is set on the leading rows of each
-    series and null on the rest. The averages then rest at these values until the leading rows are over.
+    To go on, give a struct of those averages as `start`, and name as `new_price` a column that has the price only
+    on the rows after them. The earlier rows then serve just to fill the windows.
     """
     close = _checked(df, price)
-    macd = _macd_layers(close, STANDARD_MACD, MACD_COLUMNS, series, resume_from)
+    macd = _macd_layers(new_price or close, STANDARD_MACD, MACD_COLUMNS, series, start)
     return _add_in_layers(df, macd, _window_layers(close, series))
 
 

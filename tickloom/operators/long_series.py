@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tickloom.folders import materialize, while_cached
 from tickloom.functions.metrics import flag
 from tickloom.functions.reshape import named
 from tickloom.functions.series import Series
@@ -34,6 +35,8 @@ _MARKS_PER_PIECE = 4
 _PIECE = "_piece"
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
+SeriesWork = Callable[[DataFrame, Series], DataFrame]
+
 
 @dataclass(frozen=True)
 class Cuts:
@@ -65,27 +68,29 @@ def max_cuts(spark: SparkSession) -> int:
     return max(256, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def find_cuts(df: DataFrame, series: Series) -> Cuts:
+def find_cuts(df: DataFrame, series: Series, row_weight: int = 1) -> Cuts:
     """Choose cuts from a thin sample of row positions. They also serve any subset of `df`.
 
     Rows are drawn by a hash of their position, so the draw is pushed below a de-duplication to the scan.
     The cuts enter later plans as constants: a retried task puts every row in the same piece again.
+    A row counts as `row_weight` rows, for work that will multiply it.
     """
     long_rows = int(df.sparkSession.conf.get(LONG_SERIES_SETTING, str(DEFAULT_LONG_SERIES_ROWS)))
-    rate = min(1.0, _MARKS_PER_LONG_SERIES / long_rows)
+    rate = min(1.0, _MARKS_PER_LONG_SERIES * row_weight / long_rows)
     draw = F.pmod(F.xxhash64(*series.columns), 2**52) / 2**52
-    marks = df.select(*series.columns).where(draw < rate)
+    with while_cached(df.select(*series.columns).where(draw < rate)) as marks:
+        n_marks, longest = marks.groupBy(*series.keys).count().agg(F.sum("count"), F.max("count")).first()
+        if not n_marks or longest < _MARKS_PER_LONG_SERIES:
+            return Cuts(series)
+        return _cuts_at(marks.where(draw < rate * max_cuts(df.sparkSession) * _MARKS_PER_PIECE / n_marks), series)
 
-    n_marks, longest = marks.groupBy(*series.keys).count().agg(F.sum("count"), F.max("count")).first()
-    if not n_marks or longest < _MARKS_PER_LONG_SERIES:
-        return Cuts(series)
 
+def _cuts_at(marks: DataFrame, series: Series) -> Cuts:
     is_long = F.count("*").over(series.whole()) >= _MARKS_PER_LONG_SERIES
     starts_piece = F.row_number().over(series.ordered()) % _MARKS_PER_PIECE == 0
     ascending = F.sort_array(F.collect_list(F.struct(*series.columns)))
     positions, key_hashes = (
-        marks.where(draw < rate * max_cuts(df.sparkSession) * _MARKS_PER_PIECE / n_marks)
-        .withColumn("_chosen", is_long & starts_piece)
+        marks.withColumn("_chosen", is_long & starts_piece)
         .where("_chosen")
         .agg(F.transform(ascending, lambda cut: F.to_json(cut, _EXACT_TIMES)), F.collect_set(F.xxhash64(*series.keys)))
         .first()
@@ -99,32 +104,41 @@ def last_rows(df: DataFrame, series: Series, n_rows: int) -> DataFrame:
     return df.withColumn("_from_end", from_end).where(F.col("_from_end") <= n_rows).drop("_from_end")
 
 
+def whole_or_in_pieces(
+    df: DataFrame, series: Series, whole: SeriesWork, in_pieces: SeriesWork, cuts: Cuts | None = None
+) -> DataFrame:
+    """`whole` of the ordinary series together with `in_pieces` of the long ones, whose last key is then the piece.
+
+    The long series are stored first, so that they are cleaned once however often `in_pieces` reads them.
+    """
+    cuts = cuts or find_cuts(df, series)
+    if not cuts.positions:
+        return whole(df, series)
+    long = in_pieces(materialize(cuts.add_piece(df.where(cuts.is_cut()))), series.split_by(_PIECE))
+    return whole(df.where(~cuts.is_cut()), series).unionByName(long.drop(_PIECE))
+
+
 def with_lookback(
-    df: DataFrame,
-    series: Series,
-    lookback: int,
-    compute: Callable[[DataFrame, Series], DataFrame],
-    cuts: Cuts | None = None,
+    df: DataFrame, series: Series, lookback: int, compute: SeriesWork, cuts: Cuts | None = None
 ) -> DataFrame:
     """`compute(df, series)`, for a computation that reads at most `lookback` rows before each row.
 
     Each piece is led in by copies of the rows before it, which are dropped again afterwards.
     """
-    cuts = cuts or find_cuts(df, series)
-    if not cuts.positions:
-        return compute(df, series)
 
-    pieces, piece = series.split_by(_PIECE), F.col(_PIECE)
-    rows = cuts.add_piece(df)
-    last_reader = F.coalesce(F.lead(piece, lookback).over(series.ordered()), F.max(piece).over(series.whole()))
-    lead_in = (
-        last_rows(rows.where(cuts.is_cut()), pieces, lookback)
-        .withColumn("_last_reader", last_reader)
-        .where(F.col("_last_reader") > piece)
-        .select(*df.columns, F.explode(F.sequence(piece + 1, "_last_reader")).alias(_PIECE))
-    )
-    padded = rows.withColumn("_own", F.lit(True)).unionByName(lead_in.withColumn("_own", F.lit(False)))
-    return compute(padded, pieces).where("_own").drop(_PIECE, "_own")
+    def in_pieces(rows: DataFrame, pieces: Series) -> DataFrame:
+        piece = F.col(_PIECE)
+        last_reader = F.coalesce(F.lead(piece, lookback).over(series.ordered()), F.max(piece).over(series.whole()))
+        lead_in = (
+            last_rows(rows, pieces, lookback)
+            .withColumn("_last_reader", last_reader)
+            .where(F.col("_last_reader") > piece)
+            .select(*df.columns, F.explode(F.sequence(piece + 1, "_last_reader")).alias(_PIECE))
+        )
+        padded = rows.withColumn("_own", F.lit(True)).unionByName(lead_in.withColumn("_own", F.lit(False)))
+        return compute(padded, pieces).where("_own").drop("_own")
+
+    return whole_or_in_pieces(df, series, compute, in_pieces, cuts)
 
 
 @dataclass(frozen=True)
@@ -146,7 +160,9 @@ class Reach:
 SUM = Fold(F.sum, lambda a, b: F.coalesce(a + b, a, b))
 MIN = Fold(F.min, F.least)
 MAX = Fold(F.max, F.greatest)
+XOR = Fold(F.bit_xor, lambda a, b: F.coalesce(a.bitwiseXOR(b), a, b))
 
+BEFORE = Reach(Series.before, (Series.before,))
 SO_FAR = Reach(Series.so_far, (Series.before,))
 AFTER = Reach(Series.after, (Series.after,))
 WHOLE = Reach(Series.whole, (Series.before, Series.after))
@@ -154,7 +170,7 @@ WHOLE = Reach(Series.whole, (Series.before, Series.after))
 
 @dataclass(frozen=True)
 class Total:
-    """A `fold` of `value` over the rows up to this one (`SO_FAR`), behind it (`AFTER`) or all (`WHOLE`)."""
+    """A `fold` of `value` over the rows `BEFORE` this one, up to it (`SO_FAR`), `AFTER` it, or all (`WHOLE`)."""
 
     fold: Fold
     value: Column

@@ -7,9 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.arrays import running
+from tickloom.functions.reshape import named
 from tickloom.functions.series import TRADES, Series
-from tickloom.operators.indicators import STANDARD_MACD, WINDOW_LOOKBACK, MacdSpans, add_macd, add_window_indicators
-from tickloom.operators.long_series import last_rows, with_lookback
+from tickloom.functions.smoothing import decay
+from tickloom.operators.indicators import (
+    MACD_AVERAGES,
+    STANDARD_MACD,
+    WINDOW_LOOKBACK,
+    MacdSpans,
+    add_macd,
+    add_window_indicators,
+    resume_macd,
+)
+from tickloom.operators.long_series import last_rows, whole_or_in_pieces, with_lookback
 
 # The rank error of a price band is at most 1 / BAND_ACCURACY.
 BAND_ACCURACY = 1000
@@ -25,12 +36,60 @@ def add_trade_window_indicators(trades: DataFrame) -> DataFrame:
 
 
 def add_trade_macd(trades: DataFrame, spans: MacdSpans = STANDARD_MACD) -> DataFrame:
-    """MACD of the trade price. Pieces of a long series overlap by all the history that a double can resolve."""
+    """MACD of the trade price. Each piece of a long series goes on from the exact averages before it."""
 
-    def compute(rows: DataFrame, series: Series) -> DataFrame:
+    def whole(rows: DataFrame, series: Series) -> DataFrame:
         return add_macd(rows, spans, price="price", series=series)
 
-    return with_lookback(trades, TRADES, spans.lookback(), compute)
+    def in_pieces(rows: DataFrame, pieces: Series) -> DataFrame:
+        # There are at most two pieces per cut.
+        started = rows.join(F.broadcast(_starting_averages(rows, pieces, spans)), list(pieces.keys))
+        return resume_macd(started, F.col("_start"), spans, price="price", series=pieces).drop("_start", *MACD_AVERAGES)
+
+    return whole_or_in_pieces(trades, TRADES, whole, in_pieces)
+
+
+def _stretch(n_rows: Column | int, *averages: Column | float) -> Column:
+    """What a stretch of trades does to the averages: its length, and where it takes them if they start from 0."""
+    return F.struct(F.lit(n_rows).cast("bigint").alias("n_rows"), *named(dict(zip(MACD_AVERAGES, averages))))
+
+
+def _followed_by(earlier: Column, later: Column, spans: MacdSpans) -> Column:
+    """Two stretches as one. Averages are linear, so what the earlier one left fades and adds to the later one."""
+    n_rows, (kept_fast, kept_slow, kept_signal) = later["n_rows"], map(decay, spans)
+    fast, slow, signal = MACD_AVERAGES
+
+    def carried(name: str, kept: float) -> Column:
+        return later[name] + F.pow(kept, n_rows) * earlier[name]
+
+    def into_signal(name: str, kept: float) -> Column:
+        """While a price average fades, the signal takes in a geometric series of it."""
+        if kept == kept_signal:
+            series_sum = n_rows * F.pow(kept, n_rows)
+        else:
+            series_sum = kept * (F.pow(kept, n_rows) - F.pow(kept_signal, n_rows)) / (kept - kept_signal)
+        return (1 - kept_signal) * series_sum * earlier[name]
+
+    new_signal = carried(signal, kept_signal) + into_signal(fast, kept_fast) - into_signal(slow, kept_slow)
+    return _stretch(earlier["n_rows"] + n_rows, carried(fast, kept_fast), carried(slow, kept_slow), new_signal)
+
+
+def _starting_averages(rows: DataFrame, pieces: Series, spans: MacdSpans) -> DataFrame:
+    """Per piece, `_start`: the averages after all earlier trades, from a scan over one summary per piece."""
+    piece, position = pieces.keys[-1], F.col("_position")
+    from_zero = resume_macd(rows, _stretch(0, 0.0, 0.0, 0.0), spans, price="price", series=pieces)
+    summary = _stretch(F.count("*"), *(F.max_by(name, position) for name in MACD_AVERAGES))
+    chains = (
+        from_zero.withColumn("_position", F.row_number().over(pieces.ordered()))
+        .groupBy(*pieces.keys)
+        .agg(F.min_by("price", position).alias("first_price"), summary.alias("stretch"))
+        .groupBy(*TRADES.keys)
+        .agg(F.sort_array(F.collect_list(F.struct(piece, "first_price", "stretch"))).alias("chain"))
+    )
+    chain = F.col("chain")
+    opening = _stretch(0, chain[0]["first_price"], chain[0]["first_price"], 0.0)
+    starts = running(F.concat(F.array(opening), chain["stretch"]), lambda a, b: _followed_by(a, b, spans))
+    return chains.select(*TRADES.keys, F.inline(F.arrays_zip(chain[piece], starts)).alias(piece, "_start"))
 
 
 def latest_macd(trades: DataFrame, tolerance: float, spans: MacdSpans = STANDARD_MACD) -> DataFrame:

@@ -26,12 +26,14 @@ from tickloom.operators.layout import small_table
 REMOVED = "_removed"
 
 MAX_PARTS = 8
-MAX_LABELS = 64
+
+# The number of folders into which a new table that is kept by symbol divides each part.
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.tickloom.symbolBuckets", 8
 
 # Below this size, joining the whole table is cheaper than finding out which rows a batch can touch.
 LARGE_TABLE_BYTES = 32 * 2**20
 
-_PART = "_part"
+_PART, _BUCKET = "_part", "_bucket"
 
 
 @dataclass(frozen=True)
@@ -42,29 +44,40 @@ class _Commit:
     schema: dict
     parts: dict[str, int]
     labels: dict[str, str]
+    n_buckets: int = 0
 
 
 class Table:
     """The table in `folder`.
 
     Writers that upsert give its unique, non-null `key`; without one, `upsert` appends. With a `schema`, a
-    table that was never written reads as empty. Readers need neither.
+    table that was never written reads as empty. A table kept `by_symbol` is partitioned by a hash of the symbol,
+    so that a lookup opens only the files that can hold its symbols. Readers need none of these.
     """
 
-    def __init__(self, folder: Folder, key: Sequence[str] = (), schema: str | None = None) -> None:
+    def __init__(
+        self, folder: Folder, key: Sequence[str] = (), schema: str | None = None, by_symbol: bool = False
+    ) -> None:
         self.folder = folder
         self._declared_schema = schema
         published = folder.last_published()
         self._commit = _Commit(**published) if published else None
         self.key = list(key or (self._commit.key if self._commit else ()))
+        wanted_buckets = int(folder.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))) if by_symbol else 0
+        self._n_buckets = self._commit.n_buckets if self._commit else wanted_buckets
 
     @property
     def exists(self) -> bool:
         """Whether any write has been completed."""
         return self._commit is not None
 
+    @property
+    def version(self) -> str | None:
+        """The name of the newest part, if any."""
+        return max(self._commit.parts) if self._commit else None
+
     def has_label(self, label: str | None) -> bool:
-        """Whether one of the recent writes was made under this label."""
+        """Whether a write of the current batch was made under this label."""
         return self.exists and label in self._commit.labels
 
     def read(self) -> DataFrame:
@@ -75,6 +88,10 @@ class Table:
             return small_table(self.folder.spark, [], self._declared_schema)
         raise FileNotFoundError(f"no table has been written to {self.folder.path}")
 
+    def read_newest_part(self) -> DataFrame:
+        """The rows that the last completed write stored."""
+        return _without_removed(self._newest_rows([self.version]))
+
     def read_for(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The stored rows that share `keys` with any of `rows`, and perhaps others.
 
@@ -82,7 +99,10 @@ class Table:
         """
         if not self._commit or sum(self._commit.parts.values()) < LARGE_TABLE_BYTES:
             return self.read()
-        return _without_removed(self._newest_rows(list(self._commit.parts), sieve_for(rows, keys)))
+        sieve, in_buckets = sieve_for(rows, keys), F.lit(True)
+        if self._n_buckets and "symbol" in keys:
+            in_buckets = F.col(_BUCKET).isin([number for (number,) in rows.select(self._bucket()).distinct().collect()])
+        return _without_removed(self._newest_rows(list(self._commit.parts), lambda part: sieve(part.where(in_buckets))))
 
     def with_stored(self, rows: DataFrame) -> DataFrame:
         """Add `stored`: the table's present row for each row's key as a struct, or null."""
@@ -100,14 +120,15 @@ class Table:
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Insert or overwrite `rows` by key, and return them as read back.
 
-        A write under one of the last `MAX_LABELS` labels is not repeated: the rows it wrote at the time are
-        returned. A step that is run again after a stop therefore takes effect exactly once. Columns whose
-        names start with an underscore are returned too, but do not become columns of the table.
+        A label is `batch` or `batch/step`. A write under a known label is not repeated: the rows it wrote at the
+        time are returned. All labels of a batch stay known until another batch writes, so a batch that is run
+        again after a stop takes effect exactly once, however many steps it has. Columns whose names start with
+        an underscore are returned too, but do not become columns of the table.
         """
         if not self._commit:
             return self._write(rows, kept_parts={}, kept_labels={}, label=label)
         if self.has_label(label):
-            return (self.folder / self._commit.labels[label]).read_parquet(rows.schema)
+            return self._read_part(self._commit.labels[label], rows.schema).drop(_BUCKET)
         if len(self._commit.parts) >= MAX_PARTS:
             self._merge_small_parts()
         return self._write(rows, self._commit.parts, self._commit.labels, label)
@@ -122,10 +143,17 @@ class Table:
         used = {*self._commit.parts, *self._commit.labels.values()} if self._commit else set()
         return [(self.folder / name).path for name in self.folder.entries() if name.isdigit() and name not in used]
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash("symbol"), self._n_buckets)
+
+    def _read_part(self, name: str, schema: StructType) -> DataFrame:
+        with_bucket = StructType(list(schema)).add(_BUCKET, "integer")
+        return (self.folder / name).read_parquet(with_bucket if self._n_buckets else schema)
+
     def _newest_rows(self, names: Sequence[str], sieve: Sieve = lambda rows: rows) -> DataFrame:
         """Each key's row from the last of the parts that has it. The oldest, largest part is only probed."""
         schema = StructType.fromJson(self._commit.schema).add(REMOVED, "boolean")
-        stored = (sieve((self.folder / name).read_parquet(schema)) for name in names)
+        stored = (sieve(self._read_part(name, schema)).drop(_BUCKET) for name in names)
         parts = [rows.withColumn(_PART, F.lit(number)) for number, rows in enumerate(stored)]
         rows = reduce(DataFrame.unionByName, parts)
         if self.key and len(parts) > 1:
@@ -139,21 +167,29 @@ class Table:
         names, sizes = list(self._commit.parts), list(self._commit.parts.values())
         first = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), len(sizes) - 2)
         rows = self._newest_rows(names[first:]) if first else self.read()
-        by_time = rows.orderBy("ts", *self.key) if "ts" in rows.columns else rows
+        by_time = rows.orderBy("ts", *self.key) if "ts" in rows.columns and not self._n_buckets else rows
         self._write(by_time, dict(zip(names[:first], sizes)), self._commit.labels)
 
     def _write(
         self, rows: DataFrame, kept_parts: Mapping[str, int], kept_labels: Mapping[str, str], label: str | None = None
     ) -> DataFrame:
-        name = self.folder.next_version(max(self._commit.parts) if self._commit else None)
-        written = (self.folder / name).write_parquet(rows)
-
-        labels = {**kept_labels, label: name} if label else kept_labels
+        name = self.folder.next_version(self.version)
+        if self._n_buckets:
+            bucketed = rows.withColumn(_BUCKET, self._bucket()).sortWithinPartitions(_BUCKET, *self.key)
+            written = (self.folder / name).write_parquet(bucketed, _BUCKET).drop(_BUCKET)
+        else:
+            written = (self.folder / name).write_parquet(rows)
+
+        labels = dict(kept_labels)
+        if label:
+            batch = label.partition("/")[0]
+            labels = {kept: part for kept, part in labels.items() if kept.partition("/")[0] == batch} | {label: name}
         commit = _Commit(
             key=self.key,
             schema=StructType([field for field in rows.schema if not field.name.startswith("_")]).jsonValue(),
             parts={**kept_parts, name: (self.folder / name).size()},
-            labels=dict(list(labels.items())[-MAX_LABELS:]),
+            labels=labels,
+            n_buckets=self._n_buckets,
         )
         self.folder.publish(name, asdict(commit))
         self._commit = commit

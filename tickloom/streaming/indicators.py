@@ -9,7 +9,7 @@ from tickloom.folders import output_folder
 from tickloom.functions.series import BARS
 from tickloom.operators.deliveries import keep_last
 from tickloom.operators.indicators import CLOSE, FEATURES
-from tickloom.operators.positions import position_changes
+from tickloom.operators.positions import side_of_change
 from tickloom.operators.rules import is_uptrend
 from tickloom.storage.indicator_store import IndicatorStore
 from tickloom.storage.table import REMOVED, Table
@@ -40,7 +40,8 @@ def stream_trend_markers(spark: SparkSession, data_dir: str, out_dir: str | None
     store, markers = IndicatorStore(out / "indicators"), Table(out / "markers", BARS.columns, _MARKER_SCHEMA)
 
     def take_in(deliveries: DataFrame, label: str) -> None:
-        markers.upsert(_marker_changes(store.refresh(deliveries, label), markers), label)
+        renewed = store.refresh(deliveries, label, {"_was_uptrend": F.lag(is_uptrend()).over(BARS.ordered())})
+        markers.upsert(_marker_changes(renewed, markers), label)
 
     run_stream(data_dir, "daily_bars", out, take_in, **options)
     return markers.read()
@@ -48,11 +49,7 @@ def stream_trend_markers(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def _marker_changes(renewed: DataFrame, markers: Table) -> DataFrame:
     """The markers on renewed bars, and the removal of those that stood there before and no longer do."""
-    since = renewed.groupBy("symbol").agg(F.min("ts").alias("since"))
-    earlier, stands = markers.read_for(since, BARS.keys).join(since, "symbol"), F.col("ts") < F.col("since")
-    held = earlier.where(stands).groupBy("symbol").agg(F.max_by(F.col("side") == "buy", "ts").alias("was_long"))
-    resumed = renewed.join(held, "symbol", "left")
-    changes = position_changes(resumed, is_uptrend(), series=BARS, long_before=F.col("was_long"))
-    raised = changes.select(*BARS.columns, "side", F.col(CLOSE).alias("price"))
-    in_doubt = earlier.where(~stands).select(*BARS.columns)
-    return raised.join(in_doubt, list(BARS.columns), "full").withColumn(REMOVED, F.isnull("side"))
+    side = side_of_change(is_uptrend(), F.col("_was_uptrend"))
+    judged = markers.with_stored(renewed.select(*BARS.columns, side.alias("side"), F.col(CLOSE).alias("price")))
+    changed = judged.where(F.isnotnull("side") | F.isnotnull("stored"))
+    return changed.drop("stored").withColumn(REMOVED, F.isnull("side"))
