@@ -9,13 +9,13 @@ from tickloom.storage.table import read_table
 
 def one_run(spark, returns, signals, labels=(), positive_label=None):
     runs = alignment.latest_runs(feed(spark, "model_runs", [(1, "M", "A", positive_label, day(0), None)]))
-    timeline = alignment.labelled_timelines(
+    uploads = feed(spark, "model_signals", [(i, 1, day(i), signal) for i, signal in enumerate(signals)])
+    aligned = alignment.timelines(
         runs,
         alignment.distinct_returns(feed(spark, "realized_returns", [("A", day(i), r) for i, r in enumerate(returns)])),
+        alignment.latest_signals(uploads),
         feed(spark, "model_labels", [(1, day(i), label) for i, label in enumerate(labels)]),
     )
-    uploads = feed(spark, "model_signals", [(i, 1, day(i), signal) for i, signal in enumerate(signals)])
-    aligned = alignment.add_exposure(timeline, alignment.latest_signals(uploads))
     return spark.createDataFrame(aligned.toArrow(), aligned.schema)
 
 

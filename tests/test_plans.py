@@ -3,7 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.helpers import closes
+from tickloom.operators import alignment
 from tickloom.plans import cleaning, datasets, evaluation, indicators, loading, rules
 
 
@@ -65,3 +68,21 @@ def test_top_rows_are_picked_before_the_shuffle(spark, small_data, job):
 )
 def test_no_join_pairs_all_rows_and_long_texts_stay_unread(as_if_huge, small_data, job):
     assert not re.search("CartesianProduct|NestedLoop|notes|profile_text", plan_of(job(as_if_huge, small_data)))
+
+
+@pytest.mark.parametrize("job", [evaluation.strategy_equity, evaluation.actual_vs_predicted])
+def test_a_timeline_is_shuffled_once_and_no_hash_join_is_forced(as_if_huge, small_data, job):
+    plan = plan_of(job(as_if_huge, small_data))
+    (exchange,) = operators(plan.partition("SortMergeJoin")[0], "Exchange")
+    assert "hashpartitioning(run_id" in exchange and "ShuffledHashJoin" not in plan
+
+
+def test_only_a_symbol_with_very_many_runs_is_spread_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    runs = session.range(3000).selectExpr("id AS run_id", "string(id) AS model", "if(id < 5, 'B', 'A') AS symbol")
+    joined = alignment._runs_by_returns(runs, closes(session, A=range(9), B=range(9)))
+    sizes = joined.groupBy("symbol", F.spark_partition_id()).count().collect()
+    assert [n_rows for symbol, _, n_rows in sizes if symbol == "B"] == [5 * 9]
+    assert sum(row["count"] for row in sizes) == 3000 * 9 > 3 * max(row["count"] for row in sizes)

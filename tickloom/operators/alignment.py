@@ -15,14 +15,18 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.metrics import predicted_class
 from tickloom.functions.missing import nan_to_null
-from tickloom.functions.series import BARS, RUNS
+from tickloom.functions.series import BARS, RUNS, TIMELINES, Series
 from tickloom.operators.deliveries import keep_last
-from tickloom.operators.layout import spread_by
+from tickloom.operators.long_series import find_cuts
 from tickloom.validation import require_columns
 
-SIGNAL_KEY = ("run_id", "ts")
+SIGNAL_KEY = TIMELINES.columns
 
-_LANE, _N_LANES = ["symbol", "_lane"], 16
+_RUNS_OF_A_SYMBOL = Series(("symbol",), ("model",))
+_ROWS_PER_RUN = 250
+
+# An upload sorts just before the row of the timeline that it belongs to.
+_UPLOADS_AND_ROWS = Series(TIMELINES.keys, ("ts", "_on_timeline"))
 
 
 def latest_runs(model_runs: DataFrame) -> DataFrame:
@@ -41,39 +45,63 @@ def latest_signals(model_signals: DataFrame) -> DataFrame:
     return keep_last(model_signals.withColumn("exposure", nan_to_null("exposure")), SIGNAL_KEY, "signal_seq")
 
 
-def timelines(runs: DataFrame, returns: DataFrame) -> DataFrame:
-    """One row per run and return of its symbol.
+def timelines(
+    runs: DataFrame, returns: DataFrame, signals: DataFrame | None = None, model_labels: DataFrame | None = None
+) -> DataFrame:
+    """One row per run and return of its symbol, laid out so that windows over `TIMELINES` need no further shuffle.
+
+    With `signals` from `latest_signals`, adds `exposure`, the `prediction` it implies, and `was_filled` where a
+    missing signal was taken as flat. Times must match exactly: nothing is carried forward, and signals off the
+    timeline vanish.
 
-    This join multiplies rows, which adaptive execution cannot foresee. So each symbol's returns are dealt into
-    lanes, and a symbol with very many models is still the work of many tasks.
+    With `model_labels`, adds `true_label` and its `label_source`. The `shared` label says whether the next return
+    is positive. A run that supplied any label of its `own` is judged by those alone: the source is chosen per run,
+    and gaps are never filled from the other.
     """
-    dealt = returns.withColumn("_lane", F.pmod(F.hash("ts"), _N_LANES))
-    in_every_lane = runs.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(_N_LANES - 1))))
-    return spread_by(dealt, *_LANE).join(in_every_lane.hint("shuffle_hash"), _LANE).drop("_lane")
+    uploads = {} if signals is None else {"exposure": signals}
+    if model_labels is not None:
+        uploads["_own"] = model_labels.groupBy(*SIGNAL_KEY).agg(F.max("true_label").alias("_own"))
+        suppliers = model_labels.select("run_id").distinct().withColumn("label_source", F.lit("own"))
+        runs = runs.join(suppliers, "run_id", "left").fillna({"label_source": "shared"})
+        returns = returns.withColumn("_shared", (F.lead("ret").over(BARS.ordered()) > 0).cast("int"))
 
+    rows = _with_uploads(_runs_by_returns(runs, returns), uploads, returns.select("ts").distinct())
+    if model_labels is not None:
+        label = F.when(F.col("label_source") == "own", F.col("_own")).otherwise(F.col("_shared"))
+        rows = rows.withColumn("true_label", label).drop("_own", "_shared")
+    return rows if signals is None else _fill_exposure(rows)
 
-def labelled_timelines(runs: DataFrame, returns: DataFrame, model_labels: DataFrame) -> DataFrame:
-    """`timelines` with `true_label` and its `label_source`.
 
-    The `shared` label says whether the next return is positive. A run that supplied any label of its `own`
-    is judged by those alone: the source is chosen per run, and gaps are never filled from the other.
+def _runs_by_returns(runs: DataFrame, returns: DataFrame) -> DataFrame:
+    """This join multiplies rows, which adaptive execution cannot foresee.
+
+    So the runs of a symbol that has very many are dealt into lanes, and only its returns are copied to each.
     """
-    own = model_labels.groupBy(*SIGNAL_KEY).agg(F.max("true_label").alias("_own"))
-    suppliers = model_labels.select("run_id").distinct().withColumn("label_source", F.lit("own"))
-    sourced = runs.join(suppliers, "run_id", "left").fillna({"label_source": "shared"})
-    shared = returns.withColumn("_shared", (F.lead("ret").over(BARS.ordered()) > 0).cast("int"))
-    label = F.when(F.col("label_source") == "own", F.col("_own")).otherwise(F.col("_shared"))
-    joined = timelines(sourced, shared).join(own, list(SIGNAL_KEY), "left")
-    return joined.withColumn("true_label", label).drop("_own", "_shared")
+    cuts = find_cuts(runs, _RUNS_OF_A_SYMBOL, _ROWS_PER_RUN)
+    if not cuts.positions:
+        return runs.join(returns, "symbol")
+    dealt = cuts.add_piece(runs, "_lane")
+    # There are at most two lanes per cut.
+    lanes = F.broadcast(dealt.where(cuts.is_cut()).select("symbol", "_lane").distinct())
+    return dealt.join(returns.join(lanes, "symbol", "left").fillna({"_lane": 0}), ["symbol", "_lane"]).drop("_lane")
 
 
-def add_exposure(timeline: DataFrame, signals: DataFrame, keys: Sequence[str] = SIGNAL_KEY) -> DataFrame:
-    """Add `exposure`, the `prediction` it implies, and `was_filled` where a missing signal was taken as flat.
+def _with_uploads(timeline: DataFrame, uploads: Mapping[str, DataFrame], calendar: DataFrame) -> DataFrame:
+    """Add the named column of each table of uploads, by sorting them all in among the rows of their run.
 
-    Times must match exactly: nothing is carried forward, and signals off the timeline vanish.
+    Uploads at times when the market has no return are dropped first, so the calendar bounds every run.
     """
-    joined = timeline.join(signals.select(*keys, "exposure"), list(keys), "left")
-    return joined.withColumns(
+    events, found = timeline.withColumn("_on_timeline", F.lit(True)), {}
+    for name, table in uploads.items():
+        dated = table.join(F.broadcast(calendar), "ts", "left_semi").withColumn(name, F.struct("ts", name))
+        events = events.unionByName(dated.select(*SIGNAL_KEY, name), allowMissingColumns=True)
+        found[name] = F.last(name, ignorenulls=True).over(_UPLOADS_AND_ROWS.so_far())
+    on_time = {name: F.when(F.col(name)["ts"] == F.col("ts"), F.col(name)[name]) for name in uploads}
+    return events.withColumns(found).where("_on_timeline").withColumns(on_time).drop("_on_timeline")
+
+
+def _fill_exposure(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(
         {
             "was_filled": F.isnull("exposure"),
             "prediction": predicted_class(F.col("exposure")),
@@ -112,7 +140,7 @@ def align_submissions(market: DataFrame, submissions: Mapping[str, Submission])
             rows = rows.drop("true_label").join(submission.labels.select(*keys, "true_label"), keys, "left")
         run = {"model": F.lit(name), "positive_label": F.lit(submission.positive_label)}
         signals = submission.signals.withColumn("exposure", nan_to_null("exposure"))
-        return add_exposure(rows.withColumns(run), signals, keys)
+        return _fill_exposure(rows.withColumns(run).join(signals.select(*keys, "exposure"), keys, "left"))
 
     return reduce(DataFrame.unionByName, (align(name, submission) for name, submission in submissions.items()))
 
@@ -143,6 +171,12 @@ def require_shared_timeline(returns: DataFrame, prices: DataFrame) -> None:
         raise ValueError(f"returns and prices differ in time: {example.problem} for {example.symbol} at {example.ts}")
 
 
+def require_prices(returns: DataFrame, prices: DataFrame) -> None:
+    """Raise `ValueError` if a return has no price of the same symbol and time."""
+    if example := returns.join(prices, list(BARS.columns), "left_anti").select(*BARS.columns).first():
+        raise ValueError(f"returns and prices differ in time: no_price for {example.symbol} at {example.ts}")
+
+
 def rows_of_model(df: DataFrame, name: str) -> DataFrame:
     """The rows of the model with exactly this name; `KeyError` if there are none."""
     rows = df.where(F.col("model") == name)

@@ -9,6 +9,7 @@ from tickloom.folders import materialize
 from tickloom.functions.compounding import equity_curve, final_equity, growth
 from tickloom.functions.metrics import flag, hit_rate
 from tickloom.functions.periods import month_start
+from tickloom.functions.reshape import fan_out
 from tickloom.functions.series import BARS, RUNS, Series
 from tickloom.operators.classification import LABEL, add_binary_scores, confusion_counts
 from tickloom.operators.long_series import SO_FAR, SUM, WHOLE, Total, with_totals
@@ -68,12 +69,20 @@ def rank_models(summary: DataFrame) -> DataFrame:
         F.avg(F.when(is_middle, equity)).alias("median_equity"),
         F.count_if(equity - buy_hold > EQUITY_TOLERANCE).alias("n_beating"),
     )
-    # This window has no partition, but sees only one row per model name.
-    n_better = F.expr(
-        "count(accuracy) OVER "
-        f"(ORDER BY accuracy DESC RANGE BETWEEN UNBOUNDED PRECEDING AND {ACCURACY_TOLERANCE} PRECEDING)"
+    return _add_place(materialize(models))
+
+
+def _add_place(models: DataFrame) -> DataFrame:
+    """Sort the level that beats each model in among all accuracies, and count those that reach it."""
+    accuracy, is_level = F.col("accuracy"), F.col("_is_level")
+    marks = [{"_key": -accuracy, "_is_level": False}, {"_key": -(accuracy + ACCURACY_TOLERANCE), "_is_level": True}]
+    counted = with_totals(
+        models.select("*", F.lit(True).alias("_all"), fan_out(marks)),
+        Series(("_all",), ("_key", "_is_level", "model")),
+        {"n_better": Total(SUM, flag(~is_level & accuracy.isNotNull()), SO_FAR)},
     )
-    return models.withColumn("place", F.when(F.isnotnull("accuracy"), (n_better + 1).cast("int")))
+    place = F.when(accuracy.isNotNull(), (F.col("n_better") + 1).cast("int"))
+    return counted.where(is_level).select(*models.columns, place.alias("place"))
 
 
 def pairwise_agreement(rows: DataFrame) -> DataFrame:

@@ -63,9 +63,9 @@ def curves_side_by_side(rows: DataFrame, models: Sequence[str]) -> DataFrame:
     return wide.select(*BARS.columns, *named(curves))
 
 
-def final_equity_by_timing(rows: DataFrame) -> DataFrame:
+def final_equity_by_timing(rows: DataFrame, *, series: Series = RUNS) -> DataFrame:
     """Per run, the final equity when signals earn their own row's return, the next row's, and for buy-and-hold."""
-    timed = add_strategy_return(add_strategy_return(rows, 0, "same_row"), 1, "next_row")
+    timed = add_strategy_return(add_strategy_return(rows, 0, "same_row"), 1, "next_row", series=series)
     return timed.groupBy(*RUNS.keys).agg(
         final_equity(F.col("same_row")).alias("equity_same_row"),
         final_equity(F.col("next_row")).alias("equity_next_row"),
@@ -73,17 +73,17 @@ def final_equity_by_timing(rows: DataFrame) -> DataFrame:
     )
 
 
-def drawdowns(rows: DataFrame) -> DataFrame:
+def drawdowns(rows: DataFrame, *, series: Series = RUNS) -> DataFrame:
     """Per run, the deepest fall from a peak, the time it was first reached, and the same fall for buy-and-hold.
 
     The starting capital of 1 counts as a peak. A fall exceeds 1 if equity turns negative.
     """
-    curves = add_equity_curves(rows.where(F.isnotnull("ret")))
+    curves = add_equity_curves(rows.where(F.isnotnull("ret")), series=series)
     falls = {
-        fall: 1 - F.col(equity) / F.greatest(F.max(equity).over(RUNS.so_far()), F.lit(1.0))
+        fall: 1 - F.col(equity) / F.greatest(F.max(equity).over(series.so_far()), F.lit(1.0))
         for fall, equity in (("fall", "equity_strategy"), ("buy_hold_fall", "equity_buy_hold"))
     }
-    in_trough = F.max("fall").over(RUNS.whole()) - F.col("fall") <= TROUGH_TOLERANCE
+    in_trough = F.max("fall").over(series.whole()) - F.col("fall") <= TROUGH_TOLERANCE
     return (
         curves.withColumns(falls)
         .withColumn("trough_ts", F.when(in_trough, F.col("ts")))

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.folders import Folder, output_folder
+from tickloom.folders import Folder, materialize, output_folder
 from tickloom.functions import compounding
 from tickloom.functions.metrics import signed_class
-from tickloom.functions.series import BARS, RUNS
+from tickloom.functions.series import BARS, RUNS, TIMELINES
 from tickloom.operators import alignment, classification, comparison, equity, positions
 from tickloom.operators.classification import LABEL
 from tickloom.operators.comparison import FINAL_EQUITY, SCORES
@@ -77,13 +77,13 @@ def approx_signal_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def strategy_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each exposure earns on its own row, beside what the previous row's exposure earns there."""
     rows = equity.add_strategy_return(inputs.positions(spark, data_dir))
-    lagged = equity.add_strategy_return(rows, signal_lag=1, name="lagged_return")
+    lagged = equity.add_strategy_return(rows, signal_lag=1, name="lagged_return", series=TIMELINES)
     return lagged.select(*RUNS.columns, "ret", "exposure", "strategy_return", "lagged_return")
 
 
 def strategy_equity(spark: SparkSession, data_dir: str, signal_lag: int = 0) -> DataFrame:
     """Each model's exposure-weighted returns, compounded into an equity curve per symbol."""
-    curves = equity.add_equity_curves(inputs.positions(spark, data_dir), signal_lag)
+    curves = equity.add_equity_curves(inputs.positions(spark, data_dir), signal_lag, series=TIMELINES)
     return curves.select(*RUNS.columns, "strategy_return", F.col("equity_strategy").alias("equity"))
 
 
@@ -94,23 +94,25 @@ def buy_hold_equity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def equity_curves_wide(spark: SparkSession, data_dir: str, models: Sequence[str] = STANDARD_MODELS) -> DataFrame:
     """The equity curves of the named models and of buy-and-hold side by side, one column each."""
-    return equity.curves_side_by_side(equity.add_strategy_return(inputs.positions(spark, data_dir)), models)
+    runs = inputs.runs(spark, data_dir).where(F.col("model").isin(*models))
+    rows = alignment.timelines(runs, inputs.returns(spark, data_dir), inputs.signals(spark, data_dir))
+    return equity.curves_side_by_side(equity.add_strategy_return(rows), models)
 
 
 def final_equity(spark: SparkSession, data_dir: str, signal_lag: int = 0) -> DataFrame:
     """The last point of each model's equity curve and of buy-and-hold, with its time."""
-    rows = equity.add_strategy_return(inputs.positions(spark, data_dir), signal_lag)
+    rows = equity.add_strategy_return(inputs.positions(spark, data_dir), signal_lag, series=TIMELINES)
     return rows.groupBy(*RUNS.keys).agg(F.max("ts").alias("last_ts"), *comparison.final_equities())
 
 
 def lookahead_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each result comes from applying a signal to its own row's return instead of the next one."""
-    return equity.final_equity_by_timing(inputs.positions(spark, data_dir))
+    return equity.final_equity_by_timing(inputs.positions(spark, data_dir), series=TIMELINES)
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deepest fall from a peak in each model's equity curve and in buy-and-hold."""
-    return equity.drawdowns(inputs.positions(spark, data_dir))
+    return equity.drawdowns(inputs.positions(spark, data_dir), series=TIMELINES)
 
 
 def equal_weight_equity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,14 +122,14 @@ def equal_weight_equity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each model buys and sells, with that day's close if there is one."""
-    changes = positions.position_changes(inputs.positions(spark, data_dir), F.col("exposure") > 0)
+    changes = positions.position_changes(inputs.positions(spark, data_dir), F.col("exposure") > 0, series=TIMELINES)
     priced = changes.join(inputs.bars(spark, data_dir), list(BARS.columns), "left")
     return priced.select(*RUNS.columns, "side", F.col(CLOSE).alias("price"))
 
 
 def round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's buys paired with its sells, with the length and growth of every holding period."""
-    return positions.holding_periods(inputs.positions(spark, data_dir))
+    return positions.holding_periods(inputs.positions(spark, data_dir), series=TIMELINES)
 
 
 def monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,8 +139,8 @@ def monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each two models predict the same direction."""
-    timeline = alignment.timelines(inputs.runs(spark, data_dir), add_bar_number(inputs.returns(spark, data_dir)))
-    return comparison.pairwise_agreement(alignment.add_exposure(timeline, inputs.signals(spark, data_dir)))
+    runs, returns = inputs.runs(spark, data_dir), add_bar_number(inputs.returns(spark, data_dir))
+    return comparison.pairwise_agreement(alignment.timelines(runs, returns, inputs.signals(spark, data_dir)))
 
 
 def majority_vote(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +149,8 @@ def majority_vote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _summarize_all(spark: SparkSession, data_dir: str, signal_lag: int = 0) -> DataFrame:
-    return comparison.summarize_runs(equity.add_strategy_return(inputs.labelled_positions(spark, data_dir), signal_lag))
+    rows = inputs.labelled_positions(spark, data_dir)
+    return comparison.summarize_runs(equity.add_strategy_return(rows, signal_lag, series=TIMELINES))
 
 
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,8 +172,7 @@ def model_summary(spark: SparkSession, data_dir: str, signal_lag: int = 0) -> Da
 def _accepted_positions(spark: SparkSession, data_dir: str, rejected: DataFrame) -> DataFrame:
     accepted = inputs.runs(spark, data_dir).join(rejected.select("symbol"), "symbol", "left_anti")
     own_labels = read_feed(spark, data_dir, "model_labels")
-    timeline = alignment.labelled_timelines(accepted, inputs.returns(spark, data_dir), own_labels)
-    return alignment.add_exposure(timeline, inputs.signals(spark, data_dir))
+    return alignment.timelines(accepted, inputs.returns(spark, data_dir), inputs.signals(spark, data_dir), own_labels)
 
 
 def _rejected_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +188,7 @@ def model_performance(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out = output_folder(spark, out_dir)
     rejected = write_table(out / "rejected_symbols", _rejected_symbols(spark, data_dir))
-    rows = equity.add_equity_curves(_accepted_positions(spark, data_dir, rejected), signal_lag)
+    rows = equity.add_equity_curves(_accepted_positions(spark, data_dir, rejected), signal_lag, series=TIMELINES)
     curves = write_table(out / "curves", rows.select(*_CURVES, LABEL, "prediction", "positive_label"))
     summary = comparison.summarize_runs(curves)
     tables = {"summary": summary.select(*_SUMMARY), "confusion": classification.to_confusion_cells(summary)}
@@ -202,5 +204,5 @@ def fetch_model_performance(spark: SparkSession, out_dir: str, model: str) -> di
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model names ranked by accuracy across the market, with how often each beats buy-and-hold."""
-    rows = _accepted_positions(spark, data_dir, _rejected_symbols(spark, data_dir))
+    rows = _accepted_positions(spark, data_dir, materialize(_rejected_symbols(spark, data_dir)))
     return comparison.rank_models(comparison.summarize_runs(equity.add_strategy_return(rows)))

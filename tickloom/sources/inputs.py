@@ -9,7 +9,6 @@ from tickloom.operators import alignment
 from tickloom.operators.dataset import TRAIN_RATIO, training_rows_from_bars
 from tickloom.operators.deliveries import BAR_COLUMNS, distinct_trades, latest_bars
 from tickloom.operators.indicators import CLOSE, add_standard_indicators
-from tickloom.operators.layout import spread_by
 from tickloom.sources.feeds import read_feed
 
 
@@ -19,8 +18,8 @@ def bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every symbol's unadjusted daily closes, laid out for windows per symbol."""
-    return spread_by(bars(spark, data_dir).select(*BARS.columns, CLOSE), "symbol")
+    """Every symbol's unadjusted daily closes."""
+    return bars(spark, data_dir).select(*BARS.columns, CLOSE)
 
 
 def indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,15 +55,15 @@ def signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's timeline with its labels."""
     own_labels = read_feed(spark, data_dir, "model_labels")
-    return alignment.labelled_timelines(runs(spark, data_dir), returns(spark, data_dir), own_labels)
+    return alignment.timelines(runs(spark, data_dir), returns(spark, data_dir), model_labels=own_labels)
 
 
 def positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's timeline with its exposures."""
-    timeline = alignment.timelines(runs(spark, data_dir), returns(spark, data_dir))
-    return alignment.add_exposure(timeline, signals(spark, data_dir))
+    return alignment.timelines(runs(spark, data_dir), returns(spark, data_dir), signals(spark, data_dir))
 
 
 def labelled_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's timeline with both its exposures and its labels."""
-    return alignment.add_exposure(labels(spark, data_dir), signals(spark, data_dir))
+    own_labels = read_feed(spark, data_dir, "model_labels")
+    return alignment.timelines(runs(spark, data_dir), returns(spark, data_dir), signals(spark, data_dir), own_labels)

@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.folders import Folder, materialize
-from tickloom.functions.series import RUNS, Series
+from tickloom.functions.series import RUNS, TIMELINES
 from tickloom.operators.alignment import latest_runs, latest_signals, rows_of_model
 from tickloom.operators.deliveries import keep_last
 from tickloom.operators.joins import salted_lookup
 from tickloom.storage.table import REMOVED, Table, outranks_stored
 
-_SIGNALS_OF_A_RUN = Series(("run_id",), ("ts",))
-
 
 class SignalStore:
     """One row per model, symbol and time, from the run with the highest `run_id`."""
@@ -38,7 +36,7 @@ class SignalStore:
         winners = materialize(offered.where(outranks_stored("run_id")).select(*RUNS.keys, "run_id"))
         if self._runs.exists and winners.isEmpty():
             return
-        changes = salted_lookup(latest_signals(model_signals), _SIGNALS_OF_A_RUN, winners, "inner").select(
+        changes = salted_lookup(latest_signals(model_signals), TIMELINES, winners, "inner").select(
             *RUNS.columns, "run_id", F.coalesce("exposure", F.lit(0.0)).alias("exposure")
         )
         if self._signals.exists:

@@ -66,19 +66,22 @@ def stream_equity(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Keep the table `equity`, of each run and of buy-and-hold, current as realized returns stream in.
 
     A product does not depend on the order of its factors, so each return is simply multiplied in when it first
-    arrives. The table `returns` tells which have arrived before.
+    arrives. The table `returns` tells which have arrived before. The current runs are stored once, in `runs`, and
+    a batch reads those of its own symbols.
     """
     out = output_folder(spark, out_dir)
     seen = Table(out / "returns", schema=SCHEMAS["realized_returns"])
     equity = Table(out / "equity", RUNS.keys, _EQUITY_SCHEMA)
-    runs, signals = inputs.runs(spark, data_dir), read_feed(spark, data_dir, "model_signals")
+    runs, signals = Table(out / "runs", RUNS.keys, by_symbol=True), read_feed(spark, data_dir, "model_signals")
+    if not runs.exists:
+        runs.replace(inputs.runs(spark, data_dir))
 
     def take_in(returns: DataFrame, label: str) -> None:
         present = alignment.distinct_returns(returns).where(F.isnotnull("ret"))
         fresh = seen.upsert(seen.without_stored(present, BARS.columns), label)
         at_fresh_times = sieve_for(fresh.select("ts").distinct(), ["ts"])
-        timeline = alignment.timelines(runs, fresh)
-        positions = alignment.add_exposure(timeline, alignment.latest_signals(at_fresh_times(signals)))
+        concerned = runs.read_for(fresh.select("symbol").distinct(), BARS.keys)
+        positions = alignment.timelines(concerned, fresh, alignment.latest_signals(at_fresh_times(signals)))
         gains = positions.groupBy(*RUNS.keys).agg(
             F.count("*").alias("n_returns"),
             F.max("ts").alias("last_ts"),
