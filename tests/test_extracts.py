@@ -5,6 +5,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, columns, day, feed_table, run_sql
 from tests.odd_market import write_feeds
+from tickloom.plans import loading
 from tickloom.plans.cleaning_sql import ADJUST_PRICES, INGEST_BAR_FILES, RESAMPLE_BARS
 from tickloom.sources.extracts import EmptyExtractError, load_bars
 
@@ -96,3 +97,21 @@ def test_intraday_extracts_can_come_from_the_downloaded_chunks(spark, medium_dat
     statement = f"""SELECT * EXCLUDE (bar_size, file_id) FROM ({INGEST_BAR_FILES})
                     WHERE bar_size = '30m' QUALIFY ts >= max(ts) OVER () - INTERVAL 3 MONTH"""
     assert_same_rows(bars, run_sql(statement, medium_data))
+
+
+def test_weekly_extracts_hold_the_weeks_that_start_in_the_span_and_hold_them_whole(spark, tmp_path):
+    bars = feed_table("daily_bars", [(n, 0, day(30), "A", day(n), *[float(n)] * 4, 1) for n in range(28)])
+    data = write_feeds(tmp_path, {"daily_bars": bars}, 1)
+    weeks = columns(loading.load_range_extract(spark, data, start=day(3), end=day(16), adjust=False, bar_size="1wk"))
+    assert (weeks["ts"], weeks["close_price"], weeks["volume"]) == ([day(7), day(14)], [13, 20], [7, 7])
+    weeks = columns(loading.load_period_extract(spark, data, lookback="10d", adjust=False, bar_size="1wk"))
+    assert (weeks["ts"], weeks["volume"]) == ([day(21)], [7])
+    with pytest.raises(EmptyExtractError):
+        load_bars(spark, data, start=day(3), end=day(6), adjust=False, bar_size="1wk")
+
+
+def test_each_intraday_size_has_its_own_snapshot(spark, small_data, tmp_path):
+    load = partial(loading.load_intraday_extract, spark, small_data, cache_dir=tmp_path, lookback="max")
+    both, files = load(), data_files(tmp_path)
+    assert_same_rows(load(bar_sizes="1h"), both.where("bar_size = '1h'"))
+    assert data_files(tmp_path) == files and len(list(tmp_path.iterdir())) == 2

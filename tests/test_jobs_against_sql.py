@@ -15,7 +15,7 @@ JOBS = {name: job for name, job in find_jobs().items() if sql_of(job)}
 STEPWISE = [
     *(name for name in JOBS if name.startswith("stream_") or name.endswith("_store")),
     *("register_model_signals", "union_batches", "snapshot_reuse", "tick_macd", "shared_cutoff_split"),
-    *("feature_correlation", "approx_signal_auc", "model_performance", "model_leaderboard"),
+    *("feature_correlation", "approx_signal_auc", "model_performance", "model_leaderboard", "stale_snapshots"),
 ]
 
 # Dividing by a small deviation magnifies rounding differences.

@@ -1,9 +1,11 @@
 import random
-from functools import partial
+from functools import partial, reduce
+from itertools import product
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, columns, day, deliveries_of, feed, run_sql, sql_of, started_together
@@ -12,6 +14,7 @@ from tickloom.plans import cleaning, upkeep
 from tickloom.plans.indicators_sql import INDICATOR_SET
 from tickloom.sources.feeds import read_feed
 from tickloom.storage import table as table_module
+from tickloom.storage.adjusted_store import AdjustedBarStore
 from tickloom.storage.bar_store import BarStore
 from tickloom.storage.indicator_store import IndicatorStore
 from tickloom.storage.signal_store import SignalStore
@@ -46,6 +49,16 @@ def test_a_labelled_write_takes_effect_once(spark, folder):
     assert repeated.drop(REMOVED).collect() == Table(folder).read().collect() == [(1, 1)]
 
 
+def test_labels_last_as_long_as_their_batch_however_many_there_are(spark, folder, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_PARTS", 100)
+    table, row, labels = Table(folder), entries(spark, {1: 1}), [f"batch-0/{step}" for step in range(70)]
+    for label in labels:
+        table.upsert(row, label)
+    assert all(map(Table(folder).has_label, labels))
+    table.upsert(row, "batch-1/0")
+    assert list(folder.last_published()["labels"]) == ["batch-1/0"]
+
+
 def test_an_unfinished_write_is_neither_read_nor_deleted(spark, folder, tmp_path):
     before = Table(folder).replace(entries(spark, {1: 1}))
     entries(spark, {2: 2}).write.parquet(str(tmp_path / "00000002"))
@@ -90,6 +103,48 @@ def test_a_refreshed_indicator_store_equals_a_fresh_one(spark, medium_data, fold
     assert_same_rows(store.read().select(*expected.column_names), expected)
 
 
+def test_an_append_reads_no_history_and_a_correction_only_its_bucket(spark, folder, tmp_path, monkeypatch):
+    def bars(symbols, days, first_seq):
+        keys = enumerate(product(symbols, days), first_seq)
+        return feed(spark, "daily_bars", [(i, 0, day(0), s, day(n), *[100.0 + i % 7] * 4, 1) for i, (s, n) in keys])
+
+    def damage(paths):
+        for path in paths:
+            path.write_bytes(b"deliberately unreadable")
+
+    monkeypatch.setattr(table_module, "LARGE_TABLE_BYTES", 0)
+    batches = [bars("ABCDEF", range(200), 0), bars("ABCDEF", [200], 2000), bars("ABCDEF", [195, 201], 3000)]
+    correction, store = bars("A", [70], 4000), IndicatorStore(folder / "store")
+    store.refresh(batches[0])
+    store.refresh(batches[1])
+    history = {path: path.read_bytes() for path in tmp_path.glob("store/00000001/*/*.parquet")}
+    own = [path for path in history if "A" in pq.ParquetFile(path).read()["symbol"].to_pylist()]
+    assert 0 < len(own) < len(history)
+
+    damage(history)
+    assert store.refresh(batches[2]).count() == 6 * 7
+    for path in own:
+        path.write_bytes(history[path])
+    assert store.refresh(correction).count() == 132
+
+    for path, content in history.items():
+        path.write_bytes(content)
+    everything = reduce(DataFrame.union, batches, correction)
+    assert_same_rows(store.read(), IndicatorStore(folder / "fresh").refresh(everything))
+
+
+def test_the_adjusted_store_ends_alike_in_any_order_and_writes_only_changes(spark, folder):
+    deliveries = deliveries_of(spark, [(0, 10.0), (1, 10.0), (3, 8.0), (1, 20.0), (4, 8.0)])
+    actions = feed(spark, "corporate_actions", [(0, "A", day(2), 2.0, None)])
+    for name, order, n_written in (("forwards", [2, 3, 4, 3], [3, 2, 1, 0]), ("backwards", [4, 3, 2], [3, 2, 1])):
+        store = AdjustedBarStore(folder / name, actions)
+        store.merge(deliveries.where("ingest_seq < 2"))
+        assert [store.merge(deliveries.where(f"ingest_seq = {seq}")).count() for seq in order] == n_written
+        stored = columns(store.read())
+        assert stored["close_price"] == pytest.approx([9, 18, 8, 8])
+        assert stored["outcome"] == ["restated", "updated", "inserted", "inserted"]
+
+
 def test_a_run_without_signals_replaces_and_shuts_out_older_runs(spark, folder):
     runs = feed(spark, "model_runs", [(i, name, "A", 1, day(0), None) for i, name in enumerate(["M", "M", "M", "m"])])
     signals = feed(spark, "model_signals", [(run_id, run_id, day(run_id), None) for run_id in (0, 1, 3)])
@@ -116,7 +171,9 @@ def interrupted_jobs(request, spark, odd_data, tmp_path_factory, stops):
     yield from started_together(request, check)
 
 
-@pytest.mark.parametrize("name", ["upsert_bar_store", "refresh_indicator_store", "register_model_signals"])
+@pytest.mark.parametrize(
+    "name", ["upsert_bar_store", "refresh_adjusted_store", "refresh_indicator_store", "register_model_signals"]
+)
 def test_a_job_that_is_stopped_at_every_write_or_run_twice_gives_the_same_table(interrupted_jobs, name):
     interrupted_jobs[name].result()
 

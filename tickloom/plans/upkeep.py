@@ -14,6 +14,7 @@ from tickloom.functions.periods import Moment, month_start, time_literal
 from tickloom.functions.series import BARS
 from tickloom.operators.indicators import CLOSE, FEATURES
 from tickloom.sources.feeds import read_feed
+from tickloom.storage.adjusted_store import AdjustedBarStore
 from tickloom.storage.bar_store import BarStore
 from tickloom.storage.indicator_store import IndicatorStore
 from tickloom.storage.signal_store import SignalStore
@@ -24,18 +25,10 @@ _FIRST_BUILD, _LATER = "first", "later"
 def _step_labels(deliveries: DataFrame, step: Column) -> dict[str, str]:
     """A label for each step that has deliveries, by which a restart skips it. It changes when more arrive."""
     steps = deliveries.groupBy(step.alias("step")).agg(F.count("*"), F.max("ingest_seq")).collect()
-    return {name: f"{name}-{n_rows}-{last_seq}" for name, n_rows, last_seq in sorted(steps)}
+    return {name: f"upkeep/{name}-{n_rows}-{last_seq}" for name, n_rows, last_seq in sorted(steps)}
 
 
-def upsert_bar_store(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, built_before: Moment = "2025-11-01"
-) -> DataFrame:
-    """Build the table `bars`, then merge later deliveries into it one month of fetching at a time.
-
-    Returns the stored bars, each with its `outcome` since the first build: `inserted`, `updated` or `kept`.
-    """
-    feed = read_feed(spark, data_dir, "daily_bars")
-    store = BarStore(output_folder(spark, out_dir) / "bars")
+def _merge_by_month(feed: DataFrame, store: BarStore | AdjustedBarStore, built_before: Moment) -> DataFrame:
     fetched_at = F.col("fetched_at")
     is_early = fetched_at < time_literal(built_before)
     labels = _step_labels(feed, F.when(is_early, _FIRST_BUILD).otherwise(month_start("fetched_at").cast("string")))
@@ -48,6 +41,29 @@ def upsert_bar_store(
     return store.read()
 
 
+def upsert_bar_store(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, built_before: Moment = "2025-11-01"
+) -> DataFrame:
+    """Build the table `bars`, then merge later deliveries into it one month of fetching at a time.
+
+    Returns the stored bars, each with its `outcome` since the first build: `inserted`, `updated` or `kept`.
+    """
+    store = BarStore(output_folder(spark, out_dir) / "bars")
+    return _merge_by_month(read_feed(spark, data_dir, "daily_bars"), store, built_before)
+
+
+def refresh_adjusted_store(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, built_before: Moment = "2025-11-01"
+) -> DataFrame:
+    """Build the table `adjusted_bars`, then merge later deliveries month by month, restating the past as they require.
+
+    Returns the stored bars, each with its first adjustment and its `outcome` since then.
+    """
+    actions = read_feed(spark, data_dir, "corporate_actions")
+    store = AdjustedBarStore(output_folder(spark, out_dir) / "adjusted_bars", actions)
+    return _merge_by_month(read_feed(spark, data_dir, "daily_bars"), store, built_before)
+
+
 def refresh_indicator_store(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, built_before: Moment = "2026-01-01"
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of `upkeep`, stated in DuckDB's SQL."""
 
-from tickloom.sources.inputs_sql import BAR_COLUMNS, BARS, FEATURE_COLUMNS, INDICATORS, REGISTRATIONS
+from tickloom.sources.inputs_sql import ADJUSTED, BAR_COLUMNS, BARS, FEATURE_COLUMNS, INDICATORS, REGISTRATIONS
 
 UPSERT_BAR_STORE = f"""
 WITH {BARS},
@@ -9,6 +9,17 @@ SELECT {BAR_COLUMNS}, ingest_seq,
        CASE WHEN seq IS NULL THEN 'inserted' WHEN seq <> ingest_seq THEN 'updated' ELSE 'kept' END AS outcome
 FROM bars LEFT JOIN first_build USING (symbol, ts)"""
 
+_EARLY_ADJUSTED = ADJUSTED.replace("FROM daily_bars", "FROM (FROM daily_bars WHERE fetched_at < '2025-11-01')")
+_WITH_ARRIVAL = "SELECT adjusted.*, ingest_seq FROM adjusted JOIN bars USING (symbol, ts)"
+
+REFRESH_ADJUSTED_STORE = f"""
+SELECT today.* EXCLUDE (ingest_seq), built.adjustment AS first_adjustment,
+       CASE WHEN built.ingest_seq IS NULL THEN 'inserted' WHEN built.ingest_seq <> today.ingest_seq THEN 'updated'
+            WHEN abs(today.adjustment - built.adjustment) > 1e-9 * built.adjustment THEN 'restated'
+            ELSE 'kept' END AS outcome
+FROM (WITH {ADJUSTED} {_WITH_ARRIVAL}) today
+LEFT JOIN (WITH {_EARLY_ADJUSTED} {_WITH_ARRIVAL}) built USING (symbol, ts)"""
+
 REFRESH_INDICATOR_STORE = f"""
 WITH RECURSIVE {INDICATORS}
 SELECT symbol, ts, close_price, {FEATURE_COLUMNS} FROM indicators
