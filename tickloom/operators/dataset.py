@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.folders import materialize
 from tickloom.functions.metrics import flag
+from tickloom.functions.periods import Moment, time_literal
 from tickloom.functions.series import BARS, Series, quoted
 from tickloom.operators.indicators import CLOSE, FEATURES, LAST_TO_APPEAR, add_simple_return, add_standard_indicators
-from tickloom.operators.layout import spread_by
 from tickloom.operators.long_series import SO_FAR, SUM, WHOLE, Total, with_totals
 from tickloom.validation import require_columns, require_train_ratio
 
@@ -84,7 +85,7 @@ def training_rows_from_bars(
     bars: DataFrame, features: Sequence[str] = FEATURES, ratio: float = TRAIN_RATIO, *, price: str = CLOSE
 ) -> DataFrame:
     """Training rows with the standard indicators. Of the bars' own columns, the price and any features stay."""
-    rows = add_standard_indicators(add_direction_label(spread_by(bars, "symbol"), price=price), price=price)
+    rows = add_standard_indicators(add_direction_label(bars, price=price), price=price)
     require_columns(rows, features, "feature")
     others = [name for name in features if name.lower() not in (price.lower(), *FEATURES)]
     complete = rows.dropna(subset=[*LAST_TO_APPEAR, *others, "tomorrow_close"])
@@ -124,6 +125,18 @@ def shared_cutoff(rows: DataFrame, ratio: float = TRAIN_RATIO) -> Column:
     return per_time.select(F.when(reaches_test, F.col("ts")).alias("ts")).agg(F.min("ts")).scalar()
 
 
+def to_causal_training_rows(df: DataFrame, ratio: float = TRAIN_RATIO, cutoff: Moment | None = None) -> DataFrame:
+    """`to_training_rows`, but with all symbols split at one time, by default their `shared_cutoff`.
+
+    Rows from the cutoff on are for testing. An earlier row is for training only if its next bar, and with it its
+    label, has come by the cutoff; otherwise it belongs to neither part.
+    """
+    rows = materialize(to_training_rows(df.withColumn("_labelled_at", F.lead("ts").over(BARS.ordered())), ratio=ratio))
+    dated = rows.withColumn("_cutoff", shared_cutoff(rows, ratio) if cutoff is None else time_literal(cutoff))
+    split = F.when(F.col("ts") >= F.col("_cutoff"), TEST).when(F.col("_labelled_at") <= F.col("_cutoff"), TRAIN)
+    return dated.withColumn("split", split).dropna(subset="split").drop("_labelled_at", "_cutoff")
+
+
 def add_feature_array(df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Add `features`: the named columns as one array of doubles, in the order given."""
     require_columns(df, features, "feature")
