@@ -10,24 +10,6 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions.series import BARS, Series
 
-_BYTES_PER_TASK = 16 * 2**20
-
-
-def _input_bytes(df: DataFrame) -> int:
-    """The size of the files that `df` reads. A source of unknown size counts as huge."""
-    sources = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
-
-
-def spread_by(df: DataFrame, *keys: str) -> DataFrame:
-    """Prepare for work per key that is heavy for its bytes, such as windows, parsing or model fits.
-
-    Spark sizes tasks by their bytes. That is right for a large input, which is left as it is, but would leave
-    most cores idle on a small one. Such an input is shuffled into one task per core.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *keys) if _input_bytes(df) < cores * _BYTES_PER_TASK else df
-
 
 def in_series_order(df: DataFrame, series: Series = BARS) -> DataFrame:
     """Arrange rows for writing: every series lies in one file, in order, and no global sort is needed."""

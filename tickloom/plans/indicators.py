@@ -13,7 +13,6 @@ from tickloom.functions.series import BARS
 from tickloom.operators import indicators, trade_indicators
 from tickloom.operators.deliveries import complete_rows
 from tickloom.operators.indicators import CLOSE, FEATURES, MACD_COLUMNS, RETURN, STANDARD_MACD, MacdSpans
-from tickloom.operators.layout import spread_by
 from tickloom.operators.panels import DEFAULT_LAYOUT, to_panel_series
 from tickloom.operators.rules import most_oversold
 from tickloom.sources import inputs
@@ -25,7 +24,7 @@ _TRADE = ("trade_id", "symbol", "ts")
 
 def indicator_set(spark: SparkSession, data_dir: str, out_dir: str | None = None, price: str = CLOSE) -> DataFrame:
     """The twelve standard indicators of every daily bar. The table `indicators` keeps them with the whole bar."""
-    rows = indicators.add_standard_indicators(spread_by(inputs.bars(spark, data_dir), "symbol"), price=price)
+    rows = indicators.add_standard_indicators(inputs.bars(spark, data_dir), price=price)
     return write_table(output_folder(spark, out_dir) / "indicators", rows).select(*BARS.columns, price, *FEATURES)
 
 
@@ -100,7 +99,7 @@ def select_indicators(
 
 def panel_series(spark: SparkSession, data_dir: str, layout: Sequence[Sequence[str]] = DEFAULT_LAYOUT) -> DataFrame:
     """Price and indicators as chart-ready series, grouped into panels and marked as lines or bars."""
-    bars = spread_by(inputs.bars(spark, data_dir), "symbol")
+    bars = inputs.bars(spark, data_dir)
     return to_panel_series(indicators.add_standard_indicators(bars), layout)
 
 

@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Windows and model fits are heavy for their bytes, so even a small shuffle is worth spreading over all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     "spark.ui.enabled": "false",
     # The indicator plans compile more classes than the default cache of 100 can hold at once.
     "spark.sql.codegen.cache.maxEntries": "2000",
