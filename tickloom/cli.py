@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame
@@ -44,15 +44,15 @@ def _option(text: str) -> tuple[str, object]:
         return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tickloom", description="Price-series analytics on Spark.")
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tickloom", description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         parameters = inspect.signature(job).parameters.values()
         defaults = " ".join(f"{p.name}={json.dumps(p.default)}" for p in parameters if p.default is not p.empty)
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
-        command.add_argument("data_dir", help="the folder of the raw feeds")
+        command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument("options", nargs="*", type=_option, metavar="option=value", help=defaults)
         command.add_argument("--export", metavar="FOLDER", help="write the result as Parquet to this new folder")
         command.add_argument("--show", type=int, default=20, metavar="N", help="otherwise print its first N rows")
@@ -60,9 +60,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and print or export its result."""
-    arguments = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run one of `jobs`, by default those on prices, and print or export its result."""
+    arguments = _parser(jobs or find_jobs()).parse_args(argv)
     result = arguments.job(build_session(), arguments.data_dir, **dict(arguments.options))
     if arguments.export:
         result.write.parquet(arguments.export)
