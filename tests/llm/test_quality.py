@@ -27,7 +27,7 @@ def test_statistics_of_a_small_text(spark):
 def test_statistics_are_finite_cover_the_whole_text_and_ignore_neighbours(spark):
     texts = [*ODD_TEXTS, "again again", "again again", prose(0, 100_000) + " !!!" * 100_000]
     together = statistics_of(spark, texts)
-    assert np.isfinite(together).all() and together[0] == together[1]
+    assert together[:3] == [None] * 3 and np.isfinite(together[3:]).all()
     assert together == statistics_of(spark, texts, 8)
     assert together[-1][STATISTICS.index("repeated_trigrams")] == pytest.approx(math.sqrt(0.5), abs=1e-3)
 
@@ -53,10 +53,10 @@ def test_scores_equal_the_textbook_densities(spark):
 
 
 @pytest.mark.parametrize(("n_good", "expected"), [(0, 0.5), (3, 0.8)])
-def test_without_both_classes_every_text_gets_the_prior(spark, n_good, expected):
+def test_without_both_classes_every_text_with_words_gets_the_prior(spark, n_good, expected):
     model = fit_quality_model(spark.createDataFrame([([1.0] * len(STATISTICS), 1)] * n_good, EXAMPLES))
     scores = documents(spark, enumerate(ODD_TEXTS)).select(model.score(text_statistics("text"))).collect()
-    assert [row[0] for row in scores] == pytest.approx([expected] * len(ODD_TEXTS))
+    assert [row[0] for row in scores] == pytest.approx([0] * 3 + [expected] * (len(ODD_TEXTS) - 3))
 
 
 def test_dropping_keeps_good_rows_as_they_are(spark):
@@ -64,7 +64,7 @@ def test_dropping_keeps_good_rows_as_they_are(spark):
     good, junk = [prose(n, 30 + n) for n in range(40)], [prose(n, 30 + n).replace(" ", "!! ") for n in range(40)]
     labelled = spark.createDataFrame([(text, int(text in good)) for text in good + junk], "text string, label int")
     model = fit_quality_model(labelled.withColumn("statistics", text_statistics("text")))
-    docs = documents(spark, [(1, good[5]), (1, good[5]), (None, prose(99, 50)), (2, junk[5])])
+    docs = documents(spark, [(1, good[5]), (1, good[5]), (None, prose(99, 50)), (2, junk[5]), (3, None)])
     docs = docs.withColumns({"score": F.lit("mine"), "statistics": F.lit("mine")})
     assert drop_poor_documents(docs, model, 0.3).collect() == docs.collect()[:3]
     assert drop_poor_documents(docs.limit(0), model, 0.3).isEmpty()

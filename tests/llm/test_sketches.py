@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, runs_python
+from tickloom.llm.jobs import document_sketches
 from tickloom.llm.sketches import containment, distinct_shingles, merge, merge_by, resemblance, sketch, to_hex
 
 WORDS = prose("sketched", 100_000).split()
@@ -70,3 +71,9 @@ def test_overlapping_parts_merge_to_the_sketch_of_the_whole(spark):
     assert dict(by_document.collect()) == {None: expected, 1: []}
     assert "row_number(), 128, Partial" in plan_of(by_document)
     assert merge_by(parts.limit(0), ["doc_id"]).isEmpty()
+
+
+def test_the_job_sketches_every_document(spark, tmp_path):
+    documents(spark, [(1, part(0, 20)), (1, part(0, 20)), (None, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = document_sketches(spark, tmp_path).orderBy("doc_id").collect()
+    assert [(doc_id, len(hashes), n) for doc_id, hashes, n in found] == [(None, 0, 0), (1, 16, 16), (1, 16, 16)]

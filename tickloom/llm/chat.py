@@ -17,26 +17,23 @@ from tickloom.validation import require_columns, require_positive
 MESSAGE, DELTA, EDIT, REGENERATE, DELETE = EVENT_KINDS = ("message", "delta", "edit", "regenerate", "delete")
 EVENT_COLUMNS = ("conv_id", "seq", "turn", "message_id", "kind", "role", "text")
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
+PART_TURNS = 256
 
 _LAST_TURN = 2**63 - 1
 
 
-def format_conversations(
-    events: DataFrame,
-    loss_roles: Sequence[str] = ("assistant",),
-    branching: Sequence[str] = (EDIT, REGENERATE),
-    part_turns: int = 256,
+def final_messages(
+    events: DataFrame, branching: Sequence[str] = (EDIT, REGENERATE), part_turns: int = PART_TURNS
 ) -> DataFrame:
-    """Fold a log with the `EVENT_COLUMNS` into final messages, and render these.
+    """Fold a log with the `EVENT_COLUMNS` into section (conv_id, part), turn, message_id, role and text.
 
     A message is known by its whole-number `turn` and its `message_id`, which also order it. Its events apply in the
     order of `seq`: `message`, `edit` and `regenerate` start its text anew, `delta` appends to it, and `delete` removes
     it. Its role is the last one named. An event of a `branching` kind also discards the later turns that were
     written before it, as a chat window does.
 
-    Returns conv_id, part, n_turns, `formatted` and `loss_spans`: the (start, end) in code points of each text of the
-    `loss_roles`. A part is a range of `part_turns` turn numbers, so a conversation of any length is spread over
-    tasks; its parts, in order, are its whole rendering. The texts are shuffled once.
+    The log is shuffled once, by conversation and part. A part is a range of `part_turns` turn numbers, so that a
+    conversation of any length is spread over tasks.
 
     Repeated events count once, and those of an unknown or null kind not at all. Null texts and roles are empty. A
     null conv_id is a conversation of its own, a null turn comes last, and a null seq or message_id first. Of events
@@ -56,7 +53,22 @@ def format_conversations(
         or_empty("text").alias("text"),
         F.when(F.col("kind").isin(list(branching)), F.struct("seq")).alias("branched"),
     )
-    return _render(_drop_abandoned(_fold(log.repartition("section").distinct()), log), loss_roles)
+    messages = _drop_abandoned(_fold(log.repartition("section").distinct()), log)
+    return messages.select("section", "turn", "message_id", "role", "text")
+
+
+def format_conversations(
+    events: DataFrame,
+    loss_roles: Sequence[str] = ("assistant",),
+    branching: Sequence[str] = (EDIT, REGENERATE),
+    part_turns: int = PART_TURNS,
+) -> DataFrame:
+    """Render the `final_messages` of a log, with no further shuffle. Odd events are treated as described there.
+
+    Returns conv_id, part, n_turns, `formatted` and `loss_spans`: the (start, end) in code points of each text of the
+    `loss_roles`. A conversation's parts, in order, are its whole rendering. Texts of any length are kept whole.
+    """
+    return _render(final_messages(events, branching, part_turns), loss_roles)
 
 
 def escape(text: Column) -> Column:

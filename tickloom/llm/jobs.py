@@ -14,6 +14,7 @@ from tickloom.llm.mixing import Mix, cyclic_weights, mix_sources
 from tickloom.llm.quality import QualityModel, fit_quality_model, text_statistics
 from tickloom.llm.secret_scan import BASE_KINDS, EXAMPLE, add_secrets, is_at_risk
 from tickloom.llm.simhash import near_duplicate_groups
+from tickloom.llm.sketches import distinct_shingles, sketch
 from tickloom.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 
 MIN_QUALITY = 0.3
@@ -103,6 +104,12 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bottom-k sketch, and the number of distinct shingles that it implies."""
+    sketched = read_corpus_table(spark, data_dir, "documents").select("doc_id", sketch("text").alias("sketch"))
+    return sketched.withColumn("distinct_shingles", distinct_shingles(F.col("sketch")))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model learned from two thirds of them."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", _held_out(3, 1), "text", "lang")
@@ -133,3 +140,16 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def _held_out(n_folds: int, fold: int) -> Column:
     """Whether a document is in the fold kept from training. One without a doc_id is not."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold).alias("held_out")
+
+
+JOBS = (
+    source_mix,
+    benchmark_leaks,
+    quality_scores,
+    near_duplicates,
+    url_verdicts,
+    secret_report,
+    document_sketches,
+    document_languages,
+    license_report,
+)

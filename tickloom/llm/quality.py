@@ -40,14 +40,15 @@ _LEAST_VARIANCE = 1e-6
 def text_statistics(text: Column | str) -> Column:
     """The `STATISTICS` of a whole text, as an array: logarithms of sizes and square roots of shares.
 
-    They use no word list, so they serve any language that puts spaces between words. All are finite for an empty
-    or null text.
+    They use no word list, so they serve any language that puts spaces between words. A null text and one without
+    words have none: the result is null.
     """
 
     @F.arrow_udf("array<double>")
     def measure(texts: pa.Array) -> pa.Array:
         values = np.concatenate([[], *(_statistics(chunk).ravel() for chunk in decoded_chunks(texts))])
-        return pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * len(STATISTICS), values)
+        offsets = np.arange(len(texts) + 1, dtype=np.int32) * len(STATISTICS)
+        return pa.ListArray.from_arrays(offsets, values, mask=pa.array(np.isnan(values[offsets[:-1]])))
 
     return measure(or_empty(text).cast("binary"))
 
@@ -73,13 +74,15 @@ class QualityModel:
     good: _ClassDensity
 
     def score(self, statistics: Column | str) -> Column:
-        """The probability of label 1, given a column of `text_statistics`."""
+        """The probability of label 1, given a column of `text_statistics`; 0 for a text that has none."""
 
         @F.arrow_udf("double")
         def probability(rows: pa.Array) -> pa.Array:
             values = rows.flatten().to_numpy().reshape(-1, len(STATISTICS))
             log_odds = self.good.log_joint(values) - self.poor.log_joint(values)
-            return pa.array(np.exp(-np.logaddexp(0, -log_odds)))
+            scores = np.zeros(len(rows))
+            scores[rows.is_valid().to_numpy(zero_copy_only=False)] = np.exp(-np.logaddexp(0, -log_odds))
+            return pa.array(scores)
 
         return probability(statistics)
 
@@ -110,7 +113,7 @@ def fit_quality_model(examples: DataFrame, pooling: float = 0.05, shrinkage: flo
 
 
 def drop_poor_documents(docs: DataFrame, model: QualityModel, min_score: float) -> DataFrame:
-    """The rows of `docs`, unchanged, whose `text` scores at least `min_score`. Null scores as an empty text does."""
+    """The rows of `docs`, unchanged, whose `text` scores at least `min_score`. Null and empty texts score 0."""
     require_columns(docs, ["text"], "document")
     return docs.where(model.score(text_statistics("text")) >= min_score)
 
@@ -143,6 +146,7 @@ def _character_class(char: str) -> int:
 
 
 def _statistics(texts: list[str]) -> np.ndarray:
+    """One row per text, of NaN if it has no words."""
     characters, rows = Characters(texts), np.arange(len(texts))
     classes = characters.map(_character_class, np.uint8)
     cells = np.repeat(rows * _N_CLASSES, np.diff(characters.bounds)) + classes
@@ -173,4 +177,4 @@ def _statistics(texts: list[str]) -> np.ndarray:
     padded_ink = by_class[:, _LETTER:].sum(axis=1) + _PADDING_WORDS * _PLAIN_WORD_LENGTH
     sizes = [padded_words, padded_ink / padded_words, padded_words / by_class[:, _LINE_FEED]]
     shares = [*(by_class[:, _UPPER:].T / padded_ink), *(word_counts / padded_words)]
-    return np.column_stack([*np.log(sizes), *np.sqrt(shares)])
+    return np.where(n_words > 0, [*np.log(sizes), *np.sqrt(shares)], np.nan).T
