@@ -2,10 +2,14 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. None needs unique or
 non-null values in any column; extra columns pass through, and an empty table gives an empty one.
+
+As a script: `python corpus_pipeline.py DATA_DIR OUT_DIR`.
 """
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +20,11 @@ from tickloom.llm.decontamination import drop_contaminated
 from tickloom.llm.quality import drop_poor_documents
 from tickloom.llm.secret_scan import add_secrets, is_at_risk, redact
 from tickloom.llm.simhash import drop_near_duplicates
+from tickloom.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. It learns from the folder's labelled documents; null scores as empty text."""
+    """Drop what the classifier rejects, such as null and empty texts. It learns from the folder's labels."""
     model, _ = jobs.learn_quality(spark, sf_dir)
     return drop_poor_documents(docs, model, jobs.MIN_QUALITY)
 
@@ -62,3 +67,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for name, stage in STAGES:
         docs = (folder / name).write_parquet(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    run(build_session(), *sys.argv[1:])
