@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import closes
-from tickloom.operators import alignment
+from tickloom.functions.series import Series
+from tickloom.operators.joins import multiplying_join
 from tickloom.plans import cleaning, datasets, evaluation, indicators, loading, rules
 
 
@@ -82,7 +83,7 @@ def test_only_a_symbol_with_very_many_runs_is_spread_over_tasks(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     runs = session.range(3000).selectExpr("id AS run_id", "string(id) AS model", "if(id < 5, 'B', 'A') AS symbol")
-    joined = alignment._runs_by_returns(runs, closes(session, A=range(9), B=range(9)))
+    joined = multiplying_join(runs, Series(("symbol",), ("model",)), closes(session, A=range(9), B=range(9)), 250)
     sizes = joined.groupBy("symbol", F.spark_partition_id()).count().collect()
     assert [n_rows for symbol, _, n_rows in sizes if symbol == "B"] == [5 * 9]
     assert sum(row["count"] for row in sizes) == 3000 * 9 > 3 * max(row["count"] for row in sizes)

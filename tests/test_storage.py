@@ -110,7 +110,7 @@ def test_an_append_reads_no_history_and_a_correction_only_its_bucket(spark, fold
 
     def damage(paths):
         for path in paths:
-            path.write_bytes(b"deliberately unreadable")
+            path.write_bytes(b"unreadable")  # Made up for the test: any read of this file now fails.
 
     monkeypatch.setattr(table_module, "LARGE_TABLE_BYTES", 0)
     batches = [bars("ABCDEF", range(200), 0), bars("ABCDEF", [200], 2000), bars("ABCDEF", [195, 201], 3000)]

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cache
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -118,11 +119,15 @@ def shared_folder(spark: SparkSession) -> Folder:
     if not path:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tickloom-"))
-        path = context.getCheckpointDir()
+        path = _local_folder()
     return Folder(spark, path)
 
 
+@cache
+def _local_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='tickloom-')}"
+
+
 def output_folder(spark: SparkSession, path: str | None = None) -> Folder:
     """The folder at `path`, or a new one inside the shared folder if the caller named none."""
     return Folder(spark, str(path)) if path else shared_folder(spark) / f"tickloom-{uuid.uuid4().hex}"

@@ -6,7 +6,7 @@ Every input is reduced to one row per key before it is joined, so repeated uploa
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -17,7 +17,7 @@ from tickloom.functions.metrics import predicted_class
 from tickloom.functions.missing import nan_to_null
 from tickloom.functions.series import BARS, RUNS, TIMELINES, Series
 from tickloom.operators.deliveries import keep_last
-from tickloom.operators.long_series import find_cuts
+from tickloom.operators.joins import multiplying_join
 from tickloom.validation import require_columns
 
 SIGNAL_KEY = TIMELINES.columns
@@ -65,27 +65,14 @@ def timelines(
         runs = runs.join(suppliers, "run_id", "left").fillna({"label_source": "shared"})
         returns = returns.withColumn("_shared", (F.lead("ret").over(BARS.ordered()) > 0).cast("int"))
 
-    rows = _with_uploads(_runs_by_returns(runs, returns), uploads, returns.select("ts").distinct())
+    rows = multiplying_join(runs, _RUNS_OF_A_SYMBOL, returns, _ROWS_PER_RUN)
+    rows = _with_uploads(rows, uploads, returns.select("ts").distinct())
     if model_labels is not None:
         label = F.when(F.col("label_source") == "own", F.col("_own")).otherwise(F.col("_shared"))
         rows = rows.withColumn("true_label", label).drop("_own", "_shared")
     return rows if signals is None else _fill_exposure(rows)
 
 
-def _runs_by_returns(runs: DataFrame, returns: DataFrame) -> DataFrame:
-    """This join multiplies rows, which adaptive execution cannot foresee.
-
-    So the runs of a symbol that has very many are dealt into lanes, and only its returns are copied to each.
-    """
-    cuts = find_cuts(runs, _RUNS_OF_A_SYMBOL, _ROWS_PER_RUN)
-    if not cuts.positions:
-        return runs.join(returns, "symbol")
-    dealt = cuts.add_piece(runs, "_lane")
-    # There are at most two lanes per cut.
-    lanes = F.broadcast(dealt.where(cuts.is_cut()).select("symbol", "_lane").distinct())
-    return dealt.join(returns.join(lanes, "symbol", "left").fillna({"_lane": 0}), ["symbol", "_lane"]).drop("_lane")
-
-
 def _with_uploads(timeline: DataFrame, uploads: Mapping[str, DataFrame], calendar: DataFrame) -> DataFrame:
     """Add the named column of each table of uploads, by sorting them all in among the rows of their run.
 

@@ -12,6 +12,7 @@ from tickloom.functions.periods import month_start
 from tickloom.functions.reshape import fan_out
 from tickloom.functions.series import BARS, RUNS, Series
 from tickloom.operators.classification import LABEL, add_binary_scores, confusion_counts
+from tickloom.operators.joins import multiplying_join
 from tickloom.operators.long_series import SO_FAR, SUM, WHOLE, Total, with_totals
 
 SCORES = ("accuracy", "precision", "recall", "f1")
@@ -22,6 +23,7 @@ EQUITY_TOLERANCE = 1e-9
 ACCURACY_TOLERANCE = 1e-12
 
 _BITS_PER_WORD = 64
+_MODELS_OF_A_BUSY_SYMBOL = 300
 
 
 def final_equities() -> list[Column]:
@@ -93,13 +95,12 @@ def pairwise_agreement(rows: DataFrame) -> DataFrame:
     """
     slot = F.col("bar_no") - 1
     bit = F.call_function("shiftleft", F.col("prediction").cast("bigint"), (slot % _BITS_PER_WORD).cast("int"))
-    words = rows.groupBy("symbol", F.floor(slot / _BITS_PER_WORD).alias("word"), "model").agg(
-        F.bit_or(bit).alias("ups"), F.count("*").alias("n_rows")
-    )
+    by_word = rows.groupBy("symbol", F.floor(slot / _BITS_PER_WORD).alias("word"), "model")
+    words = materialize(by_word.agg(F.bit_or(bit).alias("ups"), F.count("*").alias("n_rows")))
     a, b = (words.withColumnsRenamed({c: f"{c}_{side}" for c in ("model", "ups", "n_rows")}) for side in "ab")
     ups_a, ups_b = F.col("ups_a"), F.col("ups_b")
     pairs = (
-        a.join(b, ["symbol", "word"])
+        multiplying_join(a, Series(("symbol", "word"), ("model_a",)), b, _MODELS_OF_A_BUSY_SYMBOL)
         .where(F.col("model_a") < F.col("model_b"))
         .groupBy("model_a", "model_b")
         .agg(

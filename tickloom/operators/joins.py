@@ -35,6 +35,21 @@ def salted_lookup(rows: DataFrame, series: Series, table: DataFrame, how: str) -
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
+def multiplying_join(rows: DataFrame, series: Series, table: DataFrame, matches_per_row: int) -> DataFrame:
+    """An inner join on the keys of `series` in which each of `rows` meets many rows of `table`.
+
+    Adaptive execution cannot foresee that growth. So a series that will be long is dealt into lanes, and only its
+    rows of `table` are copied to each. `matches_per_row` is a rough guess, and affects nothing but the plan.
+    """
+    keys, cuts = list(series.keys), find_cuts(rows, series, matches_per_row)
+    if not cuts.positions:
+        return rows.join(table, keys)
+    dealt = cuts.add_piece(rows, _SALT)
+    # There are at most two lanes per cut.
+    lanes = F.broadcast(dealt.where(cuts.is_cut()).select(*keys, _SALT).distinct())
+    return dealt.join(table.join(lanes, keys, "left").fillna({_SALT: 0}), [*keys, _SALT]).drop(_SALT)
+
+
 def sieve_for(rows: DataFrame, keys: Sequence[str]) -> Sieve:
     """A filter that needs no shuffle, and that keeps at least the rows that share `keys` with any of `rows`.
 
