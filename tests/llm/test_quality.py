@@ -60,7 +60,7 @@ def test_without_both_classes_every_text_with_words_gets_the_prior(spark, n_good
 
 
 def test_dropping_keeps_good_rows_as_they_are(spark):
-    # The junk is corrupted on purpose.
+    # The corrupted texts are made up for the test.
     good, junk = [prose(n, 30 + n) for n in range(40)], [prose(n, 30 + n).replace(" ", "!! ") for n in range(40)]
     labelled = spark.createDataFrame([(text, int(text in good)) for text in good + junk], "text string, label int")
     model = fit_quality_model(labelled.withColumn("statistics", text_statistics("text")))

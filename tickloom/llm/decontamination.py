@@ -18,6 +18,7 @@ from tickloom.folders import materialize
 from tickloom.llm.characters import Characters, Words, decoded_chunks, scramble
 from tickloom.llm.columns import look_up, or_empty, scratch_name
 from tickloom.llm.hamming import HammingIndex, window_fingerprints
+from tickloom.operators.ranking import add_position
 from tickloom.validation import require_columns, require_positive
 
 
@@ -29,7 +30,7 @@ class LeakSearch:
     - `shingle_words`, `min_similarity`: a candidate is a leak if it holds this share of the item's shingle weight.
     - `size_bits`: window sizes are item lengths rounded down to this many binary digits, so that their number grows
       only with the logarithm of the longest item. At 4, a window spans over 8/9 of its item; at 64, all of it.
-    - `index_bytes`: the benchmark text that is indexed and broadcast at once. More takes further passes.
+    - `index_bytes`: at most this much benchmark text, plus one item, is broadcast at once. More takes further passes.
     """
 
     radius: int = 11
@@ -73,7 +74,7 @@ def add_leaks(
     n_passes = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / search.index_bytes)
     docs = docs.withColumn(name, F.array().cast(kind))
     for number in range(n_passes):
-        if share := items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_passes)) == number).collect():
+        if share := items.where(F.col("item") % n_passes == number).drop("item").collect():
             docs = docs.withColumn(name, F.sort_array(F.concat(name, _leaks(_ItemIndex(share, search), kind))))
             if number + 1 < n_passes:
                 docs = materialize(docs)
@@ -97,7 +98,10 @@ def _spelled(characters: Characters, words: Words, first: int, stop: int) -> lis
 
 
 def _weighted_items(benchmark: DataFrame, min_words: int) -> DataFrame:
-    """The distinct items that are long enough, with their `words` and the `weights` of these, from all items."""
+    """The distinct items that are long enough, with their `words` and the `weights` of these, from all items.
+
+    `item` numbers them by falling size, so that dealing them out in turn gives even shares.
+    """
 
     @F.arrow_udf("array<string>")
     def split(texts: pa.Array) -> pa.Array:
@@ -109,8 +113,8 @@ def _weighted_items(benchmark: DataFrame, min_words: int) -> DataFrame:
         return pa.array(spelled, pa.list_(pa.string()))
 
     items = benchmark.select("item_id", or_empty("text").alias("text")).distinct()
-    items = items.withColumns({"words": split(F.col("text").cast("binary")), "item": F.monotonically_increasing_id()})
-    items = materialize(items).where(F.size("words") >= min_words)
+    items = materialize(items.withColumn("words", split(F.col("text").cast("binary"))))
+    items = add_position(items.where(F.size("words") >= min_words), F.octet_length("text").desc(), name="item")
     uses = items.select("item", F.posexplode("words").alias("position", "word"))
     rarity = uses.groupBy("word").agg(F.log1p(items.count() / F.count_distinct("item")).alias("weight"))
     weights = (
@@ -118,7 +122,7 @@ def _weighted_items(benchmark: DataFrame, min_words: int) -> DataFrame:
         .groupBy("item")
         .agg(F.sort_array(F.collect_list(F.struct("position", "weight")))["weight"].alias("weights"))
     )
-    return items.join(weights, "item").select("item_id", "text", "words", "weights")
+    return items.join(weights, "item").select("item", "item_id", "text", "words", "weights")
 
 
 class _ItemIndex:
