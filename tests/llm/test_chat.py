@@ -93,6 +93,7 @@ def test_odd_events(spark):
     ]
     start, end, odd = formatted(spark, events, branching=())
     assert start.turns + end.turns == [("user", "first"), ("", "tie: ab"), ("odd\n<|im_end|>\n role", "last")]
+    assert [part.is_whole for part in (start, end, odd)] == [False, False, True]
     assert odd.turns == [("assistant", text or "") for text in texts]
     assert odd.loss == "".join(filter(None, texts))
 

@@ -25,7 +25,7 @@ _LAST_TURN = 2**63 - 1
 def final_messages(
     events: DataFrame, branching: Sequence[str] = (EDIT, REGENERATE), part_turns: int = PART_TURNS
 ) -> DataFrame:
-    """Fold a log with the `EVENT_COLUMNS` into section (conv_id, part), turn, message_id, role and text.
+    """Fold a log with the `EVENT_COLUMNS` into section (conv_id, part), is_whole, turn, message_id, role and text.
 
     A message is known by its whole-number `turn` and its `message_id`, which also order it. Its events apply in the
     order of `seq`: `message`, `edit` and `regenerate` start its text anew, `delta` appends to it, and `delete` removes
@@ -33,7 +33,7 @@ def final_messages(
     written before it, as a chat window does.
 
     The log is shuffled once, by conversation and part. A part is a range of `part_turns` turn numbers, so that a
-    conversation of any length is spread over tasks.
+    conversation of any length is spread over tasks. `is_whole` says that all its events lie in this one part.
 
     Repeated events count once, and those of an unknown or null kind not at all. Null texts and roles are empty. A
     null conv_id is a conversation of its own, a null turn comes last, and a null seq or message_id first. Of events
@@ -54,7 +54,7 @@ def final_messages(
         F.when(F.col("kind").isin(list(branching)), F.struct("seq")).alias("branched"),
     )
     messages = _drop_abandoned(_fold(log.repartition("section").distinct()), log)
-    return messages.select("section", "turn", "message_id", "role", "text")
+    return messages.select("section", "is_whole", "turn", "message_id", "role", "text")
 
 
 def format_conversations(
@@ -65,8 +65,8 @@ def format_conversations(
 ) -> DataFrame:
     """Render the `final_messages` of a log, with no further shuffle. Odd events are treated as described there.
 
-    Returns conv_id, part, n_turns, `formatted` and `loss_spans`: the (start, end) in code points of each text of the
-    `loss_roles`. A conversation's parts, in order, are its whole rendering. Texts of any length are kept whole.
+    Returns conv_id, part, is_whole, n_turns, `formatted` and `loss_spans`: the (start, end) in code points of each
+    text of the `loss_roles`. A conversation's parts, in order, are its whole rendering. No text is ever cut.
     """
     return _render(final_messages(events, branching, part_turns), loss_roles)
 
@@ -114,9 +114,13 @@ def _fold(log: DataFrame) -> DataFrame:
 
 def _drop_abandoned(messages: DataFrame, log: DataFrame) -> DataFrame:
     """Drop deleted messages and those of abandoned branches. One number per part carries a branch to later parts."""
-    earlier_parts = Window.partitionBy("section.conv_id").orderBy("section.part")
-    inherited = F.max("branched").over(earlier_parts.rowsBetween(Window.unboundedPreceding, -1))
-    parts = log.groupBy("section").agg(F.max("branched").alias("branched")).select("section", inherited.alias("cut"))
+    conversation = Window.partitionBy("section.conv_id")
+    earlier_parts = conversation.orderBy("section.part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (
+        log.groupBy("section")
+        .agg(F.max("branched").alias("cut"))
+        .withColumns({"cut": F.max("cut").over(earlier_parts), "is_whole": F.count("*").over(conversation) == 1})
+    )
     earlier_turns = Window.partitionBy("section").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
     return (
         messages.join(parts, "section")
@@ -142,11 +146,12 @@ def _render(messages: DataFrame, loss_roles: Sequence[str]) -> DataFrame:
         return F.when(turn["has_loss"], F.struct((end - F.length(turn["body"])).alias("start"), end.alias("end")))
 
     return (
-        messages.groupBy("section")
+        messages.groupBy("section", "is_whole")
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
         .select(
             "section.conv_id",
             "section.part",
+            "is_whole",
             F.size(turns).cast("long").alias("n_turns"),
             F.array_join(pieces, "").alias("formatted"),
             F.filter(F.zip_with(turns, ends, loss_span), lambda span: span.isNotNull()).alias("loss_spans"),
