@@ -47,8 +47,11 @@ def fit_language_model(docs: DataFrame, longest_gram: int = 4, max_features: int
     require_positive(longest_gram=longest_gram, max_features=max_features)
     uses = docs.where(F.col("lang").isNotNull()).select("lang", F.explode(_words("text")).alias("feature"))
     words = materialize(uses.groupBy("lang", F.lit(_WHOLE_WORD).alias("order"), "feature").count())
+    # A word is a few bytes but yields dozens of n-grams, so tasks that were sized by bytes would be too few.
+    n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     grams = (
-        words.select("lang", "count", F.explode(_grams(F.col("feature"), longest_gram)).alias("feature"))
+        words.repartition(n_tasks, "feature")
+        .select("lang", "count", F.explode(_grams(F.col("feature"), longest_gram)).alias("feature"))
         .where(F.col("feature") != " ")
         .groupBy("lang", "feature")
         .agg(F.sum("count").alias("count"))
