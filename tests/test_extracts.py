@@ -5,9 +5,11 @@ import pytest
 
 from tests.helpers import assert_same_rows, columns, day, feed_table, run_sql
 from tests.odd_market import write_feeds
+from tickloom.folders import Folder
 from tickloom.plans import loading
 from tickloom.plans.cleaning_sql import ADJUST_PRICES, INGEST_BAR_FILES, RESAMPLE_BARS
 from tickloom.sources.extracts import EmptyExtractError, load_bars
+from tickloom.storage.snapshots import remembered
 
 
 @pytest.fixture
@@ -24,6 +26,10 @@ def data_files(cache):
     return sorted(cache.glob("*/*/*.parquet"))
 
 
+def n_snapshots(cache):
+    return sum(path.name != "values" for path in cache.iterdir())
+
+
 def test_a_range_keeps_its_start_drops_its_end_and_is_adjusted_for_later_actions(load):
     bars = columns(load("A", start=day(1), end="2024-01-04", lookback="ignored"))
     assert (bars["ts"], bars["close_price"]) == ([day(1), day(2)], [50, 50])
@@ -58,7 +64,34 @@ def test_a_snapshot_is_reused_only_for_the_same_parameters_and_unless_forced(loa
 
     load(["A", "B"], lookback="1y", cache_dir=cache, force_refresh=True)
     load(["A", "B"], lookback="1y", cache_dir=cache, adjust=False)
-    assert (len(data_files(cache)), len(list(cache.iterdir()))) == (3, 2)
+    assert (len(data_files(cache)), n_snapshots(cache)) == (3, 2)
+
+
+def test_reusing_a_snapshot_only_looks_at_its_first_row(spark, load, tmp_path):
+    load(lookback="1y", cache_dir=tmp_path / "cache")
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "reuse")
+    try:
+        load(lookback="1y", cache_dir=tmp_path / "cache")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    # Once to see that the snapshot is readable, and once to see that the extract has rows.
+    assert len(context.statusTracker().getJobIdsForGroup("reuse")) == 2
+
+
+def test_a_cached_period_moves_on_when_the_feed_grows(load, tmp_path):
+    last_days = partial(load, "A", lookback="1d", cache_dir=tmp_path / "cache")
+    assert columns(last_days())["ts"] == [day(3), day(4)]
+    delivery = feed_table("daily_bars", [(99, 1, day(9), "A", day(5), *[100.0] * 4, 1)])
+    pq.write_table(delivery, tmp_path / "data" / "daily_bars.parquet" / "later.parquet")
+    assert columns(last_days())["ts"] == [day(4), day(5)]
+
+
+def test_a_value_that_two_jobs_compute_at_once_fails_neither(spark, tmp_path):
+    recall = partial(remembered, Folder(spark, str(tmp_path)), "identity")
+    assert recall(lambda: recall(lambda: "first")) == "first"
+    assert recall(lambda: "second") == "first"
+    assert recall(lambda: "forced", force_refresh=True) == recall(lambda: "third") == "forced"
 
 
 @pytest.mark.parametrize(
@@ -114,4 +147,4 @@ def test_each_intraday_size_has_its_own_snapshot(spark, small_data, tmp_path):
     load = partial(loading.load_intraday_extract, spark, small_data, cache_dir=tmp_path, lookback="max")
     both, files = load(), data_files(tmp_path)
     assert_same_rows(load(bar_sizes="1h"), both.where("bar_size = '1h'"))
-    assert data_files(tmp_path) == files and len(list(tmp_path.iterdir())) == 2
+    assert data_files(tmp_path) == files and n_snapshots(tmp_path) == 2

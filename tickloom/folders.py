@@ -57,6 +57,14 @@ class Folder:
         system, path = self._resolve()
         return system.getContentSummary(path).getLength()
 
+    def last_modified(self) -> int:
+        """When a file at or below this path was last written, in milliseconds since 1970; 0 if there is none."""
+        system, path = self._resolve()
+        files, latest = system.listFiles(path, True), 0
+        while files.hasNext():
+            latest = max(latest, files.next().getModificationTime())
+        return latest
+
     def write_parquet(self, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write `df` to this folder, which must not exist yet, and return it as read back."""
         # Doubles rarely repeat, and looking for repeats takes as long as all the rest of the write.

@@ -49,6 +49,12 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _location(spark, data_dir, name).read_parquet(SCHEMAS[name])
 
 
+def feed_state(spark: SparkSession, data_dir: str, name: str) -> tuple[int, int]:
+    """A feed's bytes and the time of its last write, which tell whether it has changed without opening a file."""
+    location = _location(spark, data_dir, name)
+    return location.size(), location.last_modified()
+
+
 def stream_feed(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """A feed as a stream that takes up to `files_per_batch` new files at a time."""
     location = _location(spark, data_dir, name)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -20,19 +21,42 @@ def snapshot(cache: Folder, identity: str, rows: DataFrame, force_refresh: bool
 
     `rows` are computed and kept only if that is forced, or the snapshot is absent, half-written, empty or unreadable.
     """
-    table = Table(cache / uuid.uuid5(uuid.NAMESPACE_OID, identity).hex)
+    table = Table(cache / _folder_name(identity))
     if not force_refresh and _is_usable(table):
         return table.read()
     return table.replace(rows)
 
 
+def remembered(cache: Folder, identity: str, compute: Callable[[], str], force_refresh: bool = False) -> str:
+    """The single value kept under `identity`. It is computed only if that is forced or none has been kept."""
+    folder = cache / "values" / _folder_name(identity)
+    if not force_refresh and (kept := folder.last_published()):
+        return kept["value"]
+    version, value = folder.next_version(), compute()
+    try:
+        folder.publish(version, {"value": value})
+    except Py4JJavaError:
+        # Jobs with different snapshots can share a value, so another one may have been quicker.
+        if not (folder / f"{version}.json").exists():
+            raise
+    return value
+
+
+def _folder_name(identity: str) -> str:
+    return uuid.uuid5(uuid.NAMESPACE_OID, identity).hex
+
+
 def _is_usable(table: Table) -> bool:
-    """Decode the whole snapshot on the executors, so that damage shows now and not in the middle of a job."""
+    """Judge a snapshot by its files' sizes and times and its first row; decode it all only if it was written over.
+
+    Decay that changes neither sizes nor times is left to the checksums, which fail the job that reads it.
+    """
     if not (table.exists and table.has_all_files()):
         return False
     try:
-        table.read().write.format("noop").mode("append").save()
+        if table.was_overwritten():
+            table.read().write.format("noop").mode("append").save()
+        return not table.read().isEmpty()
     except (PySparkException, Py4JJavaError):
         logger.warning("the snapshot in %s is unreadable and will be rebuilt", table.folder.path)
         return False
-    return not table.read().isEmpty()

@@ -138,6 +138,11 @@ class Table:
         present = set(self.folder.entries())
         return all(name in present and (self.folder / name).size() == n for name, n in self._commit.parts.items())
 
+    def was_overwritten(self) -> bool:
+        """Whether a file of a live part was written after the table's last completed write."""
+        completed = (self.folder / f"{self.version}.json").last_modified()
+        return any((self.folder / name).last_modified() > completed for name in self._commit.parts)
+
     def unused_parts(self) -> list[str]:
         """The paths of superseded and unfinished parts. They can be deleted while no job uses the table."""
         used = {*self._commit.parts, *self._commit.labels.values()} if self._commit else set()
