@@ -1,4 +1,5 @@
 import math
+import pickle
 from collections import Counter
 
 import numpy as np
@@ -97,6 +98,19 @@ def test_several_passes_and_exact_window_sizes_give_the_same(spark, leaks):
     assert leaks_by_name(spark, LeakSearch(size_bits=64, index_bytes=4000)) == leaks
 
 
+def test_only_the_items_are_broadcast_and_not_their_index(spark, monkeypatch):
+    sizes, broadcast = [], spark.sparkContext.broadcast
+
+    def measured_broadcast(value):
+        sizes.append(len(pickle.dumps(value)))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", measured_broadcast)
+    found = add_leaks(documents(spark, [(1, TEXTS["alone"])]), spark.createDataFrame(ITEM_ROWS, BENCHMARK))
+    assert [leak.item_id for leak in found.first().leaks] == [37]
+    assert 0 < sum(sizes) < 5 * sum(map(len, ITEMS.values()))
+
+
 def test_dropping_keeps_repeated_rows_and_all_columns(spark):
     rows = [(1, "clean"), (1, "clean"), (None, None), (2, TEXTS["alone"]), (None, TEXTS["alone"])]
     docs = documents(spark, rows).withColumn("leaks", F.lit("mine"))

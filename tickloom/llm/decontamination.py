@@ -6,9 +6,11 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -30,7 +32,8 @@ class LeakSearch:
     - `shingle_words`, `min_similarity`: a candidate is a leak if it holds this share of the item's shingle weight.
     - `size_bits`: window sizes are item lengths rounded down to this many binary digits, so that their number grows
       only with the logarithm of the longest item. At 4, a window spans over 8/9 of its item; at 64, all of it.
-    - `index_bytes`: at most this much benchmark text, plus one item, is broadcast at once. More takes further passes.
+    - `index_bytes`: at most this much benchmark text, plus one item, is broadcast at once, with its words and their
+      weights. More takes further passes.
     """
 
     radius: int = 11
@@ -75,7 +78,8 @@ def add_leaks(
     docs = docs.withColumn(name, F.array().cast(kind))
     for number in range(n_passes):
         if share := items.where(F.col("item") % n_passes == number).drop("item").collect():
-            docs = docs.withColumn(name, F.sort_array(F.concat(name, _leaks(_ItemIndex(share, search), kind))))
+            index = docs.sparkSession.sparkContext.broadcast(_ItemIndex(share, search))
+            docs = docs.withColumn(name, F.sort_array(F.concat(name, _leaks(index, kind))))
             if number + 1 < n_passes:
                 docs = materialize(docs)
     return docs
@@ -126,18 +130,22 @@ def _weighted_items(benchmark: DataFrame, min_words: int) -> DataFrame:
 
 
 class _ItemIndex:
-    """A share of the benchmark, with one Hamming index per window size."""
+    """A share of the benchmark. Its Hamming indexes are far larger than its texts, so each worker builds its own."""
 
     def __init__(self, items: Sequence[tuple], search: LeakSearch):
-        self._ids, texts, self._words, self._weights = zip(*items)
+        self._ids, self._texts, self._words, self._weights = zip(*items)
         self._search = search
-        fingerprints, self._places = defaultdict(list), defaultdict(list)
-        for item, text in enumerate(texts):
+
+    @cached_property
+    def _indexes(self) -> dict[int, tuple[HammingIndex, list[tuple[int, int]]]]:
+        """By window size, the index of the items' windows, and the item and offset of each of its entries."""
+        fingerprints, places, radius = defaultdict(list), defaultdict(list), self._search.radius
+        for item, text in enumerate(self._texts):
             hashes = Characters([text]).words(str.isalnum).hashes
-            size = search.window_size(len(hashes))
+            size = self._search.window_size(len(hashes))
             fingerprints[size] += _fingerprints(hashes, [size])
-            self._places[size] += [(item, offset) for offset in range(len(hashes) - size + 1)]
-        self._indexes = {size: HammingIndex(np.concatenate(own), search.radius) for size, own in fingerprints.items()}
+            places[size] += [(item, offset) for offset in range(len(hashes) - size + 1)]
+        return {size: (HammingIndex(np.concatenate(own), radius), places[size]) for size, own in fingerprints.items()}
 
     def leaks(self, texts: Sequence[str]) -> list[list[tuple]]:
         """For each text, (item_id, start, end, similarity) of the best place of each item that it holds."""
@@ -160,11 +168,12 @@ class _ItemIndex:
         """By text and item, the ranges of words that line up with the item where a fingerprint is near."""
         candidates, sizes = defaultdict(set), list(self._indexes)
         for size, fingerprints in zip(sizes, _fingerprints(words.hashes, sizes)):
-            for position, entry in self._indexes[size].search(fingerprints):
+            index, places = self._indexes[size]
+            for position, entry in index.search(fingerprints):
                 row = int(words.bounds.searchsorted(position, "right")) - 1
                 text_start, text_stop = words.bounds[row : row + 2].tolist()
                 if position + size <= text_stop:
-                    item, offset = self._places[size][entry]
+                    item, offset = places[entry]
                     first = position - offset
                     candidates[row, item].add((max(first, text_start), min(first + len(self._words[item]), text_stop)))
         return candidates
@@ -183,11 +192,11 @@ class _ItemIndex:
         return zip(*(sequence[offset:] for offset in range(self._search.shingle_words)))
 
 
-def _leaks(index: _ItemIndex, kind: DataType) -> Column:
+def _leaks(index: Broadcast[_ItemIndex], kind: DataType) -> Column:
     arrow_kind = to_arrow_type(kind)
 
     @F.arrow_udf(kind)
     def find_leaks(texts: pa.Array) -> pa.Array:
-        return pa.array([leaks for chunk in decoded_chunks(texts) for leaks in index.leaks(chunk)], arrow_kind)
+        return pa.array([leaks for chunk in decoded_chunks(texts) for leaks in index.value.leaks(chunk)], arrow_kind)
 
     return find_leaks(or_empty("text").cast("binary"))
