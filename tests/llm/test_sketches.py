@@ -73,6 +73,15 @@ def test_overlapping_parts_merge_to_the_sketch_of_the_whole(spark):
     assert merge_by(parts.limit(0), ["doc_id"]).isEmpty()
 
 
+def test_sketches_too_large_to_be_cut_before_the_shuffle_are_not_merged(spark):
+    session = spark.newSession()
+    parts = documents(session, [(1, part(0, 20))]).withColumn("sketch", sketch("text", k=2000))
+    with pytest.raises(ValueError, match="windowGroupLimitThreshold"):
+        merge_by(parts, ["doc_id"], k=2000)
+    session.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "2000")
+    assert "row_number(), 2000, Partial" in plan_of(merge_by(parts, ["doc_id"], k=2000))
+
+
 def test_the_job_sketches_every_document(spark, tmp_path):
     documents(spark, [(1, part(0, 20)), (1, part(0, 20)), (None, None)]).write.parquet(f"{tmp_path}/documents.parquet")
     found = document_sketches(spark, tmp_path).orderBy("doc_id").collect()

@@ -16,6 +16,8 @@ from tickloom.validation import require_positive
 
 SKETCH_SIZE = 128
 
+_EARLY_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def sketch(text: Column | str, k: int = SKETCH_SIZE, shingle_words: int = 5) -> Column:
     """The sketch of a whole text, whatever its case and spacing.
@@ -44,7 +46,11 @@ def merge_by(parts: DataFrame, keys: Sequence[str], k: int = SKETCH_SIZE) -> Dat
     """One merged `sketch` per value of `keys`, null included, such as per source or per multi-part document.
 
     Every task keeps only a group's k smallest hashes before the group is brought together, however large it is.
+    For that, `k` must not exceed `spark.sql.optimizer.windowGroupLimitThreshold`, which is 1000 unless it is set.
     """
+    require_positive(k=k)
+    if k > int(parts.sparkSession.conf.get(_EARLY_LIMIT_SETTING)):
+        raise ValueError(f"raise {_EARLY_LIMIT_SETTING} to {k}, or each group would be sorted whole in one task")
     value, place = scratch_name(), scratch_name()
     return (
         parts.select(*keys, F.explode_outer("sketch").alias(value))
