@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from tickloom.llm.jobs import quality_scores, read_corpus_table
-from tickloom.llm.quality import STATISTICS, drop_poor_documents, fit_quality_model, text_statistics
+from tickloom.llm.jobs import quality_model, quality_scores, read_corpus_table
+from tickloom.llm.quality import STATISTICS, drop_poor_documents, fit_quality_model, labelled_examples, text_statistics
 
 EXAMPLES = "statistics array<double>, label int"
 
@@ -59,6 +59,26 @@ def test_without_both_classes_every_text_with_words_gets_the_prior(spark, n_good
     assert [row[0] for row in scores] == pytest.approx([0] * 3 + [expected] * (len(ODD_TEXTS) - 3))
 
 
+@pytest.mark.parametrize("broadcast_labels", [100, 0])
+def test_examples_are_the_same_whether_or_not_the_labels_are_broadcast(spark, broadcast_labels):
+    rows = [(1, "twice over"), (1, "twice over"), (2, "disputed"), (3, None), (4, "unlabelled"), (None, "no id")]
+    docs = documents(spark, rows).withColumns({"label": F.lit("mine"), "statistics": F.lit("mine")})
+    labels = spark.createDataFrame([(1, 1), (1, 1), (2, 0), (2, 1), (3, 0), (9, 1), (None, 1)], "doc_id int, label int")
+    twice, disputed = statistics_of(spark, ["twice over", "disputed"])
+    expected = [(twice, 1), (twice, 1), (disputed, 0), (disputed, 1), (None, 0)]
+    examples = labelled_examples(docs, labels, broadcast_labels).collect()
+    assert sorted(map(tuple, examples), key=str) == sorted(expected, key=str)
+    assert labelled_examples(docs.limit(0), labels, broadcast_labels).isEmpty()
+    assert labelled_examples(docs, labels.limit(0), broadcast_labels).isEmpty()
+
+
+def test_learning_from_the_labelled_texts_alone_gives_the_scores_of_the_job(spark, medium_data):
+    score = quality_model(spark, medium_data).score(text_statistics("text"))
+    scores = dict(read_corpus_table(spark, medium_data, "documents").select("doc_id", score).collect())
+    expected = dict(quality_scores(spark, medium_data).select("doc_id", "score").collect())
+    assert scores == pytest.approx(expected, abs=1e-6)
+
+
 def test_dropping_keeps_good_rows_as_they_are(spark):
     # The corrupted texts are made up for the test.
     good, junk = [prose(n, 30 + n) for n in range(40)], [prose(n, 30 + n).replace(" ", "!! ") for n in range(40)]

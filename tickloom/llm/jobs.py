@@ -11,13 +11,15 @@ from tickloom.llm.language import add_language, fit_language_model
 from tickloom.llm.license_scan import add_licenses
 from tickloom.llm.license_templates import BASE_PHRASES, NOTICES
 from tickloom.llm.mixing import Mix, cyclic_weights, mix_sources
-from tickloom.llm.quality import QualityModel, fit_quality_model, text_statistics
+from tickloom.llm.quality import QualityModel, fit_quality_model, labelled_examples, text_statistics
 from tickloom.llm.secret_scan import BASE_KINDS, EXAMPLE, add_secrets, is_at_risk
 from tickloom.llm.simhash import near_duplicate_groups
 from tickloom.llm.sketches import distinct_shingles, sketch
 from tickloom.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 
 MIN_QUALITY = 0.3
+# The number of folds, and the one that is kept from training.
+QUALITY_FOLD, LANGUAGE_FOLD = (5, 0), (3, 1)
 SIMHASH_SHINGLE_WORDS, SIMHASH_RADIUS = 3, 3
 URL_RULES = (
     UrlRule(ALLOW, "org", "/"),
@@ -56,11 +58,17 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The model behind `quality_scores`, for judging other documents than those that it learns from."""
+    training = read_corpus_table(spark, data_dir, "documents").where(~_held_out(*QUALITY_FOLD))
+    return fit_quality_model(labelled_examples(training, _quality_labels(spark, data_dir)))
+
+
 def learn_quality(spark: SparkSession, data_dir: str) -> tuple[QualityModel, DataFrame]:
     """The quality model, learned from four fifths of the labels, and the statistics of all documents."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    measured = materialize(docs.select("doc_id", _held_out(5, 0), text_statistics("text").alias("statistics")))
-    labels = read_corpus_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label")).distinct()
+    measured = materialize(docs.select("doc_id", _held_out(*QUALITY_FOLD), text_statistics("text").alias("statistics")))
+    labels = _quality_labels(spark, data_dir).distinct()
     return fit_quality_model(measured.where(~F.col("held_out")).join(labels, "doc_id")), measured
 
 
@@ -112,7 +120,7 @@ def document_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model learned from two thirds of them."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", _held_out(3, 1), "text", "lang")
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", _held_out(*LANGUAGE_FOLD), "text", "lang")
     model = fit_language_model(docs.where(~F.col("held_out")))
     return add_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
@@ -137,6 +145,10 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+
+
 def _held_out(n_folds: int, fold: int) -> Column:
     """Whether a document is in the fold kept from training. One without a doc_id is not."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold).alias("held_out")

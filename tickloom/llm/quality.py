@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.folders import materialize
 from tickloom.llm.characters import Characters, decoded_chunks, scramble
 from tickloom.llm.columns import or_empty
 from tickloom.validation import require_columns
@@ -87,6 +88,22 @@ class QualityModel:
         return probability(statistics)
 
 
+def labelled_examples(docs: DataFrame, labels: DataFrame, broadcast_labels: int = 1_000_000) -> DataFrame:
+    """The statistics and label of every row of `docs` (doc_id, text) that has one in `labels` (doc_id, label).
+
+    Up to `broadcast_labels` labels are broadcast, so that only their texts are measured. With more, all texts are
+    measured and their statistics joined. The result is the same, and no text is shuffled either way. A null doc_id
+    has no label. Repeated labels count once; repeated documents, and different labels of one document, each count.
+    """
+    require_columns(docs, ["doc_id", "text"], "document")
+    require_columns(labels, ["doc_id", "label"], "label")
+    docs, statistics = docs.select("doc_id", "text"), text_statistics("text").alias("statistics")
+    labels = labels.select("doc_id", "label").distinct()
+    if labels.count() <= broadcast_labels:
+        return materialize(docs.join(F.broadcast(labels), "doc_id").select(statistics, "label"))
+    return materialize(docs.select("doc_id", statistics).join(labels, "doc_id").drop("doc_id"))
+
+
 def fit_quality_model(examples: DataFrame, pooling: float = 0.05, shrinkage: float = 0.01) -> QualityModel:
     """Fit the discriminant on all `examples` (statistics, label) in one aggregate of their moments.
 
