@@ -25,8 +25,7 @@ from tickloom.session import build_session
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects, such as null and empty texts. It learns from the folder's labels."""
-    model, _ = jobs.learn_quality(spark, sf_dir)
-    return drop_poor_documents(docs, model, jobs.MIN_QUALITY)
+    return drop_poor_documents(docs, jobs.quality_model(spark, sf_dir), jobs.MIN_QUALITY)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
