@@ -64,17 +64,12 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     return fit_quality_model(labelled_examples(training, _quality_labels(spark, data_dir)))
 
 
-def learn_quality(spark: SparkSession, data_dir: str) -> tuple[QualityModel, DataFrame]:
-    """The quality model, learned from four fifths of the labels, and the statistics of all documents."""
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, learned from four fifths of the labels, and whether to keep it."""
     docs = read_corpus_table(spark, data_dir, "documents")
     measured = materialize(docs.select("doc_id", _held_out(*QUALITY_FOLD), text_statistics("text").alias("statistics")))
     labels = _quality_labels(spark, data_dir).distinct()
-    return fit_quality_model(measured.where(~F.col("held_out")).join(labels, "doc_id")), measured
-
-
-def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability of being good, and whether that is enough to keep it."""
-    model, measured = learn_quality(spark, data_dir)
+    model = fit_quality_model(measured.where(~F.col("held_out")).join(labels, "doc_id"))
     scored = measured.select("doc_id", "held_out", model.score("statistics").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
 
