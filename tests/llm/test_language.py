@@ -85,6 +85,20 @@ def test_a_bounded_model_keeps_the_commonest_features_with_their_true_frequencie
     assert [lang for lang, _ in identify(spark, small, [text for _, text, _ in TRAINING[:3]])] == list(ALPHABETS)
 
 
+@pytest.mark.parametrize("max_features", [1, 150])
+def test_the_bound_on_memory_changes_no_result(spark, max_features):
+    small, table = fit_language_model(documents(spark, TRAINING), max_features=max_features), plain_log_frequencies()
+    seen = sorted({word for _, text, _ in TRAINING for word in text.split()})
+    unseen = [f"{prose(n + 100, 2, 'abcdeféxz𐐨')}c" for n in range(40)]
+    texts = [*seen, *unseen, *[f"cd {seen[0]} {seen[-1]} {seen[-1]} {unseen[0]} жжж"] * 2]
+    expected = [plain_identify(text, table) for text in texts] + [("cc", pytest.approx(1 / 3)), ("und", 0)]
+    docs = documents(spark, list(enumerate([*texts, "жжж", None])))
+    found = sorted(add_language(docs.union(docs), small).select("doc_id", "lang_pred", "score").collect())
+    assert [row[1:] for row in found[::2]] == expected
+    assert [row[1:] for row in found[1::2]] == expected
+    assert len(small.features) + len(small.counterparts) <= max_features
+
+
 def test_empty_tables(spark, model):
     assert identify(spark, model, []) == []
     assert identify(spark, fit_language_model(documents(spark, [])), ["words"]) == [("und", 0)]

@@ -117,7 +117,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model learned from two thirds of them."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", _held_out(*LANGUAGE_FOLD), "text", "lang")
     model = fit_language_model(docs.where(~F.col("held_out")))
-    return add_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+    return add_language(docs, model, drop=["text", "lang"]).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickloom.folders import materialize
 from tickloom.llm.characters import slices_of
-from tickloom.llm.columns import or_empty, scratch_name
+from tickloom.llm.columns import look_up, or_empty, scratch_name
 from tickloom.validation import require_columns, require_positive
 
 UNDETERMINED = "und"
@@ -29,18 +29,25 @@ _CELLS_AT_ONCE = 1 << 21
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages, by falling amount of training text, and their features (lang, order, feature, log_frequency)."""
+    """The languages, by falling amount of training text, and entries (lang, order, feature, log_frequency, gain).
+
+    If all entries fit in memory, `features` holds them. Otherwise it holds those of the commonest words,
+    `counterparts` those of the same words in languages where they are rare, and the stored table `gains`
+    (order, feature, gains by language) every word and n-gram.
+    """
 
     languages: tuple[str, ...]
+    longest_gram: int
     features: pa.Table
+    counterparts: pa.Table | None = None
+    gains: DataFrame | None = None
 
 
 def fit_language_model(docs: DataFrame, longest_gram: int = 4, max_features: int = 500_000) -> LanguageModel:
     """Count the lower-cased words of all `docs` (text, lang) and their n-grams, with a space on either side.
 
-    Frequencies are relative to all that was counted. The model holds at most `max_features` entries, an equal share
-    for each language and order, filled with the most frequent ones; entries of equal count stay or go together.
-    A rarer word is scored by its n-grams, like an unseen one. Rows without a language or a letter teach nothing,
+    Frequencies are relative to all that was counted, and every one is kept. `max_features` bounds only the entries
+    that are held in memory and broadcast; it changes no result. Rows without a language or a letter teach nothing,
     and repeated rows each count.
     """
     require_columns(docs, ["text", "lang"], "training")
@@ -59,40 +66,97 @@ def fit_language_model(docs: DataFrame, longest_gram: int = 4, max_features: int
     )
     counts = words.unionByName(materialize(grams))
 
-    languages = materialize(words.groupBy("lang").agg(F.sum("count").alias("n_words")))
-    share = max_features // (max(languages.count(), 1) * (longest_gram + 1))
-    if not share:
-        raise ValueError(f"max_features={max_features} leaves no room for every language")
-    features = counts.join(F.broadcast(_thresholds(counts, share)), ["lang", "order"]).where("count >= least_count")
-    log_frequency = F.log(F.col("count") / F.col("total")).alias("log_frequency")
-    return LanguageModel(
-        tuple(row.lang for row in sorted(languages.collect(), key=lambda row: (-row.n_words, row.lang))),
-        features.select("lang", "order", "feature", log_frequency).toArrow().combine_chunks(),
-    )
-
-
-def add_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    sizes = F.sum("count").alias("total"), F.min("count").alias("rarest"), F.count("*").alias("n_entries")
+    totals = materialize(counts.groupBy("lang", "order").agg(*sizes))
+    summary = sorted(totals.collect(), key=lambda row: (-row.total, row.lang))
+    languages = tuple(row.lang for row in summary if row.order == _WHOLE_WORD)
+    entries = _entries(counts, totals)
+    if sum(row.n_entries for row in summary) <= max_features:
+        return LanguageModel(languages, longest_gram, entries.drop("count").toArrow().combine_chunks())
+
+    by_language = F.array(*(F.sum(F.when(F.col("lang") == lang, F.col("gain")).otherwise(0.0)) for lang in languages))
+    sizes = F.max("count").alias("count"), F.count("*").alias("n_entries")
+    gains = materialize(entries.groupBy("order", "feature").agg(by_language.alias("gains"), *sizes))
+    vocabulary = gains.where(F.col("order") == _WHOLE_WORD)
+    least_count = _least_count(vocabulary, max_features)
+    common_words = vocabulary.where(F.col("count") >= least_count)
+    held = entries.join(common_words, ["order", "feature"], "left_semi").select(*entries.columns).toArrow()
+    is_common = pc.field("count") >= least_count
+    features, counterparts = (held.filter(rows).drop_columns("count") for rows in (is_common, ~is_common))
+    return LanguageModel(languages, longest_gram, features, counterparts, gains.select("order", "feature", "gains"))
+
+
+def add_language(docs: DataFrame, model: LanguageModel, drop: Sequence[str] = ()) -> DataFrame:
     """Add `lang_pred`, the language whose log frequencies over all words of `text` add up highest, and its `score`.
 
     A word that no language knows scores the mean of its known n-grams, at the longest order at which it has any.
     The score is the language's share of the likelihood. A tie goes to the language with more training text. A text
     that is null or has no letter is `und` with score 0, as is every text if the model has learned no language.
+
+    Words that the model does not hold in memory are counted per document and joined to its stored table. The rows
+    keep their order but are then stored and shuffled, so name in `drop` the columns that the result does not need.
     """
     require_columns(docs, ["text"], "document")
     if not model.languages:
-        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    languages, features = model.languages, docs.sparkSession.sparkContext.broadcast(model.features)
+        return docs.drop(*drop).withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+    languages, is_whole = model.languages, model.gains is None
+    held = model.features if is_whole else pa.concat_tables([model.features, model.counterparts])
+    features = docs.sparkSession.sparkContext.broadcast(held.drop_columns("log_frequency").combine_chunks())
 
-    @F.arrow_udf("lang string, score double")
-    def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("n_words long, totals array<double>, rest array<struct<word: string, n: long>>")
+    def add_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = _Scorer(languages, features.value)
         for texts in batches:
             cells = (pc.list_value_length(texts).to_numpy().astype(np.int64) + 1) * len(languages)
-            yield pa.concat_arrays([scorer.identify(texts[rows]) for rows in slices_of(cells, _CELLS_AT_ONCE)])
+            yield pa.concat_arrays([scorer.add_up(texts[rows]) for rows in slices_of(cells, _CELLS_AT_ONCE)])
+
+    sums, totals = scratch_name(), scratch_name()
+    scored = docs.withColumn(sums, add_up(_words("text"))).drop(*drop)
+    scored = scored.withColumn(totals, F.col(sums)["totals"]) if is_whole else _add_totals(scored, sums, totals, model)
+    has_words, highest = F.col(sums)["n_words"] > 0, F.array_max(totals)
+    best = F.element_at(F.lit(list(languages)), F.array_position(totals, highest).cast("int"))
+    score = 1 / F.aggregate(totals, F.lit(0.0), lambda so_far, total: so_far + F.exp(total - highest))
+    return (
+        scored.withColumn("lang_pred", F.when(has_words, best).otherwise(UNDETERMINED))
+        .withColumn("score", F.when(has_words, score).otherwise(0.0))
+        .drop(sums, totals)
+    )
 
-    best = scratch_name()
-    identified = docs.withColumn(best, identify(_words("text")))
-    return identified.withColumns({"lang_pred": F.col(best)["lang"], "score": F.col(best)["score"]}).drop(best)
+
+def _add_totals(scored: DataFrame, sums: str, name: str, model: LanguageModel) -> DataFrame:
+    """Add `name`: the totals of the column `sums` plus the gains of its remaining words, from the stored table."""
+    row = scratch_name()
+    scored = materialize(scored.withColumn(row, F.monotonically_increasing_id()))
+    uses = scored.select(row, F.inline(F.col(sums)["rest"]))
+    uses = look_up(uses, _stored_word_gains(uses.select("word").distinct(), model), word=F.col("word"))
+    by_language = F.array(*(F.sum(F.col("n") * F.col("gains")[at]) for at in range(len(model.languages))))
+    rest = uses.groupBy(row).agg(by_language.alias(name))
+    held = F.col(sums)["totals"]
+    totals = F.coalesce(F.zip_with(held, name, lambda total, more: total + F.coalesce(more, F.lit(0.0))), held)
+    scored = scored.withColumn(sums, F.col(sums).dropFields("rest"))
+    return scored.join(rest, row, "left").withColumn(name, totals).orderBy(row).drop(row)
+
+
+def _stored_word_gains(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """(word, gains) of every word seen in training, and of each other one of `words` that has a known n-gram."""
+
+    def of_order(order: int) -> DataFrame:
+        return model.gains.where(F.col("order") == order).drop("order")
+
+    known = of_order(_WHOLE_WORD).withColumnRenamed("feature", "word")
+    unscored = words.join(known, "word", "left_anti")
+    means = F.array(*(F.avg(F.col("gains")[at]) for at in range(len(model.languages))))
+    for order in range(model.longest_gram, 0, -1):
+        starts = F.sequence(F.lit(1), F.length("word") + 3 - order)
+        grams = unscored.where(F.length("word") + 2 >= order).select("word", F.explode(starts).alias("start"))
+        gram = F.substring(F.concat(F.lit(" "), "word", F.lit(" ")), F.col("start"), order)
+        found = look_up(grams, of_order(order), feature=gram)
+        tried = materialize(found.groupBy("word").agg(F.when(F.count("gains") > 0, means).alias("gains")))
+        known = known.unionByName(tried.where(F.col("gains").isNotNull()))
+        unscored = tried.where(F.col("gains").isNull()).select("word")
+        if unscored.isEmpty():
+            break
+    return known
 
 
 def _words(text: str) -> Column:
@@ -110,19 +174,29 @@ def _grams(word: Column, longest: int) -> Column:
     return F.flatten(F.transform(F.sequence(F.lit(1), size), starting_at))
 
 
-def _thresholds(counts: DataFrame, share: int) -> DataFrame:
-    """Per language and order, the `total` and the `least_count` that keeps at most `share` features.
+def _entries(counts: DataFrame, totals: DataFrame) -> DataFrame:
+    """Each count with its `log_frequency`, and the `gain` of that over the score of an absent feature."""
+    rarest = F.min(F.log(F.col("rarest") / F.col("total"))).over(Window.partitionBy("order"))
+    totals = totals.withColumn("absent", rarest - F.log(F.lit(_ABSENCE_PENALTY)))
+    return (
+        counts.join(F.broadcast(totals), ["lang", "order"])
+        .withColumn("log_frequency", F.log(F.col("count") / F.col("total")))
+        .withColumn("gain", F.col("log_frequency") - F.col("absent"))
+        .select("lang", "order", "feature", "log_frequency", "gain", "count")
+    )
+
+
+def _least_count(vocabulary: DataFrame, max_entries: int) -> int:
+    """The lowest `count` from which on the words have at most `max_entries` entries together.
 
     Only the distinct counts are sorted, of which there are at most the square root of twice the total.
     """
-    n_at_least = F.sum("n").over(Window.partitionBy("lang", "order").orderBy(F.desc("count")))
-    return (
-        counts.groupBy("lang", "order", "count")
-        .agg(F.count("*").alias("n"))
-        .withColumn("kept", F.when(n_at_least <= share, F.col("count")))
-        .groupBy("lang", "order")
-        .agg(F.sum(F.col("count") * F.col("n")).alias("total"), F.min("kept").alias("least_count"))
-    )
+    n_held = 0
+    for count, n_entries in sorted(vocabulary.groupBy("count").agg(F.sum("n_entries")).collect(), reverse=True):
+        n_held += n_entries
+        if n_held > max_entries:
+            return count + 1
+    return 1
 
 
 class _FeatureTable:
@@ -131,11 +205,10 @@ class _FeatureTable:
     def __init__(self, languages: tuple[str, ...], rows: pa.Table):
         features = rows["feature"].combine_chunks().dictionary_encode()
         by_feature = np.argsort(features.indices.to_numpy())
-        log_frequency = rows["log_frequency"].to_numpy()
         self._features, self._n_languages = features.dictionary, len(languages)
         self._bounds = np.concatenate([[0], np.cumsum(np.bincount(features.indices.to_numpy()))])
         self._languages = pc.index_in(rows["lang"], pa.array(languages)).to_numpy()[by_feature]
-        self._gains = (log_frequency - log_frequency.min() + np.log(_ABSENCE_PENALTY))[by_feature]
+        self._gains = rows["gain"].to_numpy()[by_feature]
 
     def mean_gains(self, features: pa.Array, owners: np.ndarray, n_owners: int) -> np.ndarray:
         """By owner and language, the mean gain of the owner's known features; zeros if it has none."""
@@ -156,14 +229,22 @@ class _Scorer:
         orders = sorted(pc.unique(features["order"]).to_pylist(), key=lambda order: (order != _WHOLE_WORD, -order))
         self._tables = {n: _FeatureTable(languages, features.filter(pc.field("order") == n)) for n in orders}
 
-    def identify(self, texts: pa.ListArray) -> pa.StructArray:
+    def add_up(self, texts: pa.ListArray) -> pa.StructArray:
+        """For each text, its number of words, their gains by language, and the counts of those that gained nothing."""
         words, n_words = texts.flatten().dictionary_encode(), pc.list_value_length(texts).to_numpy()
         row_of, indices = np.repeat(np.arange(len(texts)), n_words), words.indices.to_numpy().astype(np.intp)
         by_language = np.ascontiguousarray(self._word_gains(words.dictionary).T)
         totals = np.array([np.bincount(row_of, gains.take(indices), len(texts)) for gains in by_language])
-        names = np.where(n_words > 0, np.array(self._languages, object)[totals.argmax(axis=0)], UNDETERMINED)
-        scores = (n_words > 0) / np.exp(totals - totals.max(axis=0)).sum(axis=0)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang", "score"])
+        is_left, n_distinct = (~by_language.any(axis=0)).take(indices), max(len(words.dictionary), 1)
+        pairs, counts = np.unique(row_of[is_left] * n_distinct + indices[is_left], return_counts=True)
+        rest = pa.StructArray.from_arrays([words.dictionary.take(pairs % n_distinct), pa.array(counts)], ["word", "n"])
+        rows = np.arange(len(texts) + 1)
+        fields = {
+            "n_words": pa.array(n_words, pa.int64()),
+            "totals": pa.ListArray.from_arrays(rows * len(self._languages), pa.array(totals.T.ravel(), pa.float64())),
+            "rest": pa.ListArray.from_arrays(pairs.searchsorted(rows * n_distinct), rest),
+        }
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
     def _word_gains(self, words: pa.Array) -> np.ndarray:
         gains, unscored = np.zeros((len(words), len(self._languages))), np.arange(len(words))
