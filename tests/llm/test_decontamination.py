@@ -94,6 +94,33 @@ def test_similarity_is_the_share_of_shingle_weight(leaks):
     assert leaks["edited"][0].similarity == pytest.approx(1 - sum(weights[26:31]) / sum(weights))
 
 
+@pytest.mark.parametrize("min_similarity", [0.5, 0.8])
+def test_shortened_items_are_found_as_by_comparing_every_window(spark, min_similarity):
+    items = {n: prose(f"item {n}", n).split() for n in (16, 48, 59)}
+    n_items = Counter(word for words in items.values() for word in set(words))
+
+    def similarity(item, words):
+        rarity = [math.log1p(len(items) / n_items[word]) for word in item]
+        weights = {tuple(item[at : at + 5]): sum(rarity[at : at + 5]) for at in range(len(item) - 4)}
+        shingles = [tuple(words[at : at + 5]) for at in range(len(words))]
+        windows = (set(shingles[at : at + len(weights)]) for at in range(len(words)))
+        return max(sum(weights.get(shingle, 0) for shingle in window) for window in windows) / sum(weights.values())
+
+    # Made-up items, cut on purpose: alone, beside a few other words, and deep inside a text.
+    other, texts = prose("other", 70).split(), []
+    for words in items.values():
+        for cut in range(1, 14):
+            for part in (words[:-cut], words[cut:], words[1:-cut], words[:7] + words[7 + cut :]):
+                texts += [part, other[:3] + part, part + other[:3], other + part, other + part + other]
+    docs = documents(spark, [(n, " ".join(words)) for n, words in enumerate(texts)])
+    benchmark = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()], BENCHMARK)
+    rows = add_leaks(docs, benchmark, LeakSearch(min_similarity=min_similarity)).collect()
+    found = {(row.doc_id, leak.item_id): leak.similarity for row in rows for leak in row.leaks}
+    plain = {(doc_id, n): similarity(item, words) for doc_id, words in enumerate(texts) for n, item in items.items()}
+    assert (texts.index(items[48][:-1]), 48) in found
+    assert found == pytest.approx({pair: share for pair, share in plain.items() if share >= min_similarity})
+
+
 def test_several_passes_and_exact_window_sizes_give_the_same(spark, leaks):
     assert leaks_by_name(spark, LeakSearch(size_bits=64, index_bytes=4000)) == leaks
 

@@ -1,10 +1,10 @@
-"""Find benchmark items inside documents: SimHash of item-sized windows, a Hamming index, then an exact check."""
+"""Find benchmark items inside documents: SimHash of item-sized windows and a shingle lookup, then an exact check."""
 
 from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -23,6 +23,11 @@ from tickloom.llm.hamming import HammingIndex, window_fingerprints
 from tickloom.operators.ranking import add_position
 from tickloom.validation import require_columns, require_positive
 
+# A table over this many leading bits of a shingle's hash rules out most shingles at one glance.
+_FILTER_BITS = 22
+# Bounds on a similarity leave this much room for rounding, so that they never rule out a leak.
+_ROUNDING = 1e-6
+
 
 @dataclass(frozen=True)
 class LeakSearch:
@@ -59,14 +64,15 @@ def add_leaks(
     """Add the items of `benchmark` (item_id, text) that each `text` holds, as (item_id, start, end, similarity).
 
     Words are runs of letters and digits, so case, spacing and punctuation do not hide a leak. A window starts at
-    every word, and every window of an item is indexed: a whole copy is always found, and an edited one whenever
-    its fingerprint stays within the radius. The candidate is then widened to the item's exact length and compared
-    with it on the words themselves. A shingle weighs the sum of its words' inverse frequencies among the items, so
-    that instructions shared by many items count for little. Of several places, the most similar and then the first
-    is given, in code points with the end exclusive. Documents are never shuffled.
-
-    Null, empty and other texts shorter than an item's window do not hold it. Null items and those shorter than a
-    shingle match nothing. Repeated benchmark rows count once; repeated documents each get their result.
+    every word. It is a candidate if its fingerprint is near that of a window of an item, or if it holds enough of
+    the item's shingles, which also finds shortened and edited copies whose fingerprint is far or whose text is too
+    short for one. The candidate is widened to the item's exact length, as far as the text goes, and compared with it
+    on the words themselves. A shingle weighs the sum of its words' inverse frequencies among the items, so that
+    instructions shared by many items count for little. Of several places, the most similar and then the first is
+    given, in code points with the end exclusive. Documents are never shuffled.
+
+    Texts and items that are null or shorter than a shingle match nothing. Repeated benchmark rows count once;
+    repeated documents each get their result.
     """
     require_columns(docs, ["text"], "document")
     require_columns(benchmark, ["item_id", "text"], "benchmark")
@@ -129,6 +135,59 @@ def _weighted_items(benchmark: DataFrame, min_words: int) -> DataFrame:
     return items.join(weights, "item").select("item", "item_id", "text", "words", "weights")
 
 
+class _ShingleIndex:
+    """Finds the windows that may hold `min_similarity` of an item's shingle weight, in texts of any length.
+
+    Only an item's anchors are looked up: its rarest shingles, which together weigh more than a leak may lack.
+    """
+
+    def __init__(self, texts: Sequence[str], weights: Sequence[Sequence[float]], search: LeakSearch):
+        self._size, self._least = search.shingle_words, search.min_similarity - _ROUNDING
+        shingles = [self._hashes(Characters([text]).words(str.isalnum)) for text in texts]
+        distinct, n_uses = np.unique(np.concatenate(shingles), return_counts=True)
+        self._anchors, self._items = defaultdict(list), []
+        for item, (own, word_weights) in enumerate(zip(shingles, weights)):
+            shares = np.convolve(word_weights, np.ones(self._size), "valid")
+            shares /= shares.sum()
+            hashes, offsets, repeats = np.unique(own, return_index=True, return_counts=True)
+            self._items.append((hashes, shares[offsets], len(own)))
+            rarest = np.lexsort((-shares[offsets], n_uses[distinct.searchsorted(hashes)]))
+            lacking = np.cumsum((shares[offsets] * repeats)[rarest])
+            anchors = rarest[: lacking.searchsorted(1 - self._least, "right") + 1]
+            for anchor, offset in zip(hashes[anchors].tolist(), offsets[anchors].tolist()):
+                self._anchors[anchor].append((item, offset))
+        self._filter = np.zeros(1 << _FILTER_BITS, bool)
+        self._filter[[anchor >> (64 - _FILTER_BITS) for anchor in self._anchors]] = True
+
+    def search(self, words: Words) -> Iterator[tuple[int, int, int]]:
+        """The text, the item and the first word of each window, which may begin before its text or end after it."""
+        shingles, hits = self._hashes(words), defaultdict(list)
+        positions = np.flatnonzero(self._filter[shingles >> (64 - _FILTER_BITS)])
+        rows = words.bounds.searchsorted(positions, "right") - 1
+        for row, position, shingle in zip(rows.tolist(), positions.tolist(), shingles[positions].tolist()):
+            for item, offset in self._anchors.get(shingle, ()):
+                hits[row, item].append((position, offset))
+        for (row, item), anchors in hits.items():
+            hashes, shares, span = self._items[item]
+            start = max(anchors[0][0] - span + 1, words.bounds[row])
+            stop = min(anchors[-1][0] + span, words.bounds[row + 1] - self._size + 1)
+            nearby = shingles[start : max(start, stop)]
+            entries = hashes.searchsorted(nearby) % len(hashes)
+            is_shared = hashes[entries] == nearby
+            shared, sums = start + np.flatnonzero(is_shared), np.append(0, np.cumsum(shares[entries[is_shared]]))
+            # A window that is not lined up with the item can only be best if it reaches a further shared shingle.
+            reaching = shared[np.diff(shared.searchsorted(shared + span), prepend=0) > 0]
+            firsts = np.union1d([position - offset for position, offset in anchors], reaching)
+            at_most = sums[shared.searchsorted(firsts + span)] - sums[shared.searchsorted(firsts)]
+            yield from ((row, item, first) for first in firsts[at_most >= self._least].tolist())
+
+    def _hashes(self, words: Words) -> np.ndarray:
+        hashes = words.hashes
+        for offset in range(1, self._size):
+            hashes = scramble(hashes[:-1]) + words.hashes[offset:]
+        return hashes
+
+
 class _ItemIndex:
     """A share of the benchmark. Its Hamming indexes are far larger than its texts, so each worker builds its own."""
 
@@ -147,6 +206,10 @@ class _ItemIndex:
             places[size] += [(item, offset) for offset in range(len(hashes) - size + 1)]
         return {size: (HammingIndex(np.concatenate(own), radius), places[size]) for size, own in fingerprints.items()}
 
+    @cached_property
+    def _shingle_index(self) -> _ShingleIndex:
+        return _ShingleIndex(self._texts, self._weights, self._search)
+
     def leaks(self, texts: Sequence[str]) -> list[list[tuple]]:
         """For each text, (item_id, start, end, similarity) of the best place of each item that it holds."""
         characters = Characters(texts)
@@ -165,7 +228,7 @@ class _ItemIndex:
         return found
 
     def _candidates(self, words: Words) -> dict[tuple[int, int], set[tuple[int, int]]]:
-        """By text and item, the ranges of words that line up with the item where a fingerprint is near."""
+        """By text and item, the ranges of words where a fingerprint is near or enough shingles are shared."""
         candidates, sizes = defaultdict(set), list(self._indexes)
         for size, fingerprints in zip(sizes, _fingerprints(words.hashes, sizes)):
             index, places = self._indexes[size]
@@ -176,6 +239,9 @@ class _ItemIndex:
                     item, offset = places[entry]
                     first = position - offset
                     candidates[row, item].add((max(first, text_start), min(first + len(self._words[item]), text_stop)))
+        for row, item, first in self._shingle_index.search(words):
+            text_start, text_stop = words.bounds[row : row + 2].tolist()
+            candidates[row, item].add((max(first, text_start), min(first + len(self._words[item]), text_stop)))
         return candidates
 
     def _similarity(self, item: int, window: Sequence[str]) -> float:
