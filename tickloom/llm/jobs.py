@@ -11,16 +11,22 @@ from tickloom.llm.language import add_language, fit_language_model
 from tickloom.llm.license_scan import add_licenses
 from tickloom.llm.license_templates import BASE_PHRASES, NOTICES
 from tickloom.llm.mixing import Mix, cyclic_weights, mix_sources
+from tickloom.llm.packing import assemble_sequences, cut_into_pieces, pack
+from tickloom.llm.periodic_runs import add_periodic_runs
 from tickloom.llm.quality import QualityModel, fit_quality_model, labelled_examples, text_statistics
 from tickloom.llm.secret_scan import BASE_KINDS, EXAMPLE, add_secrets, is_at_risk
 from tickloom.llm.simhash import near_duplicate_groups
 from tickloom.llm.sketches import distinct_shingles, sketch
+from tickloom.llm.token_alignment import Alignment, align_tokenizers
+from tickloom.llm.tokenization import ByteBpe, PieceBpe, vocabulary_file
 from tickloom.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 
 MIN_QUALITY = 0.3
 # The number of folds, and the one that is kept from training.
 QUALITY_FOLD, LANGUAGE_FOLD = (5, 0), (3, 1)
 SIMHASH_SHINGLE_WORDS, SIMHASH_RADIUS = 3, 3
+BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
+END_OF_DOCUMENT = 0
 URL_RULES = (
     UrlRule(ALLOW, "org", "/"),
     UrlRule(BLOCK, "example.org", "/es/"),
@@ -140,6 +146,48 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which each document repeats itself word for word, and its words without the repeats."""
+    return add_periodic_runs(read_corpus_table(spark, data_dir, "documents")).select("doc_id", "runs", "collapsed")
+
+
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
+    groups = F.col("groups")
+    digest = F.when(F.col("n_groups") > 0, F.sha2(groups, 256)).otherwise("")
+    return _alignment(spark, data_dir, tokenizer_dir).documents.withColumn("groups_sha256", digest).drop(groups)
+
+
+def token_pairs(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each byte-level and SentencePiece id that overlap somewhere, and the number of documents in which they do."""
+    return _alignment(spark, data_dir, tokenizer_dir).pairs
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The training sequence and the place in it of each piece of each document, with a checksum of the piece's ids."""
+    return pack(_pieces(spark, data_dir, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def training_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents as nearly full sequences of token ids, with the offsets at which their pieces start."""
+    return assemble_sequences(pack(_pieces(spark, data_dir, tokenizer_dir)))
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+
+
+def _alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None) -> Alignment:
+    by_bytes = ByteBpe(vocabulary_file(BYTE_VOCABULARY, tokenizer_dir), adds_space=True)
+    by_pieces = PieceBpe(vocabulary_file(PIECE_VOCABULARY, tokenizer_dir))
+    return align_tokenizers(_texts(spark, data_dir), by_bytes, by_pieces)
+
+
+def _pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer = ByteBpe(vocabulary_file(BYTE_VOCABULARY, tokenizer_dir), special_tokens=True)
+    return cut_into_pieces(_texts(spark, data_dir), tokenizer, END_OF_DOCUMENT)
+
+
 def _quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
 
@@ -159,4 +207,9 @@ JOBS = (
     document_sketches,
     document_languages,
     license_report,
+    repeated_passages,
+    token_alignments,
+    token_pairs,
+    packed_pieces,
+    training_sequences,
 )
