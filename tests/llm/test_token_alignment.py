@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose
 from tests.llm.test_tokenization import byte_library, hostile_texts, piece_library
 from tickloom.llm.jobs import BYTE_VOCABULARY, PIECE_VOCABULARY, read_corpus_table, token_alignments
-from tickloom.llm.token_alignment import _Aligner, align_tokenizers, parse_groups
+from tickloom.llm.token_alignment import _Aligner, _encode_both, align_tokenizers, parse_groups
 from tickloom.llm.tokenization import ByteBpe, PieceBpe, vocabulary_file
 
 FIGURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
@@ -86,8 +86,8 @@ def test_a_window_is_aligned_only_when_it_is_first_seen(tokenizers, monkeypatch)
     monkeypatch.setattr(_Aligner, "_align", lambda self, keys: sizes.append(len(keys)) or align(self, keys))
     aligner = _Aligner(*tokenizers)
     for text in (b"unhappily ever unhappily", b"ever after unhappily"):
-        assert aligner.windows(aligner.encode(pa.array([text] * 5))).of_texts.sizes.tolist() == [3] * 5
-    assert sizes == [0, 2, 1]
+        assert aligner.windows(_encode_both(pa.array([text] * 5), *tokenizers)).of_texts.sizes.tolist() == [3] * 5
+    assert sizes == [2, 1]
 
 
 def test_the_groups_of_a_very_long_text_hold_its_ids(spark, tokenizers):

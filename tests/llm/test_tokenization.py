@@ -91,8 +91,8 @@ def test_a_memo_computes_a_key_once_and_forgets_the_least_used():
         computed.extend(keys.to_pylist())
         return pa.record_batch({"size": pc.binary_length(keys)})
 
-    memo = Memo(compute, max_bytes=1000)
+    memo = Memo(max_bytes=1000)
     for keys in ([b"a", b"bb", b"a"], [b"bb", b"", b"a"], [b"x" * 5000], [b"a", b"x" * 5000]):
-        results, numbers = memo.look_up(pa.array(keys, pa.large_binary()))
+        results, numbers = memo.look_up(pa.array(keys, pa.large_binary()), compute)
         assert results["size"].take(numbers).to_pylist() == list(map(len, keys))
     assert computed == [b"a", b"bb", b"", b"x" * 5000, b"x" * 5000]

@@ -76,17 +76,19 @@ class Ragged(NamedTuple):
 
 
 class Memo:
-    """Remembers the row that `compute` gives for each binary key. Beyond `max_bytes`, the least used are forgotten."""
+    """Remembers one row of results for each binary key. Beyond `max_bytes`, the least used are forgotten."""
 
-    def __init__(self, compute: Callable[[pa.LargeBinaryArray], pa.RecordBatch], max_bytes: int):
-        self._compute, self._max_bytes = compute, max_bytes
+    def __init__(self, max_bytes: int):
+        self._max_bytes, self._results = max_bytes, None
         self._keys, self._uses = pa.array([], pa.large_binary()), np.zeros(0, np.int64)
-        self._results = compute(self._keys)
 
-    def look_up(self, keys: pa.LargeBinaryArray) -> tuple[pa.RecordBatch, np.ndarray]:
-        """The results of the distinct keys, and for each key the number of its result."""
+    def look_up(
+        self, keys: pa.LargeBinaryArray, compute: Callable[[pa.LargeBinaryArray], pa.RecordBatch]
+    ) -> tuple[pa.RecordBatch, np.ndarray]:
+        """The results of the distinct keys, and for each key the number of its result. `compute` gets only new keys."""
         n_known, coded = len(self._keys), pa.concat_arrays([self._keys, keys]).dictionary_encode()
-        self._results = pa.concat_batches([self._results, self._compute(coded.dictionary[n_known:])])
+        fresh = compute(coded.dictionary[n_known:])
+        self._results = pa.concat_batches([self._results, fresh]) if n_known else fresh
         self._keys, slots = coded.dictionary, coded.indices.to_numpy()[n_known:]
 
         uses = np.bincount(slots, minlength=len(self._keys))
@@ -95,6 +97,8 @@ class Memo:
         self._uses = uses
         while len(self._keys) and self._keys.nbytes + self._results.nbytes > self._max_bytes:
             self._forget_half()
+        # Every call builds its tables anew, and Arrow's allocator would hold on to the old ones.
+        pa.default_memory_pool().release_unused()
         return found
 
     def _forget_half(self) -> None:

@@ -25,7 +25,7 @@ from tickloom.llm.ragged import Memo, Ragged, bounds_of, in_chunks
 from tickloom.llm.tokenization import ENCODE_BYTES, Tokenizer, after_a_space, encodable
 from tickloom.validation import require_columns, require_positive
 
-WINDOW_MEMO_BYTES = 48 << 20
+WINDOW_MEMO_BYTES = 24 << 20
 
 _ALIGN_BYTES = 2 << 20
 _SIZES = ("n_a", "n_b", "n_groups", "n_links")
@@ -66,9 +66,10 @@ def align_tokenizers(docs: DataFrame, a: Tokenizer, b: Tokenizer, broadcast_pair
     if not (a.adds_space and b.adds_space):
         raise ValueError("both tokenizers must put a space before a text")
     context, (row, ids, aligned, rare) = docs.sparkSession.sparkContext, (scratch_name() for _ in range(4))
+    # The tokenizers have a broadcast of their own, so that workers let go of them and their memos after this step.
+    encoded = docs.withColumn(ids, _encoded(context.broadcast((a, b)))).drop("text")
+    tokens = materialize(encoded.withColumn(row, F.monotonically_increasing_id()))
     aligner = context.broadcast(_Aligner(a, b))
-    encoded = docs.withColumn(ids, _encoded(aligner)).drop("text").withColumn(row, F.monotonically_increasing_id())
-    tokens = materialize(encoded)
 
     pairs = materialize(_count_pairs(tokens.select(ids), aligner, len(b.token_bytes)))
     has_rare_pairs = pairs.count() > broadcast_pairs
@@ -127,24 +128,19 @@ class _Windows(NamedTuple):
 
 
 class _Aligner:
-    """The work inside tasks. A linked pair of ids is the single number `id_a * (size of B) + id_b`."""
+    """Aligns ids inside tasks. A linked pair of ids is the single number `id_a * (size of B) + id_b`."""
 
     def __init__(self, a: Tokenizer, b: Tokenizer):
-        self._sides, self._id_type = (a, b), np.promote_types(a.id_type, b.id_type)
+        self._sizes = [side.token_sizes for side in (a, b)]
+        self._marks = [pc.starts_with(side.token_bytes, " ").to_numpy(zero_copy_only=False) for side in (a, b)]
+        self._id_type, self._pair_type = _shared_id_type(a, b), np.min_scalar_type(len(a.token_bytes) * len(b.token_bytes))
         # No id has this value.
         self._end_mark = np.array(np.iinfo(self._id_type).max, self._id_type)
 
-    def encode(self, texts: pa.Array) -> pa.StructArray:
-        """The ids of each text on both sides, or none where a side does not spell it."""
-        encoded, wanted = [side.encode(texts) for side in self._sides], after_a_space(texts)
-        is_spelled = pc.and_(*(pc.equal(side.spell(ids), wanted) for side, ids in zip(self._sides, encoded)))
-        packed = (Ragged(ids.values.astype(self._id_type), ids.bounds).to_binary().cast(pa.binary()) for ids in encoded)
-        return pa.StructArray.from_arrays([pc.if_else(is_spelled, ids, b"") for ids in packed], ["a", "b"])
-
     def windows(self, encoded: pa.StructArray) -> _Windows:
         """Cut texts at their anchors, and align the windows that have not been seen before."""
         ids = self._unpacked(encoded)
-        starts = [bounds_of(side.token_sizes[own.values]) for side, own in zip(self._sides, ids)]
+        starts = [bounds_of(sizes[own.values]) for sizes, own in zip(self._sizes, ids)]
         # Every text starts with a space, and the end of the last one closes its last window.
         marked = [np.flatnonzero(np.append(is_marked[own.values], True)) for is_marked, own in zip(self._marks, ids)]
         votes = np.zeros(starts[0][-1] + 1, np.uint8)
@@ -154,13 +150,13 @@ class _Aligner:
 
         cut = (Ragged(own.values, bounds).to_binary() for own, bounds in zip(ids, anchors))
         nothing, end_mark = (pa.scalar(content, pa.large_binary()) for content in (b"", self._end_mark.tobytes()))
-        alignments, numbers = self._memo.look_up(pc.binary_join_element_wise(*cut, nothing, end_mark))
+        alignments, numbers = self._memo.look_up(pc.binary_join_element_wise(*cut, nothing, end_mark), self._align)
         return _Windows(alignments, Ragged(numbers, anchors[0].searchsorted(ids[0].bounds)))
 
     def count_pairs(self, encoded: pa.StructArray) -> pa.RecordBatch:
         """Each linked pair with the number of these texts that hold it."""
-        links = self.windows(encoded).joined("links", np.int64)
-        uses = np.sort(links.values * len(encoded) + links.row_numbers())
+        links = self.windows(encoded).joined("links", self._pair_type)
+        uses = np.sort(links.values.astype(np.int64) * len(encoded) + links.row_numbers())
         pairs = uses[np.diff(uses, prepend=-1) > 0] // len(encoded)
         firsts = np.flatnonzero(np.diff(pairs, prepend=-1))
         return pa.record_batch({"pair": pairs[firsts], "n_documents": np.diff(firsts, append=len(pairs))})
@@ -168,7 +164,7 @@ class _Aligner:
     def describe(self, encoded: pa.StructArray, counts: _PairCounts) -> pa.StructArray:
         """Each text's sizes, groups, and scores as far as `counts` has its links."""
         windows = self.windows(encoded)
-        links = Ragged.from_binary(windows.alignments["links"], np.int64)
+        links = Ragged.from_binary(windows.alignments["links"], self._pair_type)
         entries = counts.entries(links.values)
         scores = (Ragged(figure[entries], links.bounds).sums() for figure in (counts.is_best, counts.n_documents))
         totals = map(windows.sums, (windows.alignments["n_groups"].to_numpy(), links.sizes, *scores))
@@ -178,25 +174,21 @@ class _Aligner:
 
     def rare_links(self, encoded: pa.StructArray, counts: _PairCounts) -> pa.ListArray:
         """For each text, the pairs of its links that `counts` lacks."""
-        links = self.windows(encoded).joined("links", np.int64)
+        links = self.windows(encoded).joined("links", self._pair_type)
         is_rare = counts.entries(links.values) < 0
-        return pa.ListArray.from_arrays(bounds_of(is_rare)[links.bounds], links.values[is_rare])
+        return pa.ListArray.from_arrays(bounds_of(is_rare)[links.bounds], links.values[is_rare].astype(np.int64))
 
     def _unpacked(self, encoded: pa.StructArray) -> list[Ragged]:
         return [Ragged.from_binary(side, self._id_type) for side in encoded.flatten()]
 
-    @cached_property
-    def _marks(self) -> list[np.ndarray]:
-        return [pc.starts_with(side.token_bytes, " ").to_numpy(zero_copy_only=False) for side in self._sides]
-
     @cached_property
     def _memo(self) -> Memo:
-        return Memo(self._align, WINDOW_MEMO_BYTES)
+        return Memo(WINDOW_MEMO_BYTES)
 
     @cached_property
     def _numerals(self) -> pa.LargeBinaryArray:
         """Each id with each separator after it."""
-        ids = range(max(len(side.token_bytes) for side in self._sides))
+        ids = range(max(map(len, self._sizes)))
         return pa.array([f"{number}{separator}" for number in ids for separator in _SEPARATORS], pa.large_binary())
 
     def _align(self, keys: pa.LargeBinaryArray) -> pa.RecordBatch:
@@ -207,18 +199,18 @@ class _Aligner:
         side_of_id = tuples.row_numbers() & 1
         a, b = (Ragged(tuples.values[side_of_id == side], bounds_of(tuples.sizes[side::2])) for side in (0, 1))
 
-        offsets_a, offsets_b = (bounds_of(side.token_sizes[own.values]) for side, own in zip(self._sides, (a, b)))
+        offsets_a, offsets_b = (bounds_of(sizes[own.values]) for sizes, own in zip(self._sizes, (a, b)))
         ending = np.zeros(offsets_a[-1] + 1, np.uint8)
         ending[offsets_a[1:]] = 1
         ending[offsets_b[1:]] += 2
         link_ends = ending[ending > 0]
         token_a, token_b = bounds_of(link_ends & 1), bounds_of(link_ends >> 1)
-        pairs = a.values[token_a[:-1]].astype(np.int64) * len(self._sides[1].token_bytes) + b.values[token_b[:-1]]
+        pairs = a.values[token_a[:-1]].astype(np.int64) * len(self._sizes[1]) + b.values[token_b[:-1]]
 
         closes_a, closes_b = ending[offsets_a[1:]] == 3, ending[offsets_b[1:]] == 3
         return pa.record_batch(
             {
-                "links": Ragged(pairs, token_a.searchsorted(a.bounds)).to_binary(),
+                "links": Ragged(pairs.astype(self._pair_type), token_a.searchsorted(a.bounds)).to_binary(),
                 "n_groups": Ragged(closes_a, a.bounds).sums(),
                 "groups": self._written(a.values, closes_a, b.values, closes_b).joined(a.bounds + b.bounds).to_binary(),
             }
@@ -234,10 +226,22 @@ class _Aligner:
         return Ragged.from_binary(self._numerals.take(numerals))
 
 
-def _encoded(aligner: Broadcast[_Aligner]) -> Column:
+def _shared_id_type(a: Tokenizer, b: Tokenizer) -> np.dtype:
+    return np.promote_types(a.id_type, b.id_type)
+
+
+def _encode_both(texts: pa.Array, a: Tokenizer, b: Tokenizer) -> pa.StructArray:
+    """The ids of each text on both sides, or none where a side does not spell it."""
+    encoded, wanted = [side.encode(texts) for side in (a, b)], after_a_space(texts)
+    is_spelled = pc.and_(*(pc.equal(side.spell(ids), wanted) for side, ids in zip((a, b), encoded)))
+    packed = (Ragged(ids.astype(_shared_id_type(a, b)), bounds).to_binary().cast(pa.binary()) for ids, bounds in encoded)
+    return pa.StructArray.from_arrays([pc.if_else(is_spelled, ids, b"") for ids in packed], ["a", "b"])
+
+
+def _encoded(tokenizers: Broadcast[tuple[Tokenizer, Tokenizer]]) -> Column:
     @F.arrow_udf("a binary, b binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(aligner.value.encode, in_chunks(batches, ENCODE_BYTES))
+        return (_encode_both(texts, *tokenizers.value) for texts in in_chunks(batches, ENCODE_BYTES))
 
     return encode(encodable("text"))
 

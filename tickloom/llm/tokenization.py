@@ -89,7 +89,7 @@ class Tokenizer(ABC):
         is_cut[2:-1] = self._cuttable.take(pairs[1:]) & ~self._ends_a_space.take(pairs[:-1])
         is_cut[bounds] = True
         words = Ragged(data, np.flatnonzero(is_cut))
-        known, slots = self._memo.look_up(words.to_binary())
+        known, slots = self._memo.look_up(words.to_binary(), self._entries)
         return Ragged.from_binary(known["ids"].take(slots), self.id_type).joined(words.bounds.searchsorted(bounds))
 
     def spell(self, ids: Ragged) -> pa.LargeBinaryArray:
@@ -98,7 +98,10 @@ class Tokenizer(ABC):
 
     @cached_property
     def _memo(self) -> Memo:
-        return Memo(lambda words: pa.record_batch({"ids": self._encode_words(words).to_binary()}), MEMO_BYTES)
+        return Memo(MEMO_BYTES)
+
+    def _entries(self, words: pa.LargeBinaryArray) -> pa.RecordBatch:
+        return pa.record_batch({"ids": self._encode_words(words).to_binary()})
 
     @cached_property
     def _ends_a_space(self) -> np.ndarray:
