@@ -1,5 +1,8 @@
 import math
 import pickle
+import random
+import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -7,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, with_word_replaced
-from tickloom.llm.decontamination import LeakSearch, add_leaks, drop_contaminated
+from tickloom.llm.decontamination import LeakSearch, _ItemIndex, add_leaks, drop_contaminated
 from tickloom.llm.hamming import HammingIndex, window_fingerprints
 from tickloom.llm.jobs import benchmark_leaks, read_corpus_table
 
@@ -16,8 +19,9 @@ INSTRUCTION = prose("instruction", 40)
 ITEMS = {
     **{n: prose(f"item {n}", n) for n in (5, 17, 37, 59, 300)},
     **{1000 + n: f"{INSTRUCTION} {prose(f'question {n}', 6)}" for n in range(30)},
+    3: "one",
 }
-ITEM_ROWS = [*ITEMS.items(), (17, ITEMS[17]), (1, None), (2, ""), (3, "one")]
+ITEM_ROWS = [*ITEMS.items(), (17, ITEMS[17]), (1, None), (2, "")]
 
 
 def inside(passage, seed=0, n_words=200):
@@ -42,7 +46,7 @@ TEXTS = {
 def leaks_by_name(spark, search):
     docs = spark.createDataFrame([(*row, "mine") for row in TEXTS.items()], "name string, text string, Leaks string")
     found = add_leaks(docs.coalesce(1), spark.createDataFrame(ITEM_ROWS, BENCHMARK), search)
-    assert "Exchange" not in plan_of(found)
+    assert "Exchange" not in plan_of(found).replace("BroadcastExchange", "")
     return {row.name: row.leaks for row in found.collect()}
 
 
@@ -77,14 +81,15 @@ def test_planted_items_are_found_and_nothing_else(leaks):
         "restyled": [37],
         "edited": [59],
         "two": [17, 59],
-        "end of a long text": [17],
+        "end of a long text": [3, 17],
+        f"odd {ODD_TEXTS.index('one')}": [3],
     }
 
 
 def test_a_leak_gives_the_first_place_in_code_points(leaks):
     for name in ("whole 37", "whole 300", "alone", "two", "end of a long text"):
         for item_id, start, end, similarity in leaks[name]:
-            assert (start, end - start, similarity) == (TEXTS[name].index(ITEMS[item_id]), len(ITEMS[item_id]), 1)
+            assert (start, end, similarity) == (*re.search(rf"\b{ITEMS[item_id]}\b", TEXTS[name]).span(), 1)
 
 
 def test_similarity_is_the_share_of_shingle_weight(leaks):
@@ -121,6 +126,80 @@ def test_shortened_items_are_found_as_by_comparing_every_window(spark, min_simil
     assert found == pytest.approx({pair: share for pair, share in plain.items() if share >= min_similarity})
 
 
+def found_items(spark, items, texts):
+    rows = add_leaks(documents(spark, enumerate(texts)), spark.createDataFrame(enumerate(items), BENCHMARK)).collect()
+    return [[(leak.item_id, row.text[leak.start : leak.end]) for leak in row.leaks] for row in rows]
+
+
+def test_short_items_and_items_without_spaces_are_found(spark):
+    # Questions made up for the test.
+    items = ["Who painted the bridge", "6 * 7", "如果一列火车每小时行驶六十公里那么三小时后它一共行驶了多少公里", "?!"]
+    texts = [*items, "So: WHO painted, the bridge?", f"他问道{items[2]}呢abc", "who painted the door", "6 77 ?!"]
+    assert found_items(spark, items, texts) == [
+        *([(number, items[number])] for number in range(3)),
+        [],
+        [(0, "WHO painted, the bridge")],
+        [(2, items[2])],
+        [],
+        [],
+    ]
+
+
+def test_every_given_item_is_found_in_upper_case_at_its_place(spark, medium_data):
+    items = [row.text for row in read_corpus_table(spark, medium_data, "benchmark").collect()] + ["Maß für İhn ist ß"]
+    for restyle in (str.upper, str):
+        found = found_items(spark, items, [f"Straße ﬁ {restyle(item)} Fuß" for item in items])
+        assert found == [[(number, restyle(item).rstrip(".,?!"))] for number, item in enumerate(items)]
+
+
+def test_edited_copies_are_found_as_by_comparing_every_window(spark, medium_data):
+    given = read_corpus_table(spark, medium_data, "benchmark")
+    items = {row.item_id: re.findall(r"[^\W_]+", row.text.casefold()) for row in given.collect()}
+    n_items, draw, cases = Counter(word for words in items.values() for word in set(words)), random.Random(0), []
+
+    def similarity(item, words):
+        own = Counter(tuple(item[at : at + 5]) for at in range(len(item) - 4))
+        weights = {shingle: sum(math.log1p(len(items) / n_items[word]) for word in shingle) for shingle in own}
+        shingles = [tuple(words[at : at + 5]) for at in range(len(words))]
+        windows = (own & Counter(shingles[at : at + own.total()]) for at in range(len(words)) if shingles[at] in own)
+        shared = (sum(map(weights.get, window.elements())) for window in windows)
+        return max(shared, default=0) / sum(map(weights.get, own.elements()))
+
+    # Copies corrupted on purpose: words are replaced, put in and left out, and the ends cut off.
+    for item_id, words in draw.choices(list(items.items()), k=4000):
+        words = words[draw.choice([0, 0, 1, 3]) : len(words) - draw.choice([0, 0, 1, len(words) // 10])]
+        for at in draw.sample(range(len(words)), draw.randint(1, 2)):
+            words[at : at + draw.randint(0, 3)] = prose(len(cases), draw.randint(0, 3)).split()
+        cases.append((item_id, draw.choice([" ".join(words), inside(" ".join(words), len(cases), 30)])))
+
+    rows = add_leaks(documents(spark, [(n, text) for n, (_, text) in enumerate(cases)]), given).collect()
+    found = {(row.doc_id, leak.item_id): leak.similarity for row in rows for leak in row.leaks}
+    plain = {(n, item_id): similarity(items[item_id], text.split()) for n, (item_id, text) in enumerate(cases)}
+    leaks = {pair for pair, share in plain.items() if share >= 0.8}
+    assert found == pytest.approx({pair: plain[pair] for pair in leaks & found.keys()})
+    assert len(found) >= 0.99 * len(leaks) > 1000
+
+
+def test_a_text_in_stretches_gives_what_it_gives_whole(monkeypatch):
+    index = _ItemIndex([(n, ITEMS[n], [1.0] * n) for n in (5, 17, 59)], LeakSearch())
+    passages = [ITEMS[5] + "x", "ß" * 3000, with_word_replaced(ITEMS[59], 9), ITEMS[17], " " * 3000, ITEMS[17]]
+    texts = [" ".join(inside(passage, n, n) for passage in passages) for n in range(100, 250)]
+    whole = list(map(sorted, index.leaks(texts)))
+    assert all([leak[0] for leak in leaks] == [17, 59] for leaks in whole)
+    monkeypatch.setattr("tickloom.llm.decontamination.STRETCH_CHARS", 1200)
+    assert list(map(sorted, index.leaks(texts))) == whole
+
+
+def test_twenty_million_characters_take_little_more_memory_than_the_text():
+    index = _ItemIndex([(59, ITEMS[59], [1.0] * 59)], LeakSearch())
+    text = f"{prose('long', 10_000)} " * 340 + ITEMS[59]
+    tracemalloc.start()
+    found, (_, peak) = index.leaks([text]), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [[(59, len(text) - len(ITEMS[59]), len(text), 1)]]
+    assert len(text) > 20_000_000 and peak < 3 * len(text)
+
+
 def test_several_passes_and_exact_window_sizes_give_the_same(spark, leaks):
     assert leaks_by_name(spark, LeakSearch(size_bits=64, index_bytes=4000)) == leaks
 

@@ -61,10 +61,16 @@ class Characters:
         table[self._alphabet] = [function(chr(code)) for code in self._alphabet]
         return table.take(self._codes)
 
-    def words(self, belongs: Callable[[str], bool]) -> Words:
-        """The runs of characters that `belongs` accepts, hashed without regard to case. It must refuse line feeds."""
+    def words(self, belongs: Callable[[str], bool], stands_alone: Callable[[str], bool] | None = None) -> Words:
+        """The runs of characters that `belongs` accepts, hashed without regard to case. It must refuse line feeds.
+
+        An accepted character that `stands_alone` is a word by itself.
+        """
         folded = self.map(lambda char: ord(char.casefold()[0]) + 1 if belongs(char) else 0, np.uint64)
         starts, ends = np.flatnonzero(np.diff(folded != 0, prepend=False)).reshape(-1, 2).T
+        if stands_alone and len(single := np.flatnonzero(self.map(lambda c: belongs(c) and stands_alone(c), bool))):
+            starts = np.union1d(starts, np.append(single, single[folded[single + 1] != 0] + 1))
+            ends = np.union1d(ends, np.append(single + 1, single[folded[single - 1] != 0]))
         # A polynomial over the whole chunk; each word's share is then shifted to where it would be on its own.
         size = len(folded)
         powers = np.full(size + 1, _GOLDEN, np.uint64)

@@ -1,16 +1,17 @@
-"""Find benchmark items inside documents: SimHash of item-sized windows and a shingle lookup, then an exact check."""
+"""Find benchmark items inside documents: SimHash of item-sized windows, a Hamming index, then an exact check."""
 
 from __future__ import annotations
 
 import math
+import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -20,13 +21,19 @@ from tickloom.folders import materialize
 from tickloom.llm.characters import Characters, Words, decoded_chunks, scramble
 from tickloom.llm.columns import look_up, or_empty, scratch_name
 from tickloom.llm.hamming import HammingIndex, window_fingerprints
+from tickloom.llm.ragged import bounds_of, ranges
 from tickloom.operators.ranking import add_position
 from tickloom.validation import require_columns, require_positive
 
+# A longer text is worked through in overlapping stretches of about this many characters.
+STRETCH_CHARS = 1 << 19
+
 # A table over this many leading bits of a shingle's hash rules out most shingles at one glance.
 _FILTER_BITS = 22
-# Bounds on a similarity leave this much room for rounding, so that they never rule out a leak.
-_ROUNDING = 1e-6
+# Weights are whole multiples of this, so that their sums compare exactly.
+_WEIGHT_UNIT = 2.0**-30
+# How the Unicode names of letters begin in scripts that put no spaces between words.
+_UNSPACED_SCRIPTS = ("CJK", "HIRAGANA", "KATAKANA", "HALFWIDTH KATAKANA", "THAI", "LAO", "KHMER", "MYANMAR", "TIBETAN")
 
 
 @dataclass(frozen=True)
@@ -35,13 +42,12 @@ class LeakSearch:
 
     - `radius`: a window is a candidate if the SimHash of its word pairs is within this many bits of an item's.
     - `shingle_words`, `min_similarity`: a candidate is a leak if it holds this share of the item's shingle weight.
-    - `size_bits`: window sizes are item lengths rounded down to this many binary digits, so that their number grows
-      only with the logarithm of the longest item. At 4, a window spans over 8/9 of its item; at 64, all of it.
-    - `index_bytes`: at most this much benchmark text, plus one item, is broadcast at once, with its words and their
-      weights. More takes further passes.
+    - `size_bits`: window sizes are rounded down to this many binary digits, so that items share their indexes.
+    - `index_bytes`: at most this much benchmark text, plus one item, is broadcast at once, with the weights of its
+      words. More takes further passes.
     """
 
-    radius: int = 11
+    radius: int = 15
     shingle_words: int = 5
     min_similarity: float = 0.8
     size_bits: int = 4
@@ -49,13 +55,13 @@ class LeakSearch:
 
     def __post_init__(self):
         require_positive(size_bits=self.size_bits, index_bytes=self.index_bytes)
-        if not (0 <= self.radius < 16 and self.shingle_words >= 2 and 0 < self.min_similarity <= 1):
-            raise ValueError("need a radius in 0..15, shingles of at least 2 words and min_similarity in (0, 1]")
+        if not (0 <= self.radius < 20 and self.shingle_words >= 2 and 0 < self.min_similarity <= 1):
+            raise ValueError("need a radius in 0..19, shingles of at least 2 words and min_similarity in (0, 1]")
 
-    def window_size(self, item_words: int) -> int:
-        """The number of words in the windows through which an item of this length is sought."""
-        dropped = max(item_words.bit_length() - self.size_bits, 0)
-        return item_words >> dropped << dropped
+    def window_size(self, n_words: int) -> int:
+        """The size of the windows through which stretches of at least this length are sought."""
+        dropped = max(n_words.bit_length() - self.size_bits, 0)
+        return n_words >> dropped << dropped
 
 
 def add_leaks(
@@ -63,32 +69,37 @@ def add_leaks(
 ) -> DataFrame:
     """Add the items of `benchmark` (item_id, text) that each `text` holds, as (item_id, start, end, similarity).
 
-    Words are runs of letters and digits, so case, spacing and punctuation do not hide a leak. A window starts at
-    every word. It is a candidate if its fingerprint is near that of a window of an item, or if it holds enough of
-    the item's shingles, which also finds shortened and edited copies whose fingerprint is far or whose text is too
-    short for one. The candidate is widened to the item's exact length, as far as the text goes, and compared with it
-    on the words themselves. A shingle weighs the sum of its words' inverse frequencies among the items, so that
-    instructions shared by many items count for little. Of several places, the most similar and then the first is
-    given, in code points with the end exclusive. Documents are never shuffled.
+    Words are runs of letters and digits after full case folding, and single characters in scripts without spaces. So
+    case, spacing and punctuation do not hide a leak. An item is indexed by the fingerprints of its windows, which are
+    as long as the shortest part of it that would count as a leak. Whole and shortened copies hold such a window
+    exactly and are always found; an edited copy is found if one of its windows stays within the radius.
+
+    Around a candidate, every stretch of the item's length is compared with the item on the words themselves. A shingle
+    weighs the sum of its words' inverse frequencies among the items, so that instructions shared by many items count
+    for little. An item shorter than a shingle is one shingle, and is found wherever it stands whole. Of several places,
+    the most similar and then the first is given, in code points with the end exclusive.
 
-    Texts and items that are null or shorter than a shingle match nothing. Repeated benchmark rows count once;
-    repeated documents each get their result.
+    Texts and items that are null or have no word match nothing. Repeated benchmark rows count once; repeated documents
+    each get their result. A task holds a few copies of its longest text, and works on one stretch of it at a time.
+    Documents are not shuffled unless the benchmark takes several passes; each of those stores only the leaks it finds.
     """
     require_columns(docs, ["text"], "document")
     require_columns(benchmark, ["item_id", "text"], "benchmark")
-    items = materialize(_weighted_items(benchmark, search.shingle_words))
+    items = materialize(_weighted_items(benchmark))
     leak = StructType().add("item_id", items.schema["item_id"].dataType)
     kind = ArrayType(leak.add("start", LongType()).add("end", LongType()).add("similarity", DoubleType()))
 
-    n_passes = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / search.index_bytes)
-    docs = docs.withColumn(name, F.array().cast(kind))
-    for number in range(n_passes):
-        if share := items.where(F.col("item") % n_passes == number).drop("item").collect():
-            index = docs.sparkSession.sparkContext.broadcast(_ItemIndex(share, search))
-            docs = docs.withColumn(name, F.sort_array(F.concat(name, _leaks(index, kind))))
-            if number + 1 < n_passes:
-                docs = materialize(docs)
-    return docs
+    n_items, n_bytes = items.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    n_passes, no_leaks = min(n_items, math.ceil((n_bytes or 0) / search.index_bytes)), F.array().cast(kind)
+    passes = (_leaks(items.where(F.col("item") % n_passes == number), search, kind) for number in range(n_passes))
+    if n_passes <= 1:
+        return docs.withColumn(name, F.sort_array(next(passes, no_leaks)))
+
+    digest = F.unhex(F.sha2(or_empty("text"), 256))
+    found = (docs.select(digest.alias("digest"), F.explode_outer(leaks).alias("leak")) for leaks in passes)
+    stored = reduce(DataFrame.union, (materialize(one.dropna(subset="leak").distinct()) for one in found))
+    by_text = materialize(stored.groupBy("digest").agg(F.sort_array(F.collect_list("leak")).alias(name)))
+    return look_up(docs, by_text, digest=digest).withColumn(name, F.coalesce(name, no_leaks))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -97,18 +108,58 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
     return add_leaks(docs, benchmark, search, leaks).where(F.size(leaks) == 0).drop(leaks)
 
 
-def _fingerprints(hashes: np.ndarray, sizes: Sequence[int]) -> list[np.ndarray]:
-    """Word pairs vote rather than words, whose commonest few would draw all windows of a language together."""
-    return window_fingerprints(scramble(scramble(hashes[:-1]) + hashes[1:]), [size - 1 for size in sizes])
+class _Passages:
+    """Case-folded texts and their words."""
+
+    def __init__(self, folded: Sequence[str]):
+        self._characters = Characters(folded)
+        self.words = self._characters.words(str.isalnum, _is_unspaced)
+
+    def spelled(self, first: int, stop: int) -> list[str]:
+        spans = zip(self.words.starts[first:stop].tolist(), self.words.ends[first:stop].tolist())
+        return [self._characters.joined[start:end] for start, end in spans]
+
+    def place(self, row: int, first: int, stop: int) -> tuple[int, int]:
+        origin = self._characters.bounds[row]
+        return int(self.words.starts[first] - origin), int(self.words.ends[stop - 1] - origin)
+
+
+def _is_unspaced(char: str) -> bool:
+    return unicodedata.name(char, "").startswith(_UNSPACED_SCRIPTS)
 
 
-def _spelled(characters: Characters, words: Words, first: int, stop: int) -> list[str]:
-    spans = zip(words.starts[first:stop].tolist(), words.ends[first:stop].tolist())
-    return [characters.joined[start:end].casefold() for start, end in spans]
+def _stretches(text: str) -> Iterator[str]:
+    return (text[start : start + STRETCH_CHARS] for start in range(0, len(text), STRETCH_CHARS))
 
 
-def _weighted_items(benchmark: DataFrame, min_words: int) -> DataFrame:
-    """The distinct items that are long enough, with their `words` and the `weights` of these, from all items.
+def _unfolded(text: str, position: int) -> int:
+    """The place in `text` of the character from which the one at this position of the folded text comes."""
+    for number, stretch in enumerate(_stretches(text)):
+        if position < (n_folded := len(stretch.casefold())):
+            if n_folded != len(stretch):
+                sizes = Characters([stretch]).map(lambda char: len(char.casefold()), np.uint8)
+                position = int(bounds_of(sizes).searchsorted(position, "right")) - 1
+            return number * STRETCH_CHARS + position
+        position -= n_folded
+    raise IndexError("the position lies beyond the folded text")
+
+
+def _shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    return reduce(lambda so_far, offset: scramble(so_far[:-1]) + hashes[offset:], range(1, size), hashes)
+
+
+def _shingles(words: Sequence, size: int) -> list[tuple]:
+    return list(zip(*(words[offset:] for offset in range(size))))
+
+
+def _fingerprints(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Word pairs vote rather than words, whose commonest few would draw all windows of a language together."""
+    voters = min(size, 2)
+    return window_fingerprints(scramble(_shingle_hashes(hashes, voters)), [size - voters + 1])[0]
+
+
+def _weighted_items(benchmark: DataFrame) -> DataFrame:
+    """The distinct items that have words, with the `weights` of these, from all items.
 
     `item` numbers them by falling size, so that dealing them out in turn gives even shares.
     """
@@ -117,14 +168,13 @@ def _weighted_items(benchmark: DataFrame, min_words: int) -> DataFrame:
     def split(texts: pa.Array) -> pa.Array:
         spelled = []
         for chunk in decoded_chunks(texts):
-            characters = Characters(chunk)
-            words = characters.words(str.isalnum)
-            spelled += [_spelled(characters, words, *words.bounds[row : row + 2]) for row in range(len(chunk))]
+            passages = _Passages([text.casefold() for text in chunk])
+            spelled += [passages.spelled(*passages.words.bounds[row : row + 2]) for row in range(len(chunk))]
         return pa.array(spelled, pa.list_(pa.string()))
 
     items = benchmark.select("item_id", or_empty("text").alias("text")).distinct()
     items = materialize(items.withColumn("words", split(F.col("text").cast("binary"))))
-    items = add_position(items.where(F.size("words") >= min_words), F.octet_length("text").desc(), name="item")
+    items = add_position(items.where(F.size("words") > 0), F.octet_length("text").desc(), name="item")
     uses = items.select("item", F.posexplode("words").alias("position", "word"))
     rarity = uses.groupBy("word").agg(F.log1p(items.count() / F.count_distinct("item")).alias("weight"))
     weights = (
@@ -132,133 +182,177 @@ def _weighted_items(benchmark: DataFrame, min_words: int) -> DataFrame:
         .groupBy("item")
         .agg(F.sort_array(F.collect_list(F.struct("position", "weight")))["weight"].alias("weights"))
     )
-    return items.join(weights, "item").select("item", "item_id", "text", "words", "weights")
+    return items.join(weights, "item").select("item", "item_id", "text", "weights")
 
 
-class _ShingleIndex:
-    """Finds the windows that may hold `min_similarity` of an item's shingle weight, in texts of any length.
+class _Item:
+    """A benchmark item as weighted shingles."""
+
+    def __init__(self, text: str, word_weights: Sequence[float], search: LeakSearch):
+        self._text, self.n_words = text, len(word_weights)
+        self.shingle_words = min(search.shingle_words, self.n_words)
+        whole = np.rint(np.divide(word_weights, _WEIGHT_UNIT)).astype(np.int64)
+        self._weights = np.convolve(whole, np.ones(self.shingle_words, np.int64), "valid")
+        self._total = int(self._weights.sum())
+        self._needed = math.ceil(search.min_similarity * self._total)
+
+    def shortest_leak(self) -> int:
+        """The fewest consecutive words of the item that weigh enough."""
+        sums = bounds_of(self._weights)
+        stops = sums.searchsorted(sums + self._needed)
+        return int((stops - np.arange(len(sums)))[stops < len(sums)].min()) + self.shingle_words - 1
+
+    def anchors(self) -> np.ndarray:
+        """The places of the heaviest shingles, which together weigh more than a leak may lack."""
+        heaviest = np.argsort(-self._weights, kind="stable")
+        return heaviest[: np.cumsum(self._weights[heaviest]).searchsorted(self._total - self._needed, "right") + 1]
+
+    @cached_property
+    def _shingles(self) -> tuple[dict[tuple, int], Counter]:
+        own = _shingles(_Passages([self._text.casefold()]).spelled(0, self.n_words), self.shingle_words)
+        return dict(zip(own, self._weights.tolist())), Counter(own)
+
+    def best_stretch(self, words: Sequence[str]) -> tuple[float, int, int] | None:
+        """The highest similarity of any `n_words` in a row, and the range of what they share, if that is a leak."""
+        (weights, wanted), held, span = self._shingles, Counter(), len(self._weights)
+        shared = [(at, shingle) for at, shingle in enumerate(_shingles(words, self.shingle_words)) if shingle in weights]
+        weight, oldest, best, found = 0, 0, self._needed - 1, None
+        for at, shingle in shared:
+            held[shingle] += 1
+            weight += weights[shingle] * (held[shingle] <= wanted[shingle])
+            while shared[oldest][0] <= at - span or held[shared[oldest][1]] > wanted[shared[oldest][1]]:
+                left, oldest = shared[oldest][1], oldest + 1
+                weight -= weights[left] * (held[left] <= wanted[left])
+                held[left] -= 1
+            if weight > best:
+                best, found = weight, (weight / self._total, shared[oldest][0], at + self.shingle_words)
+        return found
 
-    Only an item's anchors are looked up: its rarest shingles, which together weigh more than a leak may lack.
-    """
 
-    def __init__(self, texts: Sequence[str], weights: Sequence[Sequence[float]], search: LeakSearch):
-        self._size, self._least = search.shingle_words, search.min_similarity - _ROUNDING
-        shingles = [self._hashes(Characters([text]).words(str.isalnum)) for text in texts]
-        distinct, n_uses = np.unique(np.concatenate(shingles), return_counts=True)
-        self._anchors, self._items = defaultdict(list), []
-        for item, (own, word_weights) in enumerate(zip(shingles, weights)):
-            shares = np.convolve(word_weights, np.ones(self._size), "valid")
-            shares /= shares.sum()
-            hashes, offsets, repeats = np.unique(own, return_index=True, return_counts=True)
-            self._items.append((hashes, shares[offsets], len(own)))
-            rarest = np.lexsort((-shares[offsets], n_uses[distinct.searchsorted(hashes)]))
-            lacking = np.cumsum((shares[offsets] * repeats)[rarest])
-            anchors = rarest[: lacking.searchsorted(1 - self._least, "right") + 1]
-            for anchor, offset in zip(hashes[anchors].tolist(), offsets[anchors].tolist()):
-                self._anchors[anchor].append((item, offset))
-        self._filter = np.zeros(1 << _FILTER_BITS, bool)
-        self._filter[[anchor >> (64 - _FILTER_BITS) for anchor in self._anchors]] = True
-
-    def search(self, words: Words) -> Iterator[tuple[int, int, int]]:
-        """The text, the item and the first word of each window, which may begin before its text or end after it."""
-        shingles, hits = self._hashes(words), defaultdict(list)
-        positions = np.flatnonzero(self._filter[shingles >> (64 - _FILTER_BITS)])
+class _WindowIndex:
+    """The windows of one size of some items. Only the text around one of their anchors can hold a leak."""
+
+    def __init__(self, size: int, items: Sequence[tuple[int, _Item, np.ndarray]], radius: int):
+        self._size, self._reach = size, max(item.n_words for _, item, _ in items)
+        anchors, fingerprints, step = [], [], _window_step(size)
+        for _, item, hashes in items:
+            places, offsets = np.sort(item.anchors()), np.arange(0, item.n_words - size + 1, step)
+            # A window far from every anchor, such as a shared instruction, would only propose what cannot be a leak.
+            is_telling = places.searchsorted(offsets - step) < places.searchsorted(offsets + size + step)
+            anchors.append(_shingle_hashes(hashes, item.shingle_words)[places])
+            fingerprints.append(np.unique(_fingerprints(hashes, size)[offsets[is_telling]]))
+        self.anchors = np.unique(np.concatenate(anchors))
+        self._owners = np.repeat([number for number, _, _ in items], list(map(len, fingerprints)))
+        self._index = HammingIndex(np.concatenate(fingerprints), radius)
+
+    def candidates(self, words: Words, positions: np.ndarray, shingles: np.ndarray) -> Iterator[tuple[int, ...]]:
+        """(text, item, first word, stop) for the surroundings of anchors in which a window is near one of the item's."""
+        positions = positions[self.anchors[self.anchors.searchsorted(shingles) % len(self.anchors)] == shingles]
+        if not len(positions):
+            return
         rows = words.bounds.searchsorted(positions, "right") - 1
-        for row, position, shingle in zip(rows.tolist(), positions.tolist(), shingles[positions].tolist()):
-            for item, offset in self._anchors.get(shingle, ()):
-                hits[row, item].append((position, offset))
-        for (row, item), anchors in hits.items():
-            hashes, shares, span = self._items[item]
-            start = max(anchors[0][0] - span + 1, words.bounds[row])
-            stop = min(anchors[-1][0] + span, words.bounds[row + 1] - self._size + 1)
-            nearby = shingles[start : max(start, stop)]
-            entries = hashes.searchsorted(nearby) % len(hashes)
-            is_shared = hashes[entries] == nearby
-            shared, sums = start + np.flatnonzero(is_shared), np.append(0, np.cumsum(shares[entries[is_shared]]))
-            # A window that is not lined up with the item can only be best if it reaches a further shared shingle.
-            reaching = shared[np.diff(shared.searchsorted(shared + span), prepend=0) > 0]
-            firsts = np.union1d([position - offset for position, offset in anchors], reaching)
-            at_most = sums[shared.searchsorted(firsts + span)] - sums[shared.searchsorted(firsts)]
-            yield from ((row, item, first) for first in firsts[at_most >= self._least].tolist())
-
-    def _hashes(self, words: Words) -> np.ndarray:
-        hashes = words.hashes
-        for offset in range(1, self._size):
-            hashes = scramble(hashes[:-1]) + words.hashes[offset:]
-        return hashes
+        is_apart = (np.diff(rows, prepend=-1) > 0) | (np.diff(positions, prepend=0) > 2 * self._reach)
+        rows, firsts = rows[is_apart], positions[is_apart] - self._reach
+        sizes = positions[np.roll(is_apart, -1)] + self._reach - firsts
+        starts, stops = np.maximum(firsts, words.bounds[rows]), np.minimum(firsts + sizes, words.bounds[rows + 1])
+
+        # Windows may hang over the ends of a text, where they find filler, so that even a shorter text has some.
+        places, region = ranges(firsts, sizes), np.arange(len(rows)).repeat(sizes)
+        filler = scramble((places - firsts[region]).astype(np.uint64))
+        in_text = (places >= starts[region]) & (places < stops[region])
+        probes = _fingerprints(np.where(in_text, words.hashes.take(places, mode="clip"), filler), self._size)
+        windows = np.flatnonzero(region[: len(probes)] == region[self._size - 1 :])
+        near = {(region[windows[probe]], self._owners[entry]) for probe, entry in self._index.search(probes[windows])}
+        yield from ((int(rows[at]), int(item), int(starts[at]), int(stops[at])) for at, item in sorted(near))
+
+
+def _window_step(size: int) -> int:
+    """Neighbouring windows of a very long item are all but equal, so only every so many are indexed."""
+    return 1 + size // 128
+
+
+class _Leak(NamedTuple):
+    """An item's place in a folded text."""
+
+    row: int
+    item: int
+    similarity: float
+    start: int
+    end: int
 
 
 class _ItemIndex:
-    """A share of the benchmark. Its Hamming indexes are far larger than its texts, so each worker builds its own."""
+    """A share of the benchmark. Its Hamming indexes are larger than its texts, so each worker builds its own."""
 
     def __init__(self, items: Sequence[tuple], search: LeakSearch):
-        self._ids, self._texts, self._words, self._weights = zip(*items)
+        self._ids, self._texts, self._weights = zip(*items)
         self._search = search
 
     @cached_property
-    def _indexes(self) -> dict[int, tuple[HammingIndex, list[tuple[int, int]]]]:
-        """By window size, the index of the items' windows, and the item and offset of each of its entries."""
-        fingerprints, places, radius = defaultdict(list), defaultdict(list), self._search.radius
-        for item, text in enumerate(self._texts):
-            hashes = Characters([text]).words(str.isalnum).hashes
-            size = self._search.window_size(len(hashes))
-            fingerprints[size] += _fingerprints(hashes, [size])
-            places[size] += [(item, offset) for offset in range(len(hashes) - size + 1)]
-        return {size: (HammingIndex(np.concatenate(own), radius), places[size]) for size, own in fingerprints.items()}
+    def _items(self) -> list[_Item]:
+        return [_Item(text, weights, self._search) for text, weights in zip(self._texts, self._weights)]
+
+    @cached_property
+    def _indexes(self) -> dict[int, list[_WindowIndex]]:
+        """By the length of their items' shingles, an index for each size of window."""
+        groups, indexes = defaultdict(list), defaultdict(list)
+        for number, (item, text) in enumerate(zip(self._items, self._texts)):
+            shortest = item.shortest_leak()
+            size = self._search.window_size(shortest - _window_step(shortest) + 1)
+            groups[item.shingle_words, size].append((number, item, _Passages([text.casefold()]).words.hashes))
+        for (shingle_words, size), items in groups.items():
+            indexes[shingle_words].append(_WindowIndex(size, items, self._search.radius))
+        return indexes
 
     @cached_property
-    def _shingle_index(self) -> _ShingleIndex:
-        return _ShingleIndex(self._texts, self._weights, self._search)
+    def _may_be_anchor(self) -> np.ndarray:
+        table = np.zeros(1 << _FILTER_BITS, bool)
+        for index in sum(self._indexes.values(), []):
+            table[index.anchors >> (64 - _FILTER_BITS)] = True
+        return table
 
     def leaks(self, texts: Sequence[str]) -> list[list[tuple]]:
         """For each text, (item_id, start, end, similarity) of the best place of each item that it holds."""
-        characters = Characters(texts)
-        words = characters.words(str.isalnum)
+        folded = ["".join(map(str.casefold, _stretches(text))) for text in texts]
+        places = list(self._verified(_Passages([text if len(text) <= STRETCH_CHARS else "" for text in folded])))
+        for row, text in enumerate(folded):
+            if len(text) > STRETCH_CHARS:
+                places += (leak._replace(row=row) for leak in self._in_stretches(text))
+        best = {leak[:2]: leak for leak in sorted(places, key=lambda leak: (leak.similarity, -leak.end))}
         found = [[] for _ in texts]
-        for (row, item), windows in self._candidates(words).items():
-            best, place = 0.0, None
-            for first, stop in sorted(windows):
-                if (similarity := self._similarity(item, _spelled(characters, words, first, stop))) > best:
-                    best, place = similarity, (words.starts[first], words.ends[stop - 1])
-                if best == 1:
-                    break
-            if best >= self._search.min_similarity:
-                start, end = (int(at - characters.bounds[row]) for at in place)
-                found[row].append((self._ids[item], start, end, best))
+        for row, item, similarity, start, end in best.values():
+            text = texts[row]
+            found[row].append((self._ids[item], _unfolded(text, start), _unfolded(text, end - 1) + 1, similarity))
         return found
 
-    def _candidates(self, words: Words) -> dict[tuple[int, int], set[tuple[int, int]]]:
-        """By text and item, the ranges of words where a fingerprint is near or enough shingles are shared."""
-        candidates, sizes = defaultdict(set), list(self._indexes)
-        for size, fingerprints in zip(sizes, _fingerprints(words.hashes, sizes)):
-            index, places = self._indexes[size]
-            for position, entry in index.search(fingerprints):
-                row = int(words.bounds.searchsorted(position, "right")) - 1
-                text_start, text_stop = words.bounds[row : row + 2].tolist()
-                if position + size <= text_stop:
-                    item, offset = places[entry]
-                    first = position - offset
-                    candidates[row, item].add((max(first, text_start), min(first + len(self._words[item]), text_stop)))
-        for row, item, first in self._shingle_index.search(words):
-            text_start, text_stop = words.bounds[row : row + 2].tolist()
-            candidates[row, item].add((max(first, text_start), min(first + len(self._words[item]), text_stop)))
-        return candidates
-
-    def _similarity(self, item: int, window: Sequence[str]) -> float:
-        unused = Counter(self._shingles(window))
-        shared = total = 0.0
-        for shingle, weight in zip(self._shingles(self._words[item]), map(sum, self._shingles(self._weights[item]))):
-            total += weight
-            if unused[shingle]:
-                unused[shingle] -= 1
-                shared += weight
-        return shared / total
-
-    def _shingles(self, sequence: Sequence) -> zip:
-        return zip(*(sequence[offset:] for offset in range(self._search.shingle_words)))
-
-
-def _leaks(index: Broadcast[_ItemIndex], kind: DataType) -> Column:
+    def _verified(self, passages: _Passages) -> Iterator[_Leak]:
+        for shingle_words, indexes in self._indexes.items():
+            shingles = _shingle_hashes(passages.words.hashes, shingle_words)
+            positions = np.flatnonzero(self._may_be_anchor[shingles >> (64 - _FILTER_BITS)])
+            for index in indexes:
+                for row, item, first, stop in index.candidates(passages.words, positions, shingles[positions]):
+                    if found := self._items[item].best_stretch(passages.spelled(first, stop)):
+                        similarity, start, end = found
+                        yield _Leak(row, item, similarity, *passages.place(row, first + start, first + end))
+
+    def _in_stretches(self, folded: str) -> Iterator[_Leak]:
+        """Stretches overlap by so many words that any leak lies in one of them with all its surroundings."""
+        overlap, start, size = 3 * max(item.n_words for item in self._items) + 1, 0, STRETCH_CHARS
+        while True:
+            passages, is_last = _Passages([folded[start : start + size]]), start + size >= len(folded)
+            if not is_last and len(passages.words.starts) <= 2 * overlap:
+                size *= 2
+                continue
+            # A word at the very end of a stretch may go on in the text.
+            whole = (leak for leak in self._verified(passages) if is_last or leak.end < size)
+            yield from (leak._replace(start=start + leak.start, end=start + leak.end) for leak in whole)
+            if is_last:
+                return
+            start, size = start + int(passages.words.starts[-overlap]), STRETCH_CHARS
+
+
+def _leaks(items: DataFrame, search: LeakSearch, kind: DataType) -> Column:
+    index = items.sparkSession.sparkContext.broadcast(_ItemIndex(items.drop("item").collect(), search))
     arrow_kind = to_arrow_type(kind)
 
     @F.arrow_udf(kind)

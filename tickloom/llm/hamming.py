@@ -6,9 +6,13 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
+from tickloom.llm.characters import slices_of
+from tickloom.llm.ragged import bounds_of, ranges
+
 _BLOCKS, _BLOCK_VALUES = 4, 1 << 16
 # The counters of this many windows fit in a processor's cache.
 _STRETCH = 2048
+_LOOKUPS_AT_ONCE = 1 << 17
 
 
 def window_fingerprints(hashes: np.ndarray, sizes: Sequence[int]) -> list[np.ndarray]:
@@ -32,35 +36,29 @@ class HammingIndex:
     """Multi-index hashing (Norouzi, Punjani and Fleet, 2012) over four 16-bit blocks.
 
     The radius is shared among the blocks so that two fingerprints within it must be within its share in at least
-    one block. Each block lists a fingerprint under every value that near, so a search misses none.
+    one block. A search looks up every value that near in each block, so it misses none.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._fingerprints, self._radius, self._tables = fingerprints, radius, []
         values = np.arange(_BLOCK_VALUES)
         for block in range(min(_BLOCKS, radius + 1)):
-            flips = values[np.bitwise_count(values) <= (radius - block) // _BLOCKS]
-            keys = (self._block(fingerprints, block)[:, None] ^ flips).ravel()
+            flips, keys = values[np.bitwise_count(values) <= (radius - block) // _BLOCKS], _block(fingerprints, block)
             counts = np.bincount(keys, minlength=_BLOCK_VALUES)
-            bounds = np.concatenate([[0], np.cumsum(counts)]).astype(np.min_scalar_type(len(keys)))
-            self._tables.append((counts > 0, bounds, (np.argsort(keys) // len(flips)).astype(np.int32)))
-
-    @staticmethod
-    def _block(fingerprints: np.ndarray, block: int) -> np.ndarray:
-        return fingerprints.view(np.uint16)[block::_BLOCKS].astype(np.intp)
+            self._tables.append((flips, counts > 0, bounds_of(counts).astype(np.int32), np.argsort(keys)))
 
     def search(self, probes: np.ndarray) -> Iterator[tuple[int, int]]:
         """The positions (in `probes`, in the index) of all pairs within the radius, once per block that has them."""
-        for block, (occupied, bounds, entries) in enumerate(self._tables):
-            keys = self._block(probes, block)
-            waiting = np.flatnonzero(occupied.take(keys))
-            keys = keys.take(waiting)
-            at, stop = bounds.take(keys), bounds.take(keys + 1)
-            while len(waiting):
-                entry = entries.take(at)
-                near = np.bitwise_count(probes.take(waiting) ^ self._fingerprints.take(entry)) <= self._radius
-                if near.any():
-                    yield from zip(waiting[near].tolist(), entry[near].tolist())
-                at += 1
-                more = np.flatnonzero(at < stop)
-                waiting, at, stop = waiting.take(more), at.take(more), stop.take(more)
+        for block, (flips, occupied, bounds, entries) in enumerate(self._tables):
+            for some in slices_of(np.full(len(probes), len(flips)), _LOOKUPS_AT_ONCE):
+                keys = (_block(probes[some], block)[:, None] ^ flips).ravel()
+                hits = np.flatnonzero(occupied.take(keys))
+                firsts, stops = bounds[keys[hits]], bounds[keys[hits] + 1]
+                probe = (some.start + hits // len(flips)).repeat(stops - firsts)
+                entry = entries[ranges(firsts, stops - firsts)]
+                near = np.bitwise_count(probes[probe] ^ self._fingerprints[entry]) <= self._radius
+                yield from zip(probe[near].tolist(), entry[near].tolist())
+
+
+def _block(fingerprints: np.ndarray, block: int) -> np.ndarray:
+    return fingerprints.view(np.uint16)[block::_BLOCKS].astype(np.intp)
