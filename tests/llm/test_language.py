@@ -6,15 +6,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tickloom.llm.jobs import document_languages, read_corpus_table
 from tickloom.llm.language import add_language, fit_language_model
 
 # Made-up languages that share most of their letters.
 ALPHABETS = {"aa": "abcdef", "bb": "bcdefé", "cc": "cdef𐐨"}
+LONG_WORD = prose("long", 50, ALPHABETS["cc"]).replace(" ", "")[:150]
 TRAINING = [
     *((n, prose(n, 50 + 30 * n, letters), lang) for n, (lang, letters) in enumerate(ALPHABETS.items())),
     *[(7, "cd cd fed", "aa")] * 2,
+    (None, LONG_WORD, "cc"),
 ]
 UNTAUGHT = [(8, "zzz", None), (9, None, "dd"), (10, "123", "dd")]
 
@@ -49,8 +52,8 @@ def model(spark):
 
 
 def identify(spark, model, texts):
-    docs = documents(spark, [(None, text) for text in texts]).withColumn("SCORE", F.lit("mine"))
-    return [tuple(row) for row in add_language(docs, model).select("lang_pred", "score").collect()]
+    docs = documents(spark, enumerate(texts)).withColumn("SCORE", F.lit("mine"))
+    return [row[1:] for row in sorted(add_language(docs, model).select("doc_id", "lang_pred", "score").collect())]
 
 
 def test_the_model_holds_the_frequencies_of_all_words_and_grams(model):
@@ -99,6 +102,21 @@ def test_the_bound_on_memory_changes_no_result(spark, max_features):
     assert len(small.features) + len(small.counterparts) <= max_features
 
 
+@pytest.mark.parametrize("max_features", [1, 500_000])
+def test_long_words_stay_whole(spark, max_features):
+    model, table = fit_language_model(documents(spark, TRAINING), max_features=max_features), plain_log_frequencies()
+    texts = [LONG_WORD, LONG_WORD[:64], LONG_WORD[:75] + "bé" * 40]
+    *found, huge = identify(spark, model, [*texts, "béd" * 300_000])
+    assert found == [plain_identify(text, table) for text in texts] and huge[0] == "bb"
+
+
+def test_the_languages_of_held_out_documents_play_no_part(spark, small_data, tmp_path):
+    found = document_languages(spark, small_data)
+    docs = read_corpus_table(spark, small_data, "documents").join(found.select("doc_id", "held_out"), "doc_id")
+    docs.withColumn("lang", F.expr("if(held_out, 'xx', lang)")).write.parquet(f"{tmp_path}/documents.parquet")
+    assert_same_rows(document_languages(spark, tmp_path), found)
+
+
 def test_empty_tables(spark, model):
     assert identify(spark, model, []) == []
     assert identify(spark, fit_language_model(documents(spark, [])), ["words"]) == [("und", 0)]

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from tickloom.folders import materialize
 from tickloom.llm.characters import slices_of
 from tickloom.llm.columns import look_up, or_empty, scratch_name
+from tickloom.llm.ragged import Ragged, bounds_of, ranges
 from tickloom.validation import require_columns, require_positive
 
 UNDETERMINED = "und"
 
-# A longer run of letters counts as several words.
-_WORD = r"\p{L}[\p{L}\p{M}]{0,63}"
+_WORD = r"\p{L}[\p{L}\p{M}]*"
 # The order of a feature is its number of characters, or this for a whole word.
 _WHOLE_WORD = 0
 # A language that lacks a feature scores as if it were this many times rarer than the rarest of its order.
@@ -56,9 +56,10 @@ def fit_language_model(docs: DataFrame, longest_gram: int = 4, max_features: int
     words = materialize(uses.groupBy("lang", F.lit(_WHOLE_WORD).alias("order"), "feature").count())
     # A word is a few bytes but yields dozens of n-grams, so tasks that were sized by bytes would be too few.
     n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    all_grams = F.concat(*(_grams("feature", order) for order in range(1, longest_gram + 1)))
     grams = (
         words.repartition(n_tasks, "feature")
-        .select("lang", "count", F.explode(_grams(F.col("feature"), longest_gram)).alias("feature"))
+        .select("lang", "count", F.explode(all_grams).alias("feature"))
         .where(F.col("feature") != " ")
         .groupBy("lang", "feature")
         .agg(F.sum("count").alias("count"))
@@ -94,7 +95,8 @@ def add_language(docs: DataFrame, model: LanguageModel, drop: Sequence[str] = ()
     that is null or has no letter is `und` with score 0, as is every text if the model has learned no language.
 
     Words that the model does not hold in memory are counted per document and joined to its stored table. The rows
-    keep their order but are then stored and shuffled, so name in `drop` the columns that the result does not need.
+    are then stored and shuffled, so name in `drop` the columns that the result does not need. Words of any length stay
+    whole. A task holds about 30 bytes for each character of its longest text, and 150 if that is a single word.
     """
     require_columns(docs, ["text"], "document")
     if not model.languages:
@@ -134,7 +136,7 @@ def _add_totals(scored: DataFrame, sums: str, name: str, model: LanguageModel) -
     held = F.col(sums)["totals"]
     totals = F.coalesce(F.zip_with(held, name, lambda total, more: total + F.coalesce(more, F.lit(0.0))), held)
     scored = scored.withColumn(sums, F.col(sums).dropFields("rest"))
-    return scored.join(rest, row, "left").withColumn(name, totals).orderBy(row).drop(row)
+    return scored.join(rest, row, "left").withColumn(name, totals).drop(row)
 
 
 def _stored_word_gains(words: DataFrame, model: LanguageModel) -> DataFrame:
@@ -147,11 +149,11 @@ def _stored_word_gains(words: DataFrame, model: LanguageModel) -> DataFrame:
     unscored = words.join(known, "word", "left_anti")
     means = F.array(*(F.avg(F.col("gains")[at]) for at in range(len(model.languages))))
     for order in range(model.longest_gram, 0, -1):
-        starts = F.sequence(F.lit(1), F.length("word") + 3 - order)
-        grams = unscored.where(F.length("word") + 2 >= order).select("word", F.explode(starts).alias("start"))
-        gram = F.substring(F.concat(F.lit(" "), "word", F.lit(" ")), F.col("start"), order)
-        found = look_up(grams, of_order(order), feature=gram)
-        tried = materialize(found.groupBy("word").agg(F.when(F.count("gains") > 0, means).alias("gains")))
+        # The n-grams of a long word travel with its digest, since with the word they would take quadratic room.
+        keyed = unscored.withColumn("key", F.when(F.length("word") < 64, F.col("word")).otherwise(F.sha2("word", 256)))
+        grams = keyed.select("key", F.explode(_grams("word", order)).alias("gram"))
+        found = look_up(grams, of_order(order), feature=F.col("gram")).dropna(subset="gains")
+        tried = materialize(keyed.join(found.groupBy("key").agg(means.alias("gains")), "key", "left").drop("key"))
         known = known.unionByName(tried.where(F.col("gains").isNotNull()))
         unscored = tried.where(F.col("gains").isNull()).select("word")
         if unscored.isEmpty():
@@ -163,15 +165,9 @@ def _words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(_WORD), 0)
 
 
-def _grams(word: Column, longest: int) -> Column:
-    padded = F.concat(F.lit(" "), word, F.lit(" "))
-    size = F.length(padded)
-
-    def starting_at(start: Column) -> Column:
-        orders = F.sequence(F.lit(1), F.least(F.lit(longest), size - start + 1))
-        return F.transform(orders, lambda order: F.substring(padded, start, order))
-
-    return F.flatten(F.transform(F.sequence(F.lit(1), size), starting_at))
+def _grams(word: str, order: int) -> Column:
+    """The n-grams of one order of a word between two spaces, in one pass over it."""
+    return F.regexp_extract_all(F.concat(F.lit(" "), word, F.lit(" ")), F.lit(f"(?s)(?=({'.' * order}))."), 1)
 
 
 def _entries(counts: DataFrame, totals: DataFrame) -> DataFrame:
@@ -261,7 +257,12 @@ def _features(words: pa.Array, order: int) -> tuple[pa.Array, np.ndarray]:
     if order == _WHOLE_WORD:
         return words, np.arange(len(words))
     padded = pc.binary_join_element_wise("", words.cast(pa.string()), "", " ")
-    n_grams = pc.utf8_length(padded).to_numpy() - order + 1
-    owners = [np.flatnonzero(n_grams > start) for start in range(max(n_grams.max(), 1))]
-    grams = [pc.utf8_slice_codeunits(padded.take(own), start, start + order) for start, own in enumerate(owners)]
-    return pa.concat_arrays(grams), np.concatenate(owners)
+    data, bounds = Ragged.from_binary(padded.cast(pa.binary()))
+    # Every byte of UTF-8 that is not 10xxxxxx starts a character.
+    characters = np.append(np.flatnonzero(data >> 6 != 0b10), len(data))
+    firsts = characters.searchsorted(bounds)
+    n_grams = np.maximum(np.diff(firsts) - order + 1, 0)
+    starts = ranges(firsts[:-1], n_grams)
+    sizes = characters[starts + order] - characters[starts]
+    grams = Ragged(data[ranges(characters[starts], sizes)], bounds_of(sizes)).to_binary().cast(pa.string())
+    return grams, np.arange(len(words)).repeat(n_grams)
