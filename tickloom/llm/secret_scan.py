@@ -10,30 +10,39 @@ from pyspark.sql import functions as F
 
 from tickloom.folders import materialize
 from tickloom.functions.arrays import bind, running
+from tickloom.functions.reshape import named
 from tickloom.llm.columns import look_up, or_empty
 from tickloom.validation import require_columns, require_positive
 
-EXAMPLE, PLACEHOLDER, LIVE, SHARED = "example", "placeholder", "live", "shared"
+EXAMPLE, PLACEHOLDER, HARMLESS, LIVE, SHARED = "example", "placeholder", "harmless", "live", "shared"
 
 
 @dataclass(frozen=True)
 class SecretKind:
     """A Java pattern whose first group is the secret and ends the match. Shorter secrets are passed over.
 
-    A `tentative` kind is reported only where the corpus shows it to be at risk.
+    A `tentative` kind is reported only where the corpus shows it to be at risk. An `assigned` one is a value that may
+    go on beyond the pattern, or be mere code. A `bare` one has nothing in its pattern that says it is a credential.
     """
 
     name: str
     pattern: str
     min_length: int = 1
     tentative: bool = False
+    assigned: bool = False
+    bare: bool = False
 
 
 # Publicly documented shapes of credentials.
 BASE_KINDS = (
-    SecretKind("assign", r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 12),
+    SecretKind(
+        "assign",
+        r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        12,
+        assigned=True,
+    ),
     SecretKind("access", r"(AKIA[A-Z0-9]+)", 18),
-    SecretKind("hex", r"([0-9a-f]{16,})"),
+    SecretKind("hex", r"([0-9a-f]{16,})", bare=True),
 )
 TENTATIVE_KINDS = (
     SecretKind("vendor", r"(?=[gxsrA])(?<![\w-])((?:gh[pousr]_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[\w-]+)", 24, True),
@@ -42,8 +51,19 @@ TENTATIVE_KINDS = (
     SecretKind("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+([A-Za-z0-9+/=\s]+)", 64, True),
 )
 
-_PLACEHOLDER_WORDS = r"(?i)example|sample|dummy|placeholder|changeme|your[_.-]|xxxxx"
-_MIN_DISTINCT_CHARACTERS = 5
+# Words that fill in for a credential in documentation, and the ending that vendors give their example keys.
+_FILLER = r"(?i)example|sample|dummy|placeholder|change_?me|your|here|insert|password|secret|token|api|key|x{4,}|[_.-]"
+_EXAMPLE_ENDING = r"EXAMPLE(KEY)?$"
+# Without its filler, a real credential has at least this much entropy: in bits for each character, and in all.
+_MIN_BITS_EACH, _MIN_BITS = 2, 20
+
+# Words shortly before a value, on the same line, that say what it is.
+_CONTEXT_CHARS = 40
+_CREDENTIAL_CUE = r"(?i)(passw|secret|token|credential|bearer|(?<![a-z])(api_?)?(key|auth|pin)(?![a-z])).*\z"
+_DIGEST_CUE = r"(?i)(?<![a-z])(commit|revision|sha-?\d*|md5|checksum|digest|hash|etag|uuid)(?![a-z]).*\z"
+_NAME_IN_CODE = r"^(?:[A-Z]?[a-z]{2,}+\d{0,3}+|[A-Z]{2,}+\d{0,3}+|[_.])++$"
+# An unquoted value ends at white space, a quote, a bracket or comma before these, or the next field of a list.
+_REST_OF_VALUE = r"""^(?:(?![,;)\]}]++(?:[\s"'`]|\z)|[&;,]\w+[=:])[!-~&&[^"'`<>]])*+"""
 
 
 def add_secrets(
@@ -55,14 +75,16 @@ def add_secrets(
     example_repositories: int = 10,
     name: str = "secrets",
 ) -> DataFrame:
-    """Add the secrets in each `text`, as (start, kind, end, status, n_repositories, n_owners).
+    """Add the secrets in each `text`, as (start, kind, end, status, n_repositories, n_owners, value_end).
 
     They are ordered by start and then as in `kinds`; places are code points with the end exclusive. Each kind
-    matches leftmost first without overlap. Only a secret's SHA-256 is stored or shuffled. Over all documents it
-    is counted by distinct repositories and owners, which gives its status:
+    matches leftmost first without overlap. An assigned value may go on to `value_end`: its closing quote, or else white
+    space. Only a secret's SHA-256 is stored or shuffled. Over all documents it is counted by distinct repositories and
+    owners. That, its characters and the words before it give its status:
 
     - `example`: at least `example_owners` owners hold it, in at least `example_repositories` repositories;
-    - `placeholder`: it says so, or has very few different characters;
+    - `placeholder`: apart from words such as `your` and `example`, it has too little entropy;
+    - `harmless`: it is a name or a call in code, a number that nothing calls a credential, or said to be a digest;
     - `live`: it looks real and has one owner; `shared`: it looks real and has spread, though not widely.
 
     Without `repository`, every distinct text is one, so that mirrors of a page never make its secret an example.
@@ -79,17 +101,20 @@ def add_secrets(
         (F.xxhash64(text) if repository is None else F.xxhash64(owner, repository)).alias("repository"),
         F.inline(F.concat(*(_candidates(text, kind, rank) for rank, kind in enumerate(kinds)))),
     )
-    candidates = materialize(candidates)
+    rest, value = _rest_of_value(), F.col("value")
+    whole = candidates.withColumns({"value": F.concat(value, rest), "value_end": F.col("end") + F.length(rest)})
+    judged = whole.withColumns({"digest": F.unhex(F.sha2(value, 256)), "dismissed_as": _dismissal()})
+    candidates = materialize(judged.drop("value", "before", "after"))
     ownership = candidates.groupBy("digest").agg(
         F.count_distinct("repository").alias("n_repositories"), F.count_distinct("owner").alias("n_owners")
     )
     status = (
         F.when((F.col("n_owners") >= example_owners) & (F.col("n_repositories") >= example_repositories), EXAMPLE)
-        .when(~F.col("looks_real"), PLACEHOLDER)
+        .when(F.isnotnull("dismissed_as"), F.col("dismissed_as"))
         .when(F.col("n_owners") == 1, LIVE)
         .otherwise(SHARED)
     )
-    secret = F.struct("start", "kind", "end", "status", "n_repositories", "n_owners").alias("secret")
+    secret = F.struct("start", "kind", "end", "status", "n_repositories", "n_owners", "value_end").alias("secret")
     by_document = (
         look_up(candidates, ownership, digest=F.col("digest"))
         .withColumn("status", status)
@@ -120,7 +145,7 @@ def redact(text: Column, secrets: Column, marker: str = "[REDACTED]") -> Column:
             last = F.when(span.isNull(), between(covered, F.shiftright(F.length(wide), 2)))
             return last.when(span["start"] >= covered, between(covered, span["start"]))
 
-        covered = running(F.array_prepend(spans["end"], 0), F.greatest)
+        covered = running(F.array_prepend(spans["value_end"], 0), F.greatest)
         return F.array_join(F.zip_with(spans, covered, up_to), marker)
 
     at_risk = F.filter(secrets, is_at_risk)
@@ -128,26 +153,65 @@ def redact(text: Column, secrets: Column, marker: str = "[REDACTED]") -> Column:
     return F.when(F.size(at_risk) > 0, rewritten).otherwise(text)
 
 
+def _rest_of_value() -> Column:
+    def matched(pattern: str) -> Column:
+        return F.regexp_extract("after", pattern, 0)
+
+    rest = F.when(~F.col("assigned"), "")
+    for quote in "\"'":
+        is_closed = F.col("before").endswith(quote) & F.col("after").rlike(rf"^[^{quote}\n]*+{quote}")
+        rest = rest.when(is_closed, matched(rf"^[^{quote}]*+"))
+    return rest.otherwise(matched(_REST_OF_VALUE))
+
+
+def _dismissal() -> Column:
+    """`PLACEHOLDER` or `HARMLESS` for a candidate that does not look like a real credential, and otherwise null."""
+    value, before = F.col("value"), F.col("before")
+
+    def is_weak(own: Column) -> Column:
+        return _entropy_bits(own) < F.greatest(F.lit(_MIN_BITS), _MIN_BITS_EACH * F.length(own))
+
+    name = F.left(value, F.col("end") - F.col("start"))
+    is_used_as_code = F.col("after").rlike(r"^[(\[]") | value.rlike(r"^[A-Za-z]*+[_.][A-Za-z_.]*[A-Za-z]$")
+    is_code = F.col("assigned") & ~before.rlike("[\"']$") & name.rlike(_NAME_IN_CODE) & is_used_as_code
+    is_other = F.col("bare") & ~before.rlike(_CREDENTIAL_CUE) & (value.rlike(r"^\d+$") | before.rlike(_DIGEST_CUE))
+    is_placeholder = value.rlike(_EXAMPLE_ENDING) | bind(F.regexp_replace(value, _FILLER, ""), is_weak)
+    return F.when(is_placeholder, PLACEHOLDER).when(is_code | is_other, HARMLESS)
+
+
+def _entropy_bits(value: Column) -> Column:
+    """The length of a string times the Shannon entropy of its characters."""
+
+    def add_bits(total: Column, char: Column) -> Column:
+        count = F.length(value) - F.length(F.replace(value, char))
+        return total + count * F.log2(F.length(value) / count)
+
+    return F.aggregate(F.array_remove(F.array_distinct(F.split(value, "")), ""), F.lit(0.0), add_bits)
+
+
 def _candidates(text: Column, kind: SecretKind, rank: int) -> Column:
-    """The secrets of one kind. Their places follow from the lengths of the matches and of the gaps between them."""
-
-    def describe(value: Column, end: Column) -> Column:
-        varied = F.size(F.array_distinct(F.split(value, ""))) >= _MIN_DISTINCT_CHARACTERS
-        candidate = F.struct(
-            (end - F.length(value)).alias("start"),
-            end.alias("end"),
-            F.lit(rank).alias("rank"),
-            F.lit(kind.name).alias("kind"),
-            F.lit(kind.tentative).alias("tentative"),
-            F.unhex(F.sha2(value, 256)).alias("digest"),
-            (varied & ~value.rlike(_PLACEHOLDER_WORDS)).alias("looks_real"),
-        )
-        return F.when(F.length(value) >= kind.min_length, candidate)
+    """The secrets of one kind, with the text around them. Their places follow from the lengths of matches and gaps."""
+    traits = {"rank": rank, "kind": kind.name, "tentative": kind.tentative, "assigned": kind.assigned, "bare": kind.bare}
+
+    def describe(values: Column, matches: Column, gaps: Column) -> Column:
+        def candidate(end: Column, at: Column) -> Column:
+            value, match = F.get(values, at), F.get(matches, at)
+            before = F.concat(F.get(gaps, at), F.left(match, F.length(match) - F.length(value)))
+            found = {
+                "start": end - F.length(value),
+                "end": end,
+                "value": value,
+                "before": F.right(before, F.lit(_CONTEXT_CHARS)),
+                "after": F.substring_index(F.get(gaps, at + 1), "\n", 1) if kind.assigned else "",
+            }
+            return F.when(F.length(value) >= kind.min_length, F.struct(*named(found | traits)))
 
-    def locate(values: Column) -> Column:
-        matches, gaps = F.regexp_extract_all(text, F.lit(kind.pattern), 0), F.split(text, kind.pattern)
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        ends = F.when(F.size(values) > 0, running(steps, lambda before, step: before + step)).otherwise(F.array())
-        return F.filter(F.zip_with(values, ends, describe), lambda candidate: candidate.isNotNull())
+        return F.array_compact(F.transform(running(steps, lambda so_far, step: so_far + step), candidate))
+
+    def locate(values: Column) -> Column:
+        pieces = F.array(F.regexp_extract_all(text, F.lit(kind.pattern), 0), F.split(text, kind.pattern))
+        described = bind(pieces, lambda both: describe(values, both[0], both[1]))
+        return F.when(F.size(values) > 0, described).otherwise(F.array())
 
     return bind(F.regexp_extract_all(text, F.lit(kind.pattern), 1), locate)
