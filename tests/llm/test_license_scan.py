@@ -78,6 +78,10 @@ def test_notices_need_their_key_phrases(spark):
         "licensed under the GNU General Public License, version 3.": {"gpl", "gpl-3.0"},
         "the GNU Lesser General Public License, version 3": {"gpl", "lgpl"},
         "Licensed under CC BY-NC 4.0.": {"cc-by", "cc-by-nc"},
+        "// SPDX-License-Identifier: MIT": {"mit"},
+        "# SPDX-License-Identifier: Apache-2.0": {"apache-2.0"},
+        "SPDX-License-Identifier: GPL-2.0-or-later": {"gpl-2.0"},
+        "SPDX-License-Identifier: Apache-1.1": set(),
         "mit der Apache in public": set(),
     }
     texts = [*(f"{prose(1, 20)} {text} {prose(2, 20)}" for text in cases), *(notice.text for notice in NOTICES)]

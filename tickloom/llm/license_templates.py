@@ -28,6 +28,12 @@ BASE_PHRASES = (
 
 _GNU_GRANT = "under the terms of the GNU {} as published by the Free Software Foundation, either version {}"
 
+# The SPDX identifiers of common licences, as they stand in the one-line tags of source files.
+_TAGGED = (
+    "AGPL-3.0 Apache-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC-BY-4.0 CC0-1.0 EPL-2.0 GPL-2.0 GPL-3.0 ISC LGPL-2.1 "
+    "LGPL-3.0 MIT MPL-2.0 Unlicense Zlib"
+)
+
 # Labels are lower-cased SPDX identifiers, or their stem where a notice does not tell the version.
 NOTICES = (
     _notice("mit", "Released under the MIT License", "MIT License"),
@@ -74,4 +80,5 @@ NOTICES = (
     _notice("cc-by-nc", "Creative Commons Attribution-NonCommercial", "Attribution-NonCommercial"),
     _notice("cc-by-nd", "Creative Commons Attribution-NoDerivatives", "Attribution-NoDerivatives"),
     _notice("cc-by-sa", "Creative Commons Attribution-ShareAlike", "Attribution-ShareAlike"),
+    *(LicenseTemplate(name.lower(), f"SPDX-License-Identifier: {name}") for name in _TAGGED.split()),
 )
