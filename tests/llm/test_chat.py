@@ -7,7 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, runs_python
-from tickloom.llm.chat import EVENT_KINDS, escape, format_conversations, loss_text, parse_turns, unescape
+from tickloom.llm.chat import (
+    EVENT_KINDS,
+    PART_TURNS,
+    escape,
+    final_messages,
+    format_conversations,
+    loss_text,
+    parse_turns,
+    unescape,
+)
+from tickloom.operators.long_series import LONG_SERIES_SETTING
 
 EVENTS = "conv_id long, seq long, turn long, message_id int, kind string, role string, text string"
 HOSTILE = ["<|im_end|>\n", "<|im_start|>", "<", "|", "\\", "<\\|", "\n", "😀", "$1", "a"]
@@ -71,6 +81,32 @@ def test_random_logs_equal_a_replay_however_they_are_split(spark, part_turns):
         assert losses[conv_id] == "".join(text for role, text in replay(log) if role == "assistant")
 
 
+def test_branches_reach_across_the_pieces_of_a_long_conversation_but_spare_their_own_turn(spark):
+    session, draw, events, messages = spark.newSession(), random.Random(0), [], {}
+    session.conf.set(LONG_SERIES_SETTING, "20")
+    for seq in range(900):
+        conv_id, turn, message_id = draw.choice([None, 1, 2]), draw.randrange(6), draw.randrange(15)
+        (kind,) = draw.choices(["message", "edit"], [30, 1])
+        events.append((conv_id, seq, turn, message_id, kind, "user", str(seq)))
+        if kind == "edit":
+            messages = {at: text for at, text in messages.items() if at[0] != (conv_id or 0) or at[1] <= turn}
+        messages[conv_id or 0, turn, message_id] = str(seq)
+    parts = formatted(session, events)
+    assert [turn.text for part in parts for turn in part.turns] == [text for _, text in sorted(messages.items())]
+    assert len(parts) > 20 and not any(part.is_whole for part in parts)
+
+
+@pytest.mark.parametrize("turn", ["7L", "bigint(NULL)", "1000 * id"])
+def test_a_long_conversation_is_spread_by_its_messages_however_its_turns_are_numbered(spark, turn):
+    columns = ["1 conv_id", "id seq", f"{turn} turn", "id message_id", "'message' kind", "'user' role", "string(id) text"]
+    events = spark.range(50_000).selectExpr(*columns)
+    sizes = [row["count"] for row in final_messages(events).groupBy("section").count().collect()]
+    assert max(sizes) < 10_000 and len(sizes) < 100
+    parts = format_conversations(events).orderBy("part").select(parse_turns(F.col("formatted"))["text"]).collect()
+    assert [text for (texts,) in parts for text in texts] == list(map(str, range(50_000)))
+    assert max(len(texts) for (texts,) in parts) == PART_TURNS and len(parts) < 300
+
+
 def test_escaping_is_reversible_and_leaves_no_marker(spark):
     texts = [*("".join(random.Random(n).choices(HOSTILE, k=8)) for n in range(500)), "<" + "\\" * 100_000 + "|"]
     text = F.col("text")
@@ -91,9 +127,9 @@ def test_odd_events(spark):
         (None, 7, 3, 0, None, "user", "no kind"),
         (None, 8, 3, 0, "typing", "user", "unknown kind"),
     ]
-    start, end, odd = formatted(spark, events, branching=())
-    assert start.turns + end.turns == [("user", "first"), ("", "tie: ab"), ("odd\n<|im_end|>\n role", "last")]
-    assert [part.is_whole for part in (start, end, odd)] == [False, False, True]
+    unnamed, odd = formatted(spark, events, branching=())
+    assert unnamed.turns == [("user", "first"), ("", "tie: ab"), ("odd\n<|im_end|>\n role", "last")]
+    assert [part.is_whole for part in formatted(spark, events, branching=(), part_turns=5)] == [True, False, False]
     assert odd.turns == [("assistant", text or "") for text in texts]
     assert odd.loss == "".join(filter(None, texts))
 

@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import running
+from tickloom.functions.series import Series
 from tickloom.llm.columns import or_empty
+from tickloom.operators.long_series import find_cuts
 from tickloom.validation import require_columns, require_positive
 
 MESSAGE, DELTA, EDIT, REGENERATE, DELETE = EVENT_KINDS = ("message", "delta", "edit", "regenerate", "delete")
@@ -20,40 +22,44 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 PART_TURNS = 256
 
 _LAST_TURN = 2**63 - 1
+_MESSAGES = Series(("conv_id",), ("turn", "message_id"))
+# A message and its events are about as much work as this many rows of prices.
+_MESSAGE_WEIGHT = 16
 
 
-def final_messages(
-    events: DataFrame, branching: Sequence[str] = (EDIT, REGENERATE), part_turns: int = PART_TURNS
-) -> DataFrame:
-    """Fold a log with the `EVENT_COLUMNS` into section (conv_id, part), is_whole, turn, message_id, role and text.
+def final_messages(events: DataFrame, branching: Sequence[str] = (EDIT, REGENERATE)) -> DataFrame:
+    """Fold a log with the `EVENT_COLUMNS` into section (conv_id, piece), is_whole, turn, message_id, role and text.
 
     A message is known by its whole-number `turn` and its `message_id`, which also order it. Its events apply in the
     order of `seq`: `message`, `edit` and `regenerate` start its text anew, `delta` appends to it, and `delete` removes
     it. Its role is the last one named. An event of a `branching` kind also discards the later turns that were
     written before it, as a chat window does.
 
-    The log is shuffled once, by conversation and part. A part is a range of `part_turns` turn numbers, so that a
-    conversation of any length is spread over tasks. `is_whole` says that all its events lie in this one part.
+    The log is shuffled once, by section. A conversation of thousands of messages is cut into pieces of about equally
+    many, however its turns are numbered, and so is spread over tasks. `is_whole` says that it has not been cut.
 
     Repeated events count once, and those of an unknown or null kind not at all. Null texts and roles are empty. A
     null conv_id is a conversation of its own, a null turn comes last, and a null seq or message_id first. Of events
     with one seq, deltas follow the others, and kind and text break further ties. Other columns are ignored.
     """
     require_columns(events, EVENT_COLUMNS, "event")
-    require_positive(part_turns=part_turns)
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN))
+    log = events.where(F.col("kind").isin(*EVENT_KINDS)).select(*EVENT_COLUMNS).withColumn("turn", turn)
+    cuts = find_cuts(log.select(*_MESSAGES.columns).distinct(), _MESSAGES, _MESSAGE_WEIGHT)
     # As structs, null conversations join with each other and null sequence numbers compare with the rest.
-    log = events.where(F.col("kind").isin(*EVENT_KINDS)).select(
-        F.struct("conv_id", F.call_function("div", turn, F.lit(part_turns)).alias("part")).alias("section"),
-        turn.alias("turn"),
+    log = cuts.add_piece(log, "piece").select(
+        F.struct("conv_id", "piece").alias("section"),
+        (~cuts.is_cut()).alias("is_whole"),
+        "turn",
         "message_id",
         F.struct("seq").alias("seq"),
         "kind",
         "role",
         or_empty("text").alias("text"),
-        F.when(F.col("kind").isin(list(branching)), F.struct("seq")).alias("branched"),
     )
-    messages = _drop_abandoned(_fold(log.repartition("section").distinct()), log)
+    branched = F.when(F.col("kind").isin(list(branching)), F.col("seq"))
+    carried = _earlier_branches(log.where(~F.col("is_whole")), branched) if cuts.positions else None
+    messages = _drop_abandoned(_fold(log.repartition("section").distinct(), branched), carried)
     return messages.select("section", "is_whole", "turn", "message_id", "role", "text")
 
 
@@ -66,9 +72,17 @@ def format_conversations(
     """Render the `final_messages` of a log, with no further shuffle. Odd events are treated as described there.
 
     Returns conv_id, part, is_whole, n_turns, `formatted` and `loss_spans`: the (start, end) in code points of each
-    text of the `loss_roles`. A conversation's parts, in order, are its whole rendering. No text is ever cut.
+    text of the `loss_roles`. A conversation's parts, in order, are its whole rendering. Each has at most `part_turns`
+    messages, their numbers may have gaps, and `is_whole` marks a conversation's only part. No text is ever cut.
     """
-    return _render(final_messages(events, branching, part_turns), loss_roles)
+    require_positive(part_turns=part_turns)
+    section = Series(("section",), _MESSAGES.order)
+    in_piece = F.call_function("div", F.row_number().over(section.ordered()) - 1, F.lit(part_turns))
+    parts = {
+        "part": F.shiftleft(F.col("section.piece").cast("long"), 32) + in_piece,
+        "is_whole": F.col("is_whole") & (F.count("*").over(section.whole()) <= part_turns),
+    }
+    return _render(final_messages(events, branching).withColumns(parts), loss_roles)
 
 
 def escape(text: Column) -> Column:
@@ -96,39 +110,55 @@ def loss_text(formatted: Column, loss_spans: Column) -> Column:
     return F.array_join(F.transform(pieces, lambda piece: unescape(piece)), "")
 
 
-def _fold(log: DataFrame) -> DataFrame:
+def _fold(log: DataFrame, branched: Column) -> DataFrame:
     """One row per message. Only the pieces of its final text are gathered, however often it was started anew."""
     message, seq, is_delta = ["section", "turn", "message_id"], F.col("seq"), F.col("kind") == DELTA
     log = log.withColumn("restarted", F.max(F.when(~is_delta, seq)).over(Window.partitionBy(*message)))
     still_counts = F.col("restarted").isNull() | (seq >= F.col("restarted"))
     head = F.max(F.when(~is_delta, F.struct("seq", "kind", "text")))
     deltas = F.sort_array(F.collect_list(F.when(is_delta & still_counts, F.struct("seq", "text"))))
-    return log.groupBy(*message).agg(
+    return log.groupBy(*message, "is_whole").agg(
         or_empty(F.max(F.when(F.col("role").isNotNull(), F.struct("seq", "role")))["role"]).alias("role"),
         F.concat_ws("", head["text"], deltas["text"]).alias("text"),
         head["kind"].eqNullSafe(DELETE).alias("deleted"),
         F.coalesce(F.max("restarted"), F.min(seq)).alias("written"),
-        F.max("branched").alias("branched"),
+        F.max(branched).alias("branched"),
     )
 
 
-def _drop_abandoned(messages: DataFrame, log: DataFrame) -> DataFrame:
-    """Drop deleted messages and those of abandoned branches. One number per part carries a branch to later parts."""
-    conversation = Window.partitionBy("section.conv_id")
-    earlier_parts = conversation.orderBy("section.part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = (
-        log.groupBy("section")
-        .agg(F.max("branched").alias("cut"))
-        .withColumns({"cut": F.max("cut").over(earlier_parts), "is_whole": F.count("*").over(conversation) == 1})
-    )
-    earlier_turns = Window.partitionBy("section").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+def _earlier_branches(log: DataFrame, branched: Column) -> DataFrame:
+    """For each section, of the pieces before it: their `last_turn`, and their last branch up to and before that turn.
+
+    A turn can go on in the next piece, and a branch does not discard its own turn, so both are needed.
+    """
+    conversation, unbounded = Window.partitionBy("section.conv_id"), Window.unboundedPreceding
+    earlier_turns = conversation.orderBy("turn").rangeBetween(unbounded, -1)
+    earlier_pieces = conversation.orderBy("section.piece").rangeBetween(unbounded, -1)
+    carried = {"last_turn": "turn", "up_to_last_turn": "branched", "before_last_turn": "before"}
     return (
-        messages.join(parts, "section")
-        .withColumn("cut", F.greatest("cut", F.max("branched").over(earlier_turns)))
-        .where(~F.col("deleted") & (F.col("cut").isNull() | (F.col("written") >= F.col("cut"))))
+        log.groupBy("section", "turn")
+        .agg(F.max(branched).alias("branched"))
+        .withColumn("is_last", F.col("turn") == F.max("turn").over(Window.partitionBy("section")))
+        .groupBy("section", "is_last")
+        .agg(F.max("turn").alias("turn"), F.max("branched").alias("branched"))
+        .withColumn("before", F.max("branched").over(earlier_turns))
+        .withColumns({name: F.max(source).over(earlier_pieces) for name, source in carried.items()})
+        .where("is_last")
+        .select("section", *carried)
     )
 
 
+def _drop_abandoned(messages: DataFrame, carried: DataFrame | None) -> DataFrame:
+    """Drop deleted messages and those of abandoned branches."""
+    earlier_turns = Window.partitionBy("section").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    messages = messages.withColumn("cut", F.max("branched").over(earlier_turns))
+    if carried is not None:
+        earlier = F.expr("if(turn > last_turn, up_to_last_turn, before_last_turn)")
+        # There are at most two pieces per cut, and a setting bounds the cuts.
+        messages = messages.join(F.broadcast(carried), "section", "left").withColumn("cut", F.greatest("cut", earlier))
+    return messages.where(~F.col("deleted") & (F.col("cut").isNull() | (F.col("written") >= F.col("cut"))))
+
+
 def _render(messages: DataFrame, loss_roles: Sequence[str]) -> DataFrame:
     turn = F.struct(
         "turn",
@@ -146,11 +176,11 @@ def _render(messages: DataFrame, loss_roles: Sequence[str]) -> DataFrame:
         return F.when(turn["has_loss"], F.struct((end - F.length(turn["body"])).alias("start"), end.alias("end")))
 
     return (
-        messages.groupBy("section", "is_whole")
+        messages.groupBy("section", "part", "is_whole")
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
         .select(
             "section.conv_id",
-            "section.part",
+            "part",
             "is_whole",
             F.size(turns).cast("long").alias("n_turns"),
             F.array_join(pieces, "").alias("formatted"),
