@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from tickloom.llm.jobs import standard_mix
+from tickloom.llm.jobs import read_corpus_table, source_mix, standard_mix
 from tickloom.llm.mixing import mix_sources, water_fill
 
 SOURCES = ["hot"] * 8 + ["B", "a", "a", "é", "\uffff", "😀", None]
@@ -89,3 +89,19 @@ def test_a_budget_beyond_all_caps_fills_every_source(spark):
 def test_an_empty_table(spark):
     empty = standard_mix(documents(spark, []))
     assert empty.ledger.isEmpty() and empty.documents.isEmpty()
+
+
+def test_the_job_gives_plain_sizes_and_targets_and_comes_near_them(spark, medium_data):
+    docs = {row.doc_id: row for row in read_corpus_table(spark, medium_data, "documents").collect()}
+    sizes, totals, taken = {doc_id: len(row.text.encode().split()) for doc_id, row in docs.items()}, Counter(), Counter()
+    for doc_id, size in sizes.items():
+        totals[docs[doc_id].source] += size
+    weights = {source: (3, 1, 2)[n % 3] for n, source in enumerate(sorted(totals))}
+    targets, found = redistribute(totals, weights, 1.5 * totals.total(), 2), source_mix(spark, medium_data).collect()
+    assert sorted(row.doc_id for row in found) == sorted(docs)
+    for row in found:
+        source = docs[row.doc_id].source
+        assert row[1:4] == (sizes[row.doc_id], totals[source], pytest.approx(targets[source]))
+        assert row.taken in (0, row.size, 2 * row.size)
+        taken[source] += row.taken
+    assert taken == pytest.approx(targets, abs=max(sizes.values()) / 2)

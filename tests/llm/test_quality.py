@@ -1,4 +1,6 @@
 import math
+import random
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -24,6 +26,24 @@ def test_statistics_of_a_small_text(spark):
     assert values == pytest.approx([*map(math.log, sizes), *map(math.sqrt, shares)])
 
 
+def test_statistics_equal_plain_counts_on_random_texts(spark):
+    upper, digits, stops, symbols = "AÉ", "07", ".,«", "#!😀"
+
+    def plain(text):
+        words = text.lower().split()
+        trigrams = list(zip(words, words[1:], words[2:]))
+        n_words, ink = len(words) + 20, len("".join(words)) + 100
+        of_ink = [sum(map(text.count, some)) / ink for some in (upper, digits, stops, symbols)]
+        counts = [sum(len(word) <= 3 for word in words), sum(word[-1] in symbols for word in words)]
+        counts += [sum(a == b for a, b in pairwise(words)), *(len(some) - len(set(some)) for some in (words, trigrams))]
+        sizes = [n_words, ink / n_words, n_words / (text.count("\n") + 1)]
+        return pytest.approx([*np.log(sizes), *np.sqrt([*of_ink, *(count / n_words for count in counts)])])
+
+    alphabet = f"{'aé ' * 9}\n\t{upper}{digits}{stops}{symbols}"
+    texts = ["a" + "".join(random.Random(n).choices(alphabet, k=10 * n)) for n in range(200)]
+    assert statistics_of(spark, texts) == list(map(plain, texts))
+
+
 def test_statistics_are_finite_cover_the_whole_text_and_ignore_neighbours(spark):
     texts = [*ODD_TEXTS, "again again", "again again", prose(0, 100_000) + " !!!" * 100_000]
     together = statistics_of(spark, texts)

@@ -1,9 +1,10 @@
 import random
+from urllib.parse import urlsplit
 
 import pytest
 
 from tests.llm.corpus import plan_of
-from tickloom.llm.jobs import URL_RULES
+from tickloom.llm.jobs import URL_RULES, read_corpus_table, url_verdicts
 from tickloom.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 
 CASES = [
@@ -65,3 +66,15 @@ def test_no_pages_and_no_rules(spark):
 def test_malformed_rules_are_refused(fields):
     with pytest.raises(ValueError):
         UrlRule(*fields)
+
+
+def test_the_job_equals_trying_every_rule_on_the_given_pages(spark, medium_data):
+    def expected(page_id, url):
+        host, path = urlsplit(url).netloc.lower(), urlsplit(url).path
+        fitting = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        best = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
+        return page_id, host, path, best and best.host + best.path, best.verdict if best else ALLOW
+
+    given = read_corpus_table(spark, medium_data, "pages").select("page_id", "url").collect()
+    found = sorted(url_verdicts(spark, medium_data).collect())
+    assert found == sorted(expected(*row) for row in given) and {row.verdict for row in found} == {ALLOW, BLOCK}

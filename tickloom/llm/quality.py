@@ -42,7 +42,7 @@ def text_statistics(text: Column | str) -> Column:
     """The `STATISTICS` of a whole text, as an array: logarithms of sizes and square roots of shares.
 
     They use no word list, so they serve any language that puts spaces between words. A null text and one without
-    words have none: the result is null.
+    words have none: the result is null. A task holds about 50 bytes for each character of its longest text.
     """
 
     @F.arrow_udf("array<double>")

@@ -25,7 +25,8 @@ def simhash(text: Column | str, shingle_words: int = 3, seed: int = 42) -> Colum
     """The 64 bits, as a long, that are set in over half the XXH64 hashes of a text's word shingles.
 
     A-Z are lower-cased, words lie between ASCII white space, and repeated shingles each vote. A text shorter than
-    a shingle is one shingle; a null text and one without words give 0.
+    a shingle is one shingle; a null text and one without words give 0. A task holds about 150 bytes for each word of
+    its longest text.
     """
     require_positive(shingle_words=shingle_words)
 
