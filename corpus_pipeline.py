@@ -21,6 +21,7 @@ from tickloom.llm.quality import drop_poor_documents
 from tickloom.llm.secret_scan import add_secrets, is_at_risk, redact
 from tickloom.llm.simhash import drop_near_duplicates
 from tickloom.session import build_session
+from tickloom.validation import absent_columns
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,16 +40,27 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Blank out credentials that look real and are no common example, and correct `n_chars` there. All rows stay."""
+    """Blank out credentials that look real and are no common example, and correct any `n_chars` there. All rows stay."""
     found = scratch_name()
-    n_chars = F.when(F.exists(found, is_at_risk), F.length("text")).otherwise(F.col("n_chars"))
     redacted = add_secrets(docs, name=found).withColumn("text", redact(F.col("text"), F.col(found)))
-    return redacted.withColumn("n_chars", n_chars).drop(found)
+    if not absent_columns(docs, ["n_chars"]):
+        n_chars = F.when(F.exists(found, is_at_risk), F.length("text")).otherwise(F.col("n_chars"))
+        redacted = redacted.withColumn("n_chars", n_chars)
+    return redacted.drop(found)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the standard mix takes it, numbered in `epoch`. Null is a source of its own."""
-    return jobs.standard_mix(docs).documents
+    """Give each document as often as the standard mix takes it, numbered in `epoch`. Null is a source of its own.
+
+    An `epoch` that the documents bring with them stays as it is; the copies are then numbered in `mix_epoch`, with as
+    many more `mix_` before it as make the name new.
+    """
+    numbering, theirs = "epoch", scratch_name()
+    while not absent_columns(docs, [numbering]):
+        numbering = f"mix_{numbering}"
+    spelled = next((name for name in docs.columns if name.lower() == "epoch"), "epoch")
+    mixed = jobs.standard_mix(docs.withColumnRenamed(spelled, theirs)).documents
+    return mixed.withColumnRenamed("epoch", numbering).withColumnRenamed(theirs, spelled)
 
 
 STAGES = [
