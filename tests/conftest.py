@@ -88,7 +88,6 @@ class Stops:
 
 @pytest.fixture(scope="module")
 def stops():
-    """Also makes every table count as large, so that lookups take the way that they would at scale."""
     stops, publish = Stops(), Folder.publish
 
     def publish_unless_stopped(folder, version, description):
@@ -97,5 +96,4 @@ def stops():
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Folder, "publish", publish_unless_stopped)
-        patch.setattr("tickloom.storage.table.LARGE_TABLE_BYTES", 0)
         yield stops

@@ -158,15 +158,15 @@ def test_retraining_refits_all_three_models_by_default(spark, tmp_path):
 @pytest.mark.parametrize("step", ["3wk", pytest.param("1d", marks=pytest.mark.slow)])
 def test_retraining_that_is_stopped_late_in_a_batch_of_many_periods_loses_no_bar(spark, tmp_path, monkeypatch, step):
     data, out = fetched_daily(tmp_path / "data", 67), tmp_path / "out"
-    job, upsert = partial(stream_retraining, spark, data, out, ["LogReg"], 4, step), Table.upsert
+    job, append = partial(stream_retraining, spark, data, out, ["LogReg"], 4, step), Table.append
 
-    def upsert_unless_late(table, rows, label=None):
+    def append_unless_late(table, rows, label=None):
         if table.folder.path.endswith("predictions") and label.endswith(day(65 if step == "1d" else 63).isoformat()):
             raise InterruptedError
-        return upsert(table, rows, label)
+        return append(table, rows, label)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
-        patch.setattr(Table, "upsert", upsert_unless_late)
+        patch.setattr(Table, "append", append_unless_late)
         job()
     scored = columns(job())
     assert scored["ts"] == [day(n) for n in range(49, 67)]

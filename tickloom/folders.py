@@ -7,7 +7,7 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache
@@ -34,7 +34,7 @@ class Folder:
 
     def _resolve(self):
         context = self.spark.sparkContext
-        path = context._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
@@ -52,6 +52,11 @@ class Folder:
         system, path = self._resolve()
         return sorted(entry.getPath().getName() for entry in system.listStatus(path)) if system.exists(path) else []
 
+    def create(self) -> None:
+        """Make the folder, if it does not exist."""
+        system, path = self._resolve()
+        system.mkdirs(path)
+
     def size(self) -> int:
         """The bytes held in the folder."""
         system, path = self._resolve()
@@ -65,11 +70,15 @@ class Folder:
             latest = max(latest, files.next().getModificationTime())
         return latest
 
-    def write_parquet(self, df: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Write `df` to this folder, which must not exist yet, and return it as read back."""
+    def save_parquet(self, df: DataFrame, partition_by: Sequence[str] = (), append: bool = False) -> None:
+        """Write `df` to this folder, which must not exist yet unless the rows are appended."""
         # Doubles rarely repeat, and looking for repeats takes as long as all the rest of the write.
         plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in df.dtypes if kind == "double"}
-        df.write.options(**plain).parquet(self.path, partitionBy=partition_by)
+        df.write.options(**plain).parquet(self.path, "append" if append else "error", list(partition_by) or None)
+
+    def write_parquet(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write `df` to this folder, which must not exist yet, and return it as read back."""
+        self.save_parquet(df, partition_by)
         return self.read_parquet(df.schema)
 
     def read_parquet(self, schema: StructType | str) -> DataFrame:
@@ -94,6 +103,10 @@ class Folder:
         finally:
             stream.close()
 
+    def published(self) -> list[tuple[str, dict]]:
+        """Every finished version with its description, oldest first."""
+        return [(version, found) for version in self._described_versions() if (found := self._description(version))]
+
     def last_published(self) -> dict | None:
         """The description of the latest finished version, if any. One that breaks off does not count."""
         return next(filter(None, map(self._description, reversed(self._described_versions()))), None)
@@ -141,12 +154,12 @@ def output_folder(spark: SparkSession, path: str | None = None) -> Folder:
     return Folder(spark, str(path)) if path else shared_folder(spark) / f"tickloom-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `df` once, into `SCRATCH` inside the shared folder, for plans that read it repeatedly.
 
     Unlike a cache, the copy survives the loss of executors and holds no memory after the job.
     """
-    return (shared_folder(df.sparkSession) / SCRATCH / uuid.uuid4().hex).write_parquet(df)
+    return (shared_folder(df.sparkSession) / SCRATCH / uuid.uuid4().hex).write_parquet(df, partition_by)
 
 
 @contextmanager

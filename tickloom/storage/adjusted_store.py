@@ -1,19 +1,26 @@
-"""The stored history of adjusted prices, restated whenever new or corrected bars bring an action to bear."""
+"""The stored history of adjusted prices, restated whenever new or corrected bars bring an action to bear.
+
+Beside the bars lies one factor per action, with the close that it rests on. A batch shows by itself which factors it
+changes, so only those symbols' earlier bars are read and restated.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.folders import Folder
+from tickloom.folders import Folder, materialize
 from tickloom.functions.series import BARS
-from tickloom.operators.adjustment import adjust_for_actions
+from tickloom.operators.adjustment import apply_factors, latest_notices, update_factors
 from tickloom.operators.deliveries import BAR_COLUMNS, BAR_VALUES, latest_bars
-from tickloom.storage.table import Table
+from tickloom.storage.partitioning import BY_YEAR_AND_SYMBOL
+from tickloom.storage.table import Table, outranks_stored, write_table
 
 # A smaller relative change of an adjustment is rounding noise.
 RESTATEMENT_TOLERANCE = 1e-9
 
+_UNADJUSTED = (*BARS.columns, "delivered", "first_build")
+
 
 class AdjustedBarStore:
     """Every daily bar adjusted for `actions`, as if from all deliveries at once.
@@ -22,7 +29,8 @@ class AdjustedBarStore:
     """
 
     def __init__(self, folder: Folder, actions: DataFrame) -> None:
-        self._table, self._actions = Table(folder, BARS.columns, by_symbol=True), actions
+        self._table = Table(folder, BARS.columns, partitioning=BY_YEAR_AND_SYMBOL)
+        self._notices = latest_notices(actions)
 
     def read(self) -> DataFrame:
         """The bars, with `first_adjustment` from the first build and their `outcome` since.
@@ -40,31 +48,58 @@ class AdjustedBarStore:
         history = [first["adjustment"].alias("first_adjustment"), outcome.alias("outcome")]
         return self._table.read().select(*BAR_COLUMNS, "adjustment", *history)
 
+    def factors(self) -> DataFrame:
+        """The actions by which the stored bars are adjusted, as `adjustment.update_factors` describes them."""
+        return Table(self._factor_folder(self._table.version)).read()
+
     def merge(self, deliveries: DataFrame, label: str | None = None) -> DataFrame:
-        """Take in deliveries, in any order and any number of times. Writes and returns only the rows that change.
+        """Take in deliveries, in any order and any number of times, and return the rows that change.
 
-        New bars and the restatement of older ones are a single write, so no reader sees one without the other.
-        The first merge is the first build. A merge whose `label` has been completed before is skipped.
+        Actions that were added, corrected or withdrawn since the last merge take effect too. New bars and the
+        restatement of older ones are a single write, so no reader sees one without the other. The first merge is the
+        first build. A merge whose `label` has been completed before is skipped.
         """
+        if self._table.has_label(label):
+            return self._table.batch(label)
         bars = latest_bars(deliveries).select(*BARS.columns, F.struct("ingest_seq", *BAR_VALUES).alias("delivered"))
-        state = F.struct("ingest_seq", "adjustment")
-        if self._table.exists:
-            changed = self._adjust(self._with_history(bars)).where(~state.eqNullSafe(F.col("stored_state")))
-        else:
-            changed = self._adjust(bars).withColumn("first_build", state)
+        changed = self._changes(bars) if self._table.exists else self._first_build(bars)
         return self._table.upsert(changed.select(*BAR_COLUMNS, "adjustment", "delivered", "first_build"), label)
 
-    def _adjust(self, bars: DataFrame) -> DataFrame:
-        return adjust_for_actions(bars.select("*", "delivered.*"), self._actions)
-
-    def _with_history(self, offered: DataFrame) -> DataFrame:
-        """All bars of the offered symbols, each as last delivered, with what the table holds about it."""
-        symbols = offered.select("symbol").distinct()
-        stored = self._table.read_for(symbols, BARS.keys).join(symbols, "symbol", "left_semi")
-        return (
-            stored.withColumn("stored_state", F.struct("delivered.ingest_seq", "adjustment"))
-            .unionByName(offered, allowMissingColumns=True)
-            .repartition("symbol")
-            .groupBy(*BARS.columns)
-            .agg(*(F.max(name).alias(name) for name in ("delivered", "stored_state", "first_build")))
-        )
+    def _first_build(self, bars: DataFrame) -> DataFrame:
+        adjusted = _adjusted(bars, self._store_factors(self._notices, bars))
+        return adjusted.withColumn("first_build", F.struct("ingest_seq", "adjustment"))
+
+    def _changes(self, bars: DataFrame) -> DataFrame:
+        offered = self._table.with_stored(bars).where(outranks_stored("delivered.ingest_seq"))
+        winners, before = materialize(offered.select(*BARS.columns, "delivered", "stored.first_build")), self.factors()
+
+        # Only an action that was not known before has to look for its close among the stored bars.
+        unanchored = self._notices.join(before, list(BARS.columns), "left_anti").select("symbol").distinct()
+        notices = self._notices.join(before.select(*BARS.columns, "last_bar", "in_effect"), list(BARS.columns), "left")
+        after = self._store_factors(notices, winners.union(self._history(unanchored).select(*_UNADJUSTED)))
+
+        restated = self._history(_last_changed_actions(before, after)).where(F.col("ts") < F.col("ex_date"))
+        others = restated.join(winners, list(BARS.columns), "left_anti").select(*_UNADJUSTED)
+        return _adjusted(winners.union(others), after)
+
+    def _history(self, symbols: DataFrame) -> DataFrame:
+        return self._table.read_for(symbols).join(symbols, "symbol")
+
+    def _store_factors(self, notices: DataFrame, bars: DataFrame) -> DataFrame:
+        """Factors are filed under the write of bars that is to use them, so both take effect at the same moment."""
+        factors = update_factors(notices, bars.select(*BARS.columns, "delivered.*"))
+        return write_table(self._factor_folder(self._table.next_version), factors)
+
+    def _factor_folder(self, version: str) -> Folder:
+        return self._table.folder / "factors" / version
+
+
+def _adjusted(bars: DataFrame, factors: DataFrame) -> DataFrame:
+    return apply_factors(bars.select("*", "delivered.*"), factors)
+
+
+def _last_changed_actions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per symbol, the `ex_date` of its last action whose factor differs. One that is absent has the factor 1."""
+    old, new = (table.select(*BARS.columns, F.col("factor").alias(n)) for table, n in ((before, "old"), (after, "new")))
+    compared = old.join(new, list(BARS.columns), "full").fillna(1.0, ["old", "new"])
+    return compared.where(F.col("old") != F.col("new")).groupBy("symbol").agg(F.max("ts").alias("ex_date"))

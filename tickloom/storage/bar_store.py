@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.folders import Folder
 from tickloom.functions.series import BARS
 from tickloom.operators.deliveries import BAR_COLUMNS, BAR_SCHEMA, latest_bars
+from tickloom.storage.partitioning import BY_YEAR
 from tickloom.storage.table import Table, outranks_stored
 
 
@@ -18,14 +19,14 @@ class BarStore:
     """
 
     def __init__(self, folder: Folder) -> None:
-        self._table = Table(folder, BARS.columns, f"{BAR_SCHEMA}, ingest_seq bigint, outcome string")
+        self._table = Table(folder, BARS.columns, f"{BAR_SCHEMA}, ingest_seq bigint, outcome string", BY_YEAR)
 
     def read(self) -> DataFrame:
         """The bars as of the last completed merge."""
         return self._table.read()
 
     def merge(self, deliveries: DataFrame, label: str | None = None) -> DataFrame:
-        """Take in deliveries, in any order and any number of times. Writes and returns only the bars that change.
+        """Take in deliveries, in any order and any number of times, and return the bars that change.
 
         The first merge is the first build. A merge whose `label` has been completed before is skipped.
         """

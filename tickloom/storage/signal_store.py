@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tickloom.folders import Folder, materialize
 from tickloom.functions.series import RUNS, TIMELINES
 from tickloom.operators.alignment import latest_runs, latest_signals, rows_of_model
-from tickloom.operators.deliveries import keep_last
 from tickloom.operators.joins import salted_lookup
-from tickloom.storage.table import REMOVED, Table, outranks_stored
+from tickloom.storage.partitioning import BY_SYMBOL
+from tickloom.storage.table import Table, outranks_stored
 
 
 class SignalStore:
@@ -18,8 +18,8 @@ class SignalStore:
 
     def __init__(self, folder: Folder) -> None:
         # Runs are kept apart from signals, because a run without signals must still shut out older runs.
-        self._runs = Table(folder / "runs", RUNS.keys, "model string, symbol string, run_id bigint")
-        self._signals = Table(folder / "signals", RUNS.columns)
+        self._runs = Table(folder / "runs", RUNS.keys, "model string, symbol string, run_id bigint", BY_SYMBOL)
+        self._signals = Table(folder / "signals", RUNS.keys, partitioning=BY_SYMBOL)
 
     def read(self) -> DataFrame:
         """All signals; a missing `exposure` is stored as 0."""
@@ -32,21 +32,20 @@ class SignalStore:
 
     def register(self, model_runs: DataFrame, model_signals: DataFrame) -> None:
         """Store the signals of the runs that outrank what is stored. Order and repetition make no difference."""
+        self._record_runs()
         offered = self._runs.with_stored(latest_runs(model_runs))
         winners = materialize(offered.where(outranks_stored("run_id")).select(*RUNS.keys, "run_id"))
         if self._runs.exists and winners.isEmpty():
             return
-        changes = salted_lookup(latest_signals(model_signals), TIMELINES, winners, "inner").select(
+        signals = salted_lookup(latest_signals(model_signals), TIMELINES, winners, "inner").select(
             *RUNS.columns, "run_id", F.coalesce("exposure", F.lit(0.0)).alias("exposure")
         )
-        if self._signals.exists:
-            both = changes.unionByName(self._removals(winners), allowMissingColumns=True)
-            changes = keep_last(both, RUNS.columns, "run_id").select(*both.columns)
-
-        # Runs are recorded last: after a stop in between they still count as new, and their signals are written again.
-        self._signals.upsert(changes)
-        self._runs.upsert(winners)
-
-    def _removals(self, winners: DataFrame) -> DataFrame:
-        contested = salted_lookup(self.read(), RUNS, winners.withColumnRenamed("run_id", "winner"), "inner")
-        return contested.where(F.col("run_id") < F.col("winner")).drop("winner").withColumn(REMOVED, F.lit(True))
+        # A row without a time stands for the run itself, and clears away the older run even if no signal follows.
+        self._signals.upsert(signals.unionByName(winners, allowMissingColumns=True), keep=F.isnotnull("ts"))
+        self._record_runs()
+
+    def _record_runs(self) -> None:
+        """Note the runs of the last write of signals, unless that is done. A stop may have come between the two."""
+        if self._signals.exists and not self._runs.has_label(self._signals.version):
+            runs = self._signals.batch().where(F.isnull("ts")).select(*RUNS.keys, "run_id")
+            self._runs.upsert(runs, self._signals.version)

@@ -11,7 +11,6 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from tickloom.folders import Folder
-from tickloom.storage.table import Table
 
 logger = logging.getLogger(__name__)
 
@@ -21,10 +20,15 @@ def snapshot(cache: Folder, identity: str, rows: DataFrame, force_refresh: bool
 
     `rows` are computed and kept only if that is forced, or the snapshot is absent, half-written, empty or unreadable.
     """
-    table = Table(cache / _folder_name(identity))
-    if not force_refresh and _is_usable(table):
-        return table.read()
-    return table.replace(rows)
+    folder = cache / _folder_name(identity)
+    if not force_refresh and (marker := folder.last_published()) and _has_all_files(folder, marker):
+        kept = (folder / marker["version"]).read_parquet(rows.schema)
+        if _is_readable(folder, marker["version"], kept):
+            return kept
+    version = folder.next_version()
+    written = (folder / version).write_parquet(rows)
+    folder.publish(version, {"version": version, "bytes": (folder / version).size()})
+    return written
 
 
 def remembered(cache: Folder, identity: str, compute: Callable[[], str], force_refresh: bool = False) -> str:
@@ -46,17 +50,19 @@ def _folder_name(identity: str) -> str:
     return uuid.uuid5(uuid.NAMESPACE_OID, identity).hex
 
 
-def _is_usable(table: Table) -> bool:
-    """Judge a snapshot by its files' sizes and times and its first row; decode it all only if it was written over.
+def _has_all_files(folder: Folder, marker: dict) -> bool:
+    return marker.get("version") in folder.entries() and (folder / marker["version"]).size() == marker["bytes"]
+
+
+def _is_readable(folder: Folder, version: str, rows: DataFrame) -> bool:
+    """Judge a snapshot by its first row; decode it all only if a file was written after its marker.
 
     Decay that changes neither sizes nor times is left to the checksums, which fail the job that reads it.
     """
-    if not (table.exists and table.has_all_files()):
-        return False
     try:
-        if table.was_overwritten():
-            table.read().write.format("noop").mode("append").save()
-        return not table.read().isEmpty()
+        if (folder / version).last_modified() > (folder / f"{version}.json").last_modified():
+            rows.write.format("noop").mode("append").save()
+        return not rows.isEmpty()
     except (PySparkException, Py4JJavaError):
-        logger.warning("the snapshot in %s is unreadable and will be rebuilt", table.folder.path)
+        logger.warning("the snapshot in %s is unreadable and will be rebuilt", folder.path)
         return False

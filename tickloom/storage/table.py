@@ -1,17 +1,17 @@
-"""A Parquet table that can be replaced or upserted without ever being half-written.
+"""Parquet tables that a stopped job never leaves half-written.
 
-Plain Parquet has no transactions, and jobs can be stopped at any moment. So every write goes to a new
-numbered folder (a *part*), and counts only once a small JSON file beside it lists the parts that now make
-up the table. An upsert writes just the changed rows; on reading, a key's row in the newest part wins.
+Every write is an ordinary Spark write into a new numbered folder, and counts once a marker beside that folder says that
+it is complete. An upsert joins a batch with the partitions that it touches and writes just those again, so a partition
+is simply read from the newest complete folder that has it.
 
-One job at a time may write to a table. Nothing is ever deleted: `unused_parts` lists what can go.
+One job at a time may write to a table. Nothing is ever deleted: `unused_folders` lists what can go.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
-from functools import partial, reduce
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,190 +19,158 @@ from pyspark.sql.types import StructType
 
 from tickloom.concurrency import run_together
 from tickloom.folders import Folder
-from tickloom.operators.joins import Sieve, sieve_for
+from tickloom.operators.joins import sieve_for
 from tickloom.operators.layout import small_table
+from tickloom.storage.partitioning import Partitioning
 
-# An upserted row in which this column is true removes its key from the table.
-REMOVED = "_removed"
-
-MAX_PARTS = 8
-
-# The number of folders into which a new table that is kept by symbol divides each part.
-BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.tickloom.symbolBuckets", 8
-
-# Below this size, joining the whole table is cheaper than finding out which rows a batch can touch.
-LARGE_TABLE_BYTES = 32 * 2**20
-
-_PART, _BUCKET = "_part", "_bucket"
-
-
-@dataclass(frozen=True)
-class _Commit:
-    """A state of the table: the bytes of each live part, oldest first, and the part that each label wrote."""
-
-    key: list[str]
-    schema: dict
-    parts: dict[str, int]
-    labels: dict[str, str]
-    n_buckets: int = 0
+_PARTITION = "partition"
 
 
 class Table:
     """The table in `folder`.
 
-    Writers that upsert give its unique, non-null `key`; without one, `upsert` appends. With a `schema`, a
-    table that was never written reads as empty. A table kept `by_symbol` is partitioned by a hash of the symbol,
-    so that a lookup opens only the files that can hold its symbols. Readers need none of these.
+    A writer gives the `partitioning`, and either the non-null `key` by which it upserts, or no key if it appends. With
+    a `schema`, a table that was never written reads as empty. Readers need none of these.
+
+    A write under a `label` that has been completed before is not repeated, but returns the rows that it was given the
+    first time. So a job that is run again after a stop takes effect exactly once.
     """
 
     def __init__(
-        self, folder: Folder, key: Sequence[str] = (), schema: str | None = None, by_symbol: bool = False
+        self,
+        folder: Folder,
+        key: Sequence[str] = (),
+        schema: str | None = None,
+        partitioning: Partitioning = Partitioning(),
     ) -> None:
-        self.folder = folder
-        self._declared_schema = schema
-        published = folder.last_published()
-        self._commit = _Commit(**published) if published else None
-        self.key = list(key or (self._commit.key if self._commit else ()))
-        wanted_buckets = int(folder.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))) if by_symbol else 0
-        self._n_buckets = self._commit.n_buckets if self._commit else wanted_buckets
+        self.folder, self.key, self._declared_schema = folder, list(key), schema
+        self._markers, self._labelled, self._paths = {}, {}, {}
+        for version, marker in folder.published():
+            self._count_in(version, marker)
+        chosen = self._markers[self.version]["partitioning"] if self.exists else None
+        self._partitioning = Partitioning(**chosen) if chosen else partitioning.as_set_in(folder.spark)
 
     @property
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return self._commit is not None
+        return bool(self._markers)
 
     @property
     def version(self) -> str | None:
-        """The name of the newest part, if any."""
-        return max(self._commit.parts) if self._commit else None
+        """The folder of the last completed write, if any."""
+        return next(reversed(self._markers), None)
+
+    @property
+    def next_version(self) -> str:
+        """The folder that the next write will take."""
+        return self.folder.next_version(self.version)
 
     def has_label(self, label: str | None) -> bool:
-        """Whether a write of the current batch was made under this label."""
-        return self.exists and label in self._commit.labels
+        """Whether a write has been completed under this label."""
+        return label is not None and label in self._labelled
 
     def read(self) -> DataFrame:
         """The rows as of the last completed write. Later writes do not affect the result."""
-        if self._commit:
-            return _without_removed(self._newest_rows(list(self._commit.parts)))
-        if self._declared_schema:
-            return small_table(self.folder.spark, [], self._declared_schema)
-        raise FileNotFoundError(f"no table has been written to {self.folder.path}")
+        return self._read(self._paths)
 
-    def read_newest_part(self) -> DataFrame:
-        """The rows that the last completed write stored."""
-        return _without_removed(self._newest_rows([self.version]))
+    def read_for(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions in which `rows` may lie, going by the columns that they have."""
+        return self._read(self._partitioning.matching(self._paths, rows) if self._paths else ())
 
-    def read_for(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The stored rows that share `keys` with any of `rows`, and perhaps others.
-
-        A join to these, rather than to the whole table, keeps a small batch from shuffling a large table.
-        """
-        if not self._commit or sum(self._commit.parts.values()) < LARGE_TABLE_BYTES:
-            return self.read()
-        sieve, in_buckets = sieve_for(rows, keys), F.lit(True)
-        if self._n_buckets and "symbol" in keys:
-            in_buckets = F.col(_BUCKET).isin([number for (number,) in rows.select(self._bucket()).distinct().collect()])
-        return _without_removed(self._newest_rows(list(self._commit.parts), lambda part: sieve(part.where(in_buckets))))
+    def batch(self, label: str | None = None) -> DataFrame:
+        """The rows that were given to the write with this label, by default to the last write."""
+        version = self.version if label is None else self._labelled[label]
+        schema, folder = StructType.fromJson(self._markers[version]["schema"]), self.folder / version
+        return (folder / ("batch" if (folder / "batch").exists() else "rows")).read_parquet(schema).drop(_PARTITION)
 
     def with_stored(self, rows: DataFrame) -> DataFrame:
         """Add `stored`: the table's present row for each row's key as a struct, or null."""
-        stored = self.read_for(rows, self.key).select(*self.key, F.struct("*").alias("stored"))
-        return rows.join(stored, self.key, "left")
+        return rows.join(self.read_for(rows).select(*self.key, F.struct("*").alias("stored")), self.key, "left")
 
     def without_stored(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose `keys` the table does not hold yet."""
-        return rows.join(self.read_for(rows, keys), list(keys), "left_anti").select(*rows.columns)
+        if not self._paths:
+            return rows
+        return rows.join(sieve_for(rows, keys)(self.read_for(rows)), list(keys), "left_anti").select(*rows.columns)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table, and return them as read back."""
-        return self._write(rows, kept_parts={}, kept_labels={})
+    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Add `rows` without touching any stored file, and return them as read back."""
+        if not self.has_label(label):
+            self._write(self.next_version, rows, rows.schema, label, appends=True)
+        return self.batch(label)
 
-    def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Insert or overwrite `rows` by key, and return them as read back.
+    def upsert(self, rows: DataFrame, label: str | None = None, keep: Column | None = None) -> DataFrame:
+        """Put `rows` in the place of all stored rows with the same key, and return them as read back.
 
-        A label is `batch` or `batch/step`. A write under a known label is not repeated: the rows it wrote at the
-        time are returned. All labels of a batch stay known until another batch writes, so a batch that is run
-        again after a stop takes effect exactly once, however many steps it has. Columns whose names start with
-        an underscore are returned too, but do not become columns of the table.
+        A row that fails `keep` only removes the stored ones. Columns whose names start with an underscore are returned,
+        but do not become columns of the table.
         """
-        if not self._commit:
-            return self._write(rows, kept_parts={}, kept_labels={}, label=label)
         if self.has_label(label):
-            return self._read_part(self._commit.labels[label], rows.schema).drop(_BUCKET)
-        if len(self._commit.parts) >= MAX_PARTS:
-            self._merge_small_parts()
-        return self._write(rows, self._commit.parts, self._commit.labels, label)
-
-    def has_all_files(self) -> bool:
-        """Whether every live part still has the size with which it was written."""
-        present = set(self.folder.entries())
-        return all(name in present and (self.folder / name).size() == n for name, n in self._commit.parts.items())
-
-    def was_overwritten(self) -> bool:
-        """Whether a file of a live part was written after the table's last completed write."""
-        completed = (self.folder / f"{self.version}.json").last_modified()
-        return any((self.folder / name).last_modified() > completed for name in self._commit.parts)
-
-    def unused_parts(self) -> list[str]:
-        """The paths of superseded and unfinished parts. They can be deleted while no job uses the table."""
-        used = {*self._commit.parts, *self._commit.labels.values()} if self._commit else set()
+            return self.batch(label)
+        version, columns, touched = self.next_version, _stored_fields(rows.schema).names, set()
+        merged = rows
+        if self.exists or keep is not None or columns != rows.columns:
+            batch = (self.folder / version / "batch").write_parquet(rows)
+            merged = (batch if keep is None else batch.where(keep)).select(*columns)
+            if self._paths and (touched := self._partitioning.matching(self._paths, batch)):
+                replaced = batch.select(*self.key).distinct()
+                merged = merged.unionByName(self._read(touched).join(replaced, self.key, "left_anti"))
+        self._write(version, merged, rows.schema, label, rewritten=touched)
+        return self.batch()
+
+    def unused_folders(self) -> list[str]:
+        """The paths of superseded and unfinished writes. They can be deleted once the job that writes has finished."""
+        used = {self.version, *(path.partition("/")[0] for paths in self._paths.values() for path in paths)}
         return [(self.folder / name).path for name in self.folder.entries() if name.isdigit() and name not in used]
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.hash("symbol"), self._n_buckets)
-
-    def _read_part(self, name: str, schema: StructType) -> DataFrame:
-        with_bucket = StructType(list(schema)).add(_BUCKET, "integer")
-        return (self.folder / name).read_parquet(with_bucket if self._n_buckets else schema)
-
-    def _newest_rows(self, names: Sequence[str], sieve: Sieve = lambda rows: rows) -> DataFrame:
-        """Each key's row from the last of the parts that has it. The oldest, largest part is only probed."""
-        schema = StructType.fromJson(self._commit.schema).add(REMOVED, "boolean")
-        stored = (sieve(self._read_part(name, schema)).drop(_BUCKET) for name in names)
-        parts = [rows.withColumn(_PART, F.lit(number)) for number, rows in enumerate(stored)]
-        rows = reduce(DataFrame.unionByName, parts)
-        if self.key and len(parts) > 1:
-            newer = reduce(DataFrame.unionByName, parts[1:]).select(F.struct(*self.key, _PART).alias("newer"))
-            same_key = [F.col(name) == F.col("newer")[name] for name in self.key]
-            rows = rows.join(newer, [*same_key, F.col(_PART) < F.col("newer")[_PART]], "left_anti")
-        return rows.drop(_PART)
-
-    def _merge_small_parts(self) -> None:
-        """Rewrite the newest parts as one. A part is rewritten only once those after it outweigh it."""
-        names, sizes = list(self._commit.parts), list(self._commit.parts.values())
-        first = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), len(sizes) - 2)
-        rows = self._newest_rows(names[first:]) if first else self.read()
-        by_time = rows.orderBy("ts", *self.key) if "ts" in rows.columns and not self._n_buckets else rows
-        self._write(by_time, dict(zip(names[:first], sizes)), self._commit.labels)
+    def _read(self, partitions: Collection[str]) -> DataFrame:
+        if not self.exists:
+            if self._declared_schema:
+                return small_table(self.folder.spark, [], self._declared_schema)
+            raise FileNotFoundError(f"no table has been written to {self.folder.path}")
+        schema = _stored_fields(StructType.fromJson(self._markers[self.version]["schema"]))
+        paths = [(self.folder / path).path for name in sorted(partitions) for path in self._paths[name]]
+        return self.folder.spark.read.schema(schema).parquet(*paths)
 
     def _write(
-        self, rows: DataFrame, kept_parts: Mapping[str, int], kept_labels: Mapping[str, str], label: str | None = None
-    ) -> DataFrame:
-        name = self.folder.next_version(self.version)
-        if self._n_buckets:
-            bucketed = rows.withColumn(_BUCKET, self._bucket()).sortWithinPartitions(_BUCKET, *self.key)
-            written = (self.folder / name).write_parquet(bucketed, _BUCKET).drop(_BUCKET)
-        else:
-            written = (self.folder / name).write_parquet(rows)
-
-        labels = dict(kept_labels)
-        if label:
-            batch = label.partition("/")[0]
-            labels = {kept: part for kept, part in labels.items() if kept.partition("/")[0] == batch} | {label: name}
-        commit = _Commit(
-            key=self.key,
-            schema=StructType([field for field in rows.schema if not field.name.startswith("_")]).jsonValue(),
-            parts={**kept_parts, name: (self.folder / name).size()},
-            labels=labels,
-            n_buckets=self._n_buckets,
-        )
-        self.folder.publish(name, asdict(commit))
-        self._commit = commit
-        return written
-
-
-def _without_removed(rows: DataFrame) -> DataFrame:
-    return rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED)
+        self,
+        version: str,
+        rows: DataFrame,
+        schema: StructType,
+        label: str | None,
+        rewritten: Collection[str] = (),
+        appends: bool = False,
+    ) -> None:
+        target = self.folder / version / "rows"
+        # Rebalancing gives a small partition one file, and spreads a large one over many tasks.
+        named = rows.withColumn(_PARTITION, self._partitioning.name()).hint("rebalance", _PARTITION)
+        target.save_parquet(named.sortWithinPartitions(_PARTITION, *self.key), [_PARTITION])
+        for emptied in set(rewritten) - set(_partitions_in(target)):
+            (target / f"{_PARTITION}={emptied}").create()
+        marker = _marker(schema) | {"label": label, "appends": appends, "partitioning": asdict(self._partitioning)}
+        self.folder.publish(version, marker)
+        self._count_in(version, marker)
+
+    def _count_in(self, version: str, marker: dict) -> None:
+        self._markers[version], self._labelled[marker["label"]] = marker, version
+        if not marker["partitioning"]:
+            self._paths = {"": [version]}
+            return
+        for name in _partitions_in(self.folder / version / "rows"):
+            earlier = self._paths.get(name, []) if marker["appends"] else []
+            self._paths[name] = [*earlier, f"{version}/rows/{_PARTITION}={name}"]
+
+
+def _partitions_in(folder: Folder) -> list[str]:
+    return [name.partition("=")[2] for name in folder.entries() if name.startswith(f"{_PARTITION}=")]
+
+
+def _stored_fields(schema: StructType) -> StructType:
+    return StructType([field for field in schema if not field.name.startswith("_")])
+
+
+def _marker(schema: StructType) -> dict:
+    return {"schema": schema.jsonValue(), "label": None, "partitioning": None}
 
 
 def outranks_stored(arrival: str) -> Column:
@@ -221,8 +189,11 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_table(folder: Folder, rows: DataFrame) -> DataFrame:
-    """Make `rows` the table in `folder`, and return them as read back."""
-    return Table(folder).replace(rows)
+    """Make `rows`, laid out as they are, the whole of a table that is never upserted, and return them as read back."""
+    version = folder.next_version()
+    written = (folder / version).write_parquet(rows)
+    folder.publish(version, _marker(rows.schema))
+    return written
 
 
 def write_tables(folder: Folder, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

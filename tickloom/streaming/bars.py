@@ -12,11 +12,11 @@ from tickloom.folders import output_folder, while_cached
 from tickloom.functions.reshape import fan_out
 from tickloom.functions.series import BARS, TRADES
 from tickloom.operators.deliveries import BAR_SCHEMA, BAR_VALUES, distinct_trades, latest_bars
-from tickloom.operators.layout import in_series_order
 from tickloom.operators.resample import bars_from_trades
 from tickloom.sources import bar_files
 from tickloom.sources.bar_files import INTRADAY_BARS
 from tickloom.sources.feeds import SCHEMAS
+from tickloom.storage.partitioning import BY_DAY, BY_MONTH, BY_YEAR, Partitioning
 from tickloom.storage.table import Table, outranks_stored, plus_stored
 from tickloom.streaming.runner import run_stream
 
@@ -31,7 +31,7 @@ _FILE_LOG_SCHEMA = (
 def stream_bar_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, **options) -> DataFrame:
     """Keep the table `bars` current from a stream of daily deliveries and corrections."""
     out = output_folder(spark, out_dir)
-    bars = Table(out / "bars", BARS.columns, f"{BAR_SCHEMA}, ingest_seq bigint, n_deliveries bigint")
+    bars = Table(out / "bars", BARS.columns, f"{BAR_SCHEMA}, ingest_seq bigint, n_deliveries bigint", BY_YEAR)
 
     def take_in(deliveries: DataFrame, label: str) -> None:
         is_newer = outranks_stored("ingest_seq")
@@ -57,15 +57,15 @@ def stream_tick_bars(
     place goes to `late_trades` and into no bar; any other counts whenever it is read.
     """
     out = output_folder(spark, out_dir)
-    trades, late_trades = (Table(out / name, schema=SCHEMAS["ticks"]) for name in ("trades", "late_trades"))
-    bars = Table(out / "bars", BARS.columns, _TRADE_BAR_SCHEMA)
+    trades, late_trades = (Table(out / name, (), SCHEMAS["ticks"], BY_DAY) for name in ("trades", "late_trades"))
+    bars = Table(out / "bars", BARS.columns, _TRADE_BAR_SCHEMA, BY_DAY)
     is_late = F.col("received_at") > F.col("ts") + F.lit(max_delay_minutes).cast("interval minute")
 
     def take_in(ticks: DataFrame, label: str) -> None:
-        fresh = trades.upsert(trades.without_stored(distinct_trades(ticks), TRADES.order), label)
+        fresh = trades.append(trades.without_stored(distinct_trades(ticks), TRADES.order), label)
         extended = _extend_bars(bars.with_stored(bars_from_trades(fresh.where(~is_late), bar_size)))
         late = fresh.where(is_late)
-        run_together(spark, [partial(bars.upsert, extended, label), partial(late_trades.upsert, late, label)])
+        run_together(spark, [partial(bars.upsert, extended, label), partial(late_trades.append, late, label)])
 
     run_stream(data_dir, "ticks", out, take_in, **options)
     return bars.read().drop("first_trade", "last_trade")
@@ -91,17 +91,18 @@ def stream_file_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     Good lines are upserted into the table `bars`; rejected files and bad lines go to `quarantine`.
     """
     out = output_folder(spark, out_dir)
-    bars = Table(out / "bars", INTRADAY_BARS.columns, f"{BAR_SCHEMA}, bar_size string, file_id bigint")
-    quarantine, log = Table(out / "quarantine"), Table(out / "log", ["file_id"], _FILE_LOG_SCHEMA)
+    bars = Table(out / "bars", INTRADAY_BARS.columns, f"{BAR_SCHEMA}, bar_size string, file_id bigint", BY_MONTH)
+    log = Table(out / "log", ["file_id"], _FILE_LOG_SCHEMA, Partitioning(hashed="file_id"))
+    quarantine = Table(out / "quarantine")
 
     def take_in(files: DataFrame, label: str) -> None:
         with while_cached(bar_files.parse_lines(files)) as lines:
             winners = bars.with_stored(bar_files.winning_bars(lines)).where(outranks_stored("file_id"))
             changes = winners.withColumn("_displaced_file", F.col("stored.file_id")).drop("stored")
-            written = bars.upsert(in_series_order(changes, INTRADAY_BARS), label)
+            written = bars.upsert(changes, label)
             entries = _log_entries(bar_files.file_log(files, lines), log, written)
             bad = bar_files.bad_lines(lines)
-            run_together(spark, [partial(log.upsert, entries, label), partial(quarantine.upsert, bad, label)])
+            run_together(spark, [partial(log.upsert, entries, label), partial(quarantine.append, bad, label)])
 
     run_stream(data_dir, "bar_files", out, take_in, **options)
     return log.read()
@@ -111,7 +112,7 @@ def _log_entries(new_files: DataFrame, log: Table, written: DataFrame) -> DataFr
     """The entries of the new files with the bars they won, and of the earlier files that lost bars to them."""
     moves = fan_out([{"file_id": F.col("file_id"), "gain": 1}, {"file_id": F.col("_displaced_file"), "gain": -1}])
     gains = written.select(moves).groupBy("file_id").agg(F.sum("gain").alias("gain"))
-    losers = log.read_for(gains, ["file_id"]).join(gains, "file_id", "left_semi")
+    losers = log.read_for(gains).join(gains, "file_id", "left_semi")
     entries = new_files.withColumn("n_current", F.lit(0)).unionByName(losers)
     n_current = F.col("n_current") + F.coalesce("gain", F.lit(0))
     return entries.join(gains, "file_id", "left").withColumn("n_current", n_current).drop("gain")

@@ -14,6 +14,7 @@ from tickloom.operators.classification import LABEL, confusion_counts
 from tickloom.operators.joins import sieve_for
 from tickloom.sources import inputs
 from tickloom.sources.feeds import SCHEMAS, read_feed
+from tickloom.storage.partitioning import BY_SYMBOL, BY_YEAR
 from tickloom.storage.table import Table, outranks_stored, plus_stored
 from tickloom.streaming.runner import run_stream
 
@@ -30,11 +31,12 @@ def stream_model_scoreboard(spark: SparkSession, data_dir: str, out_dir: str | N
     changes one, the row moves from its old cell to the new.
     """
     out = output_folder(spark, out_dir)
-    predictions, scoreboard = Table(out / "predictions", alignment.SIGNAL_KEY), Table(out / "scoreboard", RUNS.keys)
+    predictions = Table(out / "predictions", alignment.SIGNAL_KEY, partitioning=BY_YEAR)
+    scoreboard = Table(out / "scoreboard", RUNS.keys, partitioning=BY_SYMBOL)
     if not scoreboard.exists:
         labelled = inputs.labels(spark, data_dir).where(F.isnotnull(LABEL)).select("run_id", "ts", *RUNS.keys, LABEL)
         flat = labelled.withColumns({"signal_seq": F.lit(None).cast("bigint"), "prediction": F.lit(0)})
-        scoreboard.replace(confusion_counts(predictions.replace(flat)).withColumn("accuracy", accuracy()))
+        scoreboard.upsert(confusion_counts(predictions.upsert(flat, "flat")).withColumn("accuracy", accuracy()))
 
     def take_in(signals: DataFrame, label: str) -> None:
         offered = predictions.with_stored(alignment.latest_signals(signals))
@@ -70,17 +72,17 @@ def stream_equity(spark: SparkSession, data_dir: str, out_dir: str | None = None
     a batch reads those of its own symbols.
     """
     out = output_folder(spark, out_dir)
-    seen = Table(out / "returns", schema=SCHEMAS["realized_returns"])
-    equity = Table(out / "equity", RUNS.keys, _EQUITY_SCHEMA)
-    runs, signals = Table(out / "runs", RUNS.keys, by_symbol=True), read_feed(spark, data_dir, "model_signals")
+    seen = Table(out / "returns", (), SCHEMAS["realized_returns"], BY_YEAR)
+    equity = Table(out / "equity", RUNS.keys, _EQUITY_SCHEMA, BY_SYMBOL)
+    runs, signals = Table(out / "runs", RUNS.keys, partitioning=BY_SYMBOL), read_feed(spark, data_dir, "model_signals")
     if not runs.exists:
-        runs.replace(inputs.runs(spark, data_dir))
+        runs.upsert(inputs.runs(spark, data_dir))
 
     def take_in(returns: DataFrame, label: str) -> None:
         present = alignment.distinct_returns(returns).where(F.isnotnull("ret"))
-        fresh = seen.upsert(seen.without_stored(present, BARS.columns), label)
+        fresh = seen.append(seen.without_stored(present, BARS.columns), label)
         at_fresh_times = sieve_for(fresh.select("ts").distinct(), ["ts"])
-        concerned = runs.read_for(fresh.select("symbol").distinct(), BARS.keys)
+        concerned = runs.read_for(fresh)
         positions = alignment.timelines(concerned, fresh, alignment.latest_signals(at_fresh_times(signals)))
         gains = positions.groupBy(*RUNS.keys).agg(
             F.count("*").alias("n_returns"),

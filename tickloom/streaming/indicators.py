@@ -12,7 +12,8 @@ from tickloom.operators.indicators import CLOSE, FEATURES
 from tickloom.operators.positions import side_of_change
 from tickloom.operators.rules import is_uptrend
 from tickloom.storage.indicator_store import IndicatorStore
-from tickloom.storage.table import REMOVED, Table
+from tickloom.storage.partitioning import BY_SYMBOL, BY_YEAR
+from tickloom.storage.table import Table
 from tickloom.streaming.runner import run_stream
 
 _LATEST_SCHEMA = ", ".join(
@@ -24,7 +25,7 @@ _MARKER_SCHEMA = "symbol string, ts timestamp_ntz, side string, price double"
 def stream_indicators(spark: SparkSession, data_dir: str, out_dir: str | None = None, **options) -> DataFrame:
     """Keep the table `latest`, of every symbol's last bar and its indicators, current as bars stream in."""
     out = output_folder(spark, out_dir)
-    store, latest = IndicatorStore(out / "indicators"), Table(out / "latest", BARS.keys, _LATEST_SCHEMA)
+    store, latest = IndicatorStore(out / "indicators"), Table(out / "latest", BARS.keys, _LATEST_SCHEMA, BY_SYMBOL)
 
     def take_in(deliveries: DataFrame, label: str) -> None:
         last = keep_last(store.refresh(deliveries, label), BARS.keys, "bar_no")
@@ -37,19 +38,12 @@ def stream_indicators(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stream_trend_markers(spark: SparkSession, data_dir: str, out_dir: str | None = None, **options) -> DataFrame:
     """Keep the table `markers` of the trend rule's buys and sells, withdrawing those that corrections undo."""
     out = output_folder(spark, out_dir)
-    store, markers = IndicatorStore(out / "indicators"), Table(out / "markers", BARS.columns, _MARKER_SCHEMA)
+    store, markers = IndicatorStore(out / "indicators"), Table(out / "markers", BARS.columns, _MARKER_SCHEMA, BY_YEAR)
 
     def take_in(deliveries: DataFrame, label: str) -> None:
         renewed = store.refresh(deliveries, label, {"_was_uptrend": F.lag(is_uptrend()).over(BARS.ordered())})
-        markers.upsert(_marker_changes(renewed, markers), label)
+        side = side_of_change(is_uptrend(), F.col("_was_uptrend")).alias("side")
+        markers.upsert(renewed.select(*BARS.columns, side, F.col(CLOSE).alias("price")), label, F.isnotnull("side"))
 
     run_stream(data_dir, "daily_bars", out, take_in, **options)
     return markers.read()
-
-
-def _marker_changes(renewed: DataFrame, markers: Table) -> DataFrame:
-    """The markers on renewed bars, and the removal of those that stood there before and no longer do."""
-    side = side_of_change(is_uptrend(), F.col("_was_uptrend"))
-    judged = markers.with_stored(renewed.select(*BARS.columns, side.alias("side"), F.col(CLOSE).alias("price")))
-    changed = judged.where(F.isnotnull("side") | F.isnotnull("stored"))
-    return changed.drop("stored").withColumn(REMOVED, F.isnull("side"))
