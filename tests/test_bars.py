@@ -46,6 +46,13 @@ def test_trades_at_one_time_open_and_close_in_order_of_their_ids(spark):
     assert (bars["open_price"], bars["close_price"], bars["n_trades"]) == ([5, 5], [6, 6], [3, 3])
 
 
+def test_a_bar_whose_ids_lie_in_several_blocks_opens_and_closes_by_time_and_then_by_id(spark):
+    early, late = day(0.5), day(0.51)
+    rows = [(2**62, early, 2.0), (7, early, 1.0), (-(2**63), late, 9.0), (2**63 - 1, late, 4.0), (8, late, 0.5)]
+    trades = feed(spark, "ticks", [(trade_id, "A", ts, price, 3, day(1)) for trade_id, ts, price in rows * 3])
+    assert bars_at_sizes(trades, ["1h"]).collect() == [("1h", "A", early, 1, 9, 0.5, 4, 15, 5)]
+
+
 def test_bar_starts_on_a_day_whose_midnight_the_session_zone_skips(spark):
     starts = {
         "30m": datetime(2018, 11, 4, 0, 30),

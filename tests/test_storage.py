@@ -1,6 +1,8 @@
 import random
+from collections import Counter
+from contextlib import contextmanager
 from functools import partial, reduce
-from itertools import product
+from itertools import pairwise, product
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -8,17 +10,19 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, columns, day, deliveries_of, feed, run_sql, sql_of, started_together
+from tests.helpers import assert_same_rows, closes, columns, day, deliveries_of, feed, run_sql, sql_of, started_together
 from tickloom.folders import Folder, shared_folder
+from tickloom.operators.adjustment import adjust_for_actions
+from tickloom.operators.deliveries import BAR_COLUMNS, latest_bars
 from tickloom.plans import cleaning, upkeep
 from tickloom.plans.indicators_sql import INDICATOR_SET
 from tickloom.sources.feeds import read_feed
-from tickloom.storage import table as table_module
 from tickloom.storage.adjusted_store import AdjustedBarStore
 from tickloom.storage.bar_store import BarStore
 from tickloom.storage.indicator_store import IndicatorStore
+from tickloom.storage.partitioning import BUCKETS_SETTING, BY_YEAR, Partitioning
 from tickloom.storage.signal_store import SignalStore
-from tickloom.storage.table import REMOVED, Table, read_table
+from tickloom.storage.table import Table, read_table, write_table
 
 
 @pytest.fixture
@@ -27,47 +31,78 @@ def folder(spark, tmp_path):
 
 
 def entries(spark, values):
-    """Rows to upsert; a value of None removes its key."""
     rows = ", ".join(f"({key}, int({'NULL' if value is None else value}))" for key, value in values.items())
-    return spark.sql(f"SELECT *, value IS NULL AS {REMOVED} FROM VALUES {rows} AS t(key, value)").coalesce(1)
+    return spark.sql(f"SELECT * FROM VALUES {rows} AS t(key, value)").coalesce(1)
 
 
-def test_upserts_and_removals_behave_like_a_dictionary_while_parts_are_merged(spark, folder, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_PARTS", 3)
+def bars(spark, symbols, days, first_seq):
+    keys = enumerate(product(symbols, days), first_seq)
+    return feed(spark, "daily_bars", [(i, 0, day(0), s, day(n), *[100.0 + i % 7] * 4, 1) for i, (s, n) in keys])
+
+
+@contextmanager
+def unreadable(paths):
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path in contents:
+        path.write_bytes(b"unreadable")  # Made up for the test: any read of this file now fails.
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
+def without_symbol(paths, symbol):
+    return [path for path in paths if symbol not in pq.ParquetFile(path).read()["symbol"].to_pylist()]
+
+
+def test_upserts_and_removals_behave_like_a_dictionary_and_are_read_without_a_join(spark, folder):
     rng, expected = random.Random(3), {}
-    for step, size in enumerate([900, 5, 5, 5, 5, 900, 900, 5]):
-        changes = {key: rng.choice([None, step, rng.randrange(10**9)]) for key in rng.sample(range(size + 3), size)}
-        Table(folder, ["key"]).upsert(entries(spark, changes))
+    for size, values in ((900, [None, 1, 2]), (5, [None, 3]), (900, [None, 4]), (903, [None]), (2, [5])):
+        changes = {key: rng.choice(values) for key in rng.sample(range(903), size)}
+        table = Table(folder, ["key"], partitioning=Partitioning(hashed="key"))
+        assert table.upsert(entries(spark, changes), keep=F.isnotnull("value")).count() == size
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
-        assert sorted(read_table(spark, folder.path).collect()) == sorted(expected.items())
-        assert len(folder.last_published()["parts"]) <= 3
+        stored = read_table(spark, folder.path)
+        assert sorted(stored.collect()) == sorted(expected.items())
+        assert "Join" not in stored._jdf.queryExecution().executedPlan().toString()
+
+
+def test_an_upsert_neither_reads_nor_rewrites_the_partitions_that_it_does_not_touch(spark, folder, tmp_path):
+    table, prices = Table(folder, ["symbol", "ts"], partitioning=BY_YEAR), closes(spark, A=range(900))
+    table.upsert(prices.where("close_price < 800"))
+    with unreadable(tmp_path.glob("*/rows/partition=202[45]*/*.parquet")):
+        table.upsert(table.with_stored(prices.where("close_price >= 790")).drop("stored"))
+    assert [path.name for path in tmp_path.glob("00000002/rows/partition=*")] == ["partition=20260101T0000"]
+    assert_same_rows(read_table(spark, tmp_path), prices)
 
 
-def test_a_labelled_write_takes_effect_once(spark, folder):
-    Table(folder).upsert(entries(spark, {1: 1}), "step")
-    repeated = Table(folder).upsert(entries(spark, {2: 2}), "step")
-    assert repeated.drop(REMOVED).collect() == Table(folder).read().collect() == [(1, 1)]
+def test_a_table_keeps_the_partitioning_of_its_first_write(spark, tmp_path):
+    for n_buckets, value in ((3, 1), (5, 2)):
+        session = spark.newSession()
+        session.conf.set(BUCKETS_SETTING, n_buckets)
+        table = Table(Folder(session, str(tmp_path)), ["key"], partitioning=Partitioning(hashed="key"))
+        table.upsert(entries(session, dict.fromkeys(range(50), value)))
+    assert len(table.read().inputFiles()) == 3 and table.read().groupBy("value").count().collect() == [(2, 50)]
+    assert table.unused_folders() == [str(tmp_path / "00000001")]
 
 
-def test_labels_last_as_long_as_their_batch_however_many_there_are(spark, folder, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_PARTS", 100)
-    table, row, labels = Table(folder), entries(spark, {1: 1}), [f"batch-0/{step}" for step in range(70)]
-    for label in labels:
-        table.upsert(row, label)
-    assert all(map(Table(folder).has_label, labels))
-    table.upsert(row, "batch-1/0")
-    assert list(folder.last_published()["labels"]) == ["batch-1/0"]
+def test_a_labelled_write_takes_effect_once_whatever_is_written_after_it(spark, folder):
+    for key, label in enumerate(["first", "second", "third"]):
+        Table(folder).append(entries(spark, {key: 0}), label)
+    assert Table(folder).append(entries(spark, {9: 9}), "first").collect() == [(0, 0)]
+    assert sorted(Table(folder).read().collect()) == [(0, 0), (1, 0), (2, 0)]
+    assert Table(folder).unused_folders() == [] and not Table(folder).has_label(None)
 
 
 def test_an_unfinished_write_is_neither_read_nor_deleted(spark, folder, tmp_path):
-    before = Table(folder).replace(entries(spark, {1: 1}))
+    before = write_table(folder, entries(spark, {1: 1}))
     entries(spark, {2: 2}).write.parquet(str(tmp_path / "00000002"))
-    (tmp_path / "00000002.json").write_text('{"key": [')
+    (tmp_path / "00000002.json").write_text('{"schema": [')
     assert Table(folder).read().collect() == [(1, 1)]
 
-    Table(folder).replace(entries(spark, {3: 3}))
+    write_table(folder, entries(spark, {3: 3}))
     assert (Table(folder).read().collect(), before.count()) == ([(3, 3)], 1)
-    assert Table(folder).unused_parts() == [str(tmp_path / "00000001"), str(tmp_path / "00000002")]
+    assert Table(folder).unused_folders() == [str(tmp_path / "00000001"), str(tmp_path / "00000002")]
 
 
 def test_a_table_that_was_never_written_is_empty_only_if_its_schema_is_known(folder):
@@ -103,32 +138,17 @@ def test_a_refreshed_indicator_store_equals_a_fresh_one(spark, medium_data, fold
     assert_same_rows(store.read().select(*expected.column_names), expected)
 
 
-def test_an_append_reads_no_history_and_a_correction_only_its_bucket(spark, folder, tmp_path, monkeypatch):
-    def bars(symbols, days, first_seq):
-        keys = enumerate(product(symbols, days), first_seq)
-        return feed(spark, "daily_bars", [(i, 0, day(0), s, day(n), *[100.0 + i % 7] * 4, 1) for i, (s, n) in keys])
-
-    def damage(paths):
-        for path in paths:
-            path.write_bytes(b"unreadable")  # Made up for the test: any read of this file now fails.
-
-    monkeypatch.setattr(table_module, "LARGE_TABLE_BYTES", 0)
-    batches = [bars("ABCDEF", range(200), 0), bars("ABCDEF", [200], 2000), bars("ABCDEF", [195, 201], 3000)]
-    correction, store = bars("A", [70], 4000), IndicatorStore(folder / "store")
+def test_new_bars_read_no_earlier_year_and_a_correction_only_its_bucket(spark, folder, tmp_path):
+    batches = [bars(spark, "ABCDEF", *at) for at in ((range(180, 380), 0), ([380], 2000), ([375, 381], 3000))]
+    correction, store = bars(spark, "A", [250], 4000), IndicatorStore(folder / "store")
     store.refresh(batches[0])
     store.refresh(batches[1])
-    history = {path: path.read_bytes() for path in tmp_path.glob("store/00000001/*/*.parquet")}
-    own = [path for path in history if "A" in pq.ParquetFile(path).read()["symbol"].to_pylist()]
-    assert 0 < len(own) < len(history)
+    history = list(tmp_path.glob("store/*/rows/partition=2024*/*.parquet"))
+    with unreadable(history):
+        assert store.refresh(batches[2]).count() == 6 * 7
+    with unreadable(without_symbol(history, "A")):
+        assert store.refresh(correction).count() == 132
 
-    damage(history)
-    assert store.refresh(batches[2]).count() == 6 * 7
-    for path in own:
-        path.write_bytes(history[path])
-    assert store.refresh(correction).count() == 132
-
-    for path, content in history.items():
-        path.write_bytes(content)
     everything = reduce(DataFrame.union, batches, correction)
     assert_same_rows(store.read(), IndicatorStore(folder / "fresh").refresh(everything))
 
@@ -145,6 +165,36 @@ def test_the_adjusted_store_ends_alike_in_any_order_and_writes_only_changes(spar
         assert stored["outcome"] == ["restated", "updated", "inserted", "inserted"]
 
 
+def assert_adjusted(store, batches, actions):
+    expected = adjust_for_actions(latest_bars(reduce(DataFrame.union, batches)).select(*BAR_COLUMNS), actions)
+    assert_same_rows(store.read().select(*expected.columns), expected, atol=0)
+
+
+def test_only_a_changed_factor_makes_the_adjusted_store_read_a_symbols_past(spark, folder, tmp_path):
+    terms = [*((symbol, day(340), 1.0, None) for symbol in "ABCDEF"), ("A", day(425), 2.0, 2.0)]
+    actions = feed(spark, "corporate_actions", [(i, *row) for i, row in enumerate(terms)])
+    batches = [bars(spark, "ABCDEF", range(*days), 1000 * i) for i, days in enumerate(pairwise([300, 380, 410, 440]))]
+    store = AdjustedBarStore(folder, actions)
+    store.merge(batches[0])
+    history = list(tmp_path.glob("*/rows/partition=2024*/*.parquet"))
+    with unreadable(history):
+        assert store.merge(batches[1]).count() == 6 * 30
+    with unreadable(without_symbol(history, "A")):
+        assert store.merge(batches[2]).count() == 6 * 30 + 110
+    assert_adjusted(store, batches, actions)
+
+
+def test_new_corrected_and_withdrawn_actions_restate_the_adjusted_store(spark, folder):
+    deliveries = bars(spark, "ABCD", range(20), 0)
+    first = [(0, "A", day(5), 1.0, None), (1, "B", day(7), None, 2.0), (2, "C", day(9), 3.0, None)]
+    later = [first[0], first[2], (3, "A", day(5), 4.0, None), (4, "D", day(11), 5.0, None)]
+    for notices, n_changed in ((first, 80), (later, 5 + 7 + 11)):
+        actions = feed(spark, "corporate_actions", notices)
+        store = AdjustedBarStore(folder, actions)
+        assert store.merge(deliveries).count() == n_changed
+    assert_adjusted(store, [deliveries], actions)
+
+
 def test_a_run_without_signals_replaces_and_shuts_out_older_runs(spark, folder):
     runs = feed(spark, "model_runs", [(i, name, "A", 1, day(0), None) for i, name in enumerate(["M", "M", "M", "m"])])
     signals = feed(spark, "model_signals", [(run_id, run_id, day(run_id), None) for run_id in (0, 1, 3)])
@@ -192,3 +242,13 @@ def test_each_series_is_written_to_one_file_in_time_order(spark, odd_data, tmp_p
     files = [pq.read_table(path).to_pandas() for path in tmp_path.glob("bars/*/*.parquet")]
     in_order = [times.is_monotonic_increasing for rows in files for _, times in rows.groupby(keys)["ts"]]
     assert in_order == [True] * n_series
+
+
+def test_the_files_of_sorted_bars_hold_ranges_of_symbols_that_do_not_overlap(spark, medium_data, tmp_path):
+    n_bars = cleaning.sort_bars(spark, medium_data, tmp_path, n_files=5).count()
+    held = {path.name: pq.read_table(path)["symbol"].to_pylist() for path in sorted(tmp_path.glob("bars/*/*.parquet"))}
+    longest_series = max(max(Counter(symbols).values()) for symbols in held.values())
+    assert len(held) == 5 and max(map(len, held.values())) < n_bars / 5 + longest_series
+    assert all(max(before) < min(after) for before, after in pairwise(held.values()))
+    listed = read_table(spark, tmp_path / "files").select("file", "n_rows", "first_symbol", "last_symbol").collect()
+    assert sorted(listed) == [(name, len(symbols), symbols[0], symbols[-1]) for name, symbols in held.items()]

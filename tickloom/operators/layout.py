@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions.series import BARS, Series
@@ -16,6 +17,20 @@ def in_series_order(df: DataFrame, series: Series = BARS) -> DataFrame:
     return df.repartition(*series.keys).sortWithinPartitions(*series.columns)
 
 
+def in_key_ranges(df: DataFrame, series: Series = BARS, n_files: int | None = None) -> DataFrame:
+    """`in_series_order`, but each file holds a range of keys of its own, so a read of a few keys skips the other files.
+
+    The ranges are drawn from a sample of `df`, to be about equal in rows. Without `n_files`, Spark sizes the files.
+    """
+    return df.repartitionByRange(*([n_files] if n_files else []), *series.keys).sortWithinPartitions(*series.columns)
+
+
+def file_ranges(stored: DataFrame) -> DataFrame:
+    """For each `file` of a table as read from storage, its number of rows and its first and last symbol and time."""
+    ends = (end(name).alias(f"{side}_{name}") for name in BARS.columns for side, end in (("first", F.min), ("last", F.max)))
+    return stored.groupBy(F.col("_metadata.file_name").alias("file")).agg(F.count("*").alias("n_rows"), *ends)
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few result rows, such as a model's weights, as a DataFrame. Going through Arrow starts no Python worker."""
     fields = StructType.fromDDL(schema)

@@ -12,7 +12,7 @@ from tickloom.operators import deliveries, quality, resample
 from tickloom.operators.adjustment import adjust_for_actions
 from tickloom.operators.deliveries import BAR_COLUMNS
 from tickloom.operators.indicators import WINDOW_LOOKBACK
-from tickloom.operators.layout import in_series_order
+from tickloom.operators.layout import file_ranges, in_key_ranges
 from tickloom.sources import bar_files, inputs
 from tickloom.sources.feeds import read_feed
 from tickloom.storage.table import write_table, write_tables
@@ -46,23 +46,29 @@ def dedupe_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.add_bar_number(deliveries.latest_bars(read_feed(spark, data_dir, "daily_bars")))
 
 
-def sort_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export all daily bars to the table `bars`, each symbol in one file and in time order, with its `bar_no`."""
-    numbered = deliveries.add_bar_number(in_series_order(inputs.bars(spark, data_dir)))
-    return write_table(output_folder(spark, out_dir) / "bars", numbered.sortWithinPartitions(*BARS.columns))
+def sort_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_files: int | None = None) -> DataFrame:
+    """Export all daily bars to the table `bars`, each symbol in one file and in time order, with its `bar_no`.
+
+    The files' ranges of symbols do not overlap. The table `files` lists them, for readers that fetch single files.
+    """
+    out = output_folder(spark, out_dir)
+    numbered = deliveries.add_bar_number(in_key_ranges(inputs.bars(spark, data_dir), n_files=n_files))
+    bars = write_table(out / "bars", numbered.sortWithinPartitions(*BARS.columns))
+    write_table(out / "files", file_ranges(bars))
+    return bars
 
 
 def ingest_bar_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the downloaded intraday chunks into the table `bars`, and set bad lines aside in `quarantine`."""
     with while_cached(bar_files.parse_lines(read_feed(spark, data_dir, "bar_files"))) as lines:
-        bars = in_series_order(bar_files.winning_bars(lines), bar_files.INTRADAY_BARS)
+        bars = in_key_ranges(bar_files.winning_bars(lines), bar_files.INTRADAY_BARS)
         tables = {"bars": bars, "quarantine": bar_files.bad_lines(lines)}
         return write_tables(output_folder(spark, out_dir), tables)["bars"]
 
 
 def resample_bars(spark: SparkSession, data_dir: str, bar_sizes: Sequence[str] = ("30m", "1h", "1d")) -> DataFrame:
     """Bars of several sizes from single trades."""
-    return resample.bars_at_sizes(inputs.trades(spark, data_dir), bar_sizes)
+    return resample.bars_at_sizes(read_feed(spark, data_dir, "ticks"), bar_sizes)
 
 
 def resample_calendar_bars(spark: SparkSession, data_dir: str, bar_sizes: Sequence[str] = ("1wk", "1mo")) -> DataFrame:
