@@ -117,11 +117,11 @@ def test_cutting_the_start_before_adjusting_changes_no_price(spark, odd_data):
     assert_same_rows(bars, run_sql(statement, odd_data))
 
 
-def test_intraday_extracts_hold_whole_bars_built_from_trades(spark, odd_data):
+def test_intraday_extracts_hold_no_trade_from_after_their_end(spark, odd_data):
     start, end = "2024-01-01 10:10:00", "2024-01-02 10:10:00"
     bars = load_bars(spark, odd_data, start=start, end=end, bar_size="1h", adjust=False)
-    statement = f"""SELECT * EXCLUDE (bar_size, n_trades) FROM ({RESAMPLE_BARS})
-                    WHERE bar_size = '1h' AND ts >= '{start}' AND ts < '{end}'"""
+    so_far = RESAMPLE_BARS.replace("FROM ticks", f"FROM (FROM ticks WHERE ts < '{end}')")
+    statement = f"SELECT * EXCLUDE (bar_size, n_trades) FROM ({so_far}) WHERE bar_size = '1h' AND ts >= '{start}'"
     assert_same_rows(bars, run_sql(statement, odd_data))
 
 
@@ -132,11 +132,13 @@ def test_intraday_extracts_can_come_from_the_downloaded_chunks(spark, medium_dat
     assert_same_rows(bars, run_sql(statement, medium_data))
 
 
-def test_weekly_extracts_hold_the_weeks_that_start_in_the_span_and_hold_them_whole(spark, tmp_path):
+def test_weekly_extracts_hold_the_weeks_that_start_in_the_span_and_no_day_after_it(spark, tmp_path):
     bars = feed_table("daily_bars", [(n, 0, day(30), "A", day(n), *[float(n)] * 4, 1) for n in range(28)])
-    data = write_feeds(tmp_path, {"daily_bars": bars}, 1)
+    data = write_feeds(tmp_path, {"daily_bars": bars, "corporate_actions": feed_table("corporate_actions", [])}, 1)
     weeks = columns(loading.load_range_extract(spark, data, start=day(3), end=day(16), adjust=False, bar_size="1wk"))
-    assert (weeks["ts"], weeks["close_price"], weeks["volume"]) == ([day(7), day(14)], [13, 20], [7, 7])
+    assert (weeks["ts"], weeks["close_price"], weeks["volume"]) == ([day(7), day(14)], [13, 15], [7, 2])
+    weeks = columns(loading.load_period_extract(spark, data, lookback="7d", as_of=day(14), bar_size="1wk"))
+    assert (weeks["ts"], weeks["close_price"]) == ([day(7), day(14)], [13, 14])
     weeks = columns(loading.load_period_extract(spark, data, lookback="10d", adjust=False, bar_size="1wk"))
     assert (weeks["ts"], weeks["volume"]) == ([day(21)], [7])
     with pytest.raises(EmptyExtractError):

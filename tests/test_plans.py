@@ -36,9 +36,17 @@ def test_repeated_deliveries_are_reduced_before_they_are_shuffled(as_if_huge, sm
     assert "HashAggregate" in below_shuffles and "partial_max_by" in below_shuffles
 
 
+def test_trades_are_shuffled_once_and_their_copies_are_reduced_before_that(as_if_huge, small_data):
+    plan = plan_of(cleaning.resample_bars(as_if_huge, small_data))
+    of_bars, of_trades = operators(plan, "Exchange")
+    assert "bar_size" in of_bars and "trade_id" not in of_trades
+    assert "partial_collect_set" in plan.split("Exchange")[-1] and "Sort" not in plan
+
+
 def test_symbols_and_dates_reach_the_scan(spark, small_data):
     (scan,) = operators(plan_of(loading.scan_range(spark, small_data, ["ZUQO.V1", "X"])), "FileScan")
-    for pushed in ("In(symbol", "GreaterThanOrEqual(ts,2000-01-01", "LessThan(ts,2025-11-01", "IsNotNull(volume)"):
+    bounds = ("GreaterThanOrEqual(ts,2000-01-01", "LessThanOrEqual(ts,2025-10-31T23:59:59.999999)")
+    for pushed in ("In(symbol", *bounds, "IsNotNull(volume)"):
         assert pushed in scan
 
 

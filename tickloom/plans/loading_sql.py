@@ -14,6 +14,13 @@ SCAN_PERIOD = f"WITH {BARS} SELECT {BAR_COLUMNS} FROM bars WHERE {_last_years(2)
 
 SCAN_RANGE = f"WITH {BARS} SELECT {BAR_COLUMNS} FROM bars WHERE {_STUDY_RANGE}"
 
+LAY_OUT_FEEDS = " UNION ALL ".join(
+    f"""SELECT '{feed}' AS feed, date_trunc('{grain}', ts)::TIMESTAMP AS period_start, count(*) AS n_rows,
+               min(ts) AS first_ts, max(ts) AS last_ts
+        FROM {feed} GROUP BY 1, 2"""
+    for feed, grain in (("daily_bars", "year"), ("corporate_actions", "year"), ("ticks", "day"))
+)
+
 SNAPSHOT_BARS = f"WITH {ADJUSTED} SELECT {BAR_COLUMNS} FROM adjusted WHERE {_last_years(2)}"
 
 LOAD_PERIOD_EXTRACT = f"WITH {ADJUSTED} SELECT {BAR_COLUMNS} FROM adjusted WHERE {_last_years(5)}"

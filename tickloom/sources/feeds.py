@@ -1,13 +1,20 @@
 """The raw feeds and their declared schemas.
 
-A data folder holds each feed as `<name>.parquet`, which may be one file or a folder of files.
+A data folder holds each feed as `<name>.parquet`, which may be one file or a folder of files. A feed with a `ts` may
+also be laid out by its date, in folders such as `ts_year=2025/ts_month=3`; a read of a span then opens only its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import operator
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.folders import Folder
+from tickloom.validation import require_columns
 
 SCHEMAS = {
     "daily_bars": (
@@ -39,14 +46,33 @@ SCHEMAS = {
     "model_labels": "run_id bigint, ts timestamp_ntz, true_label int",
 }
 
+# The levels of folders by date, outermost first. A feed uses the first one, two or all three.
+DATE_LEVELS = {"year": F.year, "month": F.month, "day": F.day}
+
 
 def _location(spark: SparkSession, data_dir: str, name: str) -> Folder:
     return Folder(spark, str(data_dir)) / f"{name}.parquet"
 
 
-def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """All rows of a feed, as delivered."""
-    return _location(spark, data_dir, name).read_parquet(SCHEMAS[name])
+def read_feed(
+    spark: SparkSession, data_dir: str, name: str, since: Column | None = None, through: Column | None = None
+) -> DataFrame:
+    """The rows of a feed as delivered: all, or those whose `ts` lies within two constants, both included."""
+    rows = _location(spark, data_dir, name).read_parquet(SCHEMAS[name])
+    levels = _levels_of(rows)
+    for bound, is_within in ((since, operator.ge), (through, operator.le)):
+        if bound is not None:
+            rows = rows.where(is_within(F.col("ts"), bound))
+            if levels:
+                folder = _as_number([F.col(f"ts_{level}") for level in levels])
+                rows = rows.where(is_within(folder, _as_number([DATE_LEVELS[level](bound) for level in levels])))
+    return _without_date_columns(rows) if levels else rows
+
+
+def feed_years(spark: SparkSession, data_dir: str, name: str) -> list[int]:
+    """The years that have a folder in a feed, in order; none if it is not laid out by date."""
+    folders = (entry.partition("=") for entry in _location(spark, data_dir, name).entries())
+    return sorted(int(year) for column, _, year in folders if column == "ts_year" and year.isdigit())
 
 
 def feed_state(spark: SparkSession, data_dir: str, name: str) -> tuple[int, int]:
@@ -61,4 +87,37 @@ def stream_feed(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if location.is_file():
         # A file stream takes a folder or a pattern, so a single file is given as a pattern that only it matches.
         location = _location(spark, data_dir, f"{{{name}}}")
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(location.path)
+    files = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    return _without_date_columns(files.parquet(location.path))
+
+
+def append_by_date(rows: DataFrame, data_dir: str, name: str, grain: str = "year") -> None:
+    """Add rows to a feed that is laid out by `year`, `month` or `day`, or start one. Its grain must stay the same.
+
+    Within a folder, each new file holds a range of symbols in order, so that a read of a few skips the others too.
+    A busy date or symbol is spread over as many files as it needs.
+    """
+    location, columns = _location(rows.sparkSession, data_dir, name), StructType.fromDDL(SCHEMAS[name]).names
+    if grain not in DATE_LEVELS or "ts" not in columns:
+        raise ValueError(f"only a feed with a ts can be laid out, by {', '.join(DATE_LEVELS)}; not {name} by {grain!r}")
+    require_columns(rows, columns, "feed")
+    levels = list(DATE_LEVELS)[: list(DATE_LEVELS).index(grain) + 1]
+    if location.exists() and (present := location.read_parquet(SCHEMAS[name])).inputFiles():
+        if _levels_of(present) != levels:
+            raise ValueError(f"{location.path} is not laid out by {grain}")
+    dates = {f"ts_{level}": DATE_LEVELS[level]("ts") for level in levels}
+    order = [*dates, *(column for column in ("symbol", "run_id") if column in columns), "ts", columns[0]]
+    dated = rows.select(*columns).withColumns(dates).repartitionByRange(*order).sortWithinPartitions(*order)
+    location.save_parquet(dated, list(dates), append=True)
+
+
+def _levels_of(rows: DataFrame) -> list[str]:
+    return [level for level in DATE_LEVELS if f"ts_{level}" in rows.columns]
+
+
+def _as_number(date_parts: Sequence[Column]) -> Column:
+    return sum(part * 100**place for place, part in enumerate(reversed(date_parts)))
+
+
+def _without_date_columns(rows: DataFrame) -> DataFrame:
+    return rows.drop(*(f"ts_{level}" for level in DATE_LEVELS))
