@@ -31,7 +31,7 @@ def test_the_gradient_vanishes_even_on_separable_repeated_and_huge_features(loss
     values = np.random.default_rng(0).normal(size=(40, 2))
     inputs = np.column_stack([1e5 + 1e3 * values[:, 0], 1e5 + 1e3 * values[:, 0], 1e-4 * values[:, 1], np.full(40, 7)])
     train, logistic = np.column_stack([inputs, values[:, 0] > 0]), Logistic(loss_weight)
-    errors = loss_weight * (logistic.fit_and_score(train, inputs) - train[:, -1])
+    errors = loss_weight * (logistic.fit_own(train).probability(inputs) - train[:, -1])
     gradient = errors @ (inputs - inputs.mean(axis=0)) + logistic.fit_in_task(train)[0][:-1]
     assert np.abs([*gradient, errors.sum()]).max() < 1e-5
 
@@ -74,16 +74,18 @@ def test_the_chosen_split_has_the_least_gini_impurity():
 @pytest.mark.parametrize("classifier", [Forest(), Forest(n_trees=20, max_depth=None), Network()])
 def test_forests_and_networks_learn_a_pattern_that_is_not_linear_and_repeat_themselves(classifier):
     train, test = checkerboard(3000, seed=4), checkerboard(1000, seed=5)
-    chances = classifier.fit_and_score(train, test[:, :-1])
+    chances = classifier.fit_own(train).probability(test[:, :-1])
     assert np.mean((chances > 0.5) == test[:, -1]) > 0.9
     assert 0 <= chances.min() and chances.max() <= 1
-    np.testing.assert_allclose(classifier.fit_and_score(train, test[:7, :-1]), chances[:7], rtol=1e-12, atol=1e-15)
+    np.testing.assert_allclose(classifier.fit_own(train).probability(test[:7, :-1]), chances[:7], rtol=1e-12, atol=1e-15)
 
 
 def test_a_forest_that_is_grown_in_groups_still_has_all_its_trees(monkeypatch):
     monkeypatch.setattr(trees, "MAX_PAIRS", 700)
     train = np.column_stack([np.arange(100.0), np.arange(100) >= 50])
-    assert list(Forest(n_trees=20).fit_and_score(train, np.array([[-5.0], [500.0]] * 200))) == [0, 1] * 200
+    forest = Forest(n_trees=20).fit_own(train)
+    assert len(forest.to_parts()) == 20
+    assert list(forest.probability(np.array([[-5.0], [500.0]] * 200))) == [0, 1] * 200
 
 
 @pytest.mark.parametrize(

@@ -2,14 +2,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark import SparkContext
+from pyspark.errors import PythonException
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, columns
 from tickloom.folders import Folder
+from tickloom.functions.metrics import log_loss, to_log_odds
 from tickloom.models import per_symbol, shards
 from tickloom.models.forest import Forest
-from tickloom.models.kernels.layers import Layers
 from tickloom.models.logistic import Logistic
 from tickloom.models.network import Network
 from tickloom.models.saving import load_model, save_model
@@ -18,6 +19,8 @@ from tickloom.models.spark_ml import SparkMl
 from tickloom.models.strategy import fit_all, run_strategy, score_all, stack_models
 from tickloom.operators.dataset import TARGET
 from tickloom.operators.indicators import FEATURES
+from tickloom.storage.model_store import ModelStore
+from tickloom.storage.table import read_table
 
 N_ROWS = 3000
 CLASSIFIERS = {"logistic": Logistic(), "forest": Forest(n_trees=15), "network": Network(max_passes=12)}
@@ -61,7 +64,7 @@ def test_a_model_learns_from_training_rows_only_and_survives_saving(spark, rows,
     assert scored.where("probability IS NULL AND prediction IS NULL").count() == N_ROWS / 3
 
 
-@pytest.mark.parametrize("classifier", [Forest(n_trees=15), Network(max_passes=3, batch_rows=50, steps_apart=20)])
+@pytest.mark.parametrize("classifier", [Forest(n_trees=15), Network(max_passes=3, batch_rows=50, steps_apart=15)])
 def test_a_seeded_model_does_not_depend_on_the_number_of_cores(rows, monkeypatch, classifier):
     def scores_with(n_cores):
         monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
@@ -70,17 +73,46 @@ def test_a_seeded_model_does_not_depend_on_the_number_of_cores(rows, monkeypatch
     assert_same_rows(scores_with(1), scores_with(7), atol=0)
 
 
-def test_a_network_uses_every_row_in_batches_of_one_size_however_many_there_are(monkeypatch):
-    copies, train_pass = [], Layers.train_pass
+def test_a_network_uses_every_row_once_a_pass_in_batches_of_one_size_however_many_there_are(rows, monkeypatch):
+    rounds, add_up = [], shards.Shards.sum
 
-    def watched(layers, state, batch_rows, seed, blocks):
-        copies.append((batch_rows, sum(map(len, blocks))))
-        return train_pass(layers, state, batch_rows, seed, blocks)
+    def watched(self, work):
+        state, batch_rows, _ = work.args
+        totals = add_up(self, work)
+        rounds.append((batch_rows, totals[0], state[0]))
+        return totals
 
-    monkeypatch.setattr(Layers, "train_pass", watched)
-    block = np.column_stack([np.arange(10_000) % 3, np.arange(10_000) % 2])
-    Network(hidden_layers=[2], max_passes=1)._train_on(Layers([2], "relu", [0.0], [1.0]), [block] * 13)
-    assert copies == [(200, 40_000)] * 3 + [(200, 10_000)]
+    monkeypatch.setattr(shards.Shards, "sum", watched)
+    Network(hidden_layers=[2], max_passes=2, batch_rows=20, steps_apart=17).fit(rows)
+    batch_rows, n_rows, steps_before = zip(*rounds)
+    assert batch_rows == (20,) * 6 and sum(n_rows[:3]) == N_ROWS and n_rows[:3] == n_rows[3:]
+    assert np.diff(steps_before) == pytest.approx(17, abs=2)
+
+
+def test_slices_are_disjoint_and_hold_all_rows(rows):
+    with shards.sliced(rows, ["rsi"], n_slices=3, n_shards=2) as slices:
+        held = [np.concatenate([np.frombuffer(row.doubles) for row in one.packed.collect()]) for one in slices]
+    assert sorted(np.concatenate(held)) == sorted(columns(rows)["rsi"])
+    assert min(map(len, held)) > 0.9 * N_ROWS / 3
+
+
+@pytest.mark.parametrize("n_rows", [1, 40_000, 40_001, 10**6, 10**10])
+def test_no_copy_of_a_network_runs_longer_because_there_are_more_rows(n_rows):
+    n_slices, n_copies = Network().slices_and_copies(n_rows)
+    assert n_rows <= n_slices * n_copies * 40_000 and n_slices <= n_copies <= n_slices + 2
+
+
+def test_ten_times_the_rows_need_fewer_passes_for_the_same_loss(spark):
+    def drawn(n_rows, seed):
+        inputs = spark.range(n_rows, numPartitions=2).selectExpr(f"randn({seed}) AS x", f"randn({seed + 9}) AS y")
+        return inputs.withColumn(TARGET, F.expr("int(x * y > 0)"))
+
+    def held_out_loss(n_rows, n_passes):
+        model = Network(max_passes=n_passes, batch_rows=20, steps_apart=50).fit(drawn(n_rows, 1), ["x", "y"])
+        loss = log_loss(F.col(TARGET), to_log_odds(F.col("probability")))
+        return model.score(drawn(5000, 100)).agg(loss).first()[0]
+
+    assert held_out_loss(40_000, n_passes=1) < held_out_loss(4000, n_passes=2)
 
 
 def test_several_models_score_in_one_pass_over_the_rows(rows):
@@ -153,11 +185,16 @@ def test_loading_fails_where_nothing_was_saved(spark, tmp_path):
         load_model(Folder(spark, str(tmp_path)))
 
 
+def own_scores(rows, classifier):
+    scored = per_symbol.score_with_own_models(rows, per_symbol.fit_own_models(rows, {"own": classifier}), ["own"])
+    return scored.select("symbol", "ts", "split", TARGET, "probability", "prediction")
+
+
 @pytest.mark.parametrize("name", CLASSIFIERS)
 def test_a_symbols_own_model_depends_on_its_training_rows_alone(rows, name):
     own = "symbol = '1' AND split = 'train'"
-    alone = per_symbol.fit_and_score(rows.where(own), CLASSIFIERS[name])
-    among_others = per_symbol.fit_and_score(spoil(rows, f"NOT ({own})").orderBy(F.rand(1)), CLASSIFIERS[name])
+    alone = own_scores(rows.where(own), CLASSIFIERS[name])
+    among_others = own_scores(spoil(rows, f"NOT ({own})").orderBy(F.rand(1)), CLASSIFIERS[name])
     assert_same_rows(among_others.where(own), alone, atol=1e-14)
 
 
@@ -169,10 +206,67 @@ def test_symbols_that_cannot_be_fitted_are_reported_and_stop_no_other(rows):
     assert listed["fitted"] == [True, False, False]
     assert (listed["weights"][1:], listed["n_train"][::2]) == ([None, None], [700, 0])
 
-    in_task = per_symbol.fit_and_score(odd, Logistic()).where("prediction IS NOT NULL")
+    in_task = own_scores(odd, Logistic()).where("prediction IS NOT NULL")
     assert_same_rows(per_symbol.score_with_coefficients(odd, coefficients).select(*in_task.columns), in_task)
 
 
+@pytest.fixture(scope="module")
+def stored(spark, rows, tmp_path_factory):
+    folder = Folder(spark, str(tmp_path_factory.mktemp("own")))
+    ModelStore(folder).fit(rows, CLASSIFIERS)
+    return folder
+
+
+def test_stored_models_score_new_rows_as_the_fitted_ones_do(rows, stored):
+    table, store = rows.toArrow().to_pandas().sort_values("ts"), ModelStore(stored)
+    new = rows.where("split = 'test'").select("symbol", "ts", *reversed(FEATURES))
+    scored = store.score(new, list(CLASSIFIERS)).toArrow().to_pandas().sort_values("ts")
+    assert len(scored) == 3 * 900 and (set(scored.status), set(scored.n_train)) == ({"scored"}, {700})
+    for (name, symbol), own in scored.groupby(["model", "symbol"]):
+        train, test = (table[(table.symbol == symbol) & (table.split == part)] for part in ("train", "test"))
+        fitted = CLASSIFIERS[name].fit_own(np.ascontiguousarray(train[[*FEATURES, TARGET]]))
+        np.testing.assert_allclose(own.probability, fitted.probability(test[list(FEATURES)].to_numpy()), atol=1e-14)
+
+
+def test_a_stored_forest_can_be_walked_from_its_table_alone(spark, rows, stored):
+    def leaf_share(tree, values, node=0):
+        if not tree.to_child[node]:
+            return tree.up_share[node]
+        return leaf_share(tree, values, node + tree.to_child[node] + (values[tree.feature[node]] > tree.threshold[node]))
+
+    parts = read_table(spark, stored.path).where("model = 'forest' AND symbol = '2'").collect()
+    assert sorted(row.part for row in parts) == list(range(15))
+    for row in ModelStore(stored).fetch("forest", "2").score(rows.limit(50)).collect():
+        shares = [leaf_share(part.tree, [row[name] for name in part.features]) for part in parts]
+        assert row.probability == pytest.approx(np.mean(shares))
+
+
+def test_rows_that_cannot_be_scored_say_why(rows, stored):
+    store, last = ModelStore(stored), rows.where("ts = '2023-09-27'")
+    odd = last.withColumns({"rsi": F.expr("if(symbol = '0', NULL, rsi)"), "symbol": F.translate("symbol", "2", "X")})
+    scored = columns(store.score(odd, ["forest", "unknown"]), ["model", "symbol"])
+    assert scored["status"] == ["incomplete", "scored"] + ["no_model"] * 4
+    assert scored["n_train"] == [700, 700] + [None] * 4
+    assert [prediction is None for prediction in scored["prediction"]] == [True, False] + [True] * 4
+    assert store.score(last.limit(0), ["forest"]).isEmpty()
+    with pytest.raises(PythonException, match="missing feature column rsi"):
+        store.score(last.drop("rsi"), ["forest"]).collect()
+    with pytest.raises(KeyError):
+        store.fetch("forest", "X")
+
+
+def test_a_refit_replaces_only_the_models_that_it_covers(spark, rows, tmp_path):
+    store = ModelStore(Folder(spark, str(tmp_path)))
+    store.fit(rows, {"a": Forest(n_trees=5), "b": Logistic()})
+    some = rows.where(f"year(ts) = 2021 AND (symbol = '0' OR (symbol = '1' AND {TARGET} = 1))")
+    store.fit(some, {"a": Forest(n_trees=2)}, ["rsi", "macd"])
+    catalog = columns(store.catalog(), ["model", "symbol"])
+    assert catalog["fitted"] == [True, False, True, True, True, True]
+    assert catalog["features"] == [["rsi", "macd"]] * 2 + [list(FEATURES)] * 4
+    assert [moment.year for moment in catalog["trained_through"]] == [2021] * 2 + [2022] * 4
+    assert [len(store.fetch("a", symbol).fitted.to_parts()) for symbol in "02"] == [2, 5]
+
+
 def test_walking_forward_never_fits_on_the_test_year_or_later(rows):
     folds = columns(walk_forward(spoil(rows, "year(ts) = 2023"), Logistic(), n_years=5), "test_year")
     assert (folds["test_year"], folds["n_train"], folds["n_test"]) == ([2022, 2023], [1095, 2190], [1095, 810])

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.missing import is_complete
+from tickloom.models.own import OwnModel
 from tickloom.validation import require_columns
 
 SEED = 42
@@ -44,8 +45,8 @@ class Classifier(Protocol):
 class LocalClassifier(Protocol):
     """Settings from which a task can fit a model of its own."""
 
-    def fit_and_score(self, train: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-        """Fit on `train`, whose last column is the label, and return the chance of class 1 for `inputs`."""
+    def fit_own(self, train: np.ndarray) -> OwnModel:
+        """Fit on `train`, whose last column is the label."""
 
 
 def describe_training_rows(rows: DataFrame, features: Sequence[str], label: str) -> TrainingSummary:

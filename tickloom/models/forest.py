@@ -11,7 +11,8 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame
 
 from tickloom.models.base import SEED, TrainingSummary, describe_training_rows
-from tickloom.models.kernels.trees import N_BINS, forest_probability
+from tickloom.models.kernels.trees import N_BINS, grow_forest
+from tickloom.models.own import OwnForest
 from tickloom.models.spark_ml import SparkMl, SparkMlModel
 from tickloom.operators.dataset import TARGET
 from tickloom.operators.indicators import FEATURES
@@ -59,6 +60,6 @@ class Forest:
         )
         return SparkMl(forest).fit(rows, features, label, summary)
 
-    def fit_and_score(self, train: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-        """Fit on one symbol's rows inside a task, where Spark ML is out of reach, and score `inputs`."""
-        return forest_probability(train, inputs, self.n_trees, self.max_depth, self.seed)
+    def fit_own(self, train: np.ndarray) -> OwnForest:
+        """Fit on one symbol's rows inside a task, where Spark ML is out of reach."""
+        return OwnForest(grow_forest(train, self.n_trees, self.max_depth, self.seed))

@@ -14,52 +14,55 @@ MAX_PAIRS = 20_000
 
 
 class Trees(NamedTuple):
-    """The nodes of `count` trees, roots first. Rows above a threshold go to the node after `child`.
+    """Tree i is the nodes `bounds[i]:bounds[i + 1]`, root first.
 
-    A leaf is its own child and has an infinite threshold.
+    A row goes `to_child` nodes further, and one more if it lies above the threshold. At a leaf that is 0 and infinite.
     """
 
-    count: int
+    bounds: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
-    child: np.ndarray
+    to_child: np.ndarray
     up_share: np.ndarray
 
-    def votes(self, inputs: np.ndarray) -> np.ndarray:
-        """For each row, the sum over the trees of its leaf's share of class 1."""
-        node = np.arange(self.count).repeat(len(inputs))
-        row_start = np.tile(np.arange(0, inputs.size, inputs.shape[1]), self.count)
-        while np.isfinite(threshold := self.threshold[node]).any():
-            node = self.child[node] + (inputs.take(row_start + self.feature[node]) > threshold)
-        return self.up_share[node].reshape(self.count, -1).sum(axis=0)
+    def probability(self, inputs: np.ndarray) -> np.ndarray:
+        """For each row, the mean over the trees of its leaf's share of class 1."""
+        n_groups = math.ceil(len(inputs) * len(self.bounds) / MAX_PAIRS)
+        return np.concatenate([self._leaf_shares(some).mean(axis=1) for some in np.array_split(inputs, n_groups or 1)])
 
+    def _leaf_shares(self, inputs: np.ndarray) -> np.ndarray:
+        node = np.tile(self.bounds[:-1], (len(inputs), 1))
+        row_start = np.arange(len(inputs))[:, None] * inputs.shape[1]
+        while (to_child := self.to_child[node]).any():
+            node += to_child + (inputs.take(row_start + self.feature[node]) > self.threshold[node])
+        return self.up_share[node]
 
-def forest_probability(
-    train: np.ndarray, inputs: np.ndarray, n_trees: int, max_depth: int | None, seed: int
-) -> np.ndarray:
-    """The chance of class 1 for `inputs`, by a forest grown on `train`, whose last column is the label."""
+
+def grow_forest(train: np.ndarray, n_trees: int, max_depth: int | None, seed: int) -> Trees:
+    """A forest grown on `train`, whose last column is the label."""
     edges = np.quantile(train[:, :-1], np.arange(1, N_BINS) / N_BINS, axis=0).T
     bins = np.column_stack([np.searchsorted(of_feature, values) for of_feature, values in zip(edges, train.T)])
     codes = 2 * bins + train[:, -1:].astype(int)
     rng, group = np.random.default_rng(seed), max(1, MAX_PAIRS // len(train))
-    sizes = (min(group, n_trees - grown) for grown in range(0, n_trees, group))
-    return sum(_grow(codes, edges, size, max_depth, rng).votes(inputs) for size in sizes) / n_trees
+    groups = [_grow(codes, edges, min(group, n_trees - grown), max_depth, rng) for grown in range(0, n_trees, group)]
+    sizes, *of_nodes = map(np.concatenate, zip(*groups))
+    return Trees(np.append(0, np.cumsum(sizes)), *of_nodes)
 
 
-def _grow(codes: np.ndarray, edges: np.ndarray, n_trees: int, max_depth: int | None, rng: np.random.Generator) -> Trees:
-    """Grow trees on bootstrap samples. A row's code for a feature is twice its bin plus its label."""
+def _grow(codes: np.ndarray, edges: np.ndarray, n_trees: int, max_depth: int | None, rng: np.random.Generator) -> list:
+    """The sizes and the nodes of trees on bootstrap samples. A row's code for a feature is 2 * bin + label."""
     n_rows, n_features = codes.shape
     drawn = rng.integers(n_rows, size=(n_trees, n_rows)) + n_rows * np.arange(n_trees)[:, None]
     draws = np.bincount(drawn.ravel(), minlength=drawn.size).reshape(drawn.shape)
     node, row = np.nonzero(draws)
     row_start, copies = row * n_features, draws[node, row].astype(float)
 
-    n_nodes, first_id, levels = n_trees, 0, []
-    while n_nodes:
+    tree, levels = np.arange(n_trees), []
+    while n_nodes := len(tree):
         own = np.arange(n_nodes)
         up_share = np.bincount(node, copies * (codes.take(row_start) & 1)) / np.bincount(node, copies)
         if len(levels) == max_depth:
-            levels.append((np.zeros(n_nodes, int), np.full(n_nodes, np.inf), first_id + own, up_share))
+            levels.append((tree, np.zeros_like(own), np.full(n_nodes, np.inf), np.zeros_like(own), up_share))
             break
 
         tried = rng.random((n_features, n_nodes)).argsort(axis=0)[: math.isqrt(n_features)]
@@ -67,14 +70,20 @@ def _grow(codes: np.ndarray, edges: np.ndarray, n_trees: int, max_depth: int | N
         counts = np.array([np.bincount(cell, copies, 2 * N_BINS * n_nodes) for cell in cells], np.float32)
         splits, choice, last_bin = best_splits(counts.reshape(len(tried), N_BINS, 2, n_nodes))
         feature, left_child = tried[choice, own], 2 * (np.cumsum(splits) - 1)
-        child = first_id + np.where(splits, n_nodes + left_child, own)
-        levels.append((feature, np.where(splits, edges[feature, last_bin], np.inf), child, up_share))
+        to_child = np.where(splits, n_nodes - own + left_child, 0)
+        levels.append((tree, feature, np.where(splits, edges[feature, last_bin], np.inf), to_child, up_share))
 
         moving = np.flatnonzero(splits[node])
         node, row_start, copies = node[moving], row_start[moving], copies[moving]
         node = left_child[node] + (codes.take(row_start + feature[node]) >> 1 > last_bin[node])
-        first_id, n_nodes = first_id + n_nodes, 2 * int(splits.sum())
-    return Trees(n_trees, *map(np.concatenate, zip(*levels)))
+        tree = tree[splits].repeat(2)
+    return _tree_by_tree(*map(np.concatenate, zip(*levels)))
+
+
+def _tree_by_tree(tree: np.ndarray, *of_nodes: np.ndarray) -> list[np.ndarray]:
+    order = np.argsort(tree, kind="stable")
+    feature, threshold, to_child, up_share = (values[order] for values in of_nodes)
+    return [np.bincount(tree), feature, threshold, np.argsort(order)[order + to_child] - np.arange(len(tree)), up_share]
 
 
 def best_splits(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.models.base import TrainingSummary, describe_training_rows, with_scores
-from tickloom.models.kernels.newton import loss_terms, minimise, sigmoid
+from tickloom.models.kernels.newton import loss_terms, minimise
+from tickloom.models.own import OwnLogistic
 from tickloom.models.shards import shard_count, sharded
 from tickloom.operators.dataset import TARGET
 from tickloom.operators.indicators import FEATURES
@@ -83,7 +84,7 @@ class Logistic:
         """The weights followed by the intercept, and the minimised sum."""
         return minimise(lambda at: loss_terms(at, [train]), train.shape[1] - 1, self.loss_weight, self.max_iter)
 
-    def fit_and_score(self, train: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-        """Fit on one symbol's rows inside a task, and score `inputs`."""
-        weights, _ = self.fit_in_task(train)
-        return sigmoid(inputs @ weights[:-1] + weights[-1])
+    def fit_own(self, train: np.ndarray) -> OwnLogistic:
+        """Fit on one symbol's rows inside a task."""
+        *weights, intercept = self.fit_in_task(train)[0].tolist()
+        return OwnLogistic(weights, intercept)

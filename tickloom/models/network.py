@@ -1,25 +1,25 @@
 """A feed-forward network. Spark ML's own has only sigmoid layers, so this one is trained by model averaging.
 
-In every pass, copies of the common weights take Adam steps on rows of their own, and the results are averaged. More
-rows mean more copies, never larger batches or longer runs, so the optimiser is the same at every size.
+A pass goes through disjoint slices of the rows. On each slice, copies of the common weights take Adam steps on rows of
+their own, and the next slice starts from their average. Slices and copies both grow with the square root of the rows,
+while batches and the steps between two averages do not. So more rows move the weights further in a pass, on more cores.
 Features are standardised by the mean and population deviation of the training rows; the model keeps that scale.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickloom.models.base import SEED, TrainingSummary, describe_training_rows, with_scores
 from tickloom.models.kernels.layers import ACTIVATIONS, Layers
-from tickloom.models.shards import as_matrix, shard_count, sharded, well_mixed
+from tickloom.models.own import OwnNetwork
+from tickloom.models.shards import on_matrix, shard_count, sliced
 from tickloom.operators.dataset import MIN_DEVIATION, TARGET
 from tickloom.operators.indicators import FEATURES
 from tickloom.validation import require_positive
@@ -36,20 +36,16 @@ class NetworkModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `probability` and `prediction`, computed on Arrow batches."""
-        layers, weights = self.layers, np.array(self.weights)
-
-        @F.arrow_udf("double")
-        def probability(inputs: pa.Array) -> pa.Array:
-            return pa.array(layers.probability(weights, as_matrix(inputs.flatten())))
-
-        return with_scores(rows, self.features, probability(F.struct(*self.features)))
+        probability = partial(self.layers.probability, np.array(self.weights))
+        return with_scores(rows, self.features, on_matrix(probability, self.features))
 
 
 @dataclass(frozen=True)
 class Network:
-    """Trains for at most `max_passes`, or until `patience` passes in a row gain less than `tolerance` in mean loss.
+    """Trains for at most `max_passes`, or until passes stop gaining `tolerance` in mean loss.
 
-    A copy of the weights is averaged with the others after about `steps_apart` batches of `batch_rows`.
+    A copy of the weights is averaged with the others after at most about `steps_apart` batches of `batch_rows`. Passes
+    without a gain end the training once they add up to `patience` slices; a pass is never broken off.
     """
 
     hidden_layers: Sequence[int] = (32, 16)
@@ -68,9 +64,12 @@ class Network:
         if self.activation not in ACTIVATIONS:
             raise ValueError(f"the activation must be one of {', '.join(ACTIVATIONS)}, not {self.activation!r}")
 
-    @property
-    def _rows_per_copy(self) -> int:
-        return self.batch_rows * self.steps_apart
+    def slices_and_copies(self, n_rows: int) -> tuple[int, int]:
+        """How many slices a pass over so many rows has, and how many copies of the weights share each slice."""
+        rows_per_copy = self.batch_rows * self.steps_apart
+        n_slices = math.isqrt(math.ceil(n_rows / rows_per_copy))
+        slice_rows = math.ceil(n_rows / n_slices)
+        return n_slices, max(math.ceil(slice_rows / rows_per_copy), shard_count(slice_rows, rows_per_copy))
 
     def fit(
         self,
@@ -79,18 +78,21 @@ class Network:
         label: str = TARGET,
         summary: TrainingSummary | None = None,
     ) -> NetworkModel:
-        """Fit one network on all rows, with one Spark job per pass. A lone shard takes all its passes in one job."""
+        """Fit one network on all rows, with one Spark job per slice. A lone copy takes all its passes in one job."""
         summary = summary or describe_training_rows(rows, features, label)
         layers = self._layers(summary.means, summary.deviations)
-        n_shards = shard_count(summary.n_rows, self._rows_per_copy)
-        with sharded(well_mixed(rows, [*features, label], n_shards), n_shards) as shards:
-            trained = self._train(layers, shards.sum) if n_shards > 1 else shards.sum(partial(self._train_on, layers))
+        n_slices, n_copies = self.slices_and_copies(summary.n_rows)
+        with sliced(rows, [*features, label], n_slices, n_copies) as slices:
+            if n_copies > 1:
+                trained = self._train(layers, [shards.sum for shards in slices])
+            else:
+                trained = slices[0].sum(partial(self._train_on, layers))
         return NetworkModel(list(features), layers, trained[:-1].tolist(), int(trained[-1]))
 
-    def fit_and_score(self, train: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-        """Fit on one symbol's rows inside a task, and score `inputs`."""
+    def fit_own(self, train: np.ndarray) -> OwnNetwork:
+        """Fit on one symbol's rows inside a task."""
         layers = self._layers(train[:, :-1].mean(axis=0), train[:, :-1].std(axis=0))
-        return layers.probability(self._train_on(layers, [train])[:-1], inputs)
+        return OwnNetwork(layers, self._train_on(layers, [train])[:-1])
 
     def _layers(self, means: Sequence[float], deviations: Sequence[float]) -> Layers:
         scales = [deviation if deviation >= MIN_DEVIATION else 1.0 for deviation in deviations]
@@ -98,31 +100,19 @@ class Network:
 
     def _train_on(self, layers: Layers, blocks: Iterable[np.ndarray]) -> np.ndarray:
         held = list(blocks)
-        return self._train(layers, lambda work: work(held))
+        return self._train(layers, [lambda work: work(held)])
 
-    def _train(self, layers: Layers, over_all_rows: Callable) -> np.ndarray:
-        """The trained weights, followed by the number of passes."""
+    def _train(self, layers: Layers, slices: Sequence[Callable]) -> np.ndarray:
+        """The trained weights, followed by the number of passes. Each of `slices` adds up some work over its copies."""
         state, best_loss, n_passes, last_gain = layers.first_state(self.seed), math.inf, 0, 0
-        while n_passes < min(self.max_passes, last_gain + self.patience):
-            train_copy = partial(layers.train_pass, state, self.batch_rows, self.seed)
-            totals = over_all_rows(partial(_sum_over_copies, train_copy, self._rows_per_copy))
-            loss, state, n_passes = totals[1] / totals[0], totals[2:] / totals[0], n_passes + 1
+        while n_passes < min(self.max_passes, last_gain + math.ceil(self.patience / len(slices))):
+            rows_and_loss = np.zeros(2)
+            for sum_over_copies in slices:
+                totals = sum_over_copies(partial(layers.train_pass, state, self.batch_rows, self.seed))
+                rows_and_loss += totals[:2]
+                state = totals[2:] / totals[0] if totals[0] else state
+            loss, n_passes = rows_and_loss[1] / rows_and_loss[0], n_passes + 1
             if loss < best_loss - self.tolerance:
                 last_gain = n_passes
             best_loss = min(best_loss, loss)
         return np.append(layers.weights_of(state), n_passes)
-
-
-def _sum_over_copies(train_copy: Callable, rows_per_copy: int, blocks: Iterable[np.ndarray]) -> np.ndarray:
-    return sum(map(train_copy, _shares(blocks, rows_per_copy)))
-
-
-def _shares(blocks: Iterable[np.ndarray], n_rows: int) -> Iterator[list[np.ndarray]]:
-    """All blocks, in runs that end once they hold `n_rows`. The last run may be shorter, or empty."""
-    share = []
-    for block in blocks:
-        if sum(map(len, share)) >= n_rows:
-            yield share
-            share = []
-        share.append(block)
-    yield share

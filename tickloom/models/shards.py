@@ -8,15 +8,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.folders import while_cached
+from tickloom.folders import materialize, while_cached
 from tickloom.functions.series import BARS
 
 # Below the first size a task is mostly overhead; above the second, a lost one takes too long to repeat.
@@ -42,6 +42,16 @@ def as_matrix(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns]).astype(float, copy=False)
 
 
+def on_matrix(function: Callable[[np.ndarray], np.ndarray], columns: Sequence[str]) -> Column:
+    """One double per row, from `function` of each Arrow batch of the columns as a matrix."""
+
+    @F.arrow_udf("double")
+    def apply(inputs: pa.Array) -> pa.Array:
+        return pa.array(function(as_matrix(inputs.flatten())))
+
+    return apply(F.struct(*columns))
+
+
 def shard_count(n_rows: int, min_rows: int = MIN_SHARD_ROWS) -> int:
     """`USUAL_SHARDS`, within the bounds on a shard's size. Shards shape a seeded model, so the cluster has no say."""
     return max(math.ceil(n_rows / MAX_SHARD_ROWS), min(USUAL_SHARDS, math.ceil(n_rows / min_rows)))
@@ -49,8 +59,15 @@ def shard_count(n_rows: int, min_rows: int = MIN_SHARD_ROWS) -> int:
 
 def well_mixed(rows: DataFrame, columns: Sequence[str], n_shards: int) -> DataFrame:
     """The columns in even shards and in an order that looks random, but depends only on them and the bar's key."""
+    return _dealt(_drawn(rows, columns), n_shards)
+
+
+def _drawn(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     key = [name for name in BARS.columns if name in rows.columns]
-    drawn = rows.select(*columns, F.xxhash64(*key, *columns).alias("_draw"))
+    return rows.select(*columns, F.xxhash64(*key, *columns).alias("_draw"))
+
+
+def _dealt(drawn: DataFrame, n_shards: int) -> DataFrame:
     return drawn.repartition(n_shards, "_draw").sortWithinPartitions("_draw").drop("_draw")
 
 
@@ -89,3 +106,18 @@ def sharded(rows: DataFrame, n_shards: int) -> Iterator[Shards]:
 
     with while_cached(rows.coalesce(n_shards).mapInArrow(pack, _PACKED)) as packed:
         yield Shards(packed, n_shards, len(rows.columns))
+
+
+@contextmanager
+def sliced(rows: DataFrame, columns: Sequence[str], n_slices: int, n_shards: int) -> Iterator[list[Shards]]:
+    """The columns as disjoint, `well_mixed` slices of `n_shards` each, cached for the passes inside the block.
+
+    Several slices are first stored in a folder each, so that building or rebuilding one reads no other.
+    """
+    slices = [_drawn(rows, columns)]
+    if n_slices > 1:
+        numbered = slices[0].withColumn("_slice", F.pmod("_draw", F.lit(n_slices))).hint("rebalance", "_slice")
+        stored = materialize(numbered, ["_slice"])
+        slices = [stored.where(F.col("_slice") == number).drop("_slice") for number in range(n_slices)]
+    with ExitStack() as held:
+        yield [held.enter_context(sharded(_dealt(one, n_shards), n_shards)) for one in slices]
