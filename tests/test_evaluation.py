@@ -1,9 +1,16 @@
+import math
+from itertools import product
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import NAN, close_to, columns, day, feed
+from tests.helpers import NAN, assert_same_rows, close_to, columns, day, feed
 from tickloom.operators import alignment, classification, comparison, equity, positions
+from tickloom.operators.run_totals import run_totals
+from tickloom.operators.significance import add_q_values, chance_of_at_least
 from tickloom.plans.evaluation import fetch_model_performance, model_performance
+from tickloom.sources import inputs
 from tickloom.storage.table import read_table
 
 
@@ -89,6 +96,45 @@ def test_returns_and_prices_must_share_a_timeline(example):
     alignment.require_shared_timeline(example, example)
     with pytest.raises(ValueError, match="no_price"):
         alignment.require_shared_timeline(example, example.where("ret != 0"))
+    with pytest.raises(ValueError, match="no_return"):
+        alignment.align_submissions(example.where("ret != 0"), {"any": alignment.Submission(example)}, prices=example)
+
+
+@pytest.mark.parametrize("signal_lag", [0, 3])
+def test_totals_without_timelines_equal_those_over_timelines(as_if_huge, odd_data, signal_lag):
+    timelines = equity.add_strategy_return(inputs.labelled_positions(as_if_huge, odd_data), signal_lag)
+    expected = comparison.summarize_runs(timelines)
+    found = inputs.totals(as_if_huge, odd_data, final_equity_strategy=signal_lag)
+    assert_same_rows(found.select(*expected.columns), expected)
+
+
+def test_totals_of_runs_whose_timelines_would_be_billions_of_rows(spark):
+    def ts(number):
+        return f"cast(date_add('1900-01-01', int({number})) AS timestamp_ntz) AS ts"
+
+    runs = spark.range(50_000).selectExpr("string(id) AS model", "'A' AS symbol", "id AS run_id", "1 AS positive_label")
+    returns = spark.range(50_001).selectExpr("'A' AS symbol", ts("id"), "if(id % 2 = 0, 0.25D, -0.2D) AS ret")
+    signals = spark.range(50_000).selectExpr("id AS signal_seq", "id AS run_id", ts("id"), "1D AS exposure")
+    totals = run_totals(runs, returns, signals, feed(spark, "model_labels", []))
+    found = totals.groupBy("tp", "fp", "fn", "tn", "final_equity_strategy").count().collect()
+    assert sorted(found) == [(0, 1, 25_000, 24_999, 1.25, 25_000), (1, 0, 24_999, 25_000, 0.8, 25_000)]
+
+
+def test_chances_of_coin_tosses_equal_exact_fractions(spark):
+    cases = [*product(range(6), repeat=2), (900, 1100), (1100, 900), (1000, 0), (3500, 1500), (0, 5000), (5000, 0)]
+    table = spark.createDataFrame([*cases, (5 * 10**8 + 1, 5 * 10**8)], "heads long, tails long")
+    found = [chance for (chance,) in table.select(chance_of_at_least(F.col("heads"), F.col("tails"))).collect()]
+    exact = [sum(math.comb(h + t, k) for k in range(t + 1)) / 2 ** (h + t) for h, t in cases]
+    assert found == pytest.approx([*exact, 0.5], rel=1e-11, abs=1e-305)
+    assert max(found) == 1
+
+
+def test_q_values_of_a_series_in_pieces_follow_their_definition(as_if_huge):
+    p_values = np.random.default_rng(0).choice([1.0] * 40 + list(np.linspace(0, 1, 80) ** 4), 600)
+    tests = as_if_huge.createDataFrame(list(enumerate(p_values.tolist())), "id long, p_value double")
+    rates = p_values * len(p_values) / (p_values[:, None] >= p_values).sum(axis=1)
+    expected = [rates[p_values >= p_value].min() for p_value in p_values]
+    assert columns(add_q_values(tests, ["id"]), "id")["q_value"] == pytest.approx(expected, rel=1e-14)
 
 
 def test_results_can_be_fetched_by_exact_model_name(spark, odd_data, tmp_path):

@@ -16,6 +16,7 @@ STEPWISE = [
     *(name for name in JOBS if name.startswith("stream_") or name.endswith("_store")),
     *("register_model_signals", "union_batches", "snapshot_reuse", "tick_macd", "shared_cutoff_split"),
     *("feature_correlation", "approx_signal_auc", "model_performance", "model_leaderboard", "stale_snapshots"),
+    *("signal_significance", "lay_out_feeds", "sort_bars"),
 ]
 
 # Dividing by a small deviation magnifies rounding differences.

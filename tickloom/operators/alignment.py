@@ -80,7 +80,7 @@ def _with_uploads(timeline: DataFrame, uploads: Mapping[str, DataFrame], calenda
     """
     events, found = timeline.withColumn("_on_timeline", F.lit(True)), {}
     for name, table in uploads.items():
-        dated = table.join(F.broadcast(calendar), "ts", "left_semi").withColumn(name, F.struct("ts", name))
+        dated = table.join(calendar, "ts", "left_semi").withColumn(name, F.struct("ts", name))
         events = events.unionByName(dated.select(*SIGNAL_KEY, name), allowMissingColumns=True)
         found[name] = F.last(name, ignorenulls=True).over(_UPLOADS_AND_ROWS.so_far())
     on_time = {name: F.when(F.col(name)["ts"] == F.col("ts"), F.col(name)[name]) for name in uploads}
@@ -111,12 +111,16 @@ class Submission:
             raise ValueError(f"positive_label must be 0 or 1, not {self.positive_label!r}")
 
 
-def align_submissions(market: DataFrame, submissions: Mapping[str, Submission]) -> DataFrame:
+def align_submissions(
+    market: DataFrame, submissions: Mapping[str, Submission], prices: DataFrame | None = None
+) -> DataFrame:
     """Aligned timelines for models that are given by name instead of being registered.
 
     `market` has `ret` and may have a shared `true_label`. Every model is judged on all of it. All tables must
-    have at most one row per symbol and time.
+    have at most one row per symbol and time. Raises `ValueError` if `prices` are given and lie on another timeline.
     """
+    if prices is not None:
+        require_shared_timeline(market, prices)
     keys = list(BARS.columns)
     shared = F.col("true_label") if "true_label" in market.columns else F.lit(None)
     timeline = market.withColumns({"ret": nan_to_null("ret"), "true_label": shared.cast("int")})

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.compounding import equity_curve, final_equity
+from tickloom.functions.compounding import equity_curve
 from tickloom.functions.reshape import named
 from tickloom.functions.series import BARS, RUNS, Series
 
@@ -24,12 +24,17 @@ TROUGH_TOLERANCE = 1e-9
 _PORTFOLIOS = Series(("model",), ("ts",))
 
 
+def require_signal_lag(signal_lag: int) -> None:
+    """Raise `ValueError` if a signal would be traded before it is given."""
+    if signal_lag < 0:
+        raise ValueError(f"signal_lag must not be negative, not {signal_lag!r}")
+
+
 def add_strategy_return(
     rows: DataFrame, signal_lag: int = 0, name: str = "strategy_return", *, series: Series = RUNS
 ) -> DataFrame:
     """Add the return times the exposure taken `signal_lag` rows earlier; before the first row that is 0."""
-    if signal_lag < 0:
-        raise ValueError(f"signal_lag must not be negative, not {signal_lag!r}")
+    require_signal_lag(signal_lag)
     held = F.lag("exposure", signal_lag, 0).over(series.ordered()) if signal_lag else F.col("exposure")
     return rows.withColumn(name, F.col("ret") * held)
 
@@ -63,16 +68,6 @@ def curves_side_by_side(rows: DataFrame, models: Sequence[str]) -> DataFrame:
     return wide.select(*BARS.columns, *named(curves))
 
 
-def final_equity_by_timing(rows: DataFrame, *, series: Series = RUNS) -> DataFrame:
-    """Per run, the final equity when signals earn their own row's return, the next row's, and for buy-and-hold."""
-    timed = add_strategy_return(add_strategy_return(rows, 0, "same_row"), 1, "next_row", series=series)
-    return timed.groupBy(*RUNS.keys).agg(
-        final_equity(F.col("same_row")).alias("equity_same_row"),
-        final_equity(F.col("next_row")).alias("equity_next_row"),
-        final_equity(F.col("ret")).alias("equity_buy_hold"),
-    )
-
-
 def drawdowns(rows: DataFrame, *, series: Series = RUNS) -> DataFrame:
     """Per run, the deepest fall from a peak, the time it was first reached, and the same fall for buy-and-hold.
 

@@ -11,7 +11,7 @@ from tickloom.folders import Folder, materialize, output_folder
 from tickloom.functions import compounding
 from tickloom.functions.metrics import signed_class
 from tickloom.functions.series import BARS, RUNS, TIMELINES
-from tickloom.operators import alignment, classification, comparison, equity, positions
+from tickloom.operators import alignment, classification, comparison, equity, positions, significance
 from tickloom.operators.classification import LABEL
 from tickloom.operators.comparison import FINAL_EQUITY, SCORES
 from tickloom.operators.deliveries import add_bar_number, complete_rows
@@ -60,13 +60,12 @@ def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's hits and misses per symbol, as four rows of actual against predicted direction."""
-    counts = classification.confusion_counts(inputs.labelled_positions(spark, data_dir))
-    return classification.to_confusion_cells(counts)
+    return classification.to_confusion_cells(inputs.totals(spark, data_dir))
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and support per class for each model and symbol, with plain and weighted means."""
-    return classification.to_class_report(classification.confusion_counts(inputs.labelled_positions(spark, data_dir)))
+    return classification.to_class_report(inputs.totals(spark, data_dir))
 
 
 def approx_signal_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,13 +100,14 @@ def equity_curves_wide(spark: SparkSession, data_dir: str, models: Sequence[str]
 
 def final_equity(spark: SparkSession, data_dir: str, signal_lag: int = 0) -> DataFrame:
     """The last point of each model's equity curve and of buy-and-hold, with its time."""
-    rows = equity.add_strategy_return(inputs.positions(spark, data_dir), signal_lag, series=TIMELINES)
-    return rows.groupBy(*RUNS.keys).agg(F.max("ts").alias("last_ts"), *comparison.final_equities())
+    return inputs.totals(spark, data_dir, final_equity_strategy=signal_lag).select(*RUNS.keys, "last_ts", *FINAL_EQUITY)
 
 
 def lookahead_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each result comes from applying a signal to its own row's return instead of the next one."""
-    return equity.final_equity_by_timing(inputs.positions(spark, data_dir), series=TIMELINES)
+    lags = {"equity_same_row": 0, "equity_next_row": 1}
+    buy_hold = F.col("final_equity_buy_hold").alias("equity_buy_hold")
+    return inputs.totals(spark, data_dir, **lags).select(*RUNS.keys, *lags, buy_hold)
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,25 +148,25 @@ def majority_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.vote_and_compound(inputs.positions(spark, data_dir))
 
 
-def _summarize_all(spark: SparkSession, data_dir: str, signal_lag: int = 0) -> DataFrame:
-    rows = inputs.labelled_positions(spark, data_dir)
-    return comparison.summarize_runs(equity.add_strategy_return(rows, signal_lag, series=TIMELINES))
-
-
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's share of correct predictions per symbol, beside that of always predicting a rise."""
     always_up = F.try_divide(F.col("tp") + F.col("fn"), "n_labeled").alias("always_up_accuracy")
-    return _summarize_all(spark, data_dir).select(*RUNS.keys, "n_labeled", "accuracy", always_up)
+    return inputs.totals(spark, data_dir).select(*RUNS.keys, "n_labeled", "accuracy", always_up)
 
 
 def precision_recall_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 of each model and symbol, for the class that its run counts as positive."""
-    return _summarize_all(spark, data_dir).select(*RUNS.keys, "positive_label", "precision", "recall", "f1")
+    return inputs.totals(spark, data_dir).select(*RUNS.keys, "positive_label", "precision", "recall", "f1")
 
 
 def model_summary(spark: SparkSession, data_dir: str, signal_lag: int = 0) -> DataFrame:
     """The comparison table for every run, without looking at prices and without writing anything."""
-    return _summarize_all(spark, data_dir, signal_lag).select(*_SUMMARY)
+    return inputs.totals(spark, data_dir, final_equity_strategy=signal_lag).select(*_SUMMARY)
+
+
+def signal_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which models beat always predicting a rise by more than luck, allowing for how many are tried in the market."""
+    return significance.against_always_up(inputs.totals(spark, data_dir))
 
 
 def _accepted_positions(spark: SparkSession, data_dir: str, rejected: DataFrame) -> DataFrame:
@@ -204,5 +204,5 @@ def fetch_model_performance(spark: SparkSession, out_dir: str, model: str) -> di
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model names ranked by accuracy across the market, with how often each beats buy-and-hold."""
-    rows = _accepted_positions(spark, data_dir, materialize(_rejected_symbols(spark, data_dir)))
-    return comparison.rank_models(comparison.summarize_runs(equity.add_strategy_return(rows)))
+    totals = inputs.totals(spark, data_dir, final_equity_strategy=0)
+    return comparison.rank_models(totals.join(materialize(_rejected_symbols(spark, data_dir)), "symbol", "left_anti"))

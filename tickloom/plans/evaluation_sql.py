@@ -192,3 +192,20 @@ WITH models AS MATERIALIZED (
 SELECT *, CASE WHEN accuracy IS NOT NULL
                THEN 1 + (SELECT count(*) FROM models other WHERE other.accuracy - m.accuracy > 1e-12) END::INT AS place
 FROM models m"""
+
+SIGNAL_SIGNIFICANCE = f"""
+WITH {LABELLED},
+counted AS (
+    SELECT model, symbol, count(*) AS n_labeled, {_HIT_RATE} AS accuracy, avg(true_label) AS always_up_accuracy,
+           count(*) FILTER (prediction = 0 AND true_label = 0) AS n_wins,
+           count(*) FILTER (prediction = 0 AND true_label = 1) AS n_losses
+    FROM labelled WHERE true_label IS NOT NULL GROUP BY ALL),
+outcomes AS (
+    SELECT *, n_wins + n_losses AS n, unnest(generate_series(n_wins, n_wins + n_losses)) AS k
+    FROM (SELECT DISTINCT n_wins, n_losses FROM counted)),
+chances AS (
+    SELECT n_wins, n_losses, sum(exp(lgamma(n + 1) - lgamma(k + 1) - lgamma(n - k + 1) - n * ln(2))) AS p_value
+    FROM outcomes GROUP BY ALL),
+rated AS (
+    SELECT *, p_value / cume_dist() OVER (ORDER BY p_value) AS rate FROM counted JOIN chances USING (n_wins, n_losses))
+SELECT * EXCLUDE (rate), min(rate) OVER (ORDER BY p_value DESC) AS q_value FROM rated"""

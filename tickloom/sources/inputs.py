@@ -9,6 +9,7 @@ from tickloom.operators import alignment
 from tickloom.operators.dataset import TRAIN_RATIO, training_rows_from_bars
 from tickloom.operators.deliveries import BAR_COLUMNS, distinct_trades, latest_bars
 from tickloom.operators.indicators import CLOSE, add_standard_indicators
+from tickloom.operators.run_totals import run_totals
 from tickloom.sources.feeds import read_feed
 
 
@@ -67,3 +68,9 @@ def labelled_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's timeline with both its exposures and its labels."""
     own_labels = read_feed(spark, data_dir, "model_labels")
     return alignment.timelines(runs(spark, data_dir), returns(spark, data_dir), signals(spark, data_dir), own_labels)
+
+
+def totals(spark: SparkSession, data_dir: str, **signal_lags: int) -> DataFrame:
+    """Each run's confusion counts and scores, and its final equity at each of the named lags."""
+    uploads = (read_feed(spark, data_dir, name) for name in ("model_signals", "model_labels"))
+    return run_totals(runs(spark, data_dir), returns(spark, data_dir), *uploads, signal_lags)
