@@ -79,7 +79,7 @@ def test_windows_of_any_length_are_exact_and_forget_an_outlier(spark):
         np.testing.assert_allclose(result[f"ma{length}"][length - 1 :], expected, rtol=1e-13)
 
 
-@pytest.mark.parametrize("window", [16, 20, 60])
+@pytest.mark.parametrize("window", [16, 20, 33, 60, 127])
 def test_volatility_is_exact_for_returns_far_from_zero(spark, window):
     values = 100_000 + np.random.default_rng(0).normal(0, 5e-5, 150)
     result = columns(indicators.add_volatility(closes(spark, A=values), window, "close_price", "volatility"))
@@ -87,6 +87,39 @@ def test_volatility_is_exact_for_returns_far_from_zero(spark, window):
     assert result["volatility"][window - 1 :] == pytest.approx(expected, abs=1e-10)
 
 
+def test_long_volatility_windows_are_exact_and_forget_an_outlier_and_a_hole(spark):
+    values, lengths = random_walk(1500), [33, 99, 437]
+    values[[30, 500]] = 1e18, NAN
+    rows = closes(spark, A=values)
+    for length in lengths:
+        rows = indicators.add_volatility(rows, length, "close_price")
+    result = columns(rows)
+    for length in lengths:
+        expected = np.lib.stride_tricks.sliding_window_view(values, length).std(axis=1, ddof=1)
+        found = np.array(result[f"volatility_{length}d"], float)
+        np.testing.assert_allclose(found, [*[NAN] * (length - 1), *expected], rtol=1e-12)
+
+
+@pytest.mark.parametrize("magnitude", [1e-100, -1e120])
+def test_exponential_means_are_exact_over_many_blocks_at_any_magnitude(spark, magnitude):
+    prices = pd.Series(magnitude * random_walk(4000))
+    result = columns(indicators.add_ema(closes(spark, A=prices), [2, 3]))
+    for span in (2, 3):
+        np.testing.assert_allclose(result[f"ema{span}"], prices.ewm(span=span, adjust=False).mean(), rtol=1e-13)
+
+
+def test_a_value_fades_exactly_across_the_end_of_a_block(spark):
+    places = (900, 1072, 1073, 1074, 1075, 2147, 2148)
+    pulses = closes(spark, **{f"at {place:04d}": [0.0] * place + [1.0] + [0.0] * 1000 for place in places})
+    result = columns(indicators.add_ema(pulses, [3]).where("ema3 != 0"), ["symbol", "ts"])
+    np.testing.assert_allclose(result["ema3"], np.tile(0.5 ** np.arange(1, 1002), len(places)), rtol=1e-14)
+
+
+def test_the_macd_of_constant_prices_is_exactly_zero(spark):
+    lines = indicators.add_macd(closes(spark, A=[7.1] * 8000)).select(*indicators.MACD_COLUMNS)
+    assert lines.distinct().collect() == [(0, 0, 0)]
+
+
 def test_an_exponential_mean_remembers_all_history_and_waits_for_a_first_price(spark):
     result = columns(indicators.add_ema(closes(spark, A=[None, 1.0, *[0.0] * 900]), [3]))
     assert result["ema3"] == [None, *(pytest.approx(0.5**age, rel=1e-9, abs=0) for age in range(901))]

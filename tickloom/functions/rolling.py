@@ -15,6 +15,8 @@ from tickloom.validation import require_positive
 
 # Spark aggregates a sliding frame from scratch on every row, which is cheap only up to about this length.
 _SHORT_WINDOW = 16
+# A block hands on two moments rather than one sum, so blocks pay off later for a deviation.
+_SHORT_DEVIATION_WINDOW = 32
 
 
 def _over_frame(aggregate: str, value: str, n_rows: int, series: Series) -> str:
@@ -23,19 +25,33 @@ def _over_frame(aggregate: str, value: str, n_rows: int, series: Series) -> str:
     return f"{aggregate}(coalesce({value}, double('NaN'))) {series.over(f'ROWS {n_rows - 1} PRECEDING')}"
 
 
-def _sum(value: str, n_rows: int, series: Series) -> str:
-    """A long frame is put together from the sums of short blocks, in about `2 * sqrt(n_rows)` steps per row.
+def _blocks(aggregate: str, value: str, n_rows: int, series: Series) -> list[tuple[int, str]]:
+    """The sizes and aggregates of short blocks that make up a frame, in about `2 * sqrt(n_rows)` steps per row."""
+    block_rows = 10 * max(1, math.isqrt(n_rows) // 10)
+    block, rest = _over_frame(aggregate, value, block_rows, series), n_rows % block_rows
+    blocks = [(block_rows, f"lag({block}, {back}) {series.over()}") for back in range(rest, n_rows, block_rows)]
+    return [*blocks, (rest, _over_frame(aggregate, value, rest, series))] if rest else blocks
 
-    Unlike a difference of running totals, this never subtracts, so an outlier leaves no trace once it has passed.
-    """
+
+def _sum(value: str, n_rows: int, series: Series) -> str:
+    """Unlike a difference of running totals, this never subtracts, so an outlier leaves no trace once it has passed."""
     if n_rows <= _SHORT_WINDOW:
         return _over_frame("sum", value, n_rows, series)
-    block_rows = 10 * max(1, math.isqrt(n_rows) // 10)
-    block, rest = _over_frame("sum", value, block_rows, series), n_rows % block_rows
-    parts = [f"lag({block}, {back}) {series.over()}" for back in range(rest, n_rows, block_rows)]
-    if rest:
-        parts.append(_over_frame("sum", value, rest, series))
-    return f"({' + '.join(parts)})"
+    return f"({' + '.join(total for _, total in _blocks('sum', value, n_rows, series))})"
+
+
+def _deviation(value: str, n_rows: int, series: Series) -> str:
+    """The centred squares of a long frame are those inside its blocks plus those of the blocks' means.
+
+    The means are first measured from one of their own, so that values far from zero lose no digits.
+    """
+    if n_rows <= _SHORT_DEVIATION_WINDOW:
+        return _over_frame("stddev_samp", value, n_rows, series)
+    inside = " + ".join(f"{size} * {variance}" for size, variance in _blocks("var_pop", value, n_rows, series))
+    (_, origin), *others = _blocks("avg", value, n_rows, series)
+    squares = " + ".join(f"{size} * ({mean} - {origin}) * ({mean} - {origin})" for size, mean in others)
+    total = " + ".join(f"{size} * ({mean} - {origin})" for size, mean in others)
+    return f"sqrt(({inside} + greatest({squares} - pow({total}, 2) / {n_rows}, 0)) / {n_rows - 1})"
 
 
 def _if_full(result: str, n_rows: int, series: Series) -> Column:
@@ -50,7 +66,7 @@ def trailing_mean(value: str, n_rows: int, series: Series) -> Column:
 
 def trailing_deviation(returns: str, n_rows: int, series: Series) -> Column:
     """The sample standard deviation of the last `n_rows` returns, from centred squares, which never cancel."""
-    return _if_full(_over_frame("stddev_samp", quoted(returns), n_rows, series), n_rows, series)
+    return _if_full(_deviation(quoted(returns), n_rows, series), n_rows, series)
 
 
 def difference(price: str, series: Series) -> Column:

@@ -1,21 +1,28 @@
-"""Exponential moving averages as window functions, so that they share a sort with the other indicators.
+"""Exponential moving averages from running sums, so that they share a sort with the other indicators.
 
-The average follows `e = q * e + (1 - q) * x`, with `q = 1 - 2 / (span + 1)`. After `n` values, its start still has
-the weight `q ** n`, and all the rest lies on the mean of the values weighted by `q ** age`. That mean is a running
-aggregate which Spark has built in for its pandas API. It carries its state over the whole history.
+The average follows `e = q * e + (1 - q) * x`, with `q = 1 - 2 / (span + 1)`. After `n` values it is `q ** n` times the
+start plus the running sum of `(1 - q) * x / q ** i`. Those terms would soon overflow, so the series is scanned in blocks,
+each with its own scale. A block is so long that `q` to the power of its length is below the smallest double. So the
+previous block's total is all that has to be carried: no weight that a double can hold is left out.
+
+Even and odd blocks have a running sum each. While one grows, the other holds the carry. On the last two rows before its
+next turn, a sum is cleared exactly, by adding a number that absorbs it and taking that away again. Restarting the
+window at every block would do the same, but at the price of another sort.
 """
 
 from __future__ import annotations
 
 import math
+import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.internal import InternalFunction
 
 from tickloom.functions.series import Series
 from tickloom.validation import require_positive
 
+_SMALLEST_DOUBLE, _ABSORBING = math.ulp(0.0), sys.float_info.max / 2
+
 
 def decay(span: int) -> float:
     """The share of its weight that a value keeps from one row to the next."""
@@ -28,13 +35,32 @@ def memory_rows(span: int, weight: float) -> int:
     return math.ceil(math.log(weight, decay(span))) if span != 1 else 0
 
 
-def exponential_mean(value: Column, span: int, series: Series, start: Column | None = None) -> Column:
+def values_so_far(value: Column, series: Series) -> Column:
+    """How many rows up to this one have a value."""
+    return F.count(value).over(series.so_far())
+
+
+def exponential_mean(value: Column, count: Column, span: int, series: Series, start: Column | None = None) -> Column:
     """The exponential average, going on from `start` or, if that is absent or null, from the first value.
 
-    Rows without a value are skipped and give null.
+    `count` holds the `values_so_far`. Rows without a value are skipped and give null. Values must be below 1e130.
     """
     kept, so_far = decay(span), series.so_far()
+    if not kept:
+        return value
+    half = math.ceil(math.log(_SMALLEST_DOUBLE, kept) / 2)
+    place, is_even = (count - 1) % (2 * half), (count - 1) % (4 * half) < 2 * half
+    # Scales are 1 in the middle of a block, which leaves the values equal room above and below.
+    scale = F.pow(kept, place - half)
+    term = (1 - kept) * value / scale
+    clearing = F.when(value.isNull() | (place < 2 * half - 2), None).otherwise((1 - place % 2 * 2) * _ABSORBING)
+    even, odd = (F.sum(F.when(is_turn, term).otherwise(clearing)).over(so_far) for is_turn in (is_even, ~is_even))
+
     first = F.first(value, ignorenulls=True).over(so_far)
-    weighted_mean = InternalFunction.ewm(value, 1 - kept, True).over(so_far)
-    pull = (first if start is None else F.coalesce(start, first)) - weighted_mean
-    return F.when(value.isNotNull(), weighted_mean + F.pow(kept, F.count(value).over(so_far)) * pull)
+    origin = first if start is None else F.coalesce(start, first)
+    before_block = F.when(count <= 2 * half, kept * origin).otherwise(F.when(is_even, odd).otherwise(even) * kept**half)
+    carried = F.when(clearing.isNull(), before_block * (scale * kept**half)).otherwise(0.0)
+    mean = F.when(is_even, even).otherwise(odd) * scale + carried
+    # Rounding must not take the mean beyond its values, so that it is exact on a constant series.
+    lowest, highest = F.least(origin, F.min(value).over(so_far)), F.greatest(origin, F.max(value).over(so_far))
+    return F.when(value.isNotNull(), F.least(F.greatest(mean, lowest), highest))

@@ -23,7 +23,7 @@ from tickloom.functions.rolling import (
     trailing_mean,
 )
 from tickloom.functions.series import BARS, Series
-from tickloom.functions.smoothing import exponential_mean, memory_rows
+from tickloom.functions.smoothing import exponential_mean, memory_rows, values_so_far
 from tickloom.validation import absent_columns, require_columns
 
 CLOSE = "close_price"
@@ -51,7 +51,7 @@ LAST_TO_APPEAR = ("return_20d_mean", "dist_ma20", "dist_ma50", "rsi")
 # How many earlier rows the longest standard window, that of ma50, reads.
 WINDOW_LOOKBACK = 49
 
-_CHANGE = "_change"
+_CHANGE, _N_PRICES = "_change", "_n_prices"
 
 
 class MacdSpans(NamedTuple):
@@ -78,7 +78,7 @@ def _add_in_layers(df: DataFrame, *stacks: list[dict[str, Column]]) -> DataFrame
     """Add the first layer of all stacks, then the second, and so on. Each layer costs one pass over the rows."""
     for layers in zip_longest(*stacks, fillvalue={}):
         df = df.withColumns({name: column for layer in layers for name, column in layer.items()})
-    return df.drop(_CHANGE)
+    return df.drop(_CHANGE, _N_PRICES)
 
 
 def add_simple_return(
@@ -142,7 +142,8 @@ def add_rsi(
 def add_ema(df: DataFrame, spans: Sequence[int], *, price: str = CLOSE, series: Series = BARS) -> DataFrame:
     """`ema<span>` for each span: the exponential average that starts at the first price."""
     value = nan_to_null(_checked(df, price))
-    return df.withColumns({f"ema{span}": exponential_mean(value, span, series) for span in spans})
+    averages = {f"ema{span}": exponential_mean(value, F.col(_N_PRICES), span, series) for span in spans}
+    return _add_in_layers(df, [{_N_PRICES: values_so_far(value, series)}, averages])
 
 
 def _macd_layers(
@@ -152,9 +153,10 @@ def _macd_layers(
     line = F.col(fast) - F.col(slow)
 
     def average(name: str, value: Column, span: int) -> dict[str, Column]:
-        return {name: exponential_mean(value, span, series, None if start is None else start[name])}
+        return {name: exponential_mean(value, F.col(_N_PRICES), span, series, None if start is None else start[name])}
 
     return [
+        {_N_PRICES: values_so_far(nan_to_null(price), series)},
         average(fast, nan_to_null(price), spans.fast) | average(slow, nan_to_null(price), spans.slow),
         average(signal, line, spans.signal),
         dict(zip(names, (line, F.col(signal), line - F.col(signal)), strict=True)),
