@@ -98,8 +98,8 @@ def test_branches_reach_across_the_pieces_of_a_long_conversation_but_spare_their
 
 @pytest.mark.parametrize("turn", ["7L", "bigint(NULL)", "1000 * id"])
 def test_a_long_conversation_is_spread_by_its_messages_however_its_turns_are_numbered(spark, turn):
-    columns = ["1 conv_id", "id seq", f"{turn} turn", "id message_id", "'message' kind", "'user' role", "string(id) text"]
-    events = spark.range(50_000).selectExpr(*columns)
+    places = ["1 conv_id", "id seq", f"{turn} turn", "id message_id"]
+    events = spark.range(50_000).selectExpr(*places, "'message' kind", "'user' role", "string(id) text")
     sizes = [row["count"] for row in final_messages(events).groupBy("section").count().collect()]
     assert max(sizes) < 10_000 and len(sizes) < 100
     parts = format_conversations(events).orderBy("part").select(parse_turns(F.col("formatted"))["text"]).collect()

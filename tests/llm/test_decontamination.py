@@ -13,6 +13,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, with_word_rep
 from tickloom.llm.decontamination import LeakSearch, _ItemIndex, add_leaks, drop_contaminated
 from tickloom.llm.hamming import HammingIndex, window_fingerprints
 from tickloom.llm.jobs import benchmark_leaks, read_corpus_table
+from tickloom.llm.shipping import broadcast_with_code
 
 BENCHMARK = "item_id long, text string"
 INSTRUCTION = prose("instruction", 40)
@@ -205,13 +206,13 @@ def test_several_passes_and_exact_window_sizes_give_the_same(spark, leaks):
 
 
 def test_only_the_items_are_broadcast_and_not_their_index(spark, monkeypatch):
-    sizes, broadcast = [], spark.sparkContext.broadcast
+    sizes = []
 
-    def measured_broadcast(value):
+    def measured_broadcast(session, value):
         sizes.append(len(pickle.dumps(value)))
-        return broadcast(value)
+        return broadcast_with_code(session, value)
 
-    monkeypatch.setattr(spark.sparkContext, "broadcast", measured_broadcast)
+    monkeypatch.setattr("tickloom.llm.decontamination.broadcast_with_code", measured_broadcast)
     found = add_leaks(documents(spark, [(1, TEXTS["alone"])]), spark.createDataFrame(ITEM_ROWS, BENCHMARK))
     assert [leak.item_id for leak in found.first().leaks] == [37]
     assert 0 < sum(sizes) < 5 * sum(map(len, ITEMS.values()))

@@ -93,7 +93,8 @@ def test_an_empty_table(spark):
 
 def test_the_job_gives_plain_sizes_and_targets_and_comes_near_them(spark, medium_data):
     docs = {row.doc_id: row for row in read_corpus_table(spark, medium_data, "documents").collect()}
-    sizes, totals, taken = {doc_id: len(row.text.encode().split()) for doc_id, row in docs.items()}, Counter(), Counter()
+    sizes = {doc_id: len(row.text.encode().split()) for doc_id, row in docs.items()}
+    totals, taken = Counter(), Counter()
     for doc_id, size in sizes.items():
         totals[docs[doc_id].source] += size
     weights = {source: (3, 1, 2)[n % 3] for n, source in enumerate(sorted(totals))}

@@ -47,7 +47,8 @@ def found_in(words):
 
 
 def results(docs, **options):
-    return [(row.text, list(map(tuple, row.runs)), row.collapsed) for row in add_periodic_runs(docs, **options).collect()]
+    rows = add_periodic_runs(docs, **options).collect()
+    return [(row.text, list(map(tuple, row.runs)), row.collapsed) for row in rows]
 
 
 @pytest.mark.parametrize("n_symbols", [1, 2, 3, 1000])

@@ -22,6 +22,7 @@ from tickloom.llm.characters import Characters, Words, decoded_chunks, scramble
 from tickloom.llm.columns import look_up, or_empty, scratch_name
 from tickloom.llm.hamming import HammingIndex, window_fingerprints
 from tickloom.llm.ragged import bounds_of, ranges
+from tickloom.llm.shipping import broadcast_with_code
 from tickloom.operators.ranking import add_position
 from tickloom.validation import require_columns, require_positive
 
@@ -215,7 +216,7 @@ class _Item:
     def best_stretch(self, words: Sequence[str]) -> tuple[float, int, int] | None:
         """The highest similarity of any `n_words` in a row, and the range of what they share, if that is a leak."""
         (weights, wanted), held, span = self._shingles, Counter(), len(self._weights)
-        shared = [(at, shingle) for at, shingle in enumerate(_shingles(words, self.shingle_words)) if shingle in weights]
+        shared = [(at, one) for at, one in enumerate(_shingles(words, self.shingle_words)) if one in weights]
         weight, oldest, best, found = 0, 0, self._needed - 1, None
         for at, shingle in shared:
             held[shingle] += 1
@@ -246,7 +247,7 @@ class _WindowIndex:
         self._index = HammingIndex(np.concatenate(fingerprints), radius)
 
     def candidates(self, words: Words, positions: np.ndarray, shingles: np.ndarray) -> Iterator[tuple[int, ...]]:
-        """(text, item, first word, stop) for the surroundings of anchors in which a window is near one of the item's."""
+        """(text, item, first word, stop) of the surroundings of anchors where a window is near one of the item's."""
         positions = positions[self.anchors[self.anchors.searchsorted(shingles) % len(self.anchors)] == shingles]
         if not len(positions):
             return
@@ -352,7 +353,7 @@ class _ItemIndex:
 
 
 def _leaks(items: DataFrame, search: LeakSearch, kind: DataType) -> Column:
-    index = items.sparkSession.sparkContext.broadcast(_ItemIndex(items.drop("item").collect(), search))
+    index = broadcast_with_code(items.sparkSession, _ItemIndex(items.drop("item").collect(), search))
     arrow_kind = to_arrow_type(kind)
 
     @F.arrow_udf(kind)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tickloom.folders import materialize
 from tickloom.llm.columns import scratch_name
 from tickloom.llm.ragged import Ragged, bounds_of, in_chunks, ranges
+from tickloom.llm.shipping import broadcast_with_code
 from tickloom.llm.tokenization import ENCODE_BYTES, Tokenizer, encodable
 from tickloom.validation import require_columns, require_positive
 
@@ -61,7 +62,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: Tokenizer, end_id: int, capacity
     """
     require_columns(docs, ["text"], "document")
     require_positive(capacity=capacity)
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = broadcast_with_code(docs.sparkSession, tokenizer)
 
     @F.arrow_udf("array<struct<piece: int, start: long, length: long, ids: binary>>")
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -143,8 +144,7 @@ def _pack_up_the_tree(items: DataFrame, n_nodes: int, packing: Packing) -> DataF
     rounds = [_pack_nodes(items.withColumn("node", F.pmod(F.xxhash64("item"), n_nodes)), packing)]
     while n_nodes > 1:
         n_nodes = math.ceil(n_nodes / packing.fan_in)
-        parent = (F.col("node") % n_nodes).alias("node")
-        still_open = rounds[-1].dropna(subset="open_length").select("item", F.col("open_length").alias("length"), parent)
+        still_open = rounds[-1].selectExpr("item", "open_length AS length", f"node % {n_nodes} AS node").dropna()
         rounds.append(_pack_nodes(still_open, packing))
 
     places = rounds.pop().select("item", "bin", "offset")

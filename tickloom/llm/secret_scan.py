@@ -191,7 +191,7 @@ def _entropy_bits(value: Column) -> Column:
 
 def _candidates(text: Column, kind: SecretKind, rank: int) -> Column:
     """The secrets of one kind, with the text around them. Their places follow from the lengths of matches and gaps."""
-    traits = {"rank": rank, "kind": kind.name, "tentative": kind.tentative, "assigned": kind.assigned, "bare": kind.bare}
+    traits = dict(rank=rank, kind=kind.name, tentative=kind.tentative, assigned=kind.assigned, bare=kind.bare)
 
     def describe(values: Column, matches: Column, gaps: Column) -> Column:
         def candidate(end: Column, at: Column) -> Column:

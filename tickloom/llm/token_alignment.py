@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tickloom.folders import materialize
 from tickloom.llm.columns import scratch_name
 from tickloom.llm.ragged import Memo, Ragged, bounds_of, in_chunks
+from tickloom.llm.shipping import broadcast_with_code
 from tickloom.llm.tokenization import ENCODE_BYTES, Tokenizer, after_a_space, encodable
 from tickloom.validation import require_columns, require_positive
 
@@ -65,16 +66,16 @@ def align_tokenizers(docs: DataFrame, a: Tokenizer, b: Tokenizer, broadcast_pair
     require_positive(broadcast_pairs=broadcast_pairs)
     if not (a.adds_space and b.adds_space):
         raise ValueError("both tokenizers must put a space before a text")
-    context, (row, ids, aligned, rare) = docs.sparkSession.sparkContext, (scratch_name() for _ in range(4))
+    spark, (row, ids, aligned, rare) = docs.sparkSession, (scratch_name() for _ in range(4))
     # The tokenizers have a broadcast of their own, so that workers let go of them and their memos after this step.
-    encoded = docs.withColumn(ids, _encoded(context.broadcast((a, b)))).drop("text")
+    encoded = docs.withColumn(ids, _encoded(broadcast_with_code(spark, (a, b)))).drop("text")
     tokens = materialize(encoded.withColumn(row, F.monotonically_increasing_id()))
-    aligner = context.broadcast(_Aligner(a, b))
+    aligner = broadcast_with_code(spark, _Aligner(a, b))
 
     pairs = materialize(_count_pairs(tokens.select(ids), aligner, len(b.token_bytes)))
     has_rare_pairs = pairs.count() > broadcast_pairs
     commonest = pairs.orderBy(F.desc("n_documents"), "pair").limit(broadcast_pairs) if has_rare_pairs else pairs
-    counts = context.broadcast(_PairCounts.of(commonest.select(*_PairCounts._fields).toArrow()))
+    counts = broadcast_with_code(spark, _PairCounts.of(commonest.select(*_PairCounts._fields).toArrow()))
     scores = {name: F.col(aligned)[name] for name in (*_SIZES, *_SCORES, "groups")}
     if has_rare_pairs:
         missed = _score_rare_links(tokens.select(row, ids).toDF("row", "ids"), pairs, aligner, counts)
@@ -120,7 +121,8 @@ class _Windows(NamedTuple):
 
     def joined(self, column: str, dtype: np.dtype = np.uint8) -> Ragged:
         """For each text, one column of the alignments of all its windows."""
-        return Ragged.from_binary(self.alignments[column].take(self.of_texts.values), dtype).joined(self.of_texts.bounds)
+        numbers, bounds = self.of_texts
+        return Ragged.from_binary(self.alignments[column].take(numbers), dtype).joined(bounds)
 
     def sums(self, per_alignment: np.ndarray) -> np.ndarray:
         """For each text, the total over its windows."""
@@ -133,7 +135,8 @@ class _Aligner:
     def __init__(self, a: Tokenizer, b: Tokenizer):
         self._sizes = [side.token_sizes for side in (a, b)]
         self._marks = [pc.starts_with(side.token_bytes, " ").to_numpy(zero_copy_only=False) for side in (a, b)]
-        self._id_type, self._pair_type = _shared_id_type(a, b), np.min_scalar_type(len(a.token_bytes) * len(b.token_bytes))
+        self._id_type = _shared_id_type(a, b)
+        self._pair_type = np.min_scalar_type(len(a.token_bytes) * len(b.token_bytes))
         # No id has this value.
         self._end_mark = np.array(np.iinfo(self._id_type).max, self._id_type)
 
@@ -234,7 +237,8 @@ def _encode_both(texts: pa.Array, a: Tokenizer, b: Tokenizer) -> pa.StructArray:
     """The ids of each text on both sides, or none where a side does not spell it."""
     encoded, wanted = [side.encode(texts) for side in (a, b)], after_a_space(texts)
     is_spelled = pc.and_(*(pc.equal(side.spell(ids), wanted) for side, ids in zip((a, b), encoded)))
-    packed = (Ragged(ids.astype(_shared_id_type(a, b)), bounds).to_binary().cast(pa.binary()) for ids, bounds in encoded)
+    id_type = _shared_id_type(a, b)
+    packed = (Ragged(ids.astype(id_type), bounds).to_binary().cast(pa.binary()) for ids, bounds in encoded)
     return pa.StructArray.from_arrays([pc.if_else(is_spelled, ids, b"") for ids in packed], ["a", "b"])
 
 
