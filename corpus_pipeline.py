@@ -40,7 +40,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Blank out credentials that look real and are no common example, and correct any `n_chars` there. All rows stay."""
+    """Blank out credentials that look real and are no common example, and correct any `n_chars`. All rows stay."""
     found = scratch_name()
     redacted = add_secrets(docs, name=found).withColumn("text", redact(F.col("text"), F.col(found)))
     if not absent_columns(docs, ["n_chars"]):
