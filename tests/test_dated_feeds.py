@@ -57,8 +57,8 @@ def test_extracts_do_not_depend_on_the_layout(spark, medium_data, dated, job):
 )
 def test_an_extract_opens_only_the_years_that_can_matter(session, dated, job, options, years):
     filters, n_opened = scan_of(job(session, dated, **options), "daily_bars")
-    assert "ts_year" in filters
-    assert n_opened == n_files(dated, f"daily_bars.parquet/ts_year={years}") < n_files(dated, "daily_bars.parquet/*") / 3
+    assert "ts_year" in filters and n_opened == n_files(dated, f"daily_bars.parquet/ts_year={years}")
+    assert n_opened < n_files(dated, "daily_bars.parquet/*") / 3
 
 
 def test_an_intraday_extract_opens_only_its_days(session, medium_data, dated):
@@ -69,7 +69,8 @@ def test_an_intraday_extract_opens_only_its_days(session, medium_data, dated):
 
 
 def test_the_latest_bar_is_sought_from_the_last_year_backwards(spark, tmp_path):
-    append_by_date(deliveries_of(spark, [(-400, 1.0), (0, 2.0), (5, 3.0), (400, None)]), tmp_path, "daily_bars", "month")
+    deliveries = deliveries_of(spark, [(-400, 1.0), (0, 2.0), (5, 3.0), (400, None)])
+    append_by_date(deliveries, tmp_path, "daily_bars", "month")
     for path in tmp_path.glob("*/ts_year=2022/*/*.parquet"):
         path.write_bytes(b"unreadable")  # Made up for the test: any read of this file now fails.
     assert columns(loading.scan_period(spark, tmp_path, lookback="5d"))["ts"] == [day(0), day(5)]

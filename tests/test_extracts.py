@@ -1,3 +1,4 @@
+import os
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ from tickloom.folders import Folder
 from tickloom.plans import loading
 from tickloom.plans.cleaning_sql import ADJUST_PRICES, INGEST_BAR_FILES, RESAMPLE_BARS
 from tickloom.sources.extracts import EmptyExtractError, load_bars
-from tickloom.storage.snapshots import remembered
+from tickloom.storage.snapshots import VERIFY_SETTING, remembered
 
 
 @pytest.fixture
@@ -111,6 +112,18 @@ def test_a_damaged_snapshot_is_rebuilt(load, tmp_path, damage):
     assert_same_rows(load(lookback="1y", cache_dir=cache), expected)
 
 
+def test_decay_that_keeps_sizes_and_times_is_mended_if_snapshots_are_verified(spark, medium_data, tmp_path):
+    session = spark.newSession()
+    session.conf.set(VERIFY_SETTING, True)
+    load = partial(load_bars, session, medium_data, lookback="max", cache_dir=tmp_path)
+    expected = load().toArrow()
+    _, *_, path = data_files(tmp_path)
+    content, before = path.read_bytes(), path.stat()
+    path.write_bytes(content[:2000] + bytes(500) + content[2500:])  # Corrupted on purpose.
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert_same_rows(load(), expected)
+
+
 def test_cutting_the_start_before_adjusting_changes_no_price(spark, odd_data):
     statement = f"SELECT * EXCLUDE (adjustment) FROM ({ADJUST_PRICES}) WHERE ts >= '{day(61)}' AND ts < '{day(140)}'"
     bars = load_bars(spark, odd_data, start=day(61), end=day(140), chunk_days=7)

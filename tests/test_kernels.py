@@ -77,7 +77,8 @@ def test_forests_and_networks_learn_a_pattern_that_is_not_linear_and_repeat_them
     chances = classifier.fit_own(train).probability(test[:, :-1])
     assert np.mean((chances > 0.5) == test[:, -1]) > 0.9
     assert 0 <= chances.min() and chances.max() <= 1
-    np.testing.assert_allclose(classifier.fit_own(train).probability(test[:7, :-1]), chances[:7], rtol=1e-12, atol=1e-15)
+    refitted = classifier.fit_own(train)
+    np.testing.assert_allclose(refitted.probability(test[:7, :-1]), chances[:7], rtol=1e-12, atol=1e-15)
 
 
 def test_a_forest_that_is_grown_in_groups_still_has_all_its_trees(monkeypatch):

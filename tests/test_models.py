@@ -232,7 +232,8 @@ def test_a_stored_forest_can_be_walked_from_its_table_alone(spark, rows, stored)
     def leaf_share(tree, values, node=0):
         if not tree.to_child[node]:
             return tree.up_share[node]
-        return leaf_share(tree, values, node + tree.to_child[node] + (values[tree.feature[node]] > tree.threshold[node]))
+        is_above = values[tree.feature[node]] > tree.threshold[node]
+        return leaf_share(tree, values, node + tree.to_child[node] + is_above)
 
     parts = read_table(spark, stored.path).where("model = 'forest' AND symbol = '2'").collect()
     assert sorted(row.part for row in parts) == list(range(15))
@@ -267,6 +268,36 @@ def test_a_refit_replaces_only_the_models_that_it_covers(spark, rows, tmp_path):
     assert [len(store.fetch("a", symbol).fitted.to_parts()) for symbol in "02"] == [2, 5]
 
 
+def test_a_refresh_fits_only_new_grown_and_newly_fittable_symbols(spark, rows, tmp_path):
+    def refreshed(condition, **classifiers):
+        return "".join(columns(store.refresh(rows.where(condition), classifiers, 0.5), "symbol")["symbol"])
+
+    store, first_year = ModelStore(Folder(spark, str(tmp_path))), "year(ts) = 2021"
+    assert refreshed(f"{first_year} AND (symbol = '0' OR symbol = '1' AND {TARGET} = 1)", a=Logistic()) == "01"
+    assert refreshed("ts < '2022-03-01'", a=Logistic()) == "12"
+    assert refreshed("ts < '2022-08-01'", a=Logistic()) == "0"
+    assert refreshed("ts < '2022-08-01'", a=Logistic()) == ""
+    assert columns(store.catalog(), "symbol")["n_train"] == [577, 424, 424]
+    assert refreshed(first_year, a=Logistic(), b=Logistic()) == "012"
+
+
+def test_importances_are_the_mean_shares_of_the_fall_in_gini_impurity(spark, stored):
+    def shares(tree):
+        impurity, falls = np.multiply(tree.n_rows, tree.up_share) * np.subtract(1, tree.up_share), np.zeros(12)
+        for node, to_child in enumerate(tree.to_child):
+            children = slice(node + to_child, node + to_child + 2)
+            if to_child:
+                assert sum(tree.n_rows[children]) == tree.n_rows[node]
+                falls[tree.feature[node]] += impurity[node] - impurity[children].sum()
+        return falls / falls.sum()
+
+    trees = [row.tree for row in read_table(spark, stored.path).where("model = 'forest' AND symbol = '1'").collect()]
+    found = columns(ModelStore(stored).importances().where("symbol = '1'"), "place")
+    expected = dict(zip(FEATURES, np.mean(list(map(shares, trees)), axis=0)))
+    assert dict(zip(found["feature"], found["importance"])) == pytest.approx(expected)
+    assert {tree.n_rows[0] for tree in trees} == {700} and set(found["feature"][:2]) == {"rsi", "macd"}
+
+
 def test_walking_forward_never_fits_on_the_test_year_or_later(rows):
     folds = columns(walk_forward(spoil(rows, "year(ts) = 2023"), Logistic(), n_years=5), "test_year")
     assert (folds["test_year"], folds["n_train"], folds["n_test"]) == ([2022, 2023], [1095, 2190], [1095, 810])

@@ -1,8 +1,10 @@
 import random
+import shutil
 from collections import Counter
 from contextlib import contextmanager
 from functools import partial, reduce
 from itertools import pairwise, product
+from os.path import basename
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -105,6 +107,24 @@ def test_an_unfinished_write_is_neither_read_nor_deleted(spark, folder, tmp_path
     assert Table(folder).unused_folders() == [str(tmp_path / "00000001"), str(tmp_path / "00000002")]
 
 
+def test_a_table_works_on_without_its_unused_folders(spark, folder, tmp_path):
+    table = Table(folder / "full", ["key"])
+    for value in (1, 2):
+        table.upsert(entries(spark, {0: value}), f"step {value}")
+    unused = table.unused_folders()
+    shutil.copytree(table.folder.path, tmp_path / "lean", ignore=shutil.ignore_patterns(*map(basename, unused)))
+    lean = Table(folder / "lean", ["key"])
+    assert len(unused) == 1 and lean.upsert(entries(spark, {0: 1}), "step 1").isEmpty()
+    lean.upsert(entries(spark, {1: 3}))
+    assert sorted(lean.read().collect()) == [(0, 2), (1, 3)]
+
+
+def test_a_table_that_is_written_whole_cannot_be_upserted(spark, folder):
+    write_table(folder, entries(spark, {1: 1}))
+    with pytest.raises(ValueError, match="written whole"):
+        Table(folder, ["key"])
+
+
 def test_a_table_that_was_never_written_is_empty_only_if_its_schema_is_known(folder):
     assert Table(folder, schema="key int").read().isEmpty()
     with pytest.raises(FileNotFoundError):

@@ -1,8 +1,8 @@
 """Exponential moving averages from running sums, so that they share a sort with the other indicators.
 
 The average follows `e = q * e + (1 - q) * x`, with `q = 1 - 2 / (span + 1)`. After `n` values it is `q ** n` times the
-start plus the running sum of `(1 - q) * x / q ** i`. Those terms would soon overflow, so the series is scanned in blocks,
-each with its own scale. A block is so long that `q` to the power of its length is below the smallest double. So the
+start plus the running sum of `(1 - q) * x / q ** i`. Those terms would soon overflow, so the series is scanned in
+blocks, each with its own scale. A block is so long that `q` to the power of its length is the smallest double. So the
 previous block's total is all that has to be carried: no weight that a double can hold is left out.
 
 Even and odd blocks have a running sum each. While one grows, the other holds the carry. On the last two rows before its

@@ -17,12 +17,14 @@ class Trees(NamedTuple):
     """Tree i is the nodes `bounds[i]:bounds[i + 1]`, root first.
 
     A row goes `to_child` nodes further, and one more if it lies above the threshold. At a leaf that is 0 and infinite.
+    `n_rows` of the tree's sample have reached a node, and `up_share` of them are of class 1.
     """
 
     bounds: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
     to_child: np.ndarray
+    n_rows: np.ndarray
     up_share: np.ndarray
 
     def probability(self, inputs: np.ndarray) -> np.ndarray:
@@ -60,9 +62,10 @@ def _grow(codes: np.ndarray, edges: np.ndarray, n_trees: int, max_depth: int | N
     tree, levels = np.arange(n_trees), []
     while n_nodes := len(tree):
         own = np.arange(n_nodes)
-        up_share = np.bincount(node, copies * (codes.take(row_start) & 1)) / np.bincount(node, copies)
+        reached = np.bincount(node, copies)
+        sample = reached, np.bincount(node, copies * (codes.take(row_start) & 1)) / reached
         if len(levels) == max_depth:
-            levels.append((tree, np.zeros_like(own), np.full(n_nodes, np.inf), np.zeros_like(own), up_share))
+            levels.append((tree, np.zeros_like(own), np.full(n_nodes, np.inf), np.zeros_like(own), *sample))
             break
 
         tried = rng.random((n_features, n_nodes)).argsort(axis=0)[: math.isqrt(n_features)]
@@ -71,7 +74,7 @@ def _grow(codes: np.ndarray, edges: np.ndarray, n_trees: int, max_depth: int | N
         splits, choice, last_bin = best_splits(counts.reshape(len(tried), N_BINS, 2, n_nodes))
         feature, left_child = tried[choice, own], 2 * (np.cumsum(splits) - 1)
         to_child = np.where(splits, n_nodes - own + left_child, 0)
-        levels.append((tree, feature, np.where(splits, edges[feature, last_bin], np.inf), to_child, up_share))
+        levels.append((tree, feature, np.where(splits, edges[feature, last_bin], np.inf), to_child, *sample))
 
         moving = np.flatnonzero(splits[node])
         node, row_start, copies = node[moving], row_start[moving], copies[moving]
@@ -82,8 +85,8 @@ def _grow(codes: np.ndarray, edges: np.ndarray, n_trees: int, max_depth: int | N
 
 def _tree_by_tree(tree: np.ndarray, *of_nodes: np.ndarray) -> list[np.ndarray]:
     order = np.argsort(tree, kind="stable")
-    feature, threshold, to_child, up_share = (values[order] for values in of_nodes)
-    return [np.bincount(tree), feature, threshold, np.argsort(order)[order + to_child] - np.arange(len(tree)), up_share]
+    feature, threshold, to_child, *sample = (values[order] for values in of_nodes)
+    return [np.bincount(tree), feature, threshold, np.argsort(order)[order + to_child] - np.arange(len(tree)), *sample]
 
 
 def best_splits(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

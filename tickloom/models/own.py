@@ -47,7 +47,8 @@ class OwnForest:
     """The trees of a random forest."""
 
     COLUMN: ClassVar = pa.field(
-        "tree", pa.struct({"feature": _INTS, "threshold": _DOUBLES, "to_child": _INTS, "up_share": _DOUBLES})
+        "tree",
+        pa.struct({"feature": _INTS, "threshold": _DOUBLES, "to_child": _INTS, "n_rows": _INTS, "up_share": _DOUBLES}),
     )
 
     trees: Trees

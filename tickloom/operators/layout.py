@@ -27,7 +27,8 @@ def in_key_ranges(df: DataFrame, series: Series = BARS, n_files: int | None = No
 
 def file_ranges(stored: DataFrame) -> DataFrame:
     """For each `file` of a table as read from storage, its number of rows and its first and last symbol and time."""
-    ends = (end(name).alias(f"{side}_{name}") for name in BARS.columns for side, end in (("first", F.min), ("last", F.max)))
+    sides = {"first": F.min, "last": F.max}
+    ends = (end(name).alias(f"{side}_{name}") for name in BARS.columns for side, end in sides.items())
     return stored.groupBy(F.col("_metadata.file_name").alias("file")).agg(F.count("*").alias("n_rows"), *ends)
 
 

@@ -14,6 +14,9 @@ from tickloom.folders import Folder
 
 logger = logging.getLogger(__name__)
 
+# If this is `true`, a snapshot is decoded in full before every reuse.
+VERIFY_SETTING = "spark.tickloom.verifySnapshots"
+
 
 def snapshot(cache: Folder, identity: str, rows: DataFrame, force_refresh: bool = False) -> DataFrame:
     """The snapshot kept under `identity`.
@@ -55,12 +58,13 @@ def _has_all_files(folder: Folder, marker: dict) -> bool:
 
 
 def _is_readable(folder: Folder, version: str, rows: DataFrame) -> bool:
-    """Judge a snapshot by its first row; decode it all only if a file was written after its marker.
+    """Judge a snapshot by its first row; decode it all if the session asks, or if a file is newer than its marker.
 
-    Decay that changes neither sizes nor times is left to the checksums, which fail the job that reads it.
+    Otherwise, decay that changes neither sizes nor times is left to the checksums, which fail the job that reads it.
     """
+    is_asked = folder.spark.conf.get(VERIFY_SETTING, "false").lower() == "true"
     try:
-        if (folder / version).last_modified() > (folder / f"{version}.json").last_modified():
+        if is_asked or (folder / version).last_modified() > (folder / f"{version}.json").last_modified():
             rows.write.format("noop").mode("append").save()
         return not rows.isEmpty()
     except (PySparkException, Py4JJavaError):

@@ -48,6 +48,8 @@ class Table:
         for version, marker in folder.published():
             self._count_in(version, marker)
         chosen = self._markers[self.version]["partitioning"] if self.exists else None
+        if self.exists and self.key and not chosen:
+            raise ValueError(f"{folder.path} holds a table that is written whole, and cannot be upserted")
         self._partitioning = Partitioning(**chosen) if chosen else partitioning.as_set_in(folder.spark)
 
     @property
@@ -78,10 +80,12 @@ class Table:
         return self._read(self._partitioning.matching(self._paths, rows) if self._paths else ())
 
     def batch(self, label: str | None = None) -> DataFrame:
-        """The rows that were given to the write with this label, by default to the last write."""
+        """The rows that were given to the last write, or to that with this label; none once its folder is deleted."""
         version = self.version if label is None else self._labelled[label]
         schema, folder = StructType.fromJson(self._markers[version]["schema"]), self.folder / version
-        return (folder / ("batch" if (folder / "batch").exists() else "rows")).read_parquet(schema).drop(_PARTITION)
+        # A write that had nothing to merge or to leave out has stored its batch only once, as its rows.
+        paths = [(folder / name).path for name in ("batch", "rows") if name in folder.entries()]
+        return self.folder.spark.read.schema(schema).parquet(*paths[:1]).drop(_PARTITION)
 
     def with_stored(self, rows: DataFrame) -> DataFrame:
         """Add `stored`: the table's present row for each row's key as a struct, or null."""
