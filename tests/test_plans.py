@@ -9,6 +9,7 @@ from tests.helpers import closes
 from tickloom.functions.series import Series
 from tickloom.operators.joins import multiplying_join
 from tickloom.plans import cleaning, datasets, evaluation, indicators, loading, rules
+from tickloom.sources import inputs
 
 
 def plan_of(df):
@@ -31,6 +32,10 @@ def test_all_windows_over_bars_share_one_shuffle_and_one_sort_inside_the_jvm(as_
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_all_twelve_indicators_take_three_passes(spark, small_data):
+    assert len(operators(plan_of(inputs.indicators(spark, small_data)), "Window")) == 3
+
+
 def test_repeated_deliveries_are_reduced_before_they_are_shuffled(as_if_huge, small_data):
     below_shuffles = plan_of(cleaning.dedupe_keep_last(as_if_huge, small_data)).split("Exchange")[-1]
     assert "HashAggregate" in below_shuffles and "partial_max_by" in below_shuffles

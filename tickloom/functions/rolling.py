@@ -17,6 +17,7 @@ from tickloom.validation import require_positive
 _SHORT_WINDOW = 16
 # A block hands on two moments rather than one sum, so blocks pay off later for a deviation.
 _SHORT_DEVIATION_WINDOW = 32
+_SHORTEST_BLOCK = 10
 
 
 def _over_frame(aggregate: str, value: str, n_rows: int, series: Series) -> str:
@@ -25,19 +26,19 @@ def _over_frame(aggregate: str, value: str, n_rows: int, series: Series) -> str:
     return f"{aggregate}(coalesce({value}, double('NaN'))) {series.over(f'ROWS {n_rows - 1} PRECEDING')}"
 
 
-def _blocks(aggregate: str, value: str, n_rows: int, series: Series) -> list[tuple[int, str]]:
+def _blocks(aggregate: str, value: str, n_rows: int, series: Series, known: str | None = None) -> list[tuple[int, str]]:
     """The sizes and aggregates of short blocks that make up a frame, in about `2 * sqrt(n_rows)` steps per row."""
-    block_rows = 10 * max(1, math.isqrt(n_rows) // 10)
-    block, rest = _over_frame(aggregate, value, block_rows, series), n_rows % block_rows
+    block_rows = _SHORTEST_BLOCK * (1 if known else max(1, math.isqrt(n_rows) // _SHORTEST_BLOCK))
+    block, rest = quoted(known) if known else _over_frame(aggregate, value, block_rows, series), n_rows % block_rows
     blocks = [(block_rows, f"lag({block}, {back}) {series.over()}") for back in range(rest, n_rows, block_rows)]
     return [*blocks, (rest, _over_frame(aggregate, value, rest, series))] if rest else blocks
 
 
-def _sum(value: str, n_rows: int, series: Series) -> str:
+def _sum(value: str, n_rows: int, series: Series, blocks: str | None = None) -> str:
     """Unlike a difference of running totals, this never subtracts, so an outlier leaves no trace once it has passed."""
     if n_rows <= _SHORT_WINDOW:
         return _over_frame("sum", value, n_rows, series)
-    return f"({' + '.join(total for _, total in _blocks('sum', value, n_rows, series))})"
+    return f"({' + '.join(total for _, total in _blocks('sum', value, n_rows, series, blocks))})"
 
 
 def _deviation(value: str, n_rows: int, series: Series) -> str:
@@ -59,9 +60,14 @@ def _if_full(result: str, n_rows: int, series: Series) -> Column:
     return F.expr(f"CASE WHEN lag(true, {n_rows - 1}) {series.over()} THEN nanvl({result}, NULL) END")
 
 
-def trailing_mean(value: str, n_rows: int, series: Series) -> Column:
-    """The mean of the last `n_rows` values."""
-    return _if_full(f"{_sum(quoted(value), n_rows, series)} / {n_rows}", n_rows, series)
+def block_sums(value: str, series: Series) -> Column:
+    """The sums of short blocks, from which `trailing_mean` can put long windows together."""
+    return F.expr(_over_frame("sum", quoted(value), _SHORTEST_BLOCK, series))
+
+
+def trailing_mean(value: str, n_rows: int, series: Series, blocks: str | None = None) -> Column:
+    """The mean of the last `n_rows` values. Naming a column of their `block_sums` saves a pass over the rows."""
+    return _if_full(f"{_sum(quoted(value), n_rows, series, blocks)} / {n_rows}", n_rows, series)
 
 
 def trailing_deviation(returns: str, n_rows: int, series: Series) -> Column:

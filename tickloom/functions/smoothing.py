@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import sys
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from tickloom.functions.series import Series
 from tickloom.validation import require_positive
 
 _SMALLEST_DOUBLE, _ABSORBING = math.ulp(0.0), sys.float_info.max / 2
+_SO_FAR = "ROWS UNBOUNDED PRECEDING"
 
 
 def decay(span: int) -> float:
@@ -35,32 +37,69 @@ def memory_rows(span: int, weight: float) -> int:
     return math.ceil(math.log(weight, decay(span))) if span != 1 else 0
 
 
-def values_so_far(value: Column, series: Series) -> Column:
-    """How many rows up to this one have a value."""
-    return F.count(value).over(series.so_far())
+def values_before(value: str, series: Series) -> Column:
+    """On a row that has the `value`, given as SQL text: how many earlier rows have one."""
+    return F.expr(f"count({value}) {series.over(_SO_FAR)} - 1")
 
 
-def exponential_mean(value: Column, count: Column, span: int, series: Series, start: Column | None = None) -> Column:
-    """The exponential average, going on from `start` or, if that is absent or null, from the first value.
+@dataclass(frozen=True)
+class ExponentialMean:
+    """The average of `value`, going on from `start` or, if that is null, from the first value. Both are SQL text.
 
-    `count` holds the `values_so_far`. Rows without a value are skipped and give null. Values must be below 1e130.
+    The column `before` must hold the `values_before`. Then `scale`, `sums` and `mean` give the columns to add, one
+    after the other; the names of the first two begin with `prefix`. Rows without a value are skipped and give null.
+    Values must be below 1e130.
     """
-    kept, so_far = decay(span), series.so_far()
-    if not kept:
-        return value
-    half = math.ceil(math.log(_SMALLEST_DOUBLE, kept) / 2)
-    place, is_even = (count - 1) % (2 * half), (count - 1) % (4 * half) < 2 * half
-    # Scales are 1 in the middle of a block, which leaves the values equal room above and below.
-    scale = F.pow(kept, place - half)
-    term = (1 - kept) * value / scale
-    clearing = F.when(value.isNull() | (place < 2 * half - 2), None).otherwise((1 - place % 2 * 2) * _ABSORBING)
-    even, odd = (F.sum(F.when(is_turn, term).otherwise(clearing)).over(so_far) for is_turn in (is_even, ~is_even))
-
-    first = F.first(value, ignorenulls=True).over(so_far)
-    origin = first if start is None else F.coalesce(start, first)
-    before_block = F.when(count <= 2 * half, kept * origin).otherwise(F.when(is_even, odd).otherwise(even) * kept**half)
-    carried = F.when(clearing.isNull(), before_block * (scale * kept**half)).otherwise(0.0)
-    mean = F.when(is_even, even).otherwise(odd) * scale + carried
-    # Rounding must not take the mean beyond its values, so that it is exact on a constant series.
-    lowest, highest = F.least(origin, F.min(value).over(so_far)), F.greatest(origin, F.max(value).over(so_far))
-    return F.when(value.isNotNull(), F.least(F.greatest(mean, lowest), highest))
+
+    value: str
+    span: int
+    before: str
+    prefix: str
+    start: str = "NULL"
+
+    def scale(self) -> dict[str, Column]:
+        """Scales are 1 in the middle of a block, which leaves the values equal room above and below."""
+        return {self._scale: F.expr(f"pow({decay(self.span)}D, {self.before} % {2 * self._half} - {self._half})")}
+
+    def sums(self, series: Series) -> dict[str, Column]:
+        """The two running sums, and the first, lowest and highest value so far."""
+        value, sign = self.value, f"if({self.before} % 2 = 0, 1, -1)"
+        term = f"try_divide({1 - decay(self.span)}D * {value}, {self._scale})"
+        clearing = f"if({self._is_clearing} AND {value} IS NOT NULL, {sign} * {_ABSORBING}D, NULL)"
+        running = {
+            "even": f"sum(if({self._is_even}, {term}, {clearing}))",
+            "odd": f"sum(if({self._is_even}, {clearing}, {term}))",
+            "first": f"first({value}, true)",
+            "lowest": f"min({value})",
+            "highest": f"max({value})",
+        }
+        return {self.prefix + name: F.expr(f"{total} {series.over(_SO_FAR)}") for name, total in running.items()}
+
+    def mean(self) -> Column:
+        """The average itself."""
+        if not (kept := decay(self.span)):
+            return F.expr(self.value)
+        even, odd, first, lowest, highest = (self.prefix + n for n in ("even", "odd", "first", "lowest", "highest"))
+        origin, half_fade = f"coalesce({self.start}, {first})", f"{kept**self._half}D"
+        previous = f"if({self._is_even}, {odd}, {even}) * {half_fade}"
+        carry = f"if({self.before} < {2 * self._half}, {kept}D * {origin}, {previous}) * ({self._scale} * {half_fade})"
+        mean = f"if({self._is_even}, {even}, {odd}) * {self._scale} + if({self._is_clearing}, 0, {carry})"
+        # Rounding must not take the mean beyond its values, so that it is exact on a constant series.
+        within = f"least(greatest({mean}, least({origin}, {lowest})), greatest({origin}, {highest}))"
+        return F.expr(f"if({self.value} IS NULL, NULL, {within})")
+
+    @property
+    def _half(self) -> int:
+        return math.ceil(memory_rows(self.span, _SMALLEST_DOUBLE) / 2) or 1
+
+    @property
+    def _scale(self) -> str:
+        return f"{self.prefix}scale"
+
+    @property
+    def _is_even(self) -> str:
+        return f"{self.before} % {4 * self._half} < {2 * self._half}"
+
+    @property
+    def _is_clearing(self) -> str:
+        return f"{self.before} % {2 * self._half} >= {2 * self._half - 2}"

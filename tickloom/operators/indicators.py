@@ -13,8 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.missing import is_complete, nan_to_null
+from tickloom.functions.missing import is_complete
 from tickloom.functions.rolling import (
+    block_sums,
     difference,
     relative_change,
     relative_distance,
@@ -22,8 +23,8 @@ from tickloom.functions.rolling import (
     trailing_deviation,
     trailing_mean,
 )
-from tickloom.functions.series import BARS, Series
-from tickloom.functions.smoothing import exponential_mean, memory_rows, values_so_far
+from tickloom.functions.series import BARS, Series, quoted
+from tickloom.functions.smoothing import ExponentialMean, memory_rows, values_before
 from tickloom.validation import absent_columns, require_columns
 
 CLOSE = "close_price"
@@ -51,7 +52,9 @@ LAST_TO_APPEAR = ("return_20d_mean", "dist_ma20", "dist_ma50", "rsi")
 # How many earlier rows the longest standard window, that of ma50, reads.
 WINDOW_LOOKBACK = 49
 
-_CHANGE, _N_PRICES = "_change", "_n_prices"
+# Columns with this prefix serve only the layers after them.
+_SCAFFOLD = "_scaffold_"
+_CHANGE, _PRICES_BEFORE = f"{_SCAFFOLD}change", f"{_SCAFFOLD}prices_before"
 
 
 class MacdSpans(NamedTuple):
@@ -74,11 +77,15 @@ def _checked(df: DataFrame, price: str) -> str:
     return price
 
 
+def _unless_nan(price: str) -> str:
+    return f"nanvl(double({quoted(price)}), NULL)"
+
+
 def _add_in_layers(df: DataFrame, *stacks: list[dict[str, Column]]) -> DataFrame:
-    """Add the first layer of all stacks, then the second, and so on. Each layer costs one pass over the rows."""
+    """Add the first layer of all stacks, then the second, and so on. The windows of one layer share a pass."""
     for layers in zip_longest(*stacks, fillvalue={}):
         df = df.withColumns({name: column for layer in layers for name, column in layer.items()})
-    return df.drop(_CHANGE, _N_PRICES)
+    return df.drop(*(name for name in df.columns if name.startswith(_SCAFFOLD)))
 
 
 def add_simple_return(
@@ -141,25 +148,30 @@ def add_rsi(
 
 def add_ema(df: DataFrame, spans: Sequence[int], *, price: str = CLOSE, series: Series = BARS) -> DataFrame:
     """`ema<span>` for each span: the exponential average that starts at the first price."""
-    value = nan_to_null(_checked(df, price))
-    averages = {f"ema{span}": exponential_mean(value, F.col(_N_PRICES), span, series) for span in spans}
-    return _add_in_layers(df, [{_N_PRICES: values_so_far(value, series)}, averages])
+    value = _unless_nan(_checked(df, price))
+    averages = (ExponentialMean(value, span, _PRICES_BEFORE, f"{_SCAFFOLD}{span}_") for span in spans)
+    stacks = ([{}, one.scale(), one.sums(series), {f"ema{one.span}": one.mean()}] for one in averages)
+    return _add_in_layers(df, [{_PRICES_BEFORE: values_before(value, series)}], *stacks)
 
 
 def _macd_layers(
     price: str, spans: MacdSpans, names: Sequence[str], series: Series, start: Column | None = None
 ) -> list[dict[str, Column]]:
-    fast, slow, signal = MACD_AVERAGES
-    line = F.col(fast) - F.col(slow)
+    value, line, resumed = _unless_nan(price), "(ema_fast - ema_slow)", f"{_SCAFFOLD}start"
 
-    def average(name: str, value: Column, span: int) -> dict[str, Column]:
-        return {name: exponential_mean(value, F.col(_N_PRICES), span, series, None if start is None else start[name])}
+    def average(of: str, span: int, name: str) -> ExponentialMean:
+        origin = "NULL" if start is None else f"{resumed}.{name}"
+        return ExponentialMean(of, span, _PRICES_BEFORE, f"{_SCAFFOLD}{name}_", origin)
 
+    fast, slow, signal = map(average, (value, value, line), spans, MACD_AVERAGES)
     return [
-        {_N_PRICES: values_so_far(nan_to_null(price), series)},
-        average(fast, nan_to_null(price), spans.fast) | average(slow, nan_to_null(price), spans.slow),
-        average(signal, line, spans.signal),
-        dict(zip(names, (line, F.col(signal), line - F.col(signal)), strict=True)),
+        {_PRICES_BEFORE: values_before(value, series)} | ({} if start is None else {resumed: start}),
+        fast.scale() | slow.scale() | signal.scale(),
+        fast.sums(series) | slow.sums(series),
+        {"ema_fast": fast.mean(), "ema_slow": slow.mean()},
+        signal.sums(series),
+        {"ema_signal": signal.mean()},
+        dict(zip(names, map(F.expr, (line, "ema_signal", f"{line} - ema_signal")), strict=True)),
     ]
 
 
@@ -183,13 +195,16 @@ def resume_macd(
 
 
 def _window_layers(price: str, series: Series) -> list[dict[str, Column]]:
-    """The second layer is empty because the long windows use that pass for their block sums."""
+    """Every other layer is empty, so that these windows fall into the same three passes as those of MACD."""
+    of_returns, of_prices = f"{_SCAFFOLD}return_blocks", f"{_SCAFFOLD}price_blocks"
     return [
         {RETURN: relative_change(price, 1, series), _CHANGE: difference(price, series)},
         {},
+        {of_returns: block_sums(RETURN, series), of_prices: block_sums(price, series)},
+        {},
         {
-            **{f"return_{n}d_mean": trailing_mean(RETURN, n, series) for n in (5, 20)},
-            **{f"ma{n}": trailing_mean(price, n, series) for n in (20, 50)},
+            **{f"return_{n}d_mean": trailing_mean(RETURN, n, series, of_returns) for n in (5, 20)},
+            **{f"ma{n}": trailing_mean(price, n, series, of_prices) for n in (20, 50)},
             "volatility_10d": trailing_deviation(RETURN, 10, series),
             "rsi": relative_strength(_CHANGE, 14, series),
         },
