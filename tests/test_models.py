@@ -74,17 +74,17 @@ def test_a_seeded_model_does_not_depend_on_the_number_of_cores(rows, monkeypatch
 
 
 def test_a_network_uses_every_row_once_a_pass_in_batches_of_one_size_however_many_there_are(rows, monkeypatch):
-    rounds, add_up = [], shards.Shards.sum
+    slices_taken, add_up = [], shards.Shards.sum
 
     def watched(self, work):
         state, batch_rows, _ = work.args
         totals = add_up(self, work)
-        rounds.append((batch_rows, totals[0], state[0]))
+        slices_taken.append((batch_rows, totals[0], state[0]))
         return totals
 
     monkeypatch.setattr(shards.Shards, "sum", watched)
     Network(hidden_layers=[2], max_passes=2, batch_rows=20, steps_apart=17).fit(rows)
-    batch_rows, n_rows, steps_before = zip(*rounds)
+    batch_rows, n_rows, steps_before = zip(*slices_taken)
     assert batch_rows == (20,) * 6 and sum(n_rows[:3]) == N_ROWS and n_rows[:3] == n_rows[3:]
     assert np.diff(steps_before) == pytest.approx(17, abs=2)
 

@@ -215,6 +215,15 @@ def test_new_corrected_and_withdrawn_actions_restate_the_adjusted_store(spark, f
     assert_adjusted(store, [deliveries], actions)
 
 
+def test_the_job_restates_the_past_when_only_a_notice_has_arrived(spark, tmp_path):
+    bars(spark, "A", range(3), 0).write.parquet(str(tmp_path / "daily_bars.parquet"))
+    for action_id, ratio in enumerate([2.0, 4.0]):
+        notice = feed(spark, "corporate_actions", [(action_id, "A", day(2), None, ratio)])
+        notice.write.mode("append").parquet(str(tmp_path / "corporate_actions.parquet"))
+        stored = columns(upkeep.refresh_adjusted_store(spark, tmp_path, tmp_path / "out"))
+        assert stored["adjustment"] == [1 / ratio, 1 / ratio, 1]
+
+
 def test_a_run_without_signals_replaces_and_shuts_out_older_runs(spark, folder):
     runs = feed(spark, "model_runs", [(i, name, "A", 1, day(0), None) for i, name in enumerate(["M", "M", "M", "m"])])
     signals = feed(spark, "model_signals", [(run_id, run_id, day(run_id), None) for run_id in (0, 1, 3)])

@@ -28,10 +28,15 @@ def _step_labels(deliveries: DataFrame, step: Column) -> dict[str, str]:
     return {name: f"upkeep/{name}-{n_rows}-{last_seq}" for name, n_rows, last_seq in sorted(steps)}
 
 
-def _merge_by_month(feed: DataFrame, store: BarStore | AdjustedBarStore, built_before: Moment) -> DataFrame:
+def _merge_by_month(
+    feed: DataFrame, store: BarStore | AdjustedBarStore, built_before: Moment, other_inputs: str = ""
+) -> DataFrame:
+    """`other_inputs` describes what else the store rests on. If that has changed, the last step is taken again."""
     fetched_at = F.col("fetched_at")
     is_early = fetched_at < time_literal(built_before)
     labels = _step_labels(feed, F.when(is_early, _FIRST_BUILD).otherwise(month_start("fetched_at").cast("string")))
+    if labels:
+        labels[max(labels, key=lambda step: (step != _FIRST_BUILD, step))] += other_inputs
 
     store.merge(feed.where(is_early), labels.pop(_FIRST_BUILD, None))
     for month, label in labels.items():
@@ -61,7 +66,8 @@ def refresh_adjusted_store(
     """
     actions = read_feed(spark, data_dir, "corporate_actions")
     store = AdjustedBarStore(output_folder(spark, out_dir) / "adjusted_bars", actions)
-    return _merge_by_month(read_feed(spark, data_dir, "daily_bars"), store, built_before)
+    n_notices, last_id = actions.agg(F.count("*"), F.max("action_id")).first()
+    return _merge_by_month(read_feed(spark, data_dir, "daily_bars"), store, built_before, f"-{n_notices}-{last_id}")
 
 
 def refresh_indicator_store(
