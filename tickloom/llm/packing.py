@@ -27,7 +27,7 @@ from tickloom.validation import require_columns, require_positive
 SEQUENCE_TOKENS = 2048
 
 _PIECE = ("piece", "start", "length", "ids")
-# Where one round puts an item. A bin is named after its first item, on whose row a bin that stays open has its length.
+# Where one level puts an item. A bin is named after its first item, on whose row a bin that stays open has its length.
 _PLACEMENT = "item long, bin long, offset long, node long, open_length long"
 
 
@@ -57,7 +57,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: Tokenizer, end_id: int, capacity
 
     In place of `text` stand `piece` (from 0), `start` (the document's ids before it), `length`, and the `ids` as
     little-endian unsigned 32-bit numbers. Only a document's first piece can be shorter than `capacity`. A null or
-    empty text is the end id alone, and repeated rows each get their pieces. A task holds about 40 bytes for each byte
+    empty text is the end id alone, and repeated rows each get their pieces. A task holds about 20 bytes for each byte
     of its longest text. Nothing is shuffled.
     """
     require_columns(docs, ["text"], "document")
@@ -80,7 +80,7 @@ def pack(items: DataFrame, packing: Packing = Packing()) -> DataFrame:
 
     Every row is placed, repeated ones too. A null length counts as 0; a negative one, or one above the capacity,
     raises `ValueError`. Which of several equally long rows gets a place depends on how the input is split. Every
-    round is stored, so the result stays the same when tasks are run again.
+    level is stored, so the result stays the same when tasks are run again.
     """
     require_columns(items, ["length"], "item")
     item, place = scratch_name(), scratch_name()
@@ -94,7 +94,7 @@ def pack(items: DataFrame, packing: Packing = Packing()) -> DataFrame:
 
     places = _pack_up_the_tree(sized.where(is_short), max(1, math.ceil(n_short / packing.group_items)), packing)
     placed = stored.join(places.select(F.col("item").alias(item), F.struct("bin", "offset").alias(place)), item, "left")
-    # An item that fills a sequence has taken part in no round.
+    # An item that fills a sequence has not been in the tree.
     sequence, offset = F.coalesce(F.col(place)["bin"], item), F.coalesce(F.col(place)["offset"], F.lit(0))
     return placed.withColumns({"sequence_id": sequence, "offset": offset}).drop(item, place)
 
@@ -141,14 +141,14 @@ def _pieces(texts: Ragged, end_id: int, capacity: int) -> pa.Array:
 
 def _pack_up_the_tree(items: DataFrame, n_nodes: int, packing: Packing) -> DataFrame:
     """The final `bin` and `offset` of each item: where its own bin ends up, plus its offset inside that."""
-    rounds = [_pack_nodes(items.withColumn("node", F.pmod(F.xxhash64("item"), n_nodes)), packing)]
+    levels = [_pack_nodes(items.withColumn("node", F.pmod(F.xxhash64("item"), n_nodes)), packing)]
     while n_nodes > 1:
         n_nodes = math.ceil(n_nodes / packing.fan_in)
-        still_open = rounds[-1].selectExpr("item", "open_length AS length", f"node % {n_nodes} AS node").dropna()
-        rounds.append(_pack_nodes(still_open, packing))
+        still_open = levels[-1].selectExpr("item", "open_length AS length", f"node % {n_nodes} AS node").dropna()
+        levels.append(_pack_nodes(still_open, packing))
 
-    places = rounds.pop().select("item", "bin", "offset")
-    for below in reversed(rounds):
+    places = levels.pop().select("item", "bin", "offset")
+    for below in reversed(levels):
         moved = below.join(places.toDF("bin", "outer_bin", "outer_offset"), "bin", "left")
         offset = F.col("offset") + F.coalesce("outer_offset", F.lit(0))
         places = moved.select("item", F.coalesce("outer_bin", "bin").alias("bin"), offset.alias("offset"))

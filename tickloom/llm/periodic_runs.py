@@ -42,7 +42,7 @@ def add_periodic_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS, min_repea
 
     Hashes only propose; every run is verified on the words, so the result is exact. A null text is empty: it has no
     runs and collapses to the empty string. Nothing is shuffled. A text of n words takes about n log n steps, and a task
-    holds about 25 bytes for each byte of its longest text.
+    holds about 15 bytes for each byte of its longest text.
     """
     require_columns(docs, ["text"], "document")
     require_positive(min_words=min_words)

@@ -56,7 +56,7 @@ def align_tokenizers(docs: DataFrame, a: Tokenizer, b: Tokenizer, broadcast_pair
     """Align the tokens of every `text` under two tokenizers that both put a space before it.
 
     A text that is null or empty, or whose tokens on either side do not spell it, has no tokens: its groups are the
-    empty string and its numbers are 0. Every row counts as a document, repeated ones too. A task holds about 80 bytes
+    empty string and its numbers are 0. Every row counts as a document, repeated ones too. A task holds about 50 bytes
     for each byte of its longest text.
 
     Texts are encoded once and their ids stored. Links are counted inside each task before they are shuffled. The

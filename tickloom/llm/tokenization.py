@@ -82,7 +82,7 @@ class Tokenizer(ABC):
         return np.min_scalar_type(len(self.token_bytes))
 
     def encode(self, texts: pa.Array) -> Ragged:
-        """The ids of each of the `encodable` texts. Takes about 40 bytes of memory for each of their bytes."""
+        """The ids of each of the `encodable` texts. Takes about 20 bytes of memory for each of their bytes."""
         data, bounds = Ragged.from_binary(after_a_space(texts) if self.adds_space else texts)
         pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
         is_cut = np.zeros(len(data) + 1, bool)
