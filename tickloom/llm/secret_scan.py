@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ class SecretKind:
 
     A `tentative` kind is reported only where the corpus shows it to be at risk. An `assigned` one is a value that may
     go on beyond the pattern, or be mere code. A `bare` one has nothing in its pattern that says it is a credential.
+    If every match holds one of some `literals`, naming them spares most texts the pattern.
     """
 
     name: str
@@ -31,6 +34,11 @@ class SecretKind:
     tentative: bool = False
     assigned: bool = False
     bare: bool = False
+    literals: Sequence[str] = ("",)
+
+    def occurs_in(self, text: Column) -> Column:
+        """Whether the pattern matches anywhere."""
+        return reduce(operator.or_, map(text.contains, self.literals)) & text.rlike(self.pattern)
 
 
 # Publicly documented shapes of credentials.
@@ -40,15 +48,20 @@ BASE_KINDS = (
         r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
         12,
         assigned=True,
+        literals=(":", "="),
     ),
-    SecretKind("access", r"(AKIA[A-Z0-9]+)", 18),
+    SecretKind("access", r"(AKIA[A-Z0-9]+)", 18, literals=("AKIA",)),
     SecretKind("hex", r"([0-9a-f]{16,})", bare=True),
 )
-TENTATIVE_KINDS = (
-    SecretKind("vendor", r"(?=[gxsrA])(?<![\w-])((?:gh[pousr]_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[\w-]+)", 24, True),
-    SecretKind("bearer", r"Bearer +([\w+/.=~-]+)", 20, True),
-    SecretKind("url_password", r"://[^\s/:@]++:([^\s/@]++)(?=@)", 8, True),
-    SecretKind("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+([A-Za-z0-9+/=\s]+)", 64, True),
+_VENDORS = ("_", "glpat-", "xox", "AIza")
+TENTATIVE_KINDS = tuple(
+    SecretKind(name, pattern, min_length, tentative=True, literals=literals)
+    for name, pattern, min_length, *literals in (
+        ("vendor", r"(?=[gxsrA])(?<![\w-])((?:gh[pousr]_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[\w-]+)", 24, *_VENDORS),
+        ("bearer", r"Bearer +([\w+/.=~-]+)", 20, "Bearer"),
+        ("url_password", r"://[^\s/:@]++:([^\s/@]++)(?=@)", 8, "://"),
+        ("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+([A-Za-z0-9+/=\s]+)", 64, "-----BEGIN"),
+    )
 )
 
 # Words that fill in for a credential in documentation, and the ending that vendors give their example keys.
@@ -79,8 +92,8 @@ def add_secrets(
 
     They are ordered by start and then as in `kinds`; places are code points with the end exclusive. Each kind
     matches leftmost first without overlap. An assigned value may go on to `value_end`: its closing quote, or else white
-    space. Only a secret's SHA-256 is stored or shuffled. Over all documents it is counted by distinct repositories and
-    owners. That, its characters and the words before it give its status:
+    space. Over all documents, a secret's SHA-256 is counted by distinct repositories and owners. That, its characters
+    and the words before it give its status:
 
     - `example`: at least `example_owners` owners hold it, in at least `example_repositories` repositories;
     - `placeholder`: apart from words such as `your` and `example`, it has too little entropy;
@@ -89,12 +102,15 @@ def add_secrets(
 
     Without `repository`, every distinct text is one, so that mirrors of a page never make its secret an example.
     Null counts as one owner or repository. Null and empty texts have no secrets. Repeated rows do not raise any
-    count, and each gets its list.
+    count, and each gets its list. Only the rows in which a pattern matches are stored and joined; the others are never
+    shuffled.
     """
     require_columns(docs, ["doc_id", "text"], "document")
     require_positive(example_owners=example_owners, example_repositories=example_repositories, n_kinds=len(kinds))
     text = or_empty("text")
-    candidates = docs.select(
+    is_suspect = reduce(operator.or_, (kind.occurs_in(text) for kind in kinds))
+    suspects = materialize(docs.where(is_suspect))
+    candidates = suspects.select(
         "doc_id",
         F.xxhash64(text).alias("text_hash"),
         F.xxhash64(owner).alias("owner"),
@@ -123,8 +139,9 @@ def add_secrets(
         .agg(F.sort_array(F.collect_set(F.struct("start", "rank", secret)))["secret"].alias(name))
     )
     by_document = materialize(by_document)
-    found = look_up(docs, by_document, doc_id=F.col("doc_id"), text_hash=F.xxhash64(text))
-    return found.withColumn(name, F.coalesce(name, F.array().cast(by_document.schema[name].dataType)))
+    found = look_up(suspects, by_document, doc_id=F.col("doc_id"), text_hash=F.xxhash64(text))
+    none = F.array().cast(by_document.schema[name].dataType)
+    return found.withColumn(name, F.coalesce(name, none)).union(docs.where(~is_suspect).withColumn(name, none))
 
 
 def is_at_risk(secret: Column) -> Column:
