@@ -110,7 +110,10 @@ def add_language(docs: DataFrame, model: LanguageModel, drop: Sequence[str] = ()
         scorer = _Scorer(languages, features.value)
         for texts in batches:
             cells = (pc.list_value_length(texts).to_numpy().astype(np.int64) + 1) * len(languages)
-            yield pa.concat_arrays([scorer.add_up(texts[rows]) for rows in slices_of(cells, _CELLS_AT_ONCE)])
+            for rows in slices_of(cells, _CELLS_AT_ONCE):
+                yield scorer.add_up(texts[rows])
+                # Arrow's allocator would otherwise hold on to the hash tables of every chunk.
+                pa.default_memory_pool().release_unused()
 
     sums, totals = scratch_name(), scratch_name()
     scored = docs.withColumn(sums, add_up(_words("text"))).drop(*drop)
