@@ -22,7 +22,7 @@ from tickloom.sources.feeds import read_feed
 from tickloom.storage.adjusted_store import AdjustedBarStore
 from tickloom.storage.bar_store import BarStore
 from tickloom.storage.indicator_store import IndicatorStore
-from tickloom.storage.partitioning import BUCKETS_SETTING, BY_YEAR, Partitioning
+from tickloom.storage.partitioning import BUCKETS_SETTING, BY_YEAR, BY_YEAR_AND_SYMBOL, PERIOD_SETTING, Partitioning
 from tickloom.storage.signal_store import SignalStore
 from tickloom.storage.table import Table, read_table, write_table
 
@@ -88,6 +88,16 @@ def test_a_table_keeps_the_partitioning_of_its_first_write(spark, tmp_path):
     assert table.unused_folders() == [str(tmp_path / "00000001")]
 
 
+def test_new_tables_are_divided_more_finely_in_a_session_that_is_sized_for_more_data(spark):
+    session = spark.newSession()
+    assert BY_YEAR_AND_SYMBOL.as_set_in(session) == BY_YEAR_AND_SYMBOL
+    session.conf.set("spark.sql.shuffle.partitions", 20_000)
+    assert BY_YEAR.as_set_in(session).period == "1d"
+    assert BY_YEAR_AND_SYMBOL.as_set_in(session) == Partitioning("1mo", "symbol", 160)
+    session.conf.set(PERIOD_SETTING, "1wk")
+    assert [one.as_set_in(session).period for one in (BY_YEAR, Partitioning(hashed="key"))] == ["1wk", None]
+
+
 def test_a_labelled_write_takes_effect_once_whatever_is_written_after_it(spark, folder):
     for key, label in enumerate(["first", "second", "third"]):
         Table(folder).append(entries(spark, {key: 0}), label)

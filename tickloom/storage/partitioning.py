@@ -13,6 +13,9 @@ from tickloom.functions.periods import BarSize
 # These settings replace the period and the number of buckets of new tables. A table keeps those of its first write.
 PERIOD_SETTING, BUCKETS_SETTING = "spark.tickloom.partitionPeriod", "spark.tickloom.symbolBuckets"
 
+# Without those settings, the number of shuffle partitions tells how large the data is.
+_TASKS_FOR_MONTHS, _TASKS_FOR_DAYS, _TASKS_PER_BUCKET = 1000, 10_000, 125
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -26,9 +29,12 @@ class Partitioning:
     n_buckets: int = 8
 
     def as_set_in(self, spark: SparkSession) -> Partitioning:
-        """This partitioning with the sizes that the session asks for."""
-        period = self.period and spark.conf.get(PERIOD_SETTING, self.period)
-        return replace(self, period=period, n_buckets=int(spark.conf.get(BUCKETS_SETTING, str(self.n_buckets))))
+        """This partitioning as fine as the session asks for, or else as its number of shuffle partitions suggests."""
+        period, n_tasks = self.period, int(spark.conf.get("spark.sql.shuffle.partitions"))
+        if period and BarSize.parse(period).unit == "mo" and n_tasks >= _TASKS_FOR_MONTHS:
+            period = "1d" if n_tasks >= _TASKS_FOR_DAYS and not self.hashed else "1mo"
+        n_buckets = spark.conf.get(BUCKETS_SETTING, str(max(self.n_buckets, n_tasks // _TASKS_PER_BUCKET)))
+        return replace(self, period=period and spark.conf.get(PERIOD_SETTING, period), n_buckets=int(n_buckets))
 
     def name(self) -> Column:
         """The partition of a row, such as `20250101T0000_3`."""
