@@ -281,6 +281,45 @@ def test_a_refresh_fits_only_new_grown_and_newly_fittable_symbols(spark, rows, t
     assert refreshed(first_year, a=Logistic(), b=Logistic()) == "012"
 
 
+def causes(store, rows, classifiers, min_growth=0.5, **options):
+    return dict(store.refresh(rows, classifiers, min_growth, **options).collect())
+
+
+def test_a_refresh_refits_only_the_models_whose_recipe_has_changed(spark, rows, tmp_path):
+    store, one = ModelStore(Folder(spark, str(tmp_path))), rows.where("symbol = '0'")
+    first = {"a": Network((4,), max_passes=2), "b": Forest(n_trees=2)}
+    assert causes(store, one.where("ts < '2022-10-01'"), first) == {"0": {"a": "new", "b": "new"}}
+    second = {"a": Network([4], max_passes=2), "b": Forest(n_trees=3), "c": Logistic()}
+    assert causes(store, one, second) == {"0": {"b": "reconfigured", "c": "new"}}
+    assert columns(store.catalog(), "model")["n_train"] == [638, 700, 700]
+    assert len(store.fetch("b", "0").fitted.to_parts()) == 3
+    assert causes(store, one, {"c": Logistic()}, features=["rsi", "macd"]) == {"0": {"c": "reconfigured"}}
+    assert store.fetch("c", "0").features == ["rsi", "macd"]
+
+
+def test_after_corrections_a_refreshed_store_scores_as_a_new_one_does(spark, rows, tmp_path):
+    kept, fresh = (ModelStore(Folder(spark, str(tmp_path / name))) for name in ("kept", "fresh"))
+    classifiers = {"a": Logistic()}
+    kept.fit(rows, classifiers)
+    is_corrected = "symbol = '0' AND ts = '2021-06-01' OR symbol = '2' AND split = 'test'"
+    corrected = rows.withColumn("ma20", F.expr(f"if({is_corrected}, ma20 / 2, ma20)"))
+    corrected = corrected.where("NOT (symbol = '1' AND ts = '2021-06-01')")
+    assert causes(kept, corrected, classifiers) == {"0": {"a": "restated"}, "1": {"a": "restated"}}
+    assert causes(kept, corrected.orderBy(F.rand(1)), classifiers, min_growth=0) == {}
+    fresh.fit(corrected, classifiers)
+    assert_same_rows(kept.score(rows, ["a"]), fresh.score(rows, ["a"]), atol=1e-14)
+
+
+def test_a_window_that_moves_on_outgrows_its_model(spark, rows, tmp_path):
+    def refreshed(start):
+        year = rows.where(f"symbol = '0' AND ts >= '{start}' AND ts < date_add('{start}', 365)")
+        return causes(store, year, {"a": Logistic()}, min_growth=0.25, refit_restated=False)
+
+    store = ModelStore(Folder(spark, str(tmp_path)))
+    found = [refreshed(start) for start in ("2021-01-01", "2021-04-01", "2021-05-01")]
+    assert found == [{"0": {"a": "new"}}, {}, {"0": {"a": "grown"}}]
+
+
 def test_importances_are_the_mean_shares_of_the_fall_in_gini_impurity(spark, stored):
     def shares(tree):
         impurity, falls = np.multiply(tree.n_rows, tree.up_share) * np.subtract(1, tree.up_share), np.zeros(12)

@@ -7,8 +7,11 @@ _IS_EARLY = "fetched_at < '2025-11-01'"
 _STANDARD_MODELS = "unnest(['LogReg', 'RandomForest', 'MLP']) AS model"
 
 
-def _training_by_symbol(deliveries: str) -> str:
-    rows = TRAINING_SET.replace("FROM daily_bars", f"FROM (FROM daily_bars WHERE {deliveries})")
+def _training_set(deliveries: str) -> str:
+    return TRAINING_SET.replace("FROM daily_bars", f"FROM (FROM daily_bars WHERE {deliveries})")
+
+
+def _training_by_symbol(rows: str) -> str:
     return f"""SELECT symbol, count(*) FILTER (split = 'train') AS n_train,
                       max(ts) FILTER (split = 'train') AS trained_through,
                       count(DISTINCT target_up_1d) FILTER (split = 'train') = 2 AS fitted
@@ -16,15 +19,26 @@ def _training_by_symbol(deliveries: str) -> str:
 
 
 NEW_BAR_STATUS = f"""
-WITH RECURSIVE early AS ({_training_by_symbol(_IS_EARLY)}), {INDICATORS}
+WITH RECURSIVE early AS ({_training_by_symbol(_training_set(_IS_EARLY))}), {INDICATORS}
 SELECT {_STANDARD_MODELS}, symbol, ts, close_price, CASE WHEN fitted THEN n_train END AS n_train,
        CASE WHEN fitted IS NOT TRUE THEN 'no_model' WHEN {FEATURE_COLUMNS.replace(",", " +")} IS NULL THEN 'incomplete'
             ELSE 'scored' END AS status
 FROM indicators LEFT JOIN early USING (symbol) ANTI JOIN (FROM complete WHERE {_IS_EARLY}) USING (symbol, ts)"""
 
 REFRESH_MODEL_STORE = f"""
-WITH early AS ({_training_by_symbol(_IS_EARLY)}), present AS ({_training_by_symbol("true")}),
-refitted AS (
-    SELECT p.* FROM present p LEFT JOIN early e USING (symbol)
-    WHERE CASE WHEN e.fitted THEN p.n_train > (1 + 0.05::DOUBLE) * e.n_train ELSE e.symbol IS NULL OR p.fitted END)
-SELECT {_STANDARD_MODELS}, * FROM (FROM refitted UNION ALL FROM early ANTI JOIN refitted USING (symbol))"""
+WITH early_rows AS MATERIALIZED ({_training_set(_IS_EARLY)}), present_rows AS MATERIALIZED ({_training_set("true")}),
+early AS ({_training_by_symbol("FROM early_rows")}), present AS ({_training_by_symbol("FROM present_rows")}),
+changes AS (
+    SELECT symbol, count(*) FILTER (ts > trained_through) AS n_later,
+           bool_or(ts <= trained_through AND coalesce(list_distance(e.seen, p.seen) > 1e-8, true)) AS is_restated
+    FROM (SELECT symbol, ts, [{FEATURE_COLUMNS}, target_up_1d] AS seen FROM early_rows WHERE split = 'train') e
+    FULL JOIN (SELECT symbol, ts, [{FEATURE_COLUMNS}, target_up_1d] AS seen FROM present_rows WHERE split = 'train') p
+         USING (symbol, ts)
+    JOIN early USING (symbol) GROUP BY symbol),
+judged AS (
+    SELECT p.*, CASE WHEN e.symbol IS NULL THEN 'new' WHEN NOT e.fitted THEN CASE WHEN p.fitted THEN 'fittable' END
+                     WHEN n_later > 0.05::DOUBLE * e.n_train THEN 'grown' WHEN is_restated THEN 'restated' END AS cause
+    FROM present p LEFT JOIN early e USING (symbol) LEFT JOIN changes USING (symbol)),
+refitted AS (FROM judged WHERE cause IS NOT NULL)
+SELECT {_STANDARD_MODELS}, *
+FROM (FROM refitted UNION ALL SELECT *, NULL FROM early ANTI JOIN refitted USING (symbol))"""
