@@ -1,5 +1,6 @@
 import hashlib
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import accumulate, pairwise
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose
 from tests.llm.test_tokenization import byte_library, hostile_texts, piece_library
 from tickloom.llm.jobs import BYTE_VOCABULARY, PIECE_VOCABULARY, read_corpus_table, token_alignments
-from tickloom.llm.token_alignment import _Aligner, _encode_both, align_tokenizers, parse_groups
+from tickloom.llm.token_alignment import _Aligner, _encode_both, _PairCounts, align_tokenizers, parse_groups
 from tickloom.llm.tokenization import ByteBpe, PieceBpe, vocabulary_file
 
 FIGURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
@@ -90,6 +91,36 @@ def test_a_window_is_aligned_only_when_it_is_first_seen(tokenizers, monkeypatch)
     assert sizes == [2, 1]
 
 
+def counts_of(pairs, size_of_b):
+    listed = [dict(zip(_PairCounts._fields, (id_a * size_of_b + id_b, *figures))) for id_a, id_b, *figures in pairs]
+    return _PairCounts.of(pa.Table.from_pylist(listed))
+
+
+@pytest.mark.parametrize("stretch_tokens", [1, 5, 300])
+def test_alignments_do_not_depend_on_the_stretches(tokenizers, monkeypatch, stretch_tokens):
+    monkeypatch.setattr("tickloom.llm.token_alignment.STRETCH_TOKENS", stretch_tokens)
+    texts = ["", prose(1, 150) * 2, "a▁b", "日" * 400, *hostile_texts(60), prose(1, 20), ""]
+    (rows, pairs), size_of_b = plain_results(texts), len(tokenizers[1].token_bytes)
+    aligner, encoded = _Aligner(*tokenizers), _encode_both(pa.array(texts, pa.binary()), *tokenizers)
+    counted = aligner.count_pairs(encoded).to_pylist()
+    assert [(*divmod(row["pair"], size_of_b), row["n_documents"]) for row in counted] == [pair[:3] for pair in pairs]
+    assert [tuple(row.values()) for row in aligner.describe(encoded, counts_of(pairs, size_of_b)).to_pylist()] == rows
+    lacking = [[a * size_of_b + b for a, b in plain_alignment(text)[2] if (a, b) != pairs[0][:2]] for text in texts]
+    assert aligner.rare_links(encoded, counts_of(pairs[:1], size_of_b)).to_pylist() == lacking
+
+
+def test_twenty_million_characters_are_encoded_and_linked_in_little_memory(tokenizers):
+    passage = prose("long", 3000)
+    texts, aligner = pa.array([f"{passage} ".encode() * (20_000_000 // len(passage))]), _Aligner(*tokenizers)
+    expected = aligner.count_pairs(_encode_both(pa.array([f"{passage} ".encode()]), *tokenizers))
+    tracemalloc.start()
+    try:
+        assert aligner.count_pairs(_encode_both(texts, *tokenizers)) == expected
+        assert tracemalloc.get_traced_memory()[1] < 7 * texts.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_the_groups_of_a_very_long_text_hold_its_ids(spark, tokenizers):
     text = f"{prose('long', 3000)}\n" * 120 + "x" * 20_000
     aligned = align_tokenizers(documents(spark, [(1, text), (2, None)]), *tokenizers).documents

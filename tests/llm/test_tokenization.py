@@ -66,6 +66,21 @@ def test_piece_ids_are_those_of_the_whole_text():
     assert encoded(PieceBpe(vocabulary_file(PIECE_VOCABULARY))) == piece_library().encode(TEXTS)
 
 
+@pytest.mark.parametrize("stretch_bytes", [1, 2, 7, 1000])
+def test_ids_and_spellings_do_not_depend_on_the_stretches(monkeypatch, stretch_bytes):
+    monkeypatch.setattr("tickloom.llm.tokenization.STRETCH_BYTES", stretch_bytes)
+    texts = ["", *hostile_texts(40), "", "".join(hostile_texts(41)), "x" * 50, ""]
+    by_bytes = ByteBpe(vocabulary_file(BYTE_VOCABULARY), special_tokens=True)
+    whole = {
+        by_bytes: [byte_library(True).encode(text).ids for text in texts],
+        PieceBpe(vocabulary_file(PIECE_VOCABULARY)): piece_library().encode(texts),
+    }
+    for tokenizer, expected in whole.items():
+        values, bounds = tokenizer.encode(pa.array(texts, pa.binary()))
+        assert pa.ListArray.from_arrays(bounds, values).to_pylist() == expected
+    assert by_bytes.spell(by_bytes.encode(pa.array(texts, pa.binary()))).to_pylist() == list(map(str.encode, texts))
+
+
 def test_a_used_tokenizer_travels_as_its_file_alone():
     path = vocabulary_file(PIECE_VOCABULARY)
     tokenizer = PieceBpe(path)

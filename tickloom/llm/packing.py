@@ -57,8 +57,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer: Tokenizer, end_id: int, capacity
 
     In place of `text` stand `piece` (from 0), `start` (the document's ids before it), `length`, and the `ids` as
     little-endian unsigned 32-bit numbers. Only a document's first piece can be shorter than `capacity`. A null or
-    empty text is the end id alone, and repeated rows each get their pieces. A task holds about 20 bytes for each byte
-    of its longest text. Nothing is shuffled.
+    empty text is the end id alone, and repeated rows each get their pieces. A very long text is encoded in stretches,
+    so a task holds little more than copies of it and its ids. Nothing is shuffled.
     """
     require_columns(docs, ["text"], "document")
     require_positive(capacity=capacity)

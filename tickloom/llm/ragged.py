@@ -52,6 +52,16 @@ class Ragged(NamedTuple):
         values = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]].view(dtype)
         return cls(values, (bounds - bounds[0]) // values.itemsize)
 
+    @classmethod
+    def from_stretches(cls, parts: Iterable[Ragged]) -> Ragged:
+        """The whole of which one or more `parts` are each a `stretch`, in order."""
+        values, bounds = zip(*parts)
+        return cls(values[0] if len(values) == 1 else np.concatenate(values), sum(bounds))
+
+    def stretch(self, start: int, stop: int) -> Ragged:
+        """A view of all rows, each with just those of its values that are among `values[start:stop]`."""
+        return Ragged(self.values[start:stop], self.bounds.clip(start, stop) - start)
+
     def to_binary(self) -> pa.LargeBinaryArray:
         """A view of each row as its bytes."""
         buffers = [None, pa.py_buffer(self.bounds * self.values.itemsize), pa.py_buffer(self.values)]

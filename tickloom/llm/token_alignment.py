@@ -7,7 +7,7 @@ worker remembers alignments by the two tuples of ids.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -27,6 +27,8 @@ from tickloom.llm.tokenization import ENCODE_BYTES, Tokenizer, after_a_space, en
 from tickloom.validation import require_columns, require_positive
 
 WINDOW_MEMO_BYTES = 24 << 20
+# A very long text is aligned from anchor to anchor, in stretches of at most about this many tokens on a side.
+STRETCH_TOKENS = 3 << 18
 
 _ALIGN_BYTES = 2 << 20
 _SIZES = ("n_a", "n_b", "n_groups", "n_links")
@@ -56,8 +58,8 @@ def align_tokenizers(docs: DataFrame, a: Tokenizer, b: Tokenizer, broadcast_pair
     """Align the tokens of every `text` under two tokenizers that both put a space before it.
 
     A text that is null or empty, or whose tokens on either side do not spell it, has no tokens: its groups are the
-    empty string and its numbers are 0. Every row counts as a document, repeated ones too. A task holds about 50 bytes
-    for each byte of its longest text.
+    empty string and its numbers are 0. Every row counts as a document, repeated ones too. A very long text is worked
+    through in stretches, with the same result, so a task holds little more than copies of it, its ids and its groups.
 
     Texts are encoded once and their ids stored. Links are counted inside each task before they are shuffled. The
     counts of the `broadcast_pairs` commonest pairs are broadcast, at 17 bytes each; those of any others are joined.
@@ -143,14 +145,7 @@ class _Aligner:
     def windows(self, encoded: pa.StructArray) -> _Windows:
         """Cut texts at their anchors, and align the windows that have not been seen before."""
         ids = self._unpacked(encoded)
-        starts = [bounds_of(sizes[own.values]) for sizes, own in zip(self._sizes, ids)]
-        # Every text starts with a space, and the end of the last one closes its last window.
-        marked = [np.flatnonzero(np.append(is_marked[own.values], True)) for is_marked, own in zip(self._marks, ids)]
-        votes = np.zeros(starts[0][-1] + 1, np.uint8)
-        for offsets, tokens in zip(starts, marked):
-            votes[offsets[tokens]] += 1
-        anchors = [tokens[votes[offsets[tokens]] == 2] for offsets, tokens in zip(starts, marked)]
-
+        anchors = self._anchors([own.values for own in ids])
         cut = (Ragged(own.values, bounds).to_binary() for own, bounds in zip(ids, anchors))
         nothing, end_mark = (pa.scalar(content, pa.large_binary()) for content in (b"", self._end_mark.tobytes()))
         alignments, numbers = self._memo.look_up(pc.binary_join_element_wise(*cut, nothing, end_mark), self._align)
@@ -158,28 +153,64 @@ class _Aligner:
 
     def count_pairs(self, encoded: pa.StructArray) -> pa.RecordBatch:
         """Each linked pair with the number of these texts that hold it."""
-        links = self.windows(encoded).joined("links", self._pair_type)
-        uses = np.sort(links.values.astype(np.int64) * len(encoded) + links.row_numbers())
-        pairs = uses[np.diff(uses, prepend=-1) > 0] // len(encoded)
+        uses = np.zeros(0, np.int64)
+        for windows in map(self.windows, self._stretches(encoded)):
+            links = windows.joined("links", self._pair_type)
+            uses = np.append(uses, links.values.astype(np.int64) * len(encoded) + links.row_numbers())
+            uses.sort()
+            uses = uses[np.diff(uses, prepend=-1) > 0]
+        pairs = uses // len(encoded)
         firsts = np.flatnonzero(np.diff(pairs, prepend=-1))
         return pa.record_batch({"pair": pairs[firsts], "n_documents": np.diff(firsts, append=len(pairs))})
 
     def describe(self, encoded: pa.StructArray, counts: _PairCounts) -> pa.StructArray:
         """Each text's sizes, groups, and scores as far as `counts` has its links."""
-        windows = self.windows(encoded)
-        links = Ragged.from_binary(windows.alignments["links"], self._pair_type)
-        entries = counts.entries(links.values)
-        scores = (Ragged(figure[entries], links.bounds).sums() for figure in (counts.is_best, counts.n_documents))
-        totals = map(windows.sums, (windows.alignments["n_groups"].to_numpy(), links.sizes, *scores))
-        groups = pc.binary_slice(windows.joined("groups").to_binary(), 0, -1).cast(pa.string())
+        totals, written = 0, []
+        for windows in map(self.windows, self._stretches(encoded)):
+            links = Ragged.from_binary(windows.alignments["links"], self._pair_type)
+            entries = counts.entries(links.values)
+            scores = (Ragged(figure[entries], links.bounds).sums() for figure in (counts.is_best, counts.n_documents))
+            figures = (windows.alignments["n_groups"].to_numpy(), links.sizes, *scores)
+            totals += np.array([windows.sums(figure) for figure in figures])
+            written.append(windows.joined("groups"))
+        written = Ragged.from_stretches(written)
+        groups = pc.binary_slice(written.to_binary(), 0, -1).cast(pa.string())
         sizes = (own.sizes for own in self._unpacked(encoded))
         return pa.StructArray.from_arrays([*sizes, *totals, groups], [*_SIZES, *_SCORES, "groups"])
 
     def rare_links(self, encoded: pa.StructArray, counts: _PairCounts) -> pa.ListArray:
         """For each text, the pairs of its links that `counts` lacks."""
-        links = self.windows(encoded).joined("links", self._pair_type)
-        is_rare = counts.entries(links.values) < 0
-        return pa.ListArray.from_arrays(bounds_of(is_rare)[links.bounds], links.values[is_rare].astype(np.int64))
+
+        def lacking(stretch: pa.StructArray) -> Ragged:
+            links = self.windows(stretch).joined("links", self._pair_type)
+            is_rare = counts.entries(links.values) < 0
+            return Ragged(links.values[is_rare], bounds_of(is_rare)[links.bounds])
+
+        pairs, bounds = Ragged.from_stretches(map(lacking, self._stretches(encoded)))
+        return pa.ListArray.from_arrays(bounds, pairs.astype(np.int64))
+
+    def _anchors(self, ids: Sequence[np.ndarray]) -> list[np.ndarray]:
+        """For each side, the tokens that start with a space where one of the other does. An end counts as such."""
+        starts = [bounds_of(sizes[own]) for sizes, own in zip(self._sizes, ids)]
+        marked = [np.flatnonzero(np.append(is_marked[own], True)) for is_marked, own in zip(self._marks, ids)]
+        votes = np.zeros(max(offsets[-1] for offsets in starts) + 1, np.uint8)
+        for offsets, tokens in zip(starts, marked):
+            votes[offsets[tokens]] += 1
+        return [tokens[votes[offsets[tokens]] == 2] for offsets, tokens in zip(starts, marked)]
+
+    def _stretches(self, encoded: pa.StructArray) -> Iterator[pa.StructArray]:
+        """Every text's share of each stretch of the ids. A stretch grows until it holds a whole window."""
+        rest, reach = self._unpacked(encoded), STRETCH_TOKENS
+        while max(len(own.values) for own in rest) > reach:
+            anchors = self._anchors([own.values[:reach] for own in rest])
+            if len(anchors[0]) < 3:
+                reach *= 2
+                continue
+            # The first anchor is the start, and the last may only be where the search ended.
+            cuts = [tokens[-2] for tokens in anchors]
+            yield _packed([own.stretch(0, cut) for own, cut in zip(rest, cuts)])
+            rest, reach = [own.stretch(cut, len(own.values)) for own, cut in zip(rest, cuts)], STRETCH_TOKENS
+        yield _packed(rest)
 
     def _unpacked(self, encoded: pa.StructArray) -> list[Ragged]:
         return [Ragged.from_binary(side, self._id_type) for side in encoded.flatten()]
@@ -229,6 +260,10 @@ class _Aligner:
         return Ragged.from_binary(self._numerals.take(numerals))
 
 
+def _packed(ids: Sequence[Ragged]) -> pa.StructArray:
+    return pa.StructArray.from_arrays([own.to_binary() for own in ids], ["a", "b"])
+
+
 def _shared_id_type(a: Tokenizer, b: Tokenizer) -> np.dtype:
     return np.promote_types(a.id_type, b.id_type)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import os
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -29,6 +30,8 @@ MAX_FILE_BYTES = 64 << 20
 MEMO_BYTES = 24 << 20
 # How much text to encode in one call.
 ENCODE_BYTES = 2 << 20
+# A call that gets more, because a text is very long, works through it in stretches of this size.
+STRETCH_BYTES = 3 << 20
 
 _WORDS_PER_CALL = 200
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -82,24 +85,44 @@ class Tokenizer(ABC):
         return np.min_scalar_type(len(self.token_bytes))
 
     def encode(self, texts: pa.Array) -> Ragged:
-        """The ids of each of the `encodable` texts. Takes about 20 bytes of memory for each of their bytes."""
-        data, bounds = Ragged.from_binary(after_a_space(texts) if self.adds_space else texts)
-        pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[2:-1] = self._cuttable.take(pairs[1:]) & ~self._ends_a_space.take(pairs[:-1])
-        is_cut[bounds] = True
-        words = Ragged(data, np.flatnonzero(is_cut))
-        known, slots = self._memo.look_up(words.to_binary(), self._entries)
-        return Ragged.from_binary(known["ids"].take(slots), self.id_type).joined(words.bounds.searchsorted(bounds))
+        """The ids of each of the `encodable` texts.
+
+        Beside the texts and their ids, this holds about 20 bytes for each byte of a stretch or of the longest word.
+        """
+        spelled = Ragged.from_binary(after_a_space(texts) if self.adds_space else texts)
+        return Ragged.from_stretches(self._encode_between(spelled, cuts) for cuts in self._cuts(spelled))
 
     def spell(self, ids: Ragged) -> pa.LargeBinaryArray:
         """The joined bytes of each row of ids."""
-        return Ragged.from_binary(self.token_bytes.take(ids.values)).joined(ids.bounds).to_binary()
+        parts = (ids.stretch(start, start + STRETCH_BYTES) for start in range(0, len(ids.values) or 1, STRETCH_BYTES))
+        spelled = (Ragged.from_binary(self.token_bytes.take(values)).joined(bounds) for values, bounds in parts)
+        return Ragged.from_stretches(spelled).to_binary()
 
     @cached_property
     def _memo(self) -> Memo:
         return Memo(MEMO_BYTES)
 
+    def _cuts(self, texts: Ragged) -> Iterator[np.ndarray]:
+        """Stretch by stretch, the bounds of the words that end in it."""
+        (data, bounds), last = texts, 0
+        for start in range(0, len(data) or 1, STRETCH_BYTES):
+            # A cut is judged by the two bytes before it and the one after it.
+            first, stop = max(start - 1, 0), start + STRETCH_BYTES
+            near = data[first : stop + 1]
+            pairs = near[:-1].astype(np.uint16) << 8 | near[1:]
+            is_cut = np.zeros(len(near) + 1, bool)
+            is_cut[2:-1] = self._cuttable.take(pairs[1:]) & ~self._ends_a_space.take(pairs[:-1])
+            is_cut[bounds[(bounds > start) & (bounds <= stop)] - first] = True
+            cuts = np.append(last, first + np.flatnonzero(is_cut))
+            last = cuts[-1]
+            yield cuts
+
+    def _encode_between(self, texts: Ragged, cuts: np.ndarray) -> Ragged:
+        data, bounds = texts.stretch(cuts[0], cuts[-1])
+        words = Ragged(data, cuts - cuts[0])
+        known, slots = self._memo.look_up(words.to_binary(), self._entries)
+        return Ragged.from_binary(known["ids"].take(slots), self.id_type).joined(words.bounds.searchsorted(bounds))
+
     def _entries(self, words: pa.LargeBinaryArray) -> pa.RecordBatch:
         return pa.record_batch({"ids": self._encode_words(words).to_binary()})
 
