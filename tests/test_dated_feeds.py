@@ -4,11 +4,14 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, columns, day, deliveries_of, feed, run_sql, sql_of
+from tickloom.operators.adjustment import adjust_for_actions
 from tickloom.plans import loading
+from tickloom.sources import feeds, inputs
 from tickloom.sources.extracts import load_bars
-from tickloom.sources.feeds import append_by_date, read_feed
+from tickloom.sources.feeds import append_by_date, catch_up_by_date, folder_starts, read_feed
 from tickloom.streaming.bars import stream_bar_upsert
 
 
@@ -76,6 +79,59 @@ def test_the_latest_bar_is_sought_from_the_last_year_backwards(spark, tmp_path):
     assert columns(loading.scan_period(spark, tmp_path, lookback="5d"))["ts"] == [day(0), day(5)]
 
 
+def spoil(data_dir, pattern):
+    paths = list(data_dir.glob(f"{pattern}/*.parquet"))
+    assert paths
+    for path in paths:
+        path.write_bytes(b"unreadable")  # Made up for the test: any read of this file now fails.
+
+
+def test_the_latest_trade_is_sought_in_the_last_days_alone(spark, tmp_path):
+    prices = {-1: 1.0, 8: 2.0, 9: 3.0, 40: None}
+    trades = feed(spark, "ticks", [(n, "A", day(n), price, 1, day(n)) for n, price in prices.items()])
+    append_by_date(trades, tmp_path, "ticks", "day")
+    assert list(folder_starts(spark, tmp_path, "ticks")) == [day(n) for n in reversed(prices)]
+    spoil(tmp_path, "*/*/ts_month=1/ts_day=9")
+    assert columns(load_bars(spark, tmp_path, lookback="0d", bar_size="1h", adjust=False))["close_price"] == [3.0]
+
+
+@pytest.mark.parametrize(
+    ("closes", "factor", "needs_old_years"),
+    [([(95, 10.0), (102, 7.0)], 0.9, False), ([(95, None), (102, 7.0)], 0.75, True), ([], 1.0, False)],
+    ids=["a recent close", "halted for years", "not in effect"],
+)
+def test_adjusting_trades_opens_old_years_only_for_a_dividend(spark, tmp_path, closes, factor, needs_old_years):
+    old = [(-900, 1.0), (-500, 2.0), (-500, 4.0), (-499, None)]
+    append_by_date(deliveries_of(spark, old + closes), tmp_path, "daily_bars")
+    append_by_date(feed(spark, "corporate_actions", [(1, "A", day(102), 1.0, None)]), tmp_path, "corporate_actions")
+    append_by_date(feed(spark, "ticks", [(1, "A", day(100), 1.0, 1, day(100))]), tmp_path, "ticks")
+    if not needs_old_years:
+        spoil(tmp_path, "daily_bars.parquet/ts_year=202[12]")
+    bars = load_bars(spark, tmp_path, start=day(100), end=day(101), bar_size="1h")
+    assert columns(bars)["close_price"] == [factor]
+
+
+def test_adjusted_trades_equal_those_adjusted_by_the_whole_history(spark, medium_data, dated):
+    span = {"start": "2025-12-02", "end": "2025-12-11", "bar_size": "1h"}
+    as_traded = load_bars(spark, medium_data, adjust=False, **span)
+    history = read_feed(spark, medium_data, "corporate_actions"), inputs.bars(spark, medium_data)
+    expected = adjust_for_actions(as_traded, *history).toArrow()
+    assert len(expected["adjustment"].unique()) > 1
+    assert_same_rows(load_bars(spark, dated, show_adjustment=True, **span), expected)
+
+
+def test_catching_up_compares_only_the_folders_that_differ(session, tmp_path, monkeypatch):
+    deliveries = deliveries_of(session, [(-800, 1.0), (-400, 2.0), (-399, None), (0, 3.0)])
+    catch_up_by_date(deliveries, tmp_path, "daily_bars")
+    appended = []
+    monkeypatch.setattr(feeds, "append_by_date", lambda rows, *_: appended.append(rows))
+    catch_up_by_date(deliveries, tmp_path, "daily_bars")
+    assert not appended
+    catch_up_by_date(deliveries.withColumn("close_price", F.nvl("close_price", F.lit(5.0))), tmp_path, "daily_bars")
+    assert scan_of(appended[0], "daily_bars")[1] == n_files(tmp_path, "*/ts_year=2022") < n_files(tmp_path, "*/*")
+    assert columns(appended[0])["close_price"] == [5.0]
+
+
 def test_laying_out_again_adds_only_what_is_new(spark, tmp_path):
     trades = feed(spark, "ticks", [(n // 2, "A", day(n // 4), 1.0, 1, day(9)) for n in range(12)])
     for arrived in ("trade_id < 3", "trade_id >= 3"):

@@ -7,7 +7,8 @@ also be laid out by its date, in folders such as `ts_year=2025/ts_month=3`; a re
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,22 +58,32 @@ def _location(spark: SparkSession, data_dir: str, name: str) -> Folder:
 def read_feed(
     spark: SparkSession, data_dir: str, name: str, since: Column | None = None, through: Column | None = None
 ) -> DataFrame:
-    """The rows of a feed as delivered: all, or those whose `ts` lies within two constants, both included."""
+    """The rows of a feed as delivered: all, or those whose `ts` lies within two bounds, both included.
+
+    A bound is a constant or a scalar subquery. One that turns out null admits no row, and no folder by date is opened.
+    """
     rows = _location(spark, data_dir, name).read_parquet(SCHEMAS[name])
     levels = _levels_of(rows)
     for bound, is_within in ((since, operator.ge), (through, operator.le)):
         if bound is not None:
             rows = rows.where(is_within(F.col("ts"), bound))
             if levels:
-                folder = _as_number([F.col(f"ts_{level}") for level in levels])
-                rows = rows.where(is_within(folder, _as_number([DATE_LEVELS[level](bound) for level in levels])))
+                rows = rows.where(is_within(_own_folder(levels), _folder_of(bound, levels)))
     return _without_date_columns(rows) if levels else rows
 
 
-def feed_years(spark: SparkSession, data_dir: str, name: str) -> list[int]:
-    """The years that have a folder in a feed, in order; none if it is not laid out by date."""
-    folders = (entry.partition("=") for entry in _location(spark, data_dir, name).entries())
-    return sorted(int(year) for column, _, year in folders if column == "ts_year" and year.isdigit())
+def folder_starts(spark: SparkSession, data_dir: str, name: str) -> Iterator[datetime]:
+    """When each of a feed's innermost folders by date begins, latest first. They are listed only as far as needed."""
+
+    def inside(folder: Folder, date: tuple[int, ...]) -> Iterator[datetime]:
+        entries = (entry.partition("=") for entry in folder.entries())
+        numbered = {int(n): f"{column}={n}" for column, _, n in entries if column.startswith("ts_") and n.isdigit()}
+        for number in sorted(numbered, reverse=True):
+            yield from inside(folder / numbered[number], (*date, number))
+        if date and not numbered:
+            yield datetime.min.replace(**dict(zip(DATE_LEVELS, date)))
+
+    return inside(_location(spark, data_dir, name), ())
 
 
 def feed_state(spark: SparkSession, data_dir: str, name: str) -> tuple[int, int]:
@@ -98,23 +109,61 @@ def append_by_date(rows: DataFrame, data_dir: str, name: str, grain: str = "year
     A busy date or symbol is spread over as many files as it needs.
     """
     location, columns = _location(rows.sparkSession, data_dir, name), StructType.fromDDL(SCHEMAS[name]).names
-    if grain not in DATE_LEVELS or "ts" not in columns:
-        raise ValueError(f"only a feed with a ts can be laid out, by {', '.join(DATE_LEVELS)}; not {name} by {grain!r}")
+    levels = _checked_levels(location, name, grain)
     require_columns(rows, columns, "feed")
-    levels = list(DATE_LEVELS)[: list(DATE_LEVELS).index(grain) + 1]
-    if location.exists() and (present := location.read_parquet(SCHEMAS[name])).inputFiles():
-        if _levels_of(present) != levels:
-            raise ValueError(f"{location.path} is not laid out by {grain}")
     dates = {f"ts_{level}": DATE_LEVELS[level]("ts") for level in levels}
     order = [*dates, *(column for column in ("symbol", "run_id") if column in columns), "ts", columns[0]]
     dated = rows.select(*columns).withColumns(dates).repartitionByRange(*order).sortWithinPartitions(*order)
     location.save_parquet(dated, list(dates), append=True)
 
 
+def catch_up_by_date(rows: DataFrame, data_dir: str, name: str, grain: str = "year") -> None:
+    """`append_by_date` for those of `rows` that the feed lacks, repeats counted. So it also completes a stopped copy.
+
+    Both sides are first summed up folder by folder. Only the rows of folders that differ are shuffled and compared.
+    """
+    location, columns = _location(rows.sparkSession, data_dir, name), StructType.fromDDL(SCHEMAS[name]).names
+    if location.exists() and (present := location.read_parquet(SCHEMAS[name])).inputFiles():
+        levels = _checked_levels(location, name, grain)
+        require_columns(rows, columns, "feed")
+        rows, folder = rows.select(*columns), _folder_of(F.col("ts"), levels)
+        checksum = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20)")
+        signed = rows.select(folder.alias("folder"), checksum.alias("sum")).union(present.select(folder, -checksum))
+        # The calendar bounds this list.
+        differing = [number for number, rest in signed.groupBy("folder").sum("sum").collect() if rest]
+        if not differing:
+            return
+        held = present.where(_is_among(_own_folder(levels), differing)).select(*columns)
+        rows = rows.where(_is_among(folder, differing)).exceptAll(held)
+    append_by_date(rows, data_dir, name, grain)
+
+
+def _is_among(folder: Column, numbers: Sequence[int | None]) -> Column:
+    return folder.isin(*numbers) | (folder.isNull() & F.lit(None in numbers))
+
+
+def _checked_levels(location: Folder, name: str, grain: str) -> list[str]:
+    if grain not in DATE_LEVELS or "ts" not in StructType.fromDDL(SCHEMAS[name]).names:
+        raise ValueError(f"only a feed with a ts can be laid out, by {', '.join(DATE_LEVELS)}; not {name} by {grain!r}")
+    levels = list(DATE_LEVELS)[: list(DATE_LEVELS).index(grain) + 1]
+    if location.exists() and (present := location.read_parquet(SCHEMAS[name])).inputFiles():
+        if _levels_of(present) != levels:
+            raise ValueError(f"{location.path} is not laid out by {grain}")
+    return levels
+
+
 def _levels_of(rows: DataFrame) -> list[str]:
     return [level for level in DATE_LEVELS if f"ts_{level}" in rows.columns]
 
 
+def _own_folder(levels: Sequence[str]) -> Column:
+    return _as_number([F.col(f"ts_{level}") for level in levels])
+
+
+def _folder_of(moment: Column, levels: Sequence[str]) -> Column:
+    return _as_number([DATE_LEVELS[level](moment) for level in levels])
+
+
 def _as_number(date_parts: Sequence[Column]) -> Column:
     return sum(part * 100**place for place, part in enumerate(reversed(date_parts)))
 
