@@ -14,7 +14,7 @@ from tickloom.llm.mixing import Mix, cyclic_weights, mix_sources
 from tickloom.llm.packing import assemble_sequences, cut_into_pieces, pack
 from tickloom.llm.periodic_runs import add_periodic_runs
 from tickloom.llm.quality import QualityModel, fit_quality_model, labelled_examples, text_statistics
-from tickloom.llm.secret_scan import BASE_KINDS, EXAMPLE, add_secrets, is_at_risk
+from tickloom.llm.secret_scan import BASE_KINDS, EXAMPLE, TENTATIVE_KINDS, add_secrets, is_at_risk
 from tickloom.llm.simhash import near_duplicate_groups
 from tickloom.llm.sketches import distinct_shingles, sketch
 from tickloom.llm.token_alignment import Alignment, align_tokenizers
@@ -94,14 +94,24 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets in each document: counts by kind, their places, and how many are at risk or mere examples."""
+    """The secrets in each document: counts by kind, their places, and how many are at risk or mere examples.
+
+    The place of a base kind is its whole match, so that of an assignment begins with the name.
+    """
     secrets, base_names = F.col("secrets"), [kind.name for kind in BASE_KINDS]
+    kind_order = F.lit([kind.name for kind in (*BASE_KINDS, *TENTATIVE_KINDS)])
 
     def of_kinds(*names: str) -> Column:
         return F.filter(secrets, lambda secret: secret["kind"].isin(*names))
 
+    def span(secret: Column) -> Column:
+        kind = secret["kind"]
+        start = F.when(kind.isin(*base_names), secret["match_start"]).otherwise(secret["start"])
+        spelled = F.concat_ws(":", kind, start, secret["end"])
+        return F.struct(start.alias("start"), F.array_position(kind_order, kind).alias("rank"), spelled.alias("text"))
+
     def listed(some: Column) -> Column:
-        return F.array_join(F.transform(some, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        return F.array_join(F.sort_array(F.transform(some, span))["text"], ",")
 
     return add_secrets(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",

@@ -88,10 +88,11 @@ def add_secrets(
     example_repositories: int = 10,
     name: str = "secrets",
 ) -> DataFrame:
-    """Add the secrets in each `text`, as (start, kind, end, status, n_repositories, n_owners, value_end).
+    """Add the secrets in each `text`, as (start, kind, end, status, n_repositories, n_owners, value_end, match_start).
 
     They are ordered by start and then as in `kinds`; places are code points with the end exclusive. Each kind
-    matches leftmost first without overlap. An assigned value may go on to `value_end`: its closing quote, or else white
+    matches leftmost first without overlap. The secret begins at `start`, and its match, with any name that it is
+    assigned to, at `match_start`. An assigned value may go on to `value_end`: its closing quote, or else white
     space. Over all documents, a secret's SHA-256 is counted by distinct repositories and owners. That, its characters
     and the words before it give its status:
 
@@ -130,7 +131,8 @@ def add_secrets(
         .when(F.col("n_owners") == 1, LIVE)
         .otherwise(SHARED)
     )
-    secret = F.struct("start", "kind", "end", "status", "n_repositories", "n_owners", "value_end").alias("secret")
+    fields = ("start", "kind", "end", "status", "n_repositories", "n_owners", "value_end", "match_start")
+    secret = F.struct(*fields).alias("secret")
     by_document = (
         look_up(candidates, ownership, digest=F.col("digest"))
         .withColumn("status", status)
@@ -216,6 +218,7 @@ def _candidates(text: Column, kind: SecretKind, rank: int) -> Column:
             before = F.concat(F.get(gaps, at), F.left(match, F.length(match) - F.length(value)))
             found = {
                 "start": end - F.length(value),
+                "match_start": end - F.length(match),
                 "end": end,
                 "value": value,
                 "before": F.right(before, F.lit(_CONTEXT_CHARS)),
