@@ -96,3 +96,15 @@ def test_a_forest_that_is_grown_in_groups_still_has_all_its_trees(monkeypatch):
 def test_impossible_settings_are_rejected(make):
     with pytest.raises(ValueError):
         make()
+
+
+@pytest.mark.parametrize("hidden", [(), (4,), (6, 3)])
+def test_a_lone_network_keeps_its_state_unpacked_and_ends_with_the_same_weights(monkeypatch, hidden):
+    train = checkerboard(130, seed=6)
+    with monkeypatch.context() as patch:
+        patch.delattr(Layers, "train_pass")
+        fitted = Network(hidden, max_passes=5, batch_rows=50, seed=1).fit_own(train)
+    state = fitted.layers.first_state(1)
+    for _ in range(5):
+        state = fitted.layers.train_pass(state, 50, 1, [train])[2:] / len(train)
+    np.testing.assert_array_equal(fitted.weights, Layers.weights_of(state))
