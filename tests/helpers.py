@@ -1,6 +1,8 @@
 """Ways to build small tables and to compare results."""
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from importlib import import_module
 from importlib.util import find_spec
@@ -117,3 +119,18 @@ def assert_same_rows(actual, expected, atol=1e-9):
             np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-10, atol=atol, err_msg=name)
         else:
             assert got.to_pylist() == wanted.to_pylist(), name
+
+
+@contextmanager
+def executed(spark):
+    """Gives a list that, after the block, holds the metrics of every stage that ran inside it."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    numbers = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages.extend(store.lastStageAttempt(number) for number in sorted(numbers) if tracker.getStageInfo(number))
