@@ -39,3 +39,15 @@ def forests(as_if_huge, tmp_path_factory):
 
 def test_fitted_models_are_written_by_the_tasks_that_fit_them(forests):
     assert shuffled_rows(forests[-1]) < 500
+
+
+@pytest.fixture(scope="module")
+def scoring(as_if_huge, forests):
+    store, rows, _ = forests
+    with executed(as_if_huge) as stages:
+        assert [row.status for row in store.score(rows, ["forest"]).collect()] == ["scored"] * 200
+    return stages
+
+
+def test_a_forest_travels_to_its_bars_as_one_value(scoring):
+    assert shuffled_rows(scoring) < 500
