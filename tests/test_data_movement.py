@@ -51,3 +51,41 @@ def scoring(as_if_huge, forests):
 
 def test_a_forest_travels_to_its_bars_as_one_value(scoring):
     assert shuffled_rows(scoring) < 500
+
+
+def deliveries(spark, n_symbols=40, n_days=300):
+    """One bar per symbol and day, from 2024-01-01 on."""
+    ts = f"cast(date_add('2024-01-01', int(id / {n_symbols})) AS timestamp_ntz) ts"
+    prices = (f"100 + sin(id) {name}" for name in PRICES)
+    rows = spark.range(0, n_symbols * n_days, 1, 2)
+    return rows.selectExpr("id ingest_seq", f"string(id % {n_symbols}) symbol", ts, *prices, "id volume")
+
+
+# The last day of all symbols, and one early bar.
+IS_LATE = "(ingest_seq >= 11960 OR ingest_seq = 45)"
+
+
+@pytest.fixture
+def large_files(monkeypatch):
+    monkeypatch.setattr("tickloom.storage.table.MIN_COPIED_FILE_BYTES", 1, raising=False)
+
+
+def test_a_restatement_shuffles_only_its_own_symbols_past(folder, large_files):
+    split = "1 action_id, '3' symbol, timestamp_ntz'2024-10-26' ts, double(NULL) dividend, 2d split_ratio"
+    rows, actions = deliveries(folder.spark), folder.spark.sql(f"SELECT {split}")
+    store = AdjustedBarStore(folder, actions)
+    store.merge(rows.where(f"NOT {IS_LATE}"))
+    with executed(folder.spark) as stages:
+        store.merge(rows.where(IS_LATE))
+    assert shuffled_rows(stages) < 6000
+    expected = adjust_for_actions(rows.drop("ingest_seq"), actions)
+    assert_same_rows(store.read().select(*expected.columns), expected)
+
+
+@pytest.mark.parametrize("max_broadcast_keys", [0, 100])
+def test_a_sieve_and_its_rest_hold_every_row_once(spark, monkeypatch, max_broadcast_keys):
+    monkeypatch.setattr("tickloom.operators.joins.MAX_BROADCAST_KEYS", max_broadcast_keys)
+    rows = deliveries(spark, 2, 100).selectExpr("ingest_seq", "symbol", "if(ingest_seq = 7, NULL, ts) ts")
+    sieve = sieve_for(rows.where("ingest_seq IN (7, 20, 150)"), ["symbol", "ts"], by_month=True)
+    kept, rest = ([row.ingest_seq for row in part(rows).collect()] for part in (sieve, sieve.rest))
+    assert {20, 150} <= set(kept) and rest and sorted(kept + rest) == list(range(200))

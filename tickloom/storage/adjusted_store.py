@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tickloom.folders import Folder, materialize
 from tickloom.functions.series import BARS
-from tickloom.operators.adjustment import apply_factors, latest_notices, update_factors
+from tickloom.operators.adjustment import apply_factors, closes_near, latest_notices, update_factors
 from tickloom.operators.deliveries import BAR_COLUMNS, BAR_VALUES, latest_bars
-from tickloom.storage.partitioning import BY_YEAR_AND_SYMBOL
+from tickloom.storage.partitioning import BARS_PER_TASK, BY_YEAR_AND_SYMBOL
 from tickloom.storage.table import Table, outranks_stored, write_table
 
 # A smaller relative change of an adjustment is rounding noise.
@@ -62,11 +62,13 @@ class AdjustedBarStore:
         if self._table.has_label(label):
             return self._table.batch(label)
         bars = latest_bars(deliveries).select(*BARS.columns, F.struct("ingest_seq", *BAR_VALUES).alias("delivered"))
-        changed = self._changes(bars) if self._table.exists else self._first_build(bars)
-        return self._table.upsert(changed.select(*BAR_COLUMNS, "adjustment", "delivered", "first_build"), label)
+        changed = self._changes(bars) if self._table.exists else self._first_build(bars, deliveries)
+        stored = changed.select(*BAR_COLUMNS, "adjustment", "delivered", "first_build")
+        return self._table.upsert(stored, label, is_dealt=True)
 
-    def _first_build(self, bars: DataFrame) -> DataFrame:
-        adjusted = _adjusted(bars, self._store_factors(self._notices, bars))
+    def _first_build(self, bars: DataFrame, deliveries: DataFrame) -> DataFrame:
+        factors = self._store_factors(self._notices, closes_near(self._notices, deliveries))
+        adjusted = self._adjusted(bars, factors, deliveries.count())
         return adjusted.withColumn("first_build", F.struct("ingest_seq", "adjustment"))
 
     def _changes(self, bars: DataFrame) -> DataFrame:
@@ -76,28 +78,29 @@ class AdjustedBarStore:
         # Only an action that was not known before has to look for its close among the stored bars.
         unanchored = self._notices.join(before, list(BARS.columns), "left_anti").select("symbol").distinct()
         notices = self._notices.join(before.select(*BARS.columns, "last_bar", "in_effect"), list(BARS.columns), "left")
-        after = self._store_factors(notices, winners.union(self._history(unanchored).select(*_UNADJUSTED)))
+        known = winners.union(self._history(unanchored).select(*_UNADJUSTED))
+        after = self._store_factors(notices, known.select(*BARS.columns, "delivered.*"))
 
-        restated = self._history(_last_changed_actions(before, after)).where(F.col("ts") < F.col("ex_date"))
+        ex_dates = materialize(_last_changed_actions(before, after))
+        near = self._table.read_near(ex_dates, BARS.keys)
+        restated = near.join(ex_dates, "symbol").where(F.col("ts") < F.col("ex_date"))
         others = restated.join(winners, list(BARS.columns), "left_anti").select(*_UNADJUSTED)
-        return _adjusted(winners.union(others), after)
+        return self._adjusted(winners.union(others), after, winners.select().union(near.select()).count())
 
     def _history(self, symbols: DataFrame) -> DataFrame:
-        return self._table.read_for(symbols).join(symbols, "symbol")
+        return self._table.read_near(symbols, BARS.keys).join(symbols, "symbol")
 
-    def _store_factors(self, notices: DataFrame, bars: DataFrame) -> DataFrame:
+    def _adjusted(self, bars: DataFrame, factors: DataFrame, max_bars: int) -> DataFrame:
+        return apply_factors(bars.select("*", "delivered.*"), factors, self._table.task_count(max_bars / BARS_PER_TASK))
+
+    def _store_factors(self, notices: DataFrame, closes: DataFrame) -> DataFrame:
         """Factors are filed under the write of bars that is to use them, so both take effect at the same moment."""
-        factors = update_factors(notices, bars.select(*BARS.columns, "delivered.*"))
-        return write_table(self._factor_folder(self._table.next_version), factors)
+        return write_table(self._factor_folder(self._table.next_version), update_factors(notices, closes))
 
     def _factor_folder(self, version: str) -> Folder:
         return self._table.folder / "factors" / version
 
 
-def _adjusted(bars: DataFrame, factors: DataFrame) -> DataFrame:
-    return apply_factors(bars.select("*", "delivered.*"), factors)
-
-
 def _last_changed_actions(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per symbol, the `ex_date` of its last action whose factor differs. One that is absent has the factor 1."""
     old, new = (table.select(*BARS.columns, F.col("factor").alias(n)) for table, n in ((before, "old"), (after, "new")))
