@@ -53,6 +53,10 @@ def test_a_forest_travels_to_its_bars_as_one_value(scoring):
     assert shuffled_rows(scoring) < 500
 
 
+def test_scoring_shuffles_few_bytes_for_each_tree(scoring):
+    assert sum(stage.shuffleWriteBytes() for stage in scoring) < 200 * 1000
+
+
 def deliveries(spark, n_symbols=40, n_days=300):
     """One bar per symbol and day, from 2024-01-01 on."""
     ts = f"cast(date_add('2024-01-01', int(id / {n_symbols})) AS timestamp_ntz) ts"
