@@ -93,3 +93,9 @@ def test_a_sieve_and_its_rest_hold_every_row_once(spark, monkeypatch, max_broadc
     sieve = sieve_for(rows.where("ingest_seq IN (7, 20, 150)"), ["symbol", "ts"], by_month=True)
     kept, rest = ([row.ingest_seq for row in part(rows).collect()] for part in (sieve, sieve.rest))
     assert {20, 150} <= set(kept) and rest and sorted(kept + rest) == list(range(200))
+
+
+def test_the_first_indicators_are_written_where_they_are_computed(folder):
+    with executed(folder.spark) as stages:
+        IndicatorStore(folder).refresh(deliveries(folder.spark))
+    assert shuffled_rows(stages) < 2.5 * 12_000
