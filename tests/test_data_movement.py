@@ -99,3 +99,11 @@ def test_the_first_indicators_are_written_where_they_are_computed(folder):
     with executed(folder.spark) as stages:
         IndicatorStore(folder).refresh(deliveries(folder.spark))
     assert shuffled_rows(stages) < 2.5 * 12_000
+
+
+def test_the_states_of_many_copies_are_added_up_before_they_are_collected(spark):
+    state = np.random.default_rng(0).random(10_000)
+    with sliced(spark.range(600), ["id"], n_slices=1, n_shards=6) as (shards,), executed(spark) as stages:
+        total = shards.sum(lambda blocks: state * sum(map(len, blocks)))
+    np.testing.assert_allclose(total, 600 * state)
+    assert sum(stage.resultSize() for stage in stages) < 3 * state.nbytes

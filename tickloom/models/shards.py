@@ -26,6 +26,9 @@ USUAL_SHARDS = 8
 # Beyond this many shards, their vectors are added up on the executors first.
 MAX_COLLECTED_VECTORS = 64
 
+# The same for a slice. A fit goes through hundreds of slices, and each of their vectors holds a whole training state.
+MAX_COLLECTED_PER_SLICE = 4
+
 _PACKED = "doubles binary"
 
 
@@ -73,11 +76,15 @@ def _dealt(drawn: DataFrame, n_shards: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class Shards:
-    """At most `count` shards, each a sequence of matrices with `width` columns."""
+    """At most `count` shards, each a sequence of matrices with `width` columns.
+
+    A sum sends the driver at most `n_collected` vectors.
+    """
 
     packed: DataFrame
     count: int
     width: int
+    n_collected: int
 
     def encoded(self, encode: Callable[[list[np.ndarray]], bytes]) -> DataFrame:
         """One row for each shard that is not empty, with what `encode` makes of its blocks."""
@@ -90,32 +97,35 @@ class Shards:
         return self.packed.mapInArrow(run, "encoded binary")
 
     def sum(self, work: Callable[[Iterator[np.ndarray]], np.ndarray]) -> np.ndarray:
-        """The sum of the vectors that `work` makes of each shard's blocks."""
+        """The sum of the vectors that `work` makes of each shard's blocks, always added in the order of the shards."""
         width = self.width
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _pack(work(block.reshape(-1, width) for block in _unpack(batches)))
 
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if vectors := list(_unpack(batches)):
-                yield _pack(np.sum(vectors, axis=0))
+        def add_up(group: pa.Table) -> pa.Table:
+            total = np.sum(list(_unpack(group.sort_by("number").to_batches())), axis=0)
+            return pa.table({"doubles": [total.tobytes()], "number": group["group"][:1]})
 
-        results, n_vectors = self.packed.mapInArrow(run, _PACKED), self.count
-        while n_vectors > MAX_COLLECTED_VECTORS:
+        results = self.packed.mapInArrow(run, _PACKED).withColumn("number", F.spark_partition_id())
+        n_vectors = self.count
+        while n_vectors > self.n_collected:
             n_vectors = math.ceil(n_vectors / MAX_COLLECTED_VECTORS)
-            results = results.repartition(n_vectors).mapInArrow(add_up, _PACKED)
-        return np.sum([np.frombuffer(row.doubles) for row in results.collect()], axis=0)
+            grouped = results.withColumn("group", F.col("number") % n_vectors).repartition(n_vectors, "group")
+            results = grouped.groupBy("group").applyInArrow(add_up, f"{_PACKED}, number int")
+        in_order = sorted(results.collect(), key=lambda row: row.number)
+        return np.sum([np.frombuffer(row.doubles) for row in in_order], axis=0)
 
 
 @contextmanager
-def sharded(rows: DataFrame, n_shards: int) -> Iterator[Shards]:
+def sharded(rows: DataFrame, n_shards: int, n_collected: int | None = None) -> Iterator[Shards]:
     """All columns of `rows` as shards, cached for the passes inside the block."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_pack(as_matrix(batch.columns)) for batch in batches if batch.num_rows)
 
     with while_cached(rows.coalesce(n_shards).mapInArrow(pack, _PACKED)) as packed:
-        yield Shards(packed, n_shards, len(rows.columns))
+        yield Shards(packed, n_shards, len(rows.columns), n_collected or MAX_COLLECTED_VECTORS)
 
 
 @contextmanager
@@ -130,4 +140,4 @@ def sliced(rows: DataFrame, columns: Sequence[str], n_slices: int, n_shards: int
         stored = materialize(numbered, ["_slice"])
         slices = [stored.where(F.col("_slice") == number).drop("_slice") for number in range(n_slices)]
     with ExitStack() as held:
-        yield [held.enter_context(sharded(_dealt(one, n_shards), n_shards)) for one in slices]
+        yield [held.enter_context(sharded(_dealt(one, n_shards), n_shards, MAX_COLLECTED_PER_SLICE)) for one in slices]
