@@ -107,3 +107,12 @@ def test_the_states_of_many_copies_are_added_up_before_they_are_collected(spark)
         total = shards.sum(lambda blocks: state * sum(map(len, blocks)))
     np.testing.assert_allclose(total, 600 * state)
     assert sum(stage.resultSize() for stage in stages) < 3 * state.nbytes
+
+
+def test_importances_come_from_one_scan_and_add_up_over_the_pieces_of_a_forest(as_if_huge, forests):
+    store, rows, _ = forests
+    with executed(as_if_huge) as stages:
+        whole = store.importances().toArrow()
+    assert sum(stage.inputRecords() for stage in stages) == 1000
+    models = fit_own_models(rows, {"forest": Forest(n_trees=500)}, ["x", "y"], "label")
+    assert_same_rows(forest_importances(models.repartition(3)), whole)
