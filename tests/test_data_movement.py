@@ -116,3 +116,13 @@ def test_importances_come_from_one_scan_and_add_up_over_the_pieces_of_a_forest(a
     assert sum(stage.inputRecords() for stage in stages) == 1000
     models = fit_own_models(rows, {"forest": Forest(n_trees=500)}, ["x", "y"], "label")
     assert_same_rows(forest_importances(models.repartition(3)), whole)
+
+
+def test_a_merge_copies_the_bars_that_it_leaves_alone_without_a_shuffle(folder, large_files):
+    rows, store = deliveries(folder.spark), BarStore(folder)
+    store.merge(rows.where(f"NOT {IS_LATE}"))
+    corrected = rows.replace({5000: 50_000}, subset=["ingest_seq", "volume"])
+    with executed(folder.spark) as stages:
+        store.merge(corrected.where(IS_LATE))
+    assert shuffled_rows(stages) < 6000
+    assert_same_rows(store.read().select(*rows.columns), corrected)
