@@ -6,8 +6,15 @@ path has one binary digit per level: 1 where it went right, and 0 where it went
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
+from tickloom.models.kernels.trees import MAX_PAIRS, Trees
+
+# The bits of one level of a group of trees should fit the processor's cache.
+_MAX_LEVEL_BITS = 4_000_000
+
 
 def paths_of(is_above: np.ndarray, tests: np.ndarray, n_rows: int) -> np.ndarray:
     """The path of each row in each tree.
@@ -33,3 +40,36 @@ def paths_of(is_above: np.ndarray, tests: np.ndarray, n_rows: int) -> np.ndarray
 def children_of(paths: np.ndarray) -> np.ndarray:
     """Each path continued to the left and to the right."""
     return (2 * paths[:, None] + (0, 1)).ravel()
+
+
+class FullTrees(NamedTuple):
+    """Trees filled up to one depth, whose `tests` point into a list of distinct features and thresholds.
+
+    Its size doubles with each level, so this form is for shallow trees that score many rows.
+    """
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    tests: np.ndarray
+    up_share: np.ndarray
+
+    @classmethod
+    def of(cls, trees: Trees) -> FullTrees:
+        """A leaf is repeated at all places below it."""
+        distinct, test = np.unique(np.column_stack([trees.feature, trees.threshold]), axis=0, return_inverse=True)
+        levels = [trees.bounds[:-1, None]]
+        while (step := trees.to_child[levels[-1]]).any():
+            left = levels[-1] + step
+            levels.append(np.stack([left, left + (step > 0)], axis=2).reshape(len(left), -1))
+        tests = test[np.hstack(levels)[:, : -levels[-1].shape[1]]].astype(np.min_scalar_type(len(distinct)))
+        return cls(distinct[:, 0].astype(int), distinct[:, 1], tests, trees.up_share[levels[-1]])
+
+    def probability(self, inputs: np.ndarray) -> np.ndarray:
+        """Exactly what `Trees.probability` gives."""
+        (n_trees, n_leaves), n_rows, columns = self.up_share.shape, len(inputs), np.ascontiguousarray(inputs.T)
+        is_above = np.array([np.packbits(columns[at] > value) for at, value in zip(self.feature, self.threshold)])
+        groups = np.array_split(self.tests, min(n_trees, 1 + n_trees * n_leaves * n_rows // _MAX_LEVEL_BITS))
+        paths = np.concatenate([paths_of(is_above, tests, n_rows) for tests in groups])
+        first_leaf, pieces = n_leaves * np.arange(n_trees), np.array_split(paths.T, 1 + paths.size // MAX_PAIRS)
+        leaves = (np.add(piece, first_leaf, order="C") for piece in pieces)
+        return np.concatenate([self.up_share.take(leaf).mean(axis=1) for leaf in leaves])

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tickloom.folders import while_cached
 from tickloom.models.base import with_scores
-from tickloom.models.kernels.paths import children_of, paths_of
+from tickloom.models.kernels.paths import FullTrees, children_of, paths_of
 from tickloom.models.kernels.trees import N_BINS, Trees, best_splits, to_codes
 from tickloom.models.shards import Shards, on_matrix, sharded, well_mixed
 
@@ -44,7 +44,7 @@ class ForestModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `probability` and `prediction`, computed on Arrow batches."""
-        return with_scores(rows, self.features, on_matrix(self.trees.probability, self.features))
+        return with_scores(rows, self.features, on_matrix(FullTrees.of(self.trees).probability, self.features))
 
     def cut_at(self, max_depth: int) -> ForestModel:
         """The forest that the same rows and seed give with a lower `max_depth`."""
