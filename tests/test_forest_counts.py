@@ -5,7 +5,14 @@ import zlib
 import numpy as np
 
 from tickloom.models import large_forest
-from tickloom.models.kernels.trees import N_BINS
+from tickloom.models.kernels.trees import N_BINS, to_codes
+
+
+def test_comparing_with_every_edge_gives_the_bins_of_a_search():
+    inputs = np.random.default_rng(0).normal(size=(500, 3)).round(1) * [1, 1e9, 0]
+    edges = np.quantile(inputs, np.arange(1, N_BINS) / N_BINS, axis=0).T
+    train = np.column_stack([inputs, inputs[:, 0] > 0])
+    np.testing.assert_array_equal(large_forest._byte_codes(train, edges), to_codes(train, edges).T)
 
 
 def test_the_blocks_of_a_shard_count_every_draw_once(monkeypatch):

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tickloom.folders import while_cached
 from tickloom.models.base import with_scores
 from tickloom.models.kernels.paths import FullTrees, children_of, paths_of
-from tickloom.models.kernels.trees import N_BINS, Trees, best_splits, to_codes
+from tickloom.models.kernels.trees import N_BINS, Trees, best_splits
 from tickloom.models.shards import Shards, on_matrix, sharded, well_mixed
 
 # What is decided for a node. `sides` counts its rows by child and label.
@@ -99,7 +99,7 @@ def _coded(shards: Shards, edges: np.ndarray) -> DataFrame:
     """
 
     def encode(blocks: list[np.ndarray]) -> bytes:
-        return np.concatenate([to_codes(block, edges).astype(np.uint8) for block in blocks]).T.tobytes()
+        return np.hstack([_byte_codes(block, edges) for block in blocks]).tobytes()
 
     coded, cores = shards.encoded(encode), shards.packed.sparkSession.sparkContext.defaultParallelism
     n_tasks = cores * math.ceil(shards.count / (cores * _MAX_SHARDS_PER_TASK))
@@ -108,6 +108,13 @@ def _coded(shards: Shards, edges: np.ndarray) -> DataFrame:
     return coded.withColumn("task", F.spark_partition_id() % n_tasks).repartitionById(n_tasks, "task").drop("task")
 
 
+def _byte_codes(block: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """`to_codes` feature by feature. Comparing a column with every edge is faster than a search for each value."""
+    *columns, labels = np.ascontiguousarray(block.T)
+    bins = [(values > own[:, None]).view(np.uint8).sum(axis=0, dtype=np.uint8) for values, own in zip(columns, edges)]
+    return 2 * np.array(bins) + labels.astype(np.uint8)
+
+
 def _next_level(coded: DataFrame, growing: dict[int, list[np.ndarray]], n_features: int, seed: int) -> DataFrame:
     """For each growing tree, the nodes below the levels that it has so far."""
     rules = {tree: list(map(_rules_of, levels)) for tree, levels in growing.items()}
