@@ -49,14 +49,20 @@ class LocalClassifier(Protocol):
         """Fit on `train`, whose last column is the label."""
 
 
-def describe_training_rows(rows: DataFrame, features: Sequence[str], label: str) -> TrainingSummary:
-    """Summarise the rows in one pass. Raises `ValueError` unless a two-class model can be fitted on them."""
+def describe_training_rows(
+    rows: DataFrame, features: Sequence[str], label: str, with_moments: bool = True
+) -> TrainingSummary:
+    """Summarise the rows in one pass. Raises `ValueError` unless a two-class model can be fitted on them.
+
+    A model that scales nothing can do without the means and deviations, which are then empty.
+    """
     require_columns(rows, features, "feature")
     require_columns(rows, [label], "label")
     usable = is_complete(rows, features)
     by_label = (F.count_if(usable & (F.col(label) == value)) for value in (0, 1))
+    scaled = features if with_moments else ()
     # Single precision drops the digits that depend on the order in which tasks were added up.
-    moments = (F.array(*map(moment, features)).cast("array<float>") for moment in (F.avg, F.stddev_pop))
+    moments = (F.array(*map(moment, scaled)).cast("array<float>") for moment in (F.avg, F.stddev_pop))
     n_rows, n_down, n_up, means, deviations = rows.agg(F.count("*"), *by_label, *moments).first()
     if unusable := n_rows - n_down - n_up:
         raise ValueError(f"{unusable} training rows lack a feature, or have a {label} other than 0 and 1")

@@ -60,7 +60,7 @@ class Forest:
         summary: TrainingSummary | None = None,
     ) -> SparkMlModel | ForestModel:
         """Fit one forest on all rows: with Spark ML, or from the histograms of shards if the rows are many."""
-        summary = summary or describe_training_rows(rows, features, label)
+        summary = summary or describe_training_rows(rows, features, label, with_moments=False)
         if self.grows_by_level(summary.n_rows):
             n_shards = shard_count(summary.n_rows)
             return fit_large_forest(rows, features, label, n_shards, self.n_trees, self._depth, self.seed)

@@ -12,6 +12,7 @@ import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,7 @@ from tickloom.folders import while_cached
 from tickloom.models.base import with_scores
 from tickloom.models.kernels.paths import FullTrees, children_of, paths_of
 from tickloom.models.kernels.trees import N_BINS, Trees, best_splits
-from tickloom.models.shards import Shards, on_matrix, sharded, well_mixed
+from tickloom.models.shards import Shards, on_matrix, sharded_with_sum, well_mixed
 
 # What is decided for a node. `sides` counts its rows by child and label.
 _NODE = np.dtype([("splits", "?"), ("feature", "i4"), ("last_bin", "u1"), ("sides", "i8", (2, 2))])
@@ -60,9 +61,10 @@ def fit_large_forest(
     rows: DataFrame, features: Sequence[str], label: str, n_shards: int, n_trees: int, max_depth: int, seed: int
 ) -> ForestModel:
     """Grow every tree on a bootstrap sample of all rows. They are laid out by content, so a seed gives one model."""
+    mixed = well_mixed(rows, [*features, label], n_shards)
     with ExitStack() as held:
-        with sharded(well_mixed(rows, [*features, label], n_shards), n_shards) as shards:
-            edges = _bin_edges(shards)
+        with sharded_with_sum(mixed, n_shards, partial(_weighted_quantiles, len(features))) as (shards, quantiles):
+            edges = _bin_edges(quantiles)
             coded = held.enter_context(while_cached(_coded(shards, edges)))
             coded.count()
         grown = [[] for _ in range(n_trees)]
@@ -76,17 +78,18 @@ def fit_large_forest(
     return ForestModel(list(features), Trees(np.append(0, np.cumsum(sizes)), *of_nodes))
 
 
-def _bin_edges(shards: Shards) -> np.ndarray:
-    """Each feature's quantiles, as the mean of those of the well mixed shards."""
+def _weighted_quantiles(n_features: int, blocks: Iterable[np.ndarray]) -> np.ndarray:
+    """The number of a shard's rows, followed by each feature's quantiles times that number."""
+    if not (blocks := list(blocks)):
+        return np.zeros(1 + n_features * (N_BINS - 1))
+    columns = np.hstack([np.ascontiguousarray(block.T[:-1]) for block in blocks])
+    columns.sort()
+    n_rows = columns.shape[1]
+    return n_rows * np.append(1, columns[:, np.arange(1, N_BINS) * n_rows // N_BINS])
 
-    def weighted_quantiles(blocks: Iterable[np.ndarray]) -> np.ndarray:
-        values = np.concatenate([np.empty((0, width)), *blocks])[:, :-1]
-        places = np.arange(1, N_BINS) * len(values) // N_BINS
-        found = [np.sort(column)[places] if len(column) else np.zeros(len(places)) for column in values.T]
-        return len(values) * np.append(1, found)
 
-    width = shards.width
-    totals = shards.sum(weighted_quantiles)
+def _bin_edges(totals: np.ndarray) -> np.ndarray:
+    """Each feature's quantiles, from the summed `_weighted_quantiles` of the well mixed shards."""
     edges = (totals[1:] / totals[0]).reshape(-1, N_BINS - 1)
     # Rounding must not move an edge below a value on which all shards agree.
     return edges * (1 + 1e-12 * np.sign(edges))

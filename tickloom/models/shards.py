@@ -103,18 +103,21 @@ class Shards:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _pack(work(block.reshape(-1, width) for block in _unpack(batches)))
 
-        def add_up(group: pa.Table) -> pa.Table:
-            total = np.sum(list(_unpack(group.sort_by("number").to_batches())), axis=0)
-            return pa.table({"doubles": [total.tobytes()], "number": group["group"][:1]})
+        return _added_up(self.packed.mapInArrow(run, _PACKED), self.count, self.n_collected)
 
-        results = self.packed.mapInArrow(run, _PACKED).withColumn("number", F.spark_partition_id())
-        n_vectors = self.count
-        while n_vectors > self.n_collected:
-            n_vectors = math.ceil(n_vectors / MAX_COLLECTED_VECTORS)
-            grouped = results.withColumn("group", F.col("number") % n_vectors).repartition(n_vectors, "group")
-            results = grouped.groupBy("group").applyInArrow(add_up, f"{_PACKED}, number int")
-        in_order = sorted(results.collect(), key=lambda row: row.number)
-        return np.sum([np.frombuffer(row.doubles) for row in in_order], axis=0)
+
+def _added_up(vectors: DataFrame, n_vectors: int, n_collected: int) -> np.ndarray:
+    def add_up(group: pa.Table) -> pa.Table:
+        total = np.sum(list(_unpack(group.sort_by("number").to_batches())), axis=0)
+        return pa.table({"doubles": [total.tobytes()], "number": group["group"][:1]})
+
+    results = vectors.withColumn("number", F.spark_partition_id())
+    while n_vectors > n_collected:
+        n_vectors = math.ceil(n_vectors / MAX_COLLECTED_VECTORS)
+        grouped = results.withColumn("group", F.col("number") % n_vectors).repartition(n_vectors, "group")
+        results = grouped.groupBy("group").applyInArrow(add_up, f"{_PACKED}, number int")
+    in_order = sorted(results.collect(), key=lambda row: row.number)
+    return np.sum([np.frombuffer(row.doubles) for row in in_order], axis=0)
 
 
 def _packed(rows: DataFrame) -> DataFrame:
@@ -131,6 +134,24 @@ def sharded(rows: DataFrame, n_shards: int, n_collected: int | None = None) -> I
         yield Shards(packed, n_shards, len(rows.columns), n_collected or MAX_COLLECTED_VECTORS)
 
 
+@contextmanager
+def sharded_with_sum(
+    rows: DataFrame, n_shards: int, work: Callable[[Iterator[np.ndarray]], np.ndarray]
+) -> Iterator[tuple[Shards, np.ndarray]]:
+    """`sharded`, and a first `Shards.sum` that costs no pass, since its `work` is done while the rows are packed."""
+    schema = pa.schema({"doubles": pa.binary(), "vector": pa.binary()})
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = [as_matrix(batch.columns) for batch in batches if batch.num_rows]
+        yield from (pa.record_batch([[block.tobytes()], [None]], schema=schema) for block in blocks)
+        yield pa.record_batch([[None], [work(iter(blocks)).astype(float).tobytes()]], schema=schema)
+
+    with while_cached(rows.coalesce(n_shards).mapInArrow(pack, f"{_PACKED}, vector binary")) as both:
+        packed, vectors = (both.select(F.col(name).alias("doubles")).dropna() for name in schema.names)
+        shards = Shards(packed, n_shards, len(rows.columns), MAX_COLLECTED_VECTORS)
+        yield shards, _added_up(vectors, n_shards, MAX_COLLECTED_VECTORS)
+
+
 @contextmanager
 def sliced(rows: DataFrame, columns: Sequence[str], n_slices: int, n_shards: int) -> Iterator[list[Shards]]:
     """The columns as disjoint, `well_mixed` slices of `n_shards` each, cached for the passes inside the block.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -11,12 +12,25 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions.series import BARS, Series
 
+# Below the first size a task is mostly overhead; up to the second, even wide rows need little memory to sort or cache.
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 20_000, 500_000
+
 
 def in_series_order(df: DataFrame, series: Series = BARS) -> DataFrame:
     """Arrange rows for writing: every series lies in one file, in order, and no global sort is needed."""
     return df.repartition(*series.keys).sortWithinPartitions(*series.columns)
 
 
+def in_even_tasks(df: DataFrame, n_rows: int, series: Series = BARS) -> DataFrame:
+    """Deal about `n_rows` by series to whole waves of tasks, for work that is heavy for its bytes.
+
+    Spark itself sizes tasks by their shuffled bytes, which gives few long ones and often a last one that runs alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(cores * math.ceil(n_rows / (cores * _MAX_TASK_ROWS)), n_rows // _MIN_TASK_ROWS)
+    return df.repartition(max(n_tasks, 1), *series.keys)
+
+
 def in_key_ranges(df: DataFrame, series: Series = BARS, n_files: int | None = None) -> DataFrame:
     """`in_series_order`, but each file holds a range of keys of its own, so a read of a few keys skips the other files.
 

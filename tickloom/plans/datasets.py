@@ -12,7 +12,9 @@ from tickloom.functions.series import BARS, TRADES
 from tickloom.operators import dataset, profiling
 from tickloom.operators.dataset import STRONG_MOVE, TARGET, TEST, TRAIN, TRAIN_RATIO, in_split
 from tickloom.operators.indicators import CLOSE, FEATURES, RETURN
+from tickloom.operators.layout import in_even_tasks
 from tickloom.sources import inputs
+from tickloom.sources.feeds import read_feed
 from tickloom.storage.table import write_table
 
 
@@ -25,7 +27,8 @@ def training_set(
     price: str = CLOSE,
 ) -> DataFrame:
     """Write the table `training_rows`: features, next-bar labels and a split in time for every symbol."""
-    rows = dataset.training_rows_from_bars(inputs.bars(spark, data_dir), features, train_ratio, price=price)
+    bars = in_even_tasks(inputs.bars(spark, data_dir), read_feed(spark, data_dir, "daily_bars").count())
+    rows = dataset.training_rows_from_bars(bars, features, train_ratio, price=price)
     return write_table(output_folder(spark, out_dir) / "training_rows", rows)
 
 
